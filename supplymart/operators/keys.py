@@ -21,8 +21,16 @@ def highest_id(table: DataFrame, id_column: str) -> Column:
     return table.select(F.greatest(F.max(id_column), F.lit(0))).scalar()
 
 
-def with_dense_ids(
-    rows: DataFrame, id_column: str, keys: Sequence[str], above: Column, cohort: Sequence[str] = ()
+def with_new_ids(rows: DataFrame, id_column: str, keys: Sequence[str], above: Column) -> DataFrame:
+    """Give unique ids higher than `above` in one pass. The buckets take turns, so gaps remain where they run out."""
+    turn = F.row_number().over(Window.partitionBy(_bucket(keys)).orderBy(*keys)).cast("bigint") - 1
+    return rows.withColumn("_turn", turn).select(
+        (above + F.col("_turn") * BUCKETS + _bucket(keys) + 1).alias(id_column), *rows.columns
+    )
+
+
+def with_ordered_ids(
+    rows: DataFrame, id_column: str, keys: Sequence[str], above: Column, cohort: Sequence[str]
 ) -> DataFrame:
     """Number the rows from `above` + 1 without gaps, at the price of a second pass that counts each bucket.
 
@@ -39,14 +47,6 @@ def with_dense_ids(
     )
 
 
-def with_sparse_ids(rows: DataFrame, id_column: str, keys: Sequence[str], above: Column) -> DataFrame:
-    """Give unique ids higher than `above` in one pass. The buckets take turns, so gaps remain where they run out."""
-    turn = F.row_number().over(Window.partitionBy(_bucket(keys)).orderBy(*keys)).cast("bigint") - 1
-    return rows.withColumn("_turn", turn).select(
-        (above + F.col("_turn") * BUCKETS + _bucket(keys) + 1).alias(id_column), *rows.columns
-    )
-
-
 def with_stored_id(after: DataFrame, before: DataFrame, id_column: str) -> DataFrame:
     """A table after a load, with `stored_id` next to its id: the same for rows that it held before, else null."""
     stored_id = F.when(F.col(id_column) <= highest_id(before, id_column), F.col(id_column))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from supplymart.operators.columns import in_layout
 from supplymart.operators.joins import balanced_join
-from supplymart.operators.keys import highest_id, with_dense_ids
+from supplymart.operators.keys import highest_id, with_new_ids, with_ordered_ids
+from supplymart.operators.sizing import fits_broadcast
 from supplymart.operators.versions import earliest_per_key
 from supplymart.schemas import Layout, primary_key
 
@@ -17,7 +18,8 @@ from supplymart.schemas import Layout, primary_key
 class Dimension:
     """A dimension whose members never change once they are known.
 
-    A feed row names a member if the first of the `keys` is not null. `cohort` is passed to `with_dense_ids`.
+    A feed row names a member if the first of the `keys` is not null. If `cohort` names columns, new
+    members are numbered in their order.
     """
 
     name: str
@@ -41,18 +43,27 @@ def new_members(dimension: Dimension, stored: DataFrame, feed: DataFrame, order:
     candidates = earliest_per_key(mentions, dimension.keys, order)
     unknown = without_keys(candidates, stored, dimension.keys)
     above = highest_id(stored, dimension.id_column)
-    numbered = with_dense_ids(unknown, dimension.id_column, dimension.keys, above, dimension.cohort)
+    if dimension.cohort:
+        numbered = with_ordered_ids(unknown, dimension.id_column, dimension.keys, above, dimension.cohort)
+    else:
+        numbered = with_new_ids(unknown, dimension.id_column, dimension.keys, above)
     return in_layout(numbered, dimension.layout)
 
 
 def with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `other`."""
-    return balanced_join(rows, other.select(*keys).distinct(), keys, "left_semi", nulls_match=True)
+    return balanced_join(rows, _key_set(other, keys), keys, "left_semi", nulls_match=True)
 
 
 def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `other`."""
-    return balanced_join(rows, other.select(*keys).distinct(), keys, "left_anti", nulls_match=True)
+    return balanced_join(rows, _key_set(other, keys), keys, "left_anti", nulls_match=True)
+
+
+def _key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Repeats do no harm in a broadcast; before a shuffle they are removed, so that none crowds a partition."""
+    listed = rows.select(*keys)
+    return listed if fits_broadcast(listed) else listed.distinct()
 
 
 def overwrite_columns(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

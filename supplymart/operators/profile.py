@@ -17,7 +17,8 @@ EXAMPLES = 3
 
 def _cells(rows: DataFrame, columns: Sequence[str], *carried: str) -> DataFrame:
     """One row per cell. Columns travel as their `position`, which is cheaper to hash and shuffle than their name."""
-    cells = rows.select(*carried, F.posexplode(F.array(*columns)).alias("position", "value"))
+    texts = F.array(*(F.col(f"`{name}`").cast("string") for name in columns))
+    cells = rows.select(*carried, F.posexplode(texts).alias("position", "value"))
     return cells.withColumn("value", clean(F.col("value")))
 
 

@@ -10,7 +10,7 @@ from supplymart.functions.dates import date_key, days_between
 from supplymart.functions.labels import voucher_or_pending
 from supplymart.operators.constraints import Constraints
 from supplymart.operators.joins import balanced_join, lookup
-from supplymart.operators.keys import with_sparse_ids
+from supplymart.operators.keys import with_new_ids
 from supplymart.operators.merge import Dimension, without_keys
 from supplymart.operators.validation import check_rows
 from supplymart.operators.versions import latest_per_key
@@ -82,7 +82,7 @@ def with_fact_key(facts: DataFrame, products: DataFrame) -> DataFrame:
 
 def new_facts(batch: DataFrame, stored: DataFrame, highest_id: Column) -> DataFrame:
     """Those of `current_facts` whose key none of the keyed stored facts has, with unused ids."""
-    return with_sparse_ids(without_keys(batch, stored, FACT_KEY), "id_hecho", FACT_KEY, highest_id)
+    return with_new_ids(without_keys(batch, stored, FACT_KEY), "id_hecho", FACT_KEY, highest_id)
 
 
 def by_natural_key(star: Star, *columns: str) -> DataFrame:

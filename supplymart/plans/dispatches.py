@@ -11,7 +11,7 @@ from supplymart.functions.numbers import parse_decimal, parse_integer
 from supplymart.operators.cleaning import clean_columns, drop_empty_rows
 from supplymart.operators.validation import check_rows
 from supplymart.plans.landing import named_records
-from supplymart.schemas import RAW_DISPATCH, STAGED_DISPATCH, text_limits
+from supplymart.schemas import RAW_DISPATCH, SOURCE_HEADERS, STAGED_DISPATCH, text_limits
 from supplymart.sources.csv_files import MISSING_TOKENS
 
 # A dispatch line is one lot of one product on one voucher.
@@ -28,15 +28,6 @@ DEFAULT_LABELS = {
     "n_cargo_pecosa": "0",
 }
 
-# A column is exported under its own name, except for these five.
-SOURCE_HEADERS = {name: name for name in STAGED_DISPATCH} | {
-    "codigo_destino": "Codigo Destino",
-    "anio_cd": "Año_CD",
-    "anio_pecosa": "AñoPECOSA",
-    "mes_pecosa": "MesPECOSA",
-    "fec_emision_pecosa": "Fec_emisión_PECOSA",
-}
-
 
 def from_files(parsed: DataFrame, missing_tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """The raw dispatch lines in parsed landing files. Files of other layouts give nothing."""

@@ -1,5 +1,6 @@
 """A predictor together with its encoders: scoring with it, saving it and loading it."""
 
+import io
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,14 +8,25 @@ from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplymart.errors import JobError
 from supplymart.functions.numbers import to_hundredths
 from supplymart.risk.features import CATEGORIES, feature_columns, unscored, with_categories, with_rates
-from supplymart.risk.predictors import MlModel, Predictor, StoredForest
+from supplymart.risk.predictors import MlModel, Predictor, PythonEstimator, StoredForest
 from supplymart.schemas import DISPATCH_FACT, RISK_RATE, RISK_TREE, ddl
 from supplymart.sources import filesystem
+from supplymart.sources.scratch import materialize
 from supplymart.sources.star import Star
 from supplymart.sources.table import scan
 
+try:
+    from joblib import load as load_pickle
+except ImportError:
+    from pickle import load as load_pickle
+
+MAX_PICKLE_BYTES = 256 * 2**20
+
+_PICKLE = ".pkl"
+
 
 def as_score(chance: Column) -> Column:
     """A chance as it is stored, at two places."""
@@ -43,21 +55,40 @@ class RiskModel:
 
 
 def load_model(spark: SparkSession, model_path: str, encoders_path: str) -> RiskModel:
-    """Load a saved Spark ML model, or a Parquet table of trees, with its Parquet encoders.
+    """Load a model with its encoders.
+
+    The model is a saved Spark ML model, a pickled estimator (`.pkl`) or a Parquet table of trees. The encoders are a
+    Parquet table or a pickled dict of category name to value to rate. Loading a pickle runs code, so use only your own.
 
-    A Spark ML model gets no feature for a category that has no encoder. The trees of a table number their features,
-    so they always get all five, with the neutral rate where an encoder is absent.
+    A category without an encoder gives no feature. The trees of a table number their features, though, so they always
+    get all five, with the neutral rate in that place.
     """
     filesystem.require(spark, model_path, "risk model")
     filesystem.require(spark, encoders_path, "risk encoders")
-    encoders = scan(spark, ddl(RISK_RATE), [encoders_path])
-    if not filesystem.exists(spark, f"{model_path}/metadata"):
+    encoders = _load_encoders(spark, encoders_path)
+    if model_path.endswith(_PICKLE):
+        predictor = PythonEstimator(spark, _unpickle(spark, model_path))
+    elif filesystem.exists(spark, f"{model_path}/metadata"):
+        predictor = MlModel(DefaultParamsReader.loadParamsInstance(model_path, spark))
+    else:
         return RiskModel(StoredForest(scan(spark, ddl(RISK_TREE), [model_path])), encoders)
-    predictor = MlModel(DefaultParamsReader.loadParamsInstance(model_path, spark))
-    return RiskModel(predictor, encoders, encoded_categories(encoders))
+    return RiskModel(predictor, encoders, _encoded_categories(encoders))
+
+
+def _unpickle(spark: SparkSession, path: str) -> object:
+    if filesystem.size(spark, path) > MAX_PICKLE_BYTES:
+        raise JobError(f"{path} is too large to be sent to the executors")
+    return load_pickle(io.BytesIO(filesystem.read_bytes(spark, path)))
+
+
+def _load_encoders(spark: SparkSession, path: str) -> DataFrame:
+    if not path.endswith(_PICKLE):
+        return scan(spark, ddl(RISK_RATE), [path])
+    encoders = _unpickle(spark, path)
+    rates = [(name, str(value), float(rate)) for name, encoder in encoders.items() for value, rate in encoder.items()]
+    return materialize(spark.createDataFrame(rates, ddl(RISK_RATE)), "encoders")
 
 
-def encoded_categories(encoders: DataFrame) -> tuple[str, ...]:
-    """The categories that have an encoder, in feature order."""
+def _encoded_categories(encoders: DataFrame) -> tuple[str, ...]:
     present = encoders.agg(*(F.bool_or(F.col("feature") == name).alias(name) for name in CATEGORIES)).first()
     return tuple(name for name in CATEGORIES if present[name])

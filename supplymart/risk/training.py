@@ -22,7 +22,9 @@ from supplymart.risk.model import RiskModel, load_model
 from supplymart.risk.predictors import MlModel
 from supplymart.session import side_by_side
 from supplymart.sources.scratch import materialize, written_copy
+from supplymart.sources.table import scan
 
+_METRICS = "n_train bigint, n_test bigint, n_late bigint, auc double"
 _TRIALS = "max_depth int, fold int, n_train bigint, n_valid bigint, n_late bigint, auc double"
 
 
@@ -72,6 +74,11 @@ def load_version(spark: SparkSession, folder: str) -> RiskModel:
     return load_model(spark, f"{folder}/model", f"{folder}/encoders")
 
 
+def read_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The figures that `train_and_test` recorded."""
+    return scan(spark, _METRICS, [f"{folder}/metrics"])
+
+
 def area_under_roc(predicted: DataFrame) -> float:
     """The exact area under the ROC curve of `chance` against `late`. Both labels must occur."""
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="chance", numBins=0)
@@ -97,8 +104,7 @@ def train_and_test(
     predicted = load_version(spark, folder).predict(facts).select("id_hecho", "split", "late", "chance")
     predicted = materialize(predicted, "predictions")
     auc = area_under_roc(predicted.where(is_test)) if _has_both_labels(n_test, n_late) else None
-    metrics = "n_train bigint, n_test bigint, n_late bigint, auc double"
-    spark.createDataFrame([(n_train, n_test, n_late, auc)], metrics).write.parquet(f"{folder}/metrics")
+    spark.createDataFrame([(n_train, n_test, n_late, auc)], _METRICS).write.parquet(f"{folder}/metrics")
     return predicted.withColumnRenamed("chance", "probability")
 
 

@@ -1,4 +1,7 @@
-"""CSV data sets with one layout and one charset, in the dialect of the feeds: `;`, a header and doubled quotes."""
+"""CSV data sets with one layout and one charset, in the dialect of the feeds: `;`, a header and doubled quotes.
+
+As in the feeds, an empty field is null whether or not it is quoted, so '' is read back as null.
+"""
 
 from datetime import datetime, timezone
 

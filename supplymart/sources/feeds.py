@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from supplymart.errors import JobError
 from supplymart.operators.columns import in_layout
-from supplymart.schemas import DATASET
+from supplymart.schemas import DATASET, FEED_POSITION, SOURCE_HEADERS, Layout
 from supplymart.sources import filesystem
 from supplymart.sources.csv_files import read_text_csv
 
+_COLUMN_OF_HEADER = {header.lower(): name for name, header in SOURCE_HEADERS.items()}
+
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table if the path ends in `.parquet`; otherwise UTF-8 CSV with every column as text."""
@@ -18,26 +20,43 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return read_text_csv(spark, path)
 
 
+def read_drop(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """A feed in a layout, with its position columns. A file without them is one drop, of the day it was written."""
+    rows = with_file_order(read_feed(spark, path))
+    if "drop_date" not in rows.columns:
+        rows = rows.withColumn("drop_date", F.to_date(rows.metadataColumn("_metadata")["file_modification_time"]))
+    return in_layout(_with_column_names(rows, path, layout), FEED_POSITION | layout)
+
+
+def read_registry(spark: SparkSession, path: str) -> DataFrame:
+    """The facility registry, in which LATITUD and LONGITUD may stand for NORTE and ESTE.
+
+    Absent columns are null, so a registry without names matches by code alone.
+    """
+    filesystem.require(spark, path, "facility registry")
+    layout = DATASET["facility_registry"]
+    rows = _with_column_names(with_file_order(read_feed(spark, path)), path, layout)
+    if "norte" not in rows.columns:
+        rows = rows.withColumnsRenamed({"latitud": "norte", "longitud": "este"})
+    return in_layout(rows, layout)
+
+
 def with_file_order(rows: DataFrame) -> DataFrame:
     """Give a scan of one file a `src_seq` that rises in file order, unless it has one. The numbers have gaps."""
     if "src_seq" in rows.columns:
         return rows
     if len(rows.inputFiles()) > 1:
         raise JobError("an input of several files needs a column src_seq that gives the order of its rows")
-    # A task reads one block of the file, in order, and a block has fewer rows than bytes.
+    # A task reads one block of the file, in order, and no task has 2^33 rows. Blocks start at least a page apart.
     row_in_block = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    return rows.withColumn("src_seq", rows.metadataColumn("_metadata")["file_block_start"] + row_in_block)
+    block = F.shiftright(rows.metadataColumn("_metadata")["file_block_start"], 12)
+    return rows.withColumn("src_seq", F.shiftleft(block, 33) + row_in_block + 1)
 
 
-def read_registry(spark: SparkSession, path: str) -> DataFrame:
-    """The facility registry, whose headers may be in any case.
-
-    Absent columns are null, so a registry without names matches by code alone. LATITUD and LONGITUD are taken for
-    NORTE and ESTE.
-    """
-    filesystem.require(spark, path, "facility registry")
-    rows = with_file_order(read_feed(spark, path))
-    rows = rows.toDF(*(name.lower() for name in rows.columns))
-    if "norte" not in rows.columns:
-        rows = rows.withColumnsRenamed({"latitud": "norte", "longitud": "este"})
-    return in_layout(rows, DATASET["facility_registry"])
+def _with_column_names(rows: DataFrame, path: str, layout: Layout) -> DataFrame:
+    """Name the columns as the layouts do, whatever the case of their headers."""
+    names = [_COLUMN_OF_HEADER.get(header.lower(), header.lower()) for header in rows.columns]
+    absent = [name for name in layout if name not in names]
+    if 2 * len(absent) > len(layout):
+        raise JobError(f"{path} has another layout; it lacks the columns {', '.join(absent)}")
+    return rows.toDF(*names)

@@ -44,6 +44,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """A file's length in bytes."""
+    system, location = _open(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The contents of a small file."""
     system, location = _open(spark, path)
