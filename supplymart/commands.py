@@ -34,7 +34,8 @@ REPORTS = {
         kpis.pending_reconciliation, kpis.risk_distribution, kpis.sla_compliance, kpis.cancellations_by_place,
         operations.critical_lots, operations.reconciliation_ageing, operations.stage_durations,
         operations.daily_backlog, operations.lead_time_percentiles, operations.distinct_reach,
-        mart_quality.discrepancy_exposure, mart_quality.price_outliers, analysis.alert_thresholds,
+        mart_quality.doubled_facts, mart_quality.discrepancy_exposure, mart_quality.price_outliers,
+        analysis.alert_thresholds,
     )
 }
 FEED_STREAMS = {
@@ -119,6 +120,11 @@ def load_requests(warehouse: Warehouse, feed: str, strict: bool = False) -> None
     requests.repair_default_products(warehouse)
 
 
+def load_request_files(warehouse: Warehouse, landing: str, strict: bool = False) -> None:
+    """Upsert the order files of a landing folder into the request facts."""
+    requests.load_request_files(warehouse, list_folder(warehouse.spark, landing), strict)
+
+
 def enrich(warehouse: Warehouse, registry: str) -> dict[str, int]:
     """Overwrite the geography of the mart's destinations from the registry."""
     return enrichment.enrich_locations(warehouse, read_registry(warehouse.spark, registry))
@@ -198,11 +204,12 @@ def stream_pairs(warehouse: Warehouse, data: str, interval: str | None = None) -
 
 def _database(spark: SparkSession, url: str) -> Database:
     variables = {"user": "DB_USER", "password": "DB_PASSWORD"}
-    return Database(spark, url, {name: os.environ[source] for name, source in variables.items() if source in os.environ})
+    credentials = {name: os.environ[variable] for name, variable in variables.items() if variable in os.environ}
+    return Database(spark, url, credentials)
 
 
 ALL = (
     deploy, clean, profile, audit, standardize, stage, stage_files, stage_registry, refresh, refresh_files,
-    load_vouchers, load_requests, enrich, score, train, tune, check, show, export, publish, update_database,
-    stream_files, stream_feed, stream_alerts, stream_pairs,
+    load_vouchers, load_requests, load_request_files, enrich, score, train, tune, check, show, export, publish,
+    update_database, stream_files, stream_feed, stream_alerts, stream_pairs,
 )

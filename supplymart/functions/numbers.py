@@ -1,7 +1,7 @@
 """Strict reading of numbers from text, and the two ways of rounding that the reports use.
 
 Spark's casts also accept padding, `NaN`, `Infinity`, hexadecimal and suffixes such as `1d`, so the form of the text
-is checked before it is cast. None of the readers strips its input or raises an error.
+is checked before it is cast. None of the readers raises an error.
 """
 
 from pyspark.sql import Column
@@ -34,8 +34,8 @@ def parse_decimal(text: Column, decimal_type: str) -> Column:
 
 
 def number_or_zero(text: Column) -> Column:
-    """The number in possibly padded text; 0 if there is none."""
-    return F.coalesce(parse_number(strip(text)), F.lit(0.0))
+    """The number in the text; 0 if there is none."""
+    return F.coalesce(parse_number(text), F.lit(0.0))
 
 
 def with_decimal_point(text: Column) -> Column:

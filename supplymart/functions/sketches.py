@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 _LOG_REGISTERS = 14
 
 
-def distinct_sketch(value: Column) -> Column:
-    """Aggregate the non-null values into a HyperLogLog sketch. Hashing first lets any type, and '', take part."""
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _LOG_REGISTERS)
+def sketch_input(value: Column) -> Column:
+    """A hash of the value, or null. It lets any type be sketched, and '' too, which a sketch would pass over."""
+    return F.when(value.isNotNull(), F.xxhash64(value))
+
+
+def distinct_sketch(hashed: Column) -> Column:
+    """Aggregate the non-null results of `sketch_input` into a HyperLogLog sketch."""
+    return F.hll_sketch_agg(hashed, _LOG_REGISTERS)

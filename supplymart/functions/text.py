@@ -9,6 +9,13 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# Text on one line that starts and ends with a visible ASCII character needs no cleaning. Nearly all text does, and
+# looking at two bytes costs a fraction of stripping. As SQL, the test takes one call to build for each of 30 columns.
+_IS_TIDY = """
+    {text} >= '!' AND {text} < '~' AND NOT contains({text}, char(13)) AND NOT contains({text}, char(10))
+    AND substring(binary({text}), -1) >= binary('!') AND substring(binary({text}), -1) < binary('~')
+"""
+
 
 def strip(text: Column) -> Column:
     """Remove white space from both ends."""
@@ -26,9 +33,10 @@ def sanitize(text: Column) -> Column:
     return F.replace(F.replace(strip(text), F.lit("\r"), space), F.lit("\n"), space)
 
 
-def clean(text: Column) -> Column:
-    """Sanitised text, or null if nothing is left of it."""
-    return F.nullif(sanitize(text), F.lit(""))
+def clean(column: str) -> Column:
+    """The named column's sanitised text, or null if nothing is left of it."""
+    text = F.col(f"`{column}`")
+    return F.when(F.expr(_IS_TIDY.format(text=f"`{column}`")), text).when(~is_blank(text), sanitize(text))
 
 
 def upper_label(text: Column) -> Column:

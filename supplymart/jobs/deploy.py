@@ -14,7 +14,6 @@ TABLES = {
     "staging": {"stg_despachos": schemas.STAGED_DISPATCH, "stg_registro": schemas.STAGED_REGISTRY},
     "datamart": schemas.STAR,
 }
-_BOOKKEEPING = schemas.FEED_POSITION | schemas.FILE_POSITION
 
 
 def deploy(warehouse: Warehouse) -> None:
@@ -41,7 +40,7 @@ def describe(warehouse: Warehouse) -> DataFrame:
         return rows.select(
             F.lit(namespace).alias("namespace"),
             F.lit(name).alias("table_name"),
-            F.lit(sum(column not in _BOOKKEEPING for column in rows.columns)).alias("column_count"),
+            F.lit(len(rows.columns) - len(schemas.position_of(rows.columns))).alias("column_count"),
             F.count("*").alias("row_count"),
         )
 

@@ -32,9 +32,7 @@ def score_pending(warehouse: Warehouse, model: RiskModel) -> DataFrame:
     """
     table, star = warehouse.mart("fact_distribucion"), warehouse.star()
     before = table.read()
-    files = table.files_holding(
-        ["id_ubicacion", "id_estrategia", "riesgo_sal"], lambda facts: with_categories(unscored(facts), star)
-    )
+    files = table.files_of(with_categories(unscored(table.locate("id_ubicacion", "id_estrategia", "riesgo_sal")), star))
     log.info("%d files hold facts to be scored", len(files))
     table.rewrite(files, lambda facts: model.fill_scores(facts, star))
     return analysis.with_scored_now(before, table.read())

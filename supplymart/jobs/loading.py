@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from supplymart.errors import RejectedRows
 from supplymart.operators.merge import Dimension, new_members, with_keys, without_keys
 from supplymart.operators.validation import REASON, RECORD
-from supplymart.schemas import FEED_POSITION, FILE_POSITION
+from supplymart.schemas import position_of
 from supplymart.sources import filesystem
 from supplymart.sources.scratch import working_folder, written_copy
 from supplymart.sources.table import Change, Notes, Table, scan
@@ -35,8 +35,7 @@ def split_checked(checked: DataFrame, folder: str) -> Split:
 
 def quarantine(table: Table, checked: DataFrame, strict: bool = False) -> None:
     """Keep the position, reason and contents of each row that `check_rows` refused. If `strict`, any one raises."""
-    position = [name for name in checked.columns if name in FEED_POSITION | FILE_POSITION]
-    rejected = checked.where(F.col(REASON).isNotNull()).select(*position, REASON, RECORD)
+    rejected = checked.where(F.col(REASON).isNotNull()).select(*position_of(checked.columns), REASON, RECORD)
     append_unseen(table, rejected)
     if strict and (example := rejected.first()):
         raise RejectedRows(f"rows were refused, one because {example[REASON]}; all are listed in {table.path}")
@@ -82,7 +81,7 @@ def delete_keys(
     table: Table, doomed: DataFrame, keys: Sequence[str], adding: Sequence[str] = (), notes: Notes | None = None
 ) -> None:
     """Take out the rows whose key occurs in `doomed`, and in the same change add paths from `write_files`."""
-    files = table.files_holding(keys, lambda stored: with_keys(stored, doomed, keys))
+    files = table.files_of(with_keys(table.locate(*keys), doomed, keys))
     table.rewrite(files, lambda stored: without_keys(stored, doomed, keys), adding, notes)
 
 

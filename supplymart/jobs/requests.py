@@ -1,23 +1,36 @@
 """Loading the order feed into the request facts, which share the dispatch mart's dimensions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from supplymart.jobs.loading import quarantine, upsert_into
+from supplymart.jobs.staging import stage_request_files
 from supplymart.operators.validation import accepted
 from supplymart.plans import requests
-from supplymart.schemas import REQUEST_FACT
+from supplymart.schemas import FEED_ORDER, FILE_ORDER, REQUEST_FACT
 from supplymart.sources.table import Table
 from supplymart.sources.warehouse import Warehouse
 
 FACTS = "fact_solicitudes"
 
 
-def load_requests(warehouse: Warehouse, staged: DataFrame, strict: bool = False) -> Table:
+def load_requests(
+    warehouse: Warehouse, staged: DataFrame, strict: bool = False, order: Sequence[str] = FEED_ORDER
+) -> Table:
     """Upsert staged order lines on nro_solicitud. Unreadable ones go to quarantine or, if `strict`, stop the load."""
     table = warehouse.mart(FACTS).create(REQUEST_FACT)
     checked = requests.check_requests(staged)
     quarantine(warehouse.quarantine(FACTS), checked, strict)
-    upsert_into(table, requests.request_facts(accepted(checked), warehouse.star()), ["nro_solicitud"])
+    upsert_into(table, requests.request_facts(accepted(checked), warehouse.star(), order), ["nro_solicitud"])
+    return table
+
+
+def load_request_files(warehouse: Warehouse, files: DataFrame, strict: bool = False) -> Table:
+    """Stage the order files among landed ones, load their lines in order of landing, and empty staging."""
+    staged = stage_request_files(warehouse, files)
+    table = load_requests(warehouse, staged.read(), strict, FILE_ORDER)
+    staged.truncate()
     return table
 
 
@@ -29,6 +42,6 @@ def repair_default_products(warehouse: Warehouse) -> DataFrame:
     def repaired(facts: DataFrame) -> DataFrame:
         return requests.with_repaired_products(facts, products)
 
-    files = table.files_holding(["id_producto", "codigo_siga"], lambda facts: repaired(facts).where("repaired"))
+    files = table.files_of(repaired(table.locate("id_producto", "codigo_siga")).where("repaired"))
     table.rewrite(files, repaired)
     return report

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from supplymart import schemas
 from supplymart.jobs.loading import load_checked
 from supplymart.operators.sizing import spread
-from supplymart.plans import dispatches, registry
+from supplymart.plans import dispatches, registry, requests
 from supplymart.plans.landing import DEFAULT_RULES, CleaningRules, csv_files, parse_files
 from supplymart.sources.csv_files import read_typed_csv, write_csv
 from supplymart.sources.landing import with_bytes
@@ -18,6 +18,7 @@ from supplymart.sources.warehouse import Warehouse
 
 DISPATCHES = "stg_despachos"
 REGISTRY = "stg_registro"
+REQUESTS = "stg_solicitudes"
 
 STANDARD_CSV = schemas.FEED_POSITION | schemas.STANDARD_DISPATCH
 REGISTRY_CSV = schemas.REGISTRY_POSITION | schemas.STAGED_REGISTRY
@@ -37,8 +38,7 @@ def stage_dispatch_files(
     warehouse: Warehouse, files: DataFrame, rules: CleaningRules = DEFAULT_RULES, strict: bool = False
 ) -> Table:
     """Stage the dispatch files among landed ones, given as a folder's listing or as a table with their bytes."""
-    raw = dispatches.from_files(parse_files(with_bytes(csv_files(files)), rules))
-    return stage_dispatches(warehouse, dispatches.standardize(raw), strict)
+    return stage_dispatches(warehouse, dispatches.standardize(dispatches.from_files(_parsed(files, rules))), strict)
 
 
 def stage_dispatches(warehouse: Warehouse, standard: DataFrame, strict: bool = False) -> Table:
@@ -57,10 +57,28 @@ def stage_registry_csv(warehouse: Warehouse, path: str, strict: bool = False) ->
 
 
 def stage_registry(warehouse: Warehouse, rows: DataFrame, strict: bool = False) -> Table:
-    """Stage a raw or cleaned registry. src_seq goes with it, because file order decides between candidates."""
+    """Stage a raw or cleaned registry. Its positions go with it, because file order decides between candidates."""
     return _load(warehouse, REGISTRY, registry.check_for_staging(registry.clean_registry(rows)), strict)
 
 
+def stage_registry_files(
+    warehouse: Warehouse, files: DataFrame, rules: CleaningRules = DEFAULT_RULES, strict: bool = False
+) -> Table:
+    """Stage the registry files among landed ones."""
+    return stage_registry(warehouse, registry.from_files(_parsed(files, rules)), strict)
+
+
+def stage_request_files(warehouse: Warehouse, files: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Table:
+    """Stage the order files among landed ones. Their fields stay text of any length, so no row is refused."""
+    table = warehouse.staging(REQUESTS)
+    table.replace(requests.from_files(_parsed(files, rules)))
+    return table
+
+
+def _parsed(files: DataFrame, rules: CleaningRules) -> DataFrame:
+    return parse_files(with_bytes(csv_files(files)), rules)
+
+
 def _load(warehouse: Warehouse, name: str, checked: DataFrame, strict: bool) -> Table:
     table = warehouse.staging(name)
     load_checked(checked, table, warehouse.quarantine(name), strict)

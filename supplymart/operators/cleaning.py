@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.functions.text import clean, is_blank
+from supplymart.operators.columns import compiled_apart
 
 
 def clean_columns(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Put each of the columns on one line, strip it, and turn what is then empty into null."""
-    return rows.withColumns({name: clean(F.col(name)) for name in columns})
+    return rows.withColumns({name: compiled_apart(clean(name)) for name in columns})
 
 
 def drop_empty_rows(rows: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -20,6 +20,15 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows
 
 
+def compiled_apart(value: Column) -> Column:
+    """The same value, for which Spark generates a method of its own, as it does for any repeated expression.
+
+    Otherwise all columns of a projection share one method. With dozens of long expressions that method is too large
+    for the JIT compiler, and runs two to three times slower.
+    """
+    return F.least(value, value)
+
+
 def labelled(label: str, cases: Mapping[str, Mapping[str, Column]]) -> Column:
     """A generator with one output row per case: the case's name under `label`, followed by its columns."""
     variants = [
@@ -29,11 +38,11 @@ def labelled(label: str, cases: Mapping[str, Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*variants))
 
 
-def resolve_column(rows: DataFrame, name: str) -> Column:
-    """The column of that name in upper case, else in lower case, else in any case."""
+def resolve_column(rows: DataFrame, name: str) -> str:
+    """How the rows spell a column's name: in upper case, else in lower case, else in any case."""
     for candidate in (name.upper(), name.lower(), *rows.columns):
         if candidate in rows.columns and candidate.lower() == name.lower():
-            return F.col(candidate)
+            return candidate
     raise MissingInput(f"column {name} not found among: {', '.join(rows.columns)}")
 
 

@@ -50,6 +50,14 @@ def new_members(dimension: Dimension, stored: DataFrame, feed: DataFrame, order:
     return in_layout(numbered, dimension.layout)
 
 
+def changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `after` that `before` lacks, with `change`: inserted or updated. Both have one row per key."""
+    values = F.struct(*(name for name in after.columns if name not in keys))
+    compared = balanced_join(after, before.select(*keys, values.alias("_before")), keys, "left", nulls_match=True)
+    change = F.when(F.col("_before").isNull(), "inserted").when(F.col("_before") != values, "updated")
+    return compared.select(*after.columns, change.alias("change")).where(F.col("change").isNotNull())
+
+
 def with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `other`."""
     return balanced_join(rows, _key_set(other, keys), keys, "left_semi", nulls_match=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from supplymart.functions.dates import parse_date
 from supplymart.functions.numbers import exact_ratio, parse_number
-from supplymart.functions.sketches import distinct_sketch
+from supplymart.functions.sketches import distinct_sketch, sketch_input
 from supplymart.functions.text import clean
 from supplymart.sources.scratch import materialize
 
@@ -19,7 +19,7 @@ def _cells(rows: DataFrame, columns: Sequence[str], *carried: str) -> DataFrame:
     """One row per cell. Columns travel as their `position`, which is cheaper to hash and shuffle than their name."""
     texts = F.array(*(F.col(f"`{name}`").cast("string") for name in columns))
     cells = rows.select(*carried, F.posexplode(texts).alias("position", "value"))
-    return cells.withColumn("value", clean(F.col("value")))
+    return cells.withColumn("value", clean("value"))
 
 
 def _column_name(columns: Sequence[str]) -> Column:
@@ -102,7 +102,8 @@ def profile_drift(rows: DataFrame, columns: Sequence[str], period: str) -> DataF
 
 def estimate_cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: exact empty cells and estimated distinct values. Only one sketch per task and column is shuffled."""
-    figures = _cells(rows, columns).groupBy("position").agg(
+    hashed = _cells(rows, columns).withColumn("value", sketch_input(F.col("value")))
+    figures = hashed.groupBy("position").agg(
         F.count_if(F.col("value").isNull()).alias("vacios"),
         F.hll_sketch_estimate(distinct_sketch(F.col("value"))).alias("valores_unicos"),
     )

@@ -2,10 +2,10 @@
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 _UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
-_WORTH_SPREADING_BYTES = 256 * 2**10
+_WORTH_SPREADING_BYTES = 96 * 2**10
 
 
 def _byte_setting(rows: DataFrame, name: str) -> int:
@@ -23,13 +23,24 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _byte_setting(rows, "spark.sql.autoBroadcastJoinThreshold")
 
 
-def spread(rows: DataFrame, by: str) -> DataFrame:
-    """Share a scan of a few files among all cores before costly work on each row.
+def rebalance(rows: DataFrame, *by: str | Column) -> DataFrame:
+    """Shuffle the rows evenly before costly work on each of them.
 
-    An input large enough to occupy the cluster is returned as it is, so the shuffle is only ever a small one.
+    Few rows are sent to exactly as many tasks as there are cores, which adaptive execution would otherwise merge.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    occupying = cores * _byte_setting(rows, "spark.sql.files.maxPartitionBytes")
-    if _WORTH_SPREADING_BYTES < estimated_bytes(rows) < occupying and len(rows.inputFiles()) < cores:
-        return rows.repartition(cores, by)
-    return rows
+    return rows.repartition(*by) if _occupies_cluster(rows) else rows.repartition(_cores(rows), *by)
+
+
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Rebalance a scan of a few files. One that occupies the cluster, or is too small to matter, stays as it is."""
+    if _occupies_cluster(rows) or estimated_bytes(rows) < _WORTH_SPREADING_BYTES:
+        return rows
+    return rebalance(rows, *by) if len(rows.inputFiles()) < _cores(rows) else rows
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _occupies_cluster(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) >= _cores(rows) * _byte_setting(rows, "spark.sql.files.maxPartitionBytes")

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplymart.operators.columns import compute_once
+from supplymart.operators.columns import compiled_apart, compute_once
 
 REASON = "reason"
 RECORD = "record"
@@ -29,7 +29,7 @@ def check_rows(
         F.when(F.length(name) > limit, f"{name} exceeds {limit} characters") for name, limit in (limits or {}).items()
     ]
     refused = F.col("_faults") != ""
-    typed = rows.withColumns({converted[name]: value for name, value in conversions.items()})
+    typed = rows.withColumns({converted[name]: compiled_apart(value) for name, value in conversions.items()})
     return compute_once(typed, _faults=F.concat_ws("; ", *faults)).select(
         *(F.col(converted[name]).alias(name) if name in converted else name for name in rows.columns),
         F.when(refused, F.col("_faults")).alias(REASON),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from supplymart.functions.dates import parse_date
 from supplymart.functions.numbers import number_or_zero, to_hundredths
-from supplymart.functions.text import strip
+from supplymart.functions.text import clean
 from supplymart.operators.columns import compute_once, resolve_column
 
 TOLERANCE = 1.0
@@ -16,13 +16,10 @@ TOLERANCE = 1.0
 
 def with_differences(lines: DataFrame) -> DataFrame:
     """Add `total_calculado`, quantity times price, and `diferencia`, by how much the stated total exceeds it."""
-    quantity, price, total = (
-        number_or_zero(resolve_column(lines, name)) for name in ("cantidades", "precio_unitario", "total")
-    )
-    return compute_once(
-        lines.withColumns({"total_calculado": to_hundredths(quantity * price), "_stated": total}),
-        diferencia=to_hundredths(F.col("_stated") - F.col("total_calculado")),
-    ).drop("_stated")
+    texts = {f"_{name}": clean(resolve_column(lines, name)) for name in ("cantidades", "precio_unitario", "total")}
+    quantity, price, total = (number_or_zero(F.col(name)) for name in texts)
+    expected = lines.withColumns(texts).withColumn("total_calculado", to_hundredths(quantity * price))
+    return compute_once(expected, diferencia=to_hundredths(total - F.col("total_calculado"))).drop(*texts)
 
 
 def discrepancies(lines: DataFrame, threshold: float = TOLERANCE) -> DataFrame:
@@ -45,7 +42,7 @@ def summary(lines: DataFrame, threshold: float = TOLERANCE) -> DataFrame:
 def daily_totals(lines: DataFrame, threshold: float = TOLERANCE) -> DataFrame:
     """Lines read and flagged, and the largest difference, per day of issue. Works on a stream as well."""
     excess = _excess(threshold)
-    issued = parse_date(strip(resolve_column(lines, "fec_emision_pecosa")))
+    issued = parse_date(clean(resolve_column(lines, "fec_emision_pecosa")))
     return with_differences(lines).groupBy(issued.alias("fecha_emision")).agg(
         F.count("*").alias("total_filas"),
         F.count(excess).alias("total_discrepancias"),

@@ -1,8 +1,6 @@
 """The date dimension and the seven roles in which a dispatch refers to it."""
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.functions.dates import date_key, parse_date, spanish_month, spanish_weekday
@@ -24,10 +22,10 @@ OPEN_ENDED_ROLES = ("conciliacion", "anulacion")
 NOT_YET = -1
 
 
-def build_calendar(spark: SparkSession, first: date, last: date) -> DataFrame:
-    """Calendar rows for all days from `first` to `last`."""
-    offsets = spark.range((last - first).days + 1)
-    return _describe(offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("fecha")))
+def build_calendar(rows: DataFrame, day: str) -> DataFrame:
+    """Calendar rows for every day from the earliest to the latest value of a date column."""
+    span = rows.agg(F.sequence(F.min(day), F.max(day)).alias("days"))
+    return _describe(span.select(F.explode("days").alias("fecha")))
 
 
 def missing_days(calendar: DataFrame, lines: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def all_facts(lines: DataFrame, star: Star) -> DataFrame:
 
 def current_facts(lines: DataFrame, star: Star, order: Sequence[str]) -> DataFrame:
     """Like `all_facts`, but only for the latest version of each line that has a voucher."""
-    return _with_members(latest_per_key(_as_facts(with_voucher(lines)), FACT_KEY, order), star)
+    return latest_per_key(all_facts(with_voucher(lines), star), FACT_KEY, order)
 
 
 def with_fact_key(facts: DataFrame, products: DataFrame) -> DataFrame:
@@ -80,9 +80,14 @@ def with_fact_key(facts: DataFrame, products: DataFrame) -> DataFrame:
     return balanced_join(facts, products.select("id_producto", "codigo_siga"), "id_producto", "left")
 
 
-def new_facts(batch: DataFrame, stored: DataFrame, highest_id: Column) -> DataFrame:
-    """Those of `current_facts` whose key none of the keyed stored facts has, with unused ids."""
-    return with_new_ids(without_keys(batch, stored, FACT_KEY), "id_hecho", FACT_KEY, highest_id)
+def updated_facts(batch: DataFrame, stored: DataFrame, products: DataFrame) -> DataFrame:
+    """Each of `current_facts` once per stored fact with its key, together with that fact's other given columns."""
+    return balanced_join(with_fact_key(stored, products).drop("id_producto"), batch, FACT_KEY, nulls_match=True)
+
+
+def new_facts(batch: DataFrame, updated: DataFrame, highest_id: Column) -> DataFrame:
+    """Those of `current_facts` that updated no stored fact, with unused ids."""
+    return with_new_ids(without_keys(batch, updated, FACT_KEY), "id_hecho", FACT_KEY, highest_id)
 
 
 def by_natural_key(star: Star, *columns: str) -> DataFrame:
@@ -96,9 +101,8 @@ def by_natural_key(star: Star, *columns: str) -> DataFrame:
 
 
 def _as_facts(lines: DataFrame) -> DataFrame:
-    position = [name for name in lines.columns if name not in schemas.STAGED_DISPATCH]
     return lines.withColumns({field: F.col(field).cast("date") for field in DATE_ROLES.values()}).select(
-        *position,
+        *schemas.position_of(lines.columns),
         "codigo_siga",
         "codigo_destino",
         "estrategias",

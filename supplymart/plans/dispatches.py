@@ -9,9 +9,10 @@ from supplymart.functions.dates import parse_date
 from supplymart.functions.labels import parse_flag
 from supplymart.functions.numbers import parse_decimal, parse_integer
 from supplymart.operators.cleaning import clean_columns, drop_empty_rows
+from supplymart.operators.columns import compiled_apart
 from supplymart.operators.validation import check_rows
 from supplymart.plans.landing import named_records
-from supplymart.schemas import RAW_DISPATCH, SOURCE_HEADERS, STAGED_DISPATCH, text_limits
+from supplymart.schemas import SOURCE_HEADERS, STAGED_DISPATCH, position_of, text_limits
 from supplymart.sources.csv_files import MISSING_TOKENS
 
 # A dispatch line is one lot of one product on one voucher.
@@ -37,12 +38,11 @@ def from_files(parsed: DataFrame, missing_tokens: Sequence[str] = MISSING_TOKENS
 def standardize(raw: DataFrame) -> DataFrame:
     """The 30 used fields, cleaned, with ISO dates, a boolean flag and default labels; empty rows are left out.
 
-    Numbers stay text. Columns that are not fields of the feed, such as a row's position, are kept in front.
+    Numbers stay text. The columns with a row's position are kept in front.
     """
-    position = [name for name in raw.columns if name not in RAW_DISPATCH]
-    filled = drop_empty_rows(raw.select(*position, *STAGED_DISPATCH), STAGED_DISPATCH)
+    filled = drop_empty_rows(raw.select(*position_of(raw.columns), *STAGED_DISPATCH), STAGED_DISPATCH)
     return clean_columns(filled, STAGED_DISPATCH).withColumns({
-        **{name: parse_date(F.col(name)).cast("string") for name in DATE_FIELDS},
+        **{name: compiled_apart(parse_date(F.col(name)).cast("string")) for name in DATE_FIELDS},
         **{name: F.coalesce(name, F.lit(label)) for name, label in DEFAULT_LABELS.items()},
         "anulados": parse_flag(F.col("anulados")),
     })

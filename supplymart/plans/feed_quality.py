@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from supplymart.functions.dates import days_between, parse_date
 from supplymart.functions.names import normalize_name
-from supplymart.functions.text import clean, strip
-from supplymart.operators.columns import labelled
+from supplymart.functions.text import clean
+from supplymart.operators.cleaning import clean_columns
+from supplymart.operators.columns import compiled_apart, compute_once, labelled
 from supplymart.operators.components import component_roots
 from supplymart.operators.joins import balanced_join
 from supplymart.operators.versions import with_previous
@@ -32,7 +33,7 @@ DATE_ORDER = {
 def code_name_conflicts(raw: DataFrame) -> DataFrame:
     """Every name of the codes that come under several. `is_first` marks the one that a dimension keeps."""
     entities = {
-        entity: {"codigo": clean(F.col(code)), "nombre": clean(F.col(name))}
+        entity: {"codigo": clean(code), "nombre": clean(name)}
         for entity, (code, name) in CODED_ENTITIES.items()
     }
     spellings = materialize(
@@ -55,11 +56,11 @@ def code_name_conflicts(raw: DataFrame) -> DataFrame:
 
 def repeated_keys(raw: DataFrame) -> DataFrame:
     """The lines that the feed holds more than once; `versions` tells plain repeats (1) from conflicting contents."""
-    # A digest is shuffled in place of the 30 fields. JSON keeps nulls and field borders apart.
-    content = F.unhex(F.sha2(F.to_json(F.array(*(F.col(name).cast("string") for name in STANDARD_DISPATCH))), 256))
+    # A 128-bit digest is shuffled in place of the 30 fields. None of them is '' or holds a line break.
+    fields = F.array_join(F.array(*(F.col(name).cast("string") for name in STANDARD_DISPATCH)), "\n", "")
     return (
-        with_voucher(standardize(raw))
-        .groupBy(*LINE_KEY, "drop_date", content.alias("content"))
+        compute_once(with_voucher(standardize(raw)), content=F.md5(fields))
+        .groupBy(*LINE_KEY, "drop_date", "content")
         .agg(F.count("*").alias("copies"), F.max("src_seq").alias("src_seq"))
         .groupBy(*LINE_KEY)
         .agg(
@@ -94,8 +95,8 @@ def date_order_errors(raw: DataFrame) -> DataFrame:
     fields = sorted({name for pair in DATE_ORDER.values() for name in pair})
     spans = {rule: {"days": days_between(first, second)} for rule, (first, second) in DATE_ORDER.items()}
     return (
-        raw.select("src_seq", *(strip(F.col(name)).alias(name) for name in fields))
-        .withColumns({name: parse_date(F.col(name)) for name in fields})
+        clean_columns(raw, fields)
+        .withColumns({name: compiled_apart(parse_date(F.col(name))) for name in fields})
         .select("src_seq", labelled("rule", spans))
         .where(F.col("days") < 0)
     )
@@ -106,7 +107,7 @@ def destination_groups(raw: DataFrame) -> DataFrame:
     spellings = raw.select("codigo_destino", "punto_destino").distinct()
     named = materialize(
         spellings.select(
-            clean(F.col("codigo_destino")).alias("node"), normalize_name(F.col("punto_destino")).alias("name")
+            clean("codigo_destino").alias("node"), normalize_name(F.col("punto_destino")).alias("name")
         ).where(F.col("node").isNotNull()),
         "destination-names",
     )

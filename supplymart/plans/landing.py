@@ -1,7 +1,8 @@
 """From landed files, one row each, to their cleaned records.
 
 Every file is read under its own charset and header, and whatever is wrong with it stays its own outcome. The work
-per file is only to find and judge its records; cells are split and sanitised after the records have become rows.
+per file is only to find and judge its records. They are then shared among all tasks, which split and sanitise the
+cells, so that one large file does not hold up a load.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,7 +15,11 @@ from supplymart.functions.charsets import decode, first_charset, has_bom
 from supplymart.functions.delimited import count_fields, is_cut_off, join_fields, split_fields, split_records
 from supplymart.functions.text import WHITE_SPACE, sanitize
 from supplymart.operators.columns import compute_once
+from supplymart.operators.joins import balanced_join
+from supplymart.operators.sizing import rebalance
+from supplymart.operators.versions import earliest_per_key
 from supplymart.sources.csv_files import MISSING_TOKENS
+from supplymart.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -34,6 +39,7 @@ DEFAULT_RULES = CleaningRules()
 WINDOWS_RULES = CleaningRules(charsets=("cp1252", "latin1"))
 
 _KEPT, _EMPTY, _TOO_LONG = 0, 1, 2
+_RUN_OF_RECORDS = 100
 _EMPTY_RECORD_CHARACTERS = sorted(set("".join(MISSING_TOKENS) + WHITE_SPACE + ';"'))
 
 
@@ -154,6 +160,19 @@ def file_encodings(files: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(files: DataFrame) -> DataFrame:
+    """The non-empty files whose bytes had landed before, each with the file that first brought them."""
+    digests = materialize(
+        files.where(F.length("file_bytes") > 0).withColumn("digest", F.sha2("file_bytes", 256)).drop("file_bytes"),
+        "digests",
+    )
+    originals = earliest_per_key(digests, ["digest"], ["landed_at", "file_id"]).select(
+        "digest", F.col("file_id").alias("original_id"), F.col("file_name").alias("original_name")
+    )
+    copies = balanced_join(digests, originals, "digest").where(F.col("file_id") != F.col("original_id"))
+    return copies.select("file_id", "file_name", "original_id", "original_name")
+
+
 def _split(files: DataFrame, charsets: Sequence[str]) -> DataFrame:
     """Add `encoding`, and either `header` and `records` or the reason why the file is `unreadable`."""
     content, lines = F.col("file_bytes"), F.col("lines")
@@ -195,4 +214,5 @@ def _cells(record: Column, width: Column) -> Column:
 
 def _record_rows(parsed: DataFrame, carried: list[str]) -> DataFrame:
     records = parsed.select(*carried, F.posexplode("kept").alias("position", "record"))
+    records = rebalance(records, "file_id", F.floor(F.col("position") / _RUN_OF_RECORDS))
     return records.select(*carried, (F.col("position").cast("bigint") + 1).alias("record_no"), "record")

@@ -1,4 +1,4 @@
-"""Faults in the stored mart: broken constraints, wrong totals and implausible prices."""
+"""Faults in the stored mart: broken constraints, doubled lines, wrong totals and implausible prices."""
 
 import functools
 from decimal import Decimal
@@ -10,7 +10,9 @@ from supplymart.operators.constraints import violations
 from supplymart.operators.joins import balanced_join
 from supplymart.operators.quantiles import lower_median
 from supplymart.plans.dispatch_mart import CONSTRAINTS
-from supplymart.plans.measures import active, sum_or_zero
+from supplymart.plans.measures import MONEY, active, sum_or_zero
+from supplymart.schemas import DISPATCH_FACT
+from supplymart.sources.literals import literal_rows
 from supplymart.sources.scratch import materialize
 from supplymart.sources.star import Star
 
@@ -30,10 +32,25 @@ def constraint_summary(found: DataFrame) -> DataFrame:
     """One row per declared constraint, also if it holds: how many of the `found` rows break it, and the first."""
     declared = [(name, *constraint) for name, constraints in CONSTRAINTS.items() for constraint in constraints.listed()]
     counts = found.groupBy(_CONSTRAINT).agg(F.count("*").alias("violations"), F.min("row_id").alias("first_id"))
-    listed = found.sparkSession.createDataFrame(declared, _CONSTRAINT)
+    listed = literal_rows(found.sparkSession, declared, "table_name string, column_name string, rule string")
     return listed.join(counts, _CONSTRAINT, "left").fillna({"violations": 0})
 
 
+def doubled_facts(star: Star) -> DataFrame:
+    """The lines that were loaded under several ids, and by how much the surplus copies inflate the amounts.
+
+    Facts are copies if they agree in everything but id and score.
+    """
+    content = [name for name in DISPATCH_FACT if name not in ("id_hecho", "riesgo_sal")]
+    surplus = ((F.col("copies") - 1) * F.col("monto_total")).cast(MONEY)
+    return (
+        star.facts.groupBy(*content)
+        .agg(F.min("id_hecho").alias("first_id"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+        .select("first_id", "nro_pecosa", "id_producto", "nro_lote", "copies", surplus.alias("monto_duplicado"))
+    )
+
+
 def discrepancy_exposure(star: Star, tolerance: Decimal = Decimal("1.00")) -> DataFrame:
     """Money overstated (`exceso`) and understated (`defecto`) by wrong totals, per programme and coordinator."""
     expected = F.round(F.col("cantidad_despachada") * F.col("precio_unitario"), 2)

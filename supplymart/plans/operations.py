@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from supplymart.functions.dates import days_between, year_month
 from supplymart.functions.labels import HIGH_RISK
-from supplymart.functions.sketches import distinct_sketch
+from supplymart.functions.sketches import distinct_sketch, sketch_input
 from supplymart.operators.columns import labelled
 from supplymart.operators.joins import balanced_join
 from supplymart.plans.calendar import with_dates
@@ -151,8 +151,9 @@ def distinct_reach(star: Star) -> DataFrame:
     month = F.col("month")
     return (
         with_dates(active(star.facts), star.calendar, "emision_pecosa")
+        .withColumns({name: sketch_input(F.col(source)) for name, source in counted.items()})
         .groupBy("id_estrategia", F.trunc("fecha_emision_pecosa", "month").alias("month"))
-        .agg(F.count("*").alias("despachos"), *(distinct_sketch(F.col(c)).alias(name) for name, c in counted.items()))
+        .agg(F.count("*").alias("despachos"), *(distinct_sketch(F.col(name)).alias(name) for name in counted))
         .join(star.strategies, "id_estrategia")
         .withColumn("month", year_month(month))
         .withColumn("periodo", F.explode(F.array(month, F.substring_index(month, "-", 1), F.lit("TOTAL"))))

@@ -7,14 +7,20 @@ from supplymart.functions.numbers import parse_number, with_decimal_point
 from supplymart.functions.text import upper_label
 from supplymart.operators.cleaning import clean_columns, drop_empty_rows
 from supplymart.operators.validation import check_rows
-from supplymart.schemas import STAGED_REGISTRY, text_limits
+from supplymart.plans.landing import named_records
+from supplymart.schemas import RAW_REGISTRY, STAGED_REGISTRY, position_of, text_limits
 
 COORDINATE_NAMES = {"norte": "latitud", "este": "longitud"}
 
 
+def from_files(parsed: DataFrame) -> DataFrame:
+    """The raw registry rows in parsed landing files. Files of other layouts give nothing."""
+    return named_records(parsed, {name: name for name in RAW_REGISTRY}, "cod_ue")
+
+
 def clean_registry(registry: DataFrame) -> DataFrame:
-    """src_seq and the six staged fields as cleaned text, without the rows that are empty in all six."""
-    fields = registry.withColumnsRenamed(COORDINATE_NAMES).select("src_seq", *STAGED_REGISTRY)
+    """A row's position and the six staged fields as cleaned text, without the rows that are empty in all six."""
+    fields = registry.withColumnsRenamed(COORDINATE_NAMES).select(*position_of(registry.columns), *STAGED_REGISTRY)
     return clean_columns(drop_empty_rows(fields, STAGED_REGISTRY), STAGED_REGISTRY)
 
 

@@ -1,6 +1,7 @@
 """The order feed, its facts, and how it agrees with the voucher feed. Its text is compared as it comes, untrimmed."""
 
 import functools
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +10,15 @@ from supplymart.functions.dates import days_between, parse_date
 from supplymart.functions.labels import map_values, voucher_or_pending
 from supplymart.functions.numbers import parse_integer
 from supplymart.functions.text import business_key
+from supplymart.operators.cleaning import clean_columns, drop_empty_rows
 from supplymart.operators.columns import in_layout
 from supplymart.operators.joins import balanced_join, lookup
 from supplymart.operators.validation import check_rows
 from supplymart.operators.versions import latest_per_key
 from supplymart.plans.dispatch_mart import UNKNOWN_MEMBER
+from supplymart.plans.landing import named_records
 from supplymart.plans.vouchers import LINE_KEY
-from supplymart.schemas import FEED_ORDER, REQUEST_FACT
+from supplymart.schemas import FEED_ORDER, REQUEST, REQUEST_FACT
 from supplymart.sources.star import Star
 
 # The warehouse that each value of `refrigerado` stands for.
@@ -26,22 +29,28 @@ STORES = {"SI": COLD_STORE, "DARES - REFRIGERADOS": COLD_STORE, "NO": DRY_STORE}
 VOUCHER_KEY_NAMES = {"nropecosa": "nro_pecosa", "codigosiga": "codigo_siga"}
 
 
+def from_files(parsed: DataFrame) -> DataFrame:
+    """The cleaned order lines in parsed landing files. Files of other layouts give nothing."""
+    lines = named_records(parsed, {name: name for name in REQUEST}, "nrocd")
+    return clean_columns(drop_empty_rows(lines, REQUEST), REQUEST)
+
+
 def check_requests(requests: DataFrame) -> DataFrame:
     """Requests with typed dates and quantity, marked by `check_rows` if one of them is unreadable."""
     dates = {name: _request_date(F.col(name)) for name in ("fechacreacion", "fechapecosa")}
     return check_rows(requests, {**dates, "cantidad": parse_integer(F.col("cantidad"), "bigint")})
 
 
-def current_requests(requests: DataFrame, *columns: str) -> DataFrame:
+def current_requests(requests: DataFrame, *columns: str, order: Sequence[str] = FEED_ORDER) -> DataFrame:
     """The given columns of each request's latest row. `nro_solicitud` is its order, destination and product."""
-    return latest_per_key(_keyed(requests, *columns), ["nro_solicitud"], FEED_ORDER)
+    return latest_per_key(_keyed(requests, *order, *columns), ["nro_solicitud"], order)
 
 
-def request_facts(typed: DataFrame, star: Star) -> DataFrame:
+def request_facts(typed: DataFrame, star: Star, order: Sequence[str] = FEED_ORDER) -> DataFrame:
     """One fact per request among the rows that `check_requests` accepted. What no dimension knows is member 0."""
     current = current_requests(
         typed, "codmef", "codigosiga", "estrategia", "fechacreacion", "fechapecosa", "nropecosa", "cantidad",
-        "refrigerado",
+        "refrigerado", order=order,
     )
     for source, (dimension, natural_key, member_id) in _lookups(star).items():
         current = lookup(current, dimension, {source: natural_key}, member_id, UNKNOWN_MEMBER)
@@ -98,7 +107,7 @@ def lookup_misses(requests: DataFrame, star: Star) -> DataFrame:
 def awaiting_voucher(requests: DataFrame) -> DataFrame:
     """The requests whose latest row has no voucher, and the days from their first drop to the feed's last."""
     current = latest_per_key(
-        _keyed(requests, "nropecosa", "estrategia", "situacion").distinct(),
+        _keyed(requests, *FEED_ORDER, "nropecosa", "estrategia", "situacion").distinct(),
         ["nro_solicitud"],
         FEED_ORDER,
         versions=F.count("*"),
@@ -166,7 +175,7 @@ def _request_date(text: Column) -> Column:
 
 def _keyed(requests: DataFrame, *columns: str) -> DataFrame:
     key = business_key(F.col("nrocd"), F.col("codmef"), F.col("codigosiga"))
-    return requests.select(key.alias("nro_solicitud"), *FEED_ORDER, *columns)
+    return requests.select(key.alias("nro_solicitud"), *columns)
 
 
 def _lookups(star: Star) -> dict[str, tuple[DataFrame, str, str]]:

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from supplymart.jobs.reports import audit_totals
+from supplymart.jobs.staging import export_standard_dispatches
 from supplymart.plans import audit, mart_quality
 from supplymart.queries import sql_terms as sql
 from supplymart.queries.inputs import read, stored_star
+from supplymart.queries.staging import STANDARD_DISPATCHES_SQL
+from supplymart.sources.csv_files import MISSING_TOKENS
 from supplymart.sources.dataset import Dataset
 from supplymart.sources.scratch import new_folder
 
@@ -33,6 +36,21 @@ def audit_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_TOKENS = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
+
+EXPORTED_DISCREPANCIES_SQL = f"""
+WITH exported AS (SELECT if(COLUMNS(*)::VARCHAR IN ({_TOKENS}), NULL, COLUMNS(*)::VARCHAR) AS "\\0"
+                  FROM ({STANDARD_DISPATCHES_SQL}))
+FROM (WITH dispatch_lines AS (FROM exported) FROM ({LINE_DIFFERENCES_SQL}) WHERE abs(diferencia) > 1)
+"""
+
+
+def audit_exported_dispatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the standard CSV data set as its recipients read it, all as text, and return the whole report."""
+    folder = new_folder(spark, "exports")
+    return audit_totals(spark, export_standard_dispatches(read(spark, data_dir, "dispatch_lines"), folder), folder)
+
+
 AUDIT_SUMMARY_SQL = f"""
 SELECT count(*) AS total_filas, count(size) AS total_discrepancias,
        if(count(*) = 0, 0, 100 * count(size) / count(*)) AS pct_discrepancias,
@@ -62,6 +80,20 @@ def discrepancy_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart_quality.discrepancy_exposure(stored_star(spark, data_dir))
 
 
+DOUBLED_FACTS_SQL = """
+SELECT first_id, nro_pecosa, id_producto, nro_lote, copies,
+       ((copies - 1) * monto_total)::DECIMAL(24,2) AS monto_duplicado
+FROM (SELECT * EXCLUDE (id_hecho, riesgo_sal), min(id_hecho) AS first_id, count(*) AS copies
+      FROM fact_distribucion GROUP BY ALL)
+WHERE copies > 1
+"""
+
+
+def doubled_fact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that the mart holds under several ids, and the amount that every report therefore counts too often."""
+    return mart_quality.doubled_facts(stored_star(spark, data_dir))
+
+
 PRICE_OUTLIERS_SQL = """
 WITH priced AS (
     SELECT id_hecho, codigo_siga, precio_unitario FROM fact_distribucion JOIN dim_producto USING (id_producto)

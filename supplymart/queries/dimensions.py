@@ -7,7 +7,7 @@ from supplymart.jobs.loading import grow_dimension
 from supplymart.operators.cleaning import clean_columns
 from supplymart.operators.keys import with_stored_id
 from supplymart.operators.merge import Dimension
-from supplymart.plans import dispatch_mart, vouchers
+from supplymart.plans import calendar, dispatch_mart, vouchers
 from supplymart.queries import sql_terms as sql
 from supplymart.queries.feed_quality import FEED_DATES_SQL
 from supplymart.queries.inputs import empty_warehouse, read, warehouse_with_mart
@@ -117,19 +117,33 @@ def load_dim_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     return _grown_from_empty(spark, data_dir, vouchers.STORAGE)
 
 
-MISSING_DAYS_SQL = f"""
-WITH years AS (
-    SELECT DISTINCT year(unnest([fec_pedido, fec_emision_pecosa, fecha_cargo_pecosa, {EXIT_DATE}, fec_vencimiento,
-                                 fec_de_conciliacion, fec_anulacion_de_pecosa])) AS y FROM ({FEED_DATES_SQL})),
-days AS (
-    SELECT unnest(generate_series(make_date(y, 1, 1), make_date(y, 12, 31), INTERVAL 1 DAY))::DATE AS fecha FROM years)
+_DAYS_OF_SPANS = """
 SELECT strftime(fecha, '%Y%m%d')::BIGINT AS id_tiempo, fecha, year(fecha)::INTEGER AS anio,
        month(fecha)::INTEGER AS mes_num,
        ['Enero', 'Febrero', 'Marzo', 'Abril', 'Mayo', 'Junio', 'Julio', 'Agosto', 'Septiembre', 'Octubre', 'Noviembre',
         'Diciembre'][month(fecha)] AS mes_nombre,
        quarter(fecha)::INTEGER AS trimestre,
        ['Lunes', 'Martes', 'Miércoles', 'Jueves', 'Viernes', 'Sábado', 'Domingo'][isodow(fecha)] AS dia_semana
-FROM days WHERE id_tiempo NOT IN (SELECT id_tiempo FROM dim_tiempo)
+FROM (SELECT unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS fecha FROM spans)
+"""
+
+VOUCHER_CALENDAR_SQL = f"""
+WITH spans AS (SELECT min(fecha_pecosa) AS first_day, max(fecha_pecosa) AS last_day FROM voucher_lines)
+{_DAYS_OF_SPANS}
+"""
+
+
+def build_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A date dimension without gaps, from the first to the last day on which the voucher feed has an issue."""
+    return calendar.build_calendar(read(spark, data_dir, "voucher_lines"), "fecha_pecosa")
+
+
+MISSING_DAYS_SQL = f"""
+WITH spans AS (
+    SELECT make_date(y, 1, 1) AS first_day, make_date(y, 12, 31) AS last_day
+    FROM (SELECT DISTINCT year(unnest([fec_pedido, fec_emision_pecosa, fecha_cargo_pecosa, {EXIT_DATE}, fec_vencimiento,
+                                       fec_de_conciliacion, fec_anulacion_de_pecosa])) AS y FROM ({FEED_DATES_SQL})))
+FROM ({_DAYS_OF_SPANS}) ANTI JOIN dim_tiempo USING (id_tiempo)
 """
 
 

@@ -107,7 +107,8 @@ def dispatch_correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FEED_DATES_SQL = f"""
-SELECT src_seq, {sql.day("COLUMNS('^fec')")} FROM (SELECT src_seq, {sql.stripped("COLUMNS('^fec')")} FROM dispatch_lines)
+SELECT src_seq, {sql.day("COLUMNS('^fec')")}
+FROM (SELECT src_seq, {sql.stripped("COLUMNS('^fec')")} FROM dispatch_lines)
 """
 
 DATE_ORDER_ERRORS_SQL = f"""

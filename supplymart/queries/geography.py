@@ -85,6 +85,23 @@ def enrich_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.star().locations
 
 
+DEPARTMENT_MOVES_SQL = f"""
+SELECT s.departamento AS departamento_anterior, e.departamento AS departamento_nuevo,
+       count(DISTINCT s.id_ubicacion) AS destinos, count(id_hecho) AS despachos,
+       coalesce(sum(monto_total), 0)::DECIMAL(24,2) AS monto_total
+FROM dim_ubicacion s JOIN ({ENRICHED_LOCATIONS_SQL}) e USING (id_ubicacion)
+     LEFT JOIN fact_distribucion USING (id_ubicacion)
+WHERE s.departamento IS DISTINCT FROM e.departamento GROUP BY 1, 2
+"""
+
+
+def enrichment_department_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A preview of enrichment: the destinations, dispatches and money that it would move between departments."""
+    locations, registry = _locations_and_registry(spark, data_dir)
+    enriched = geography.enriched_locations(locations, geography.match_destinations(locations, registry), registry)
+    return geography.department_moves(locations, enriched, read(spark, data_dir, "fact_distribucion"))
+
+
 MATCH_METRICS_SQL = f"""
 SELECT tipo_match, count(DISTINCT m.id_ubicacion) AS destinos, count(id_hecho) AS despachos
 FROM (VALUES ('codigo'), ('nombre'), ('externo')) kinds (tipo_match)

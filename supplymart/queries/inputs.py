@@ -1,6 +1,7 @@
 """What the queries take from a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supplymart.jobs.deploy import attach_star
 from supplymart.operators.sizing import spread
@@ -21,6 +22,13 @@ def dispatch_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read(spark, data_dir, "dispatch_lines"), "src_seq")
 
 
+def history_and_newest_drop(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """A feed in two parts: all drops but the last, and the last."""
+    feed = read(spark, data_dir, name)
+    is_newest = F.col("drop_date") == feed.agg(F.max("drop_date")).first()[0]
+    return feed.where(~is_newest), feed.where(is_newest)
+
+
 def stored_star(spark: SparkSession, data_dir: str) -> Star:
     """The stored mart."""
     return Dataset(spark, data_dir).star()

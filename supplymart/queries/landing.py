@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from supplymart.jobs.landing import clean_landed_files, quarantine_overlong_records
-from supplymart.plans.landing import WINDOWS_RULES, cleaned_records, csv_files, file_encodings, parse_files
+from supplymart.plans.landing import (
+    WINDOWS_RULES,
+    cleaned_records,
+    csv_files,
+    file_encodings,
+    parse_files,
+    resent_files,
+)
 from supplymart.queries.inputs import empty_warehouse, read
 from supplymart.sources.landing import with_bytes
 
@@ -28,3 +35,15 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_file_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed file's true charset, and whether trying cp1252 and latin1 first would garble it."""
     return file_encodings(with_bytes(read(spark, data_dir, "landing_files")))
+
+
+RESENT_FILES_SQL = """
+SELECT file_id, file_name, first(file_id) OVER same AS original_id, first(file_name) OVER same AS original_name
+FROM landing_files WHERE octet_length(file_bytes) > 0
+WINDOW same AS (PARTITION BY file_bytes ORDER BY landed_at, file_id) QUALIFY file_id <> original_id
+"""
+
+
+def resent_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that were sent again, usually under a new name, and the file that first brought their contents."""
+    return resent_files(read(spark, data_dir, "landing_files"))

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplymart.jobs.loading import grow_dimension
 from supplymart.jobs.reports import reconcile_feeds
-from supplymart.jobs.requests import load_requests, repair_default_products
+from supplymart.jobs.requests import load_request_files, load_requests, repair_default_products
+from supplymart.operators.merge import changes
 from supplymart.plans import requests, vouchers
 from supplymart.plans.dispatch_mart import PRODUCTS
 from supplymart.queries import sql_terms as sql
 from supplymart.queries.dimensions import GROWN_PRODUCTS_SQL
-from supplymart.queries.inputs import empty_warehouse, read, stored_star, warehouse_with_mart
+from supplymart.queries.inputs import empty_warehouse, history_and_newest_drop, read, stored_star, warehouse_with_mart
 from supplymart.schemas import FEED_ORDER
 
 KEYED_REQUESTS_SQL = "SELECT *, concat(nrocd, '_', codmef, '_', codigosiga) AS nro_solicitud FROM request_lines"
@@ -19,7 +20,8 @@ SELECT nro_solicitud, coalesce((SELECT min(id_tiempo) FROM dim_tiempo WHERE fech
        coalesce((SELECT min(id_producto) FROM dim_producto WHERE codigo_siga = codigosiga), 0) AS id_producto,
        coalesce((SELECT min(id_ubicacion) FROM dim_ubicacion WHERE codigo_destino = codmef), 0) AS id_ubicacion,
        0::BIGINT AS id_proveedor, if(refrigerado IN ('SI', 'DARES - REFRIGERADOS'), 2, 1)::BIGINT AS id_almacen,
-       coalesce((SELECT min(id_estrategia) FROM dim_estrategia d WHERE d.estrategia = r.estrategia), 0) AS id_estrategia,
+       coalesce((SELECT min(id_estrategia) FROM dim_estrategia d WHERE d.estrategia = r.estrategia), 0)
+           AS id_estrategia,
        coalesce(nropecosa, 'PENDIENTE') AS nro_pecosa, coalesce(units, 0) AS cantidad_despachada,
        (issued - created)::INTEGER AS lead_time_dias, codigosiga
 FROM (SELECT *, {sql.day_first("fechacreacion")} AS created, {sql.day_first("fechapecosa")} AS issued,
@@ -38,6 +40,23 @@ def load_request_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop("codigo_siga")
 
 
+def load_request_fact_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean and stage the landed order files, and load their lines into the request facts."""
+    table = load_request_files(warehouse_with_mart(spark, data_dir), read(spark, data_dir, "landing_files"))
+    return table.read().drop("codigo_siga")
+
+
+CHANGED_REQUEST_FACTS_SQL = sql.changed_by_newest_drop(REQUEST_FACTS_SQL, "request_lines", "nro_solicitud")
+
+
+def upsert_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly load: apply the newest drop to facts that hold the others, and show the facts that it changes."""
+    warehouse = warehouse_with_mart(spark, data_dir)
+    parts = history_and_newest_drop(spark, data_dir, "request_lines")
+    before, after = (load_requests(warehouse, drops).read().drop("codigo_siga") for drops in parts)
+    return changes(before, after, ["nro_solicitud"])
+
+
 REPAIRED_FACTS_SQL = f"""
 SELECT nro_solicitud, codigosiga AS codigo_siga, p.codigo_siga IS NOT NULL AS repaired, descripcion, cantidad_despachada
 FROM ({CODED_REQUEST_FACTS_SQL}) LEFT JOIN ({GROWN_PRODUCTS_SQL}) p ON p.codigo_siga = codigosiga AND stored_id IS NULL

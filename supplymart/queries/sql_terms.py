@@ -83,6 +83,17 @@ def earliest(keys: str) -> str:
     return f"QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY drop_date, src_seq) = 1"
 
 
+def changed_by_newest_drop(facts: str, feed: str, keys: str) -> str:
+    """The rows that a statement over a feed gives only with the feed's newest drop, as inserted or updated."""
+    return f"""
+WITH history AS (FROM {feed} WHERE drop_date < (SELECT max(drop_date) FROM {feed})),
+before AS MATERIALIZED (WITH {feed} AS (FROM history) FROM ({facts}))
+SELECT after.*, if(known IS NULL, 'inserted', 'updated') AS change
+FROM (FROM ({facts}) EXCEPT FROM before) after
+     LEFT JOIN (SELECT [{keys}] AS known FROM before) ON known IS NOT DISTINCT FROM [{keys}]
+"""
+
+
 def with_forest_score(rows: str) -> str:
     """The rows of a statement that has the feature list `x`, with the stored forest's `score`."""
     return f"""
@@ -94,6 +105,7 @@ walk (x, tree_id, place) AS (
     UNION ALL
     SELECT x, tree_id, if(x[feature + 1] <= threshold, le_child, gt_child)
     FROM walk JOIN nodes USING (tree_id, place) WHERE feature IS NOT NULL),
-chances AS (SELECT x, avg(p_late) AS chance FROM walk JOIN nodes USING (tree_id, place) WHERE feature IS NULL GROUP BY x)
+chances AS (
+    SELECT x, avg(p_late) AS chance FROM walk JOIN nodes USING (tree_id, place) WHERE feature IS NULL GROUP BY x)
 SELECT given.*, {hundredths("chance")}::DECIMAL(5,2) AS score FROM given JOIN chances USING (x)
 """

@@ -53,6 +53,18 @@ def stage_dispatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_standard_csv(warehouse, folder).read()
 
 
+REFUSED_DISPATCHES_SQL = f"""
+SELECT src_seq, drop_date FROM ({STANDARD_DISPATCHES_SQL}) ANTI JOIN ({STAGED_DISPATCHES_SQL}) USING (src_seq)
+"""
+
+
+def quarantine_refused_dispatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the raw feed, and show the lines that did not fit, each with the reason and its contents."""
+    warehouse = empty_warehouse(spark)
+    staging.stage_dispatches(warehouse, standardize(dispatch_feed(spark, data_dir)))
+    return warehouse.quarantine(staging.DISPATCHES).read()
+
+
 def stage_dispatch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed dispatch files, whatever their charset and column order, into the staging table."""
     table = staging.stage_dispatch_files(empty_warehouse(spark), read(spark, data_dir, "landing_files"))
@@ -77,6 +89,12 @@ def stage_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_registry_csv(warehouse, folder).read()
 
 
+def stage_registry_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed registry files into the registry's staging table."""
+    table = staging.stage_registry_files(empty_warehouse(spark), read(spark, data_dir, "landing_files"))
+    return table.read().drop("landed_at")
+
+
 REDEPLOYED_TABLES_SQL = f"""
 SELECT 'staging' AS namespace, 'stg_despachos' AS table_name, 30 AS column_count, count(*) AS rows_before,
        0::BIGINT AS rows_after FROM ({STAGED_DISPATCHES_SQL})

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplymart.jobs import vouchers as voucher_load
+from supplymart.operators.merge import changes
 from supplymart.plans import vouchers
 from supplymart.queries import sql_terms as sql
-from supplymart.queries.inputs import empty_warehouse, read
+from supplymart.queries.inputs import empty_warehouse, history_and_newest_drop, read
 
 VOUCHER_FACTS_SQL = f"""
 SELECT nro_pecosa, codigo_siga, fecha_pecosa, cod_ue, ruc_proveedor,
@@ -25,6 +26,19 @@ def load_voucher_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return voucher_load.read_facts(warehouse)
 
 
+CHANGED_VOUCHER_FACTS_SQL = sql.changed_by_newest_drop(VOUCHER_FACTS_SQL, "voucher_lines", "nro_pecosa, codigo_siga")
+
+
+def upsert_by_voucher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly load: apply the newest drop to a mart that holds the others, and show the facts that it changes."""
+    warehouse = empty_warehouse(spark)
+    states = []
+    for drops in history_and_newest_drop(spark, data_dir, "voucher_lines"):
+        voucher_load.load_unfinished_drops(warehouse, drops)
+        states.append(voucher_load.read_facts(warehouse))
+    return changes(*states, vouchers.LINE_KEY)
+
+
 DROP_LEDGER_SQL = f"""
 WITH lines AS (SELECT *, nro_pecosa IS NOT NULL AND fecha_creacion_registro IS NOT NULL AS usable FROM voucher_lines),
 drops AS (

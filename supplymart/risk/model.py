@@ -14,7 +14,7 @@ from supplymart.risk.features import CATEGORIES, feature_columns, unscored, with
 from supplymart.risk.predictors import MlModel, Predictor, PythonEstimator, StoredForest
 from supplymart.schemas import DISPATCH_FACT, RISK_RATE, RISK_TREE, ddl
 from supplymart.sources import filesystem
-from supplymart.sources.scratch import materialize
+from supplymart.sources.literals import literal_rows
 from supplymart.sources.star import Star
 from supplymart.sources.table import scan
 
@@ -86,7 +86,7 @@ def _load_encoders(spark: SparkSession, path: str) -> DataFrame:
         return scan(spark, ddl(RISK_RATE), [path])
     encoders = _unpickle(spark, path)
     rates = [(name, str(value), float(rate)) for name, encoder in encoders.items() for value, rate in encoder.items()]
-    return materialize(spark.createDataFrame(rates, ddl(RISK_RATE)), "encoders")
+    return literal_rows(spark, rates, ddl(RISK_RATE))
 
 
 def _encoded_categories(encoders: DataFrame) -> tuple[str, ...]:

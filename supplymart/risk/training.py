@@ -21,6 +21,7 @@ from supplymart.risk.features import feature_columns, fit_encoders, with_rates
 from supplymart.risk.model import RiskModel, load_model
 from supplymart.risk.predictors import MlModel
 from supplymart.session import side_by_side
+from supplymart.sources.literals import literal_rows
 from supplymart.sources.scratch import materialize, written_copy
 from supplymart.sources.table import scan
 
@@ -104,7 +105,7 @@ def train_and_test(
     predicted = load_version(spark, folder).predict(facts).select("id_hecho", "split", "late", "chance")
     predicted = materialize(predicted, "predictions")
     auc = area_under_roc(predicted.where(is_test)) if _has_both_labels(n_test, n_late) else None
-    spark.createDataFrame([(n_train, n_test, n_late, auc)], _METRICS).write.parquet(f"{folder}/metrics")
+    literal_rows(spark, [(n_train, n_test, n_late, auc)], _METRICS).write.parquet(f"{folder}/metrics")
     return predicted.withColumnRenamed("chance", "probability")
 
 
@@ -174,7 +175,7 @@ def tune_depth(
     if sum(sizes):
         train_version(facts, folder, replace(settings, max_depth=best))
     rows = [(d, fold, sum(sizes) - sizes[fold], sizes[fold], late[fold], area) for (d, fold), area in areas.items()]
-    report = spark.createDataFrame(rows, _TRIALS).withColumn("chosen", F.col("max_depth") == best)
+    report = literal_rows(spark, rows, _TRIALS).withColumn("chosen", F.col("max_depth") == best)
     return written_copy(report, f"{folder}/trials")
 
 

@@ -5,6 +5,7 @@ checked by the loads and by the constraint report, so that long text is refused
 """
 
 import re
+from collections.abc import Iterable
 
 Layout = dict[str, str]
 
@@ -31,6 +32,11 @@ def primary_key(layout: Layout) -> str:
     return next(iter(layout))
 
 
+def position_of(columns: Iterable[str]) -> list[str]:
+    """Those of the columns that say where a row came from."""
+    return [name for name in columns if name in FEED_POSITION or name in FILE_POSITION]
+
+
 def _text(*names: str) -> Layout:
     return dict.fromkeys(names, "string")
 

@@ -16,8 +16,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JIT compiler passes over longer methods, which the plans that clean 30 columns at once would generate.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A refresh has more distinct stages than the default 100 that Spark keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every expression doubles the time to build the wide plans.

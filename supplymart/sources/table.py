@@ -124,16 +124,15 @@ class Table:
         schema = rows.schema if current is _ABSENT else current.schema
         self._commit(current, schema, [*current.paths, *self.write_files(rows.to(schema))], notes)
 
-    def files_holding(self, columns: Sequence[str], find: Change) -> list[str]:
-        """The files with a row that `find` picks, looking only at `columns`. It must drop no column."""
-        current = self.version()
-        if not current.paths:
-            return []
-        stored = scan(self.spark, current.schema, current.paths)
-        origin = F.col("_metadata.file_name").alias(_FILE), F.col("_metadata.row_index").alias("_stored_at")
-        found = find(stored.select(*columns, *origin)).select(_FILE).distinct()
-        names = {unquote(row[_FILE]) for row in found.collect()}
-        return [path for path in map(unquote, stored.inputFiles()) if path.rpartition("/")[2] in names]
+    def locate(self, *columns: str) -> DataFrame:
+        """The given columns of the current rows, and two more that say where each row is stored."""
+        place = F.col("_metadata.file_name").alias(_FILE), F.col("_metadata.row_index").alias("_stored_at")
+        return self.read().select(*columns, *(place if self.has_files() else [F.lit("").alias(_FILE)]))
+
+    def files_of(self, located: DataFrame) -> list[str]:
+        """The files that hold any of these rows, which were picked from `locate`."""
+        names = {unquote(row[_FILE]) for row in located.select(_FILE).distinct().collect()}
+        return [path for path in map(unquote, self.read().inputFiles()) if path.rpartition("/")[2] in names]
 
     def rewrite(
         self, files: Sequence[str], change: Change, adding: Sequence[str] = (), notes: Notes | None = None

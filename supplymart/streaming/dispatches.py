@@ -22,10 +22,11 @@ from supplymart.plans.dispatches import LINE_KEY, check_for_staging, standardize
 from supplymart.plans.measures import sum_or_zero
 from supplymart.risk.model import RiskModel, as_score
 from supplymart.schemas import EXIT_DATE, FEED_ORDER
-from supplymart.sources.scratch import working_folder
+from supplymart.sources.scratch import working_folder, written_copy
 from supplymart.streaming.batches import Batch, Running, StreamStore
 
 _DATES = {"fecha_emision": "fec_emision_pecosa", "fecha_salida": EXIT_DATE, "fecha_conciliacion": "fec_de_conciliacion"}
+_ALERT_COLUMNS = ("src_seq", "drop_date", "n_pecosa", "codigo_destino")
 
 
 def staged_lines(raw: DataFrame, columns: Sequence[Column | str], store: StreamStore, folder: str) -> DataFrame:
@@ -86,21 +87,12 @@ def alert_high_risk(feed: DataFrame, store: StreamStore, locations: DataFrame, m
     places = earliest_per_key(members, ["codigo_destino"], ["id_ubicacion"])
 
     def take(batch: Batch) -> None:
-        staged = accepted(check_for_staging(standardize(spread(batch.rows, "src_seq"))))
-        waiting = staged.where(_not_cancelled() & F.col(EXIT_DATE).isNull()).select(
-            "src_seq",
-            "drop_date",
-            "n_pecosa",
-            "codigo_destino",
-            F.col("estrategias").alias("estrategia"),
-            F.col("cantidades").alias("cantidad_despachada"),
-            F.col("total").alias("monto_total"),
-        )
-        scored = model.predict(balanced_join(waiting, places, "codigo_destino", "left")).select(
-            "src_seq", "drop_date", "n_pecosa", "codigo_destino", "departamento",
-            as_score(F.col("chance")).alias("riesgo_sal"),
-        )
-        batch.append_to(alerts, scored.where(F.col("riesgo_sal") >= HIGH_RISK))
+        with working_folder(feed.sparkSession, "waiting") as folder:
+            waiting = written_copy(_waiting_lines(spread(batch.rows, "src_seq")), folder)
+            scored = model.predict(balanced_join(waiting, places, "codigo_destino", "left")).select(
+                *_ALERT_COLUMNS, "departamento", as_score(F.col("chance")).alias("riesgo_sal")
+            )
+            batch.append_to(alerts, scored.where(F.col("riesgo_sal") >= HIGH_RISK))
 
     return Running([store.start(feed, take)], alerts)
 
@@ -118,6 +110,15 @@ def _not_cancelled() -> Column:
     return ~F.col("anulados").eqNullSafe(True)
 
 
+def _waiting_lines(raw: DataFrame) -> DataFrame:
+    return accepted(check_for_staging(standardize(raw))).where(_not_cancelled() & F.col(EXIT_DATE).isNull()).select(
+        *_ALERT_COLUMNS,
+        F.col("estrategias").alias("estrategia"),
+        F.col("cantidades").alias("cantidad_despachada"),
+        F.col("total").alias("monto_total"),
+    )
+
+
 def _pending_vouchers(lines: DataFrame) -> DataFrame:
     return (
         lines.where(F.col("fecha_emision").isNotNull() & F.col("fecha_conciliacion").isNull() & _not_cancelled())

@@ -14,8 +14,12 @@ import pyarrow.parquet as pq
 from supplymart.schemas import DATASET, EXIT_DATE
 from tests.building import landed
 
-_NUMBERS = ["+5", "-0", "007", ".5", "5.", "1e3", "1E-7", "1d", "0x10", "Infinity", "1e999", "٣", "1 2", "\u20035\u3000"]
-_DATES = ["29/2/2024", "29/02/2023", "1/1/1900", "2024-1-5", "2024-02-30", "001/02/2024", "\u202f5/3/2024\r\n", "1/1/24"]
+_NUMBERS = [
+    "+5", "-0", "007", ".5", "5.", "1e3", "1E-7", "1d", "0x10", "Infinity", "1e999", "٣", "1 2", "\u20035\u3000",
+]
+_DATES = [
+    "29/2/2024", "29/02/2023", "1/1/1900", "2024-1-5", "2024-02-30", "001/02/2024", "\u202f5/3/2024\r\n", "1/1/24",
+]
 _NAMES = ["", "de la", "P.S. Zul-Tagüe", "de\u0301 x", "CLÍNICA\xa0ÑANDÚ", "c\ns. x_de", "tavo", "zul" * 400, "a b c"]
 ODD_VALUES = {
     "dispatch_lines": {
@@ -61,7 +65,7 @@ ODD_FILES = {
     "upper.CSV": b"a\n1\n",
     "invalid utf8.txt": b"\xef\xbb\xbf\xed\xa0\x80",
     "emoji.txt": "a😀".encode(),
-    "shuffled.csv": '\ufeff"TOTAL";n_pecosa;AÑOPECOSA;N_PECOSA;Lotes\n1.005;F1;2024;other; NA\n;; \nx;F2\n5\n'.encode(),
+    "mixed.csv": '\ufeff"TOTAL";n_pecosa;AÑOPECOSA;N_PECOSA;Lotes\n1.005;F1;2024;F0; NA\n;; \nx;F2\n5\n'.encode(),
 }
 
 _COMPLETE_TABLES = ("dim_tiempo", "risk_trees", "landing_files")

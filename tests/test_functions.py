@@ -111,7 +111,7 @@ def test_word_boundaries_are_those_of_python(spark):
 
 def test_charsets_agree_with_python(spark):
     chance = random.Random(2)
-    pieces = [b"a", b"\xc3\xb1", b"\xf1", b"\x80", b"\x9d", b"\xed\xa0\x80", b"\xc0\xaf", b"\xf4\x90\x80\x80", b"\xe2\x82"]
+    pieces = [bytes.fromhex(piece) for piece in ("61", "c3b1", "f1", "80", "9d", "eda080", "c0af", "f4908080", "e282")]
     contents = [bytes([code]) for code in range(256)] + [b"".join(chance.choices(pieces, k=2)) for _ in range(200)]
     expected = [plain_cleaner.first_charset(content, charsets.CHARSETS) for content in contents]
     assert evaluate(spark, charsets.first_charset, contents, "binary") == expected
@@ -135,5 +135,6 @@ def test_splitting_agrees_with_the_csv_module(spark):
 
 def test_joined_fields_split_again_however_long(spark):
     fields = ["plain", "", " a ", 'say "x"', "a;b", "line\nbreak", '";' * 200_000]
-    assert evaluate(spark, lambda v: delimited.split_fields(delimited.join_fields(v)), [fields], "array<string>") == [fields]
+    records = evaluate(spark, delimited.join_fields, [fields], "array<string>")
+    assert evaluate(spark, delimited.split_fields, records) == [fields]
     assert evaluate(spark, delimited.join_fields, [["a b", None, "a;b"]], "array<string>") == ['a b;;"a;b"']

@@ -47,9 +47,9 @@ def test_a_strict_registry_load_is_refused(spark, warehouse):
 
 
 def test_audit_of_a_csv_with_upper_case_headers(spark, tmp_path):
-    lines = ["Nota;CANTIDADES;PRECIO_UNITARIO;total", "edge;10;2;21", "none;10;2;", "tie;5000;0.165643;827.16", "x;abc;2;.5"]
+    lines = ["edge;10;2;21", "none;10;2;", "tie;5000;0.165643;827.16", "unreadable;abc;2;.5"]
     source, folder = tmp_path / "lines.csv", tmp_path / "reports"
-    source.write_text("\n".join(lines))
+    source.write_text("\n".join(["Nota;CANTIDADES;PRECIO_UNITARIO;total", *lines]))
 
     assert reports.audit_totals(spark, str(source), str(folder), threshold=20).count() == 0
     assert not folder.exists()

@@ -10,12 +10,12 @@ import pytest
 from supplymart.errors import MissingInput
 from supplymart.jobs.landing import clean_landed_files, clean_landing_folder, outcome_table
 from supplymart.plans.landing import DEFAULT_RULES, WINDOWS_RULES, CleaningRules
-from supplymart.queries import dispatch_mart, landing, staging, streams
+from supplymart.queries import dispatch_mart, landing, requests, staging, streams
 from supplymart.queries.inputs import read
-from supplymart.schemas import DATASET, SOURCE_HEADERS
+from supplymart.schemas import DATASET, RAW_REGISTRY, REQUEST, SOURCE_HEADERS
 from tests import plain_cleaner
 from tests.building import FEBRUARY, add_file
-from tests.comparing import assert_rows, duckdb_over, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, duckdb_over, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -33,30 +33,39 @@ def cleaned(files, rules):
 
 
 def named_records(files, headers, required):
-    """The records of the files that have the required header, by (file_id, record_no) in order of arrival."""
+    """The non-empty records of files with the required header, by (file_id, record_no) in order of arrival."""
     records = {}
     for file_id, result in cleaned(files, DEFAULT_RULES).items():
         header = [name.lower() for name in result.header]
         places = {name: header.index(text.lower()) for name, text in headers.items() if text.lower() in header}
         if not result.failed and required in places:
             for number, cells in enumerate(result.kept, start=1):
-                records[file_id, number] = {name: cells[place] for name, place in places.items()}
-    return records
+                records[file_id, number] = {name: cells[place] or None for name, place in places.items()}
+    return {origin: record for origin, record in records.items() if any(record.values())}
 
 
 @pytest.fixture(scope="module")
-def as_feed(spark, files, awkward_dir, tmp_path_factory):
-    """Runs SQL written for the dispatch feed over the files' records, with (file_id, record_no) for src_seq."""
-    folder = tmp_path_factory.mktemp("files-as-feed")
-    records = named_records(files, SOURCE_HEADERS, "n_pecosa")
-    lines = [record | {"src_seq": n, "drop_date": FEBRUARY} for n, record in enumerate(records.values())]
-    add_file(folder, "dispatch_lines", lines)
-    for name in DATASET.keys() - {"dispatch_lines"}:
+def files_as_feeds(spark, files, awkward_dir, tmp_path_factory):
+    """A data folder whose dispatch and order feeds are the files' records."""
+    folder = tmp_path_factory.mktemp("files-as-feeds")
+    feeds = {
+        "dispatch_lines": named_records(files, SOURCE_HEADERS, "n_pecosa"),
+        "request_lines": named_records(files, {name: name for name in REQUEST}, "nrocd"),
+    }
+    for name, records in feeds.items():
+        add_file(folder, name, [row | {"src_seq": n, "drop_date": FEBRUARY} for n, row in enumerate(records.values())])
+    for name in DATASET.keys() - feeds.keys():
         (folder / f"{name}.parquet").symlink_to(f"{awkward_dir}/{name}.parquet")
-    origins = dict(enumerate(records)) | {None: (None, None)}
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def as_feed(files, files_as_feeds):
+    """Runs SQL written for the dispatch feed over the files' records, with (file_id, record_no) for src_seq."""
+    origins = dict(enumerate(named_records(files, SOURCE_HEADERS, "n_pecosa"))) | {None: (None, None)}
 
     def run(sql):
-        with duckdb_over(str(folder)) as connection:
+        with duckdb_over(files_as_feeds) as connection:
             result = connection.sql(sql)
             at = result.columns.index("src_seq")
             return [(*row[:at], *origins[row[at]], *row[at + 1 :]) for row in result.fetchall()]
@@ -108,6 +117,21 @@ def test_staged_files(spark, awkward_dir, as_feed):
     assert_rows(staging.stage_dispatch_files(spark, awkward_dir), expected)
 
 
+def test_staged_registry_files(spark, awkward_dir, files):
+    fields = {name: name for name in RAW_REGISTRY if name != "nombre"}
+    expected = [
+        (*origin, *record.values())
+        for origin, record in named_records(files, fields, "cod_ue").items()
+        if all(len(text or "") <= limit for text, limit in zip(record.values(), (50, 100, 100, 100, 50, 50)))
+    ]
+    assert_rows(staging.stage_registry_files(spark, awkward_dir), expected)
+
+
+def test_request_facts_from_files(spark, awkward_dir, files_as_feeds):
+    facts = requests.load_request_fact_from_files(spark, awkward_dir)
+    assert_matches_sql(facts, requests.REQUEST_FACTS_SQL, files_as_feeds)
+
+
 def test_refresh_from_files(spark, awkward_dir, as_feed):
     refreshed = dispatch_mart.refresh_mart_from_files(spark, awkward_dir)
     assert_rows(refreshed.drop("id_hecho"), as_feed(dispatch_mart.REFRESHED_FACTS_SQL))
@@ -139,7 +163,7 @@ def test_a_folder_is_cleaned_once_and_failed_files_stay_pending(warehouse, tmp_p
     folder.mkdir()
     assert clean_landing_folder(warehouse, str(folder)).count() == 0
 
-    contents = {"_año: 1%.csv": b"a;b\n \xf1 ;2\n", "empty.csv": b"", "long.csv": b"a\n1\n1;2\n", "notes.txt": b"a\n1\n"}
+    contents = {"_año: 1%.csv": b"a;b\n \xf1 ;2\n", "empty.csv": b"", "long.csv": b"a\n1\n1;2\n", "a.txt": b"a\n1\n"}
     for name, content in contents.items():
         (folder / name).write_bytes(content)
     assert rows_of(clean_landing_folder(warehouse, str(folder)), "file_name", "failure") == [

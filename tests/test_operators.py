@@ -151,7 +151,8 @@ def test_refused_rows_name_every_broken_rule(spark):
 
 
 def test_violations_of_each_rule(spark):
-    rows = frame(spark, "id int, parent int, label string", [(1, 1, "a"), (1, 9, None), (None, None, "b"), (2, 1, "cc")])
+    values = [(1, 1, "a"), (1, 9, None), (None, None, "b"), (2, 1, "cc")]
+    rows = frame(spark, "id int, parent int, label string", values)
     constraints = Constraints("id", {"parent": ("parents", "key")}, ["label"], {"label": 1})
     assert_rows(
         violations(rows, constraints, {"parents": frame(spark, "key int", [(1,)])}.get),

@@ -39,7 +39,9 @@ def test_only_the_needed_columns_are_read(spark, tiny_dir, query, columns):
     assert len(schema.split(",")) == columns
 
 
-@pytest.mark.parametrize("query", [kpis.kpi_sla_compliance, kpis.cancellations_by_place, operations.approx_distinct_reach])
+@pytest.mark.parametrize(
+    "query", [kpis.kpi_sla_compliance, kpis.cancellations_by_place, operations.approx_distinct_reach]
+)
 def test_several_levels_come_from_one_scan_of_the_facts(spark, tiny_dir, query):
     assert plan_of(query(spark, tiny_dir)).count("fact_distribucion.parquet") == 1
 

@@ -11,6 +11,7 @@ from supplymart.queries import (
     feed_quality,
     geography,
     kpis,
+    landing,
     operations,
     requests,
     risk,
@@ -21,13 +22,16 @@ from supplymart.queries import (
 from tests.comparing import assert_matches_sql, duckdb_over
 
 EXACT = {
+    landing.resent_landing_files: landing.RESENT_FILES_SQL,
     staging.standardize_dispatches: staging.STANDARD_DISPATCHES_SQL,
     staging.stage_dispatches: staging.STAGED_DISPATCHES_SQL,
     staging.stage_registry: staging.STAGED_REGISTRY_SQL,
     staging.deploy_warehouse: staging.REDEPLOYED_TABLES_SQL,
     audit.audit_discrepancies: audit.DISCREPANCIES_SQL,
+    audit.audit_exported_dispatches: audit.EXPORTED_DISCREPANCIES_SQL,
     audit.audit_summary: audit.AUDIT_SUMMARY_SQL,
     audit.discrepancy_exposure: audit.DISCREPANCY_EXPOSURE_SQL,
+    audit.doubled_fact_lines: audit.DOUBLED_FACTS_SQL,
     audit.unit_price_outliers: audit.PRICE_OUTLIERS_SQL,
     feed_quality.profile_dispatch_feed: feed_quality.FEED_PROFILE_SQL,
     feed_quality.profile_drift_by_drop: feed_quality.PROFILE_DRIFT_SQL,
@@ -37,12 +41,15 @@ EXACT = {
     feed_quality.date_order_errors: feed_quality.DATE_ORDER_ERRORS_SQL,
     feed_quality.destination_identity_groups: feed_quality.DESTINATION_GROUPS_SQL,
     dimensions.extend_calendar: dimensions.MISSING_DAYS_SQL,
+    dimensions.build_calendar: dimensions.VOUCHER_CALENDAR_SQL,
     dispatch_mart.build_dispatch_fact: dispatch_mart.DISPATCH_FACTS_SQL,
     dispatch_mart.check_mart_constraints: dispatch_mart.CONSTRAINT_VIOLATIONS_SQL,
     vouchers.load_voucher_mart: vouchers.VOUCHER_FACTS_SQL,
+    vouchers.upsert_by_voucher: vouchers.CHANGED_VOUCHER_FACTS_SQL,
     vouchers.resume_voucher_load: vouchers.DROP_LEDGER_SQL,
     vouchers.supplier_lead_times: vouchers.SUPPLIER_LEAD_TIMES_SQL,
     requests.load_request_fact: requests.REQUEST_FACTS_SQL,
+    requests.upsert_by_request: requests.CHANGED_REQUEST_FACTS_SQL,
     requests.repair_default_members: requests.REPAIRED_FACTS_SQL,
     requests.lookup_miss_report: requests.LOOKUP_MISSES_SQL,
     requests.pending_voucher_requests: requests.AWAITING_VOUCHER_SQL,
@@ -51,6 +58,7 @@ EXACT = {
     geography.normalize_facility_names: geography.NORMALIZED_NAMES_SQL,
     geography.match_destinations: geography.DESTINATION_MATCHES_SQL,
     geography.enrich_locations: geography.ENRICHED_LOCATIONS_SQL,
+    geography.enrichment_department_moves: geography.DEPARTMENT_MOVES_SQL,
     geography.match_metrics: geography.MATCH_METRICS_SQL,
     geography.ambiguous_destination_matches: geography.AMBIGUOUS_MATCHES_SQL,
     geography.suggest_near_matches: geography.NEAR_MATCHES_SQL,
@@ -114,6 +122,11 @@ def test_load_matches_its_sql_and_gives_unused_ids(spark, awkward_dir, query):
     assert min(row[0] for row in rows if row[0] not in stored) > max(stored | {0})
 
 
+def test_every_line_that_is_not_staged_is_in_quarantine_with_a_reason(spark, awkward_dir):
+    explained = staging.quarantine_refused_dispatches(spark, awkward_dir).dropna(subset=["reason", "record"])
+    assert_matches_sql(explained.drop("reason", "record"), staging.REFUSED_DISPATCHES_SQL, awkward_dir)
+
+
 def _estimates_are_close(spark_rows, sql, data_dir, exact_columns):
     with duckdb_over(data_dir) as connection:
         truth = {row[:exact_columns]: row[exact_columns:] for row in connection.sql(sql).fetchall()}

@@ -76,8 +76,9 @@ def test_unusable_forests_are_refused(spark):
         StoredForest(frame(spark, "risk_trees", []))
     with pytest.raises(JobError, match="at most 2"):
         StoredForest(frame(spark, "risk_trees", [(1, stump(0, 0.0, 0.0, 1.0))]), max_nodes=2)
+    own_child = {"feature": 0, "threshold": 0.0, "le_child": 0, "gt_child": 0}
     with pytest.raises(JobError, match="cycle"):
-        StoredForest(frame(spark, "risk_trees", [(1, [{"feature": 0, "threshold": 0.0, "le_child": 0, "gt_child": 0}])]))
+        StoredForest(frame(spark, "risk_trees", [(1, [own_child])]))
 
 
 def test_a_missing_model_or_encoder_is_reported(spark, tiny_dir):
@@ -88,7 +89,9 @@ def test_a_missing_model_or_encoder_is_reported(spark, tiny_dir):
         load_model(spark, trees, f"{rates}.absent")
 
 
-@pytest.mark.parametrize(("estimator", "scores"), [(RateEstimator(), ["0.3", "0.3"]), (QuantityEstimator(), ["0", "0.5"])])
+@pytest.mark.parametrize(
+    ("estimator", "scores"), [(RateEstimator(), ["0.3", "0.3"]), (QuantityEstimator(), ["0", "0.5"])]
+)
 def test_a_pickled_estimator_gets_only_the_encoded_features(spark, mart, tmp_path, estimator, scores):
     (tmp_path / "model.pkl").write_bytes(pickle.dumps(estimator))
     (tmp_path / "encoders.pkl").write_bytes(pickle.dumps({"estrategia": {"VACUNAS": 0.3}}))

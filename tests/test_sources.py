@@ -85,7 +85,7 @@ def test_a_second_writer_is_noticed(spark, table):
         return rows
 
     with pytest.raises(ConcurrentChange):
-        table.rewrite(table.files_holding(["key"], lambda rows: rows), overtaken)
+        table.rewrite(table.files_of(table.locate()), overtaken)
     assert_rows(table.read(), [("a", 1), ("b", 2)])
 
 
