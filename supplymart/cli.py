@@ -3,8 +3,9 @@
 import argparse
 import inspect
 import logging
+import pkgutil
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,15 @@ from supplymart.session import build_session
 from supplymart.sources.csv_files import write_csv
 from supplymart.sources.warehouse import Warehouse
 
+
+def query_by_name(name: str) -> Callable:
+    """The function that a name such as kpis.kpi_top_products stands for."""
+    try:
+        return pkgutil.resolve_name(f"supplymart.queries.{name}")
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"unknown query {name}") from error
+
+
 OPTIONS = {
     "warehouse": {"help": "root folder of the warehouse"},
     "data": {"help": "folder of Parquet tables"},
@@ -32,8 +42,9 @@ OPTIONS = {
     "threshold": {"type": float, "help": "the largest difference that is not reported"},
     "test_from": {"type": date.fromisoformat, "help": "first day of issue that is held out of training"},
     "interval": {"help": "keep running and look for new input this often, such as '5 minutes'"},
-    "strict": {"action": "store_true", "help": "stop if any row is refused"},
+    "strict": {"action": "store_true", "help": "stop if any row is refused or breaks a constraint"},
     "report": {"choices": commands.REPORTS, "help": "the report to compute"},
+    "query": {"type": query_by_name, "help": "module and function, such as kpis.kpi_top_products"},
     "job": {"choices": commands.FEED_STREAMS, "help": "the table to keep current"},
 }
 

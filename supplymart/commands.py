@@ -1,7 +1,7 @@
 """The jobs with paths for arguments, as the command line offers them."""
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from supplymart import schemas
 from supplymart.jobs import database, enrichment, reports, requests, staging, vouchers
 from supplymart.jobs import deploy as deployment
 from supplymart.jobs.landing import clean_landing_folder
-from supplymart.jobs.refresh import refresh_from_feed, refresh_from_files
+from supplymart.jobs.refresh import rebuild_facts, refresh_from_feed, refresh_from_files
 from supplymart.plans import kpis, mart_quality, operations
 from supplymart.plans.audit import TOLERANCE, summary
 from supplymart.plans.landing import DEFAULT_RULES, CleaningRules
@@ -108,6 +108,11 @@ def refresh_files(warehouse: Warehouse, landing: str, registry: str, model: str,
     return refresh_from_files(warehouse, files, read_registry(spark, registry), load_model(spark, model, encoders))
 
 
+def rebuild(warehouse: Warehouse, strict: bool = False) -> None:
+    """Replace all dispatch facts by those of the staged standard data set."""
+    rebuild_facts(warehouse, strict)
+
+
 def load_vouchers(warehouse: Warehouse, feed: str) -> DataFrame:
     """Load the unfinished drops of the voucher feed, and show the ledger."""
     vouchers.load_unfinished_drops(warehouse, read_drop(warehouse.spark, feed, schemas.VOUCHER))
@@ -146,6 +151,11 @@ def tune(warehouse: Warehouse, output: str) -> DataFrame:
     return training.tune_depth(labelled_facts(warehouse.star()), output)
 
 
+def retrain(warehouse: Warehouse, output: str) -> DataFrame:
+    """Save one risk model per quarter of the latest year, each trained on what was known before it."""
+    return training.retrain_quarterly(labelled_facts(warehouse.star()), output)
+
+
 def check(warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Check the mart's keys, required values and text lengths."""
     return reports.check_mart(warehouse, strict=strict)
@@ -156,6 +166,11 @@ def show(warehouse: Warehouse, report: str) -> DataFrame:
     return REPORTS[report](warehouse.star())
 
 
+def trial(spark: SparkSession, data: str, query: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+    """Run any job or report of supplymart.queries on a data folder, without a warehouse."""
+    return query(spark, data)
+
+
 def export(warehouse: Warehouse) -> str:
     """Rebuild the dashboard's wide table, and print where its files are."""
     return "\n".join(reports.export_dashboard(warehouse).version().paths)
@@ -210,6 +225,6 @@ def _database(spark: SparkSession, url: str) -> Database:
 
 ALL = (
     deploy, clean, profile, audit, standardize, stage, stage_files, stage_registry, refresh, refresh_files,
-    load_vouchers, load_requests, load_request_files, enrich, score, train, tune, check, show, export, publish,
-    update_database, stream_files, stream_feed, stream_alerts, stream_pairs,
+    rebuild, load_vouchers, load_requests, load_request_files, enrich, score, train, tune, retrain, check, show,
+    trial, export, publish, update_database, stream_files, stream_feed, stream_alerts, stream_pairs,
 )

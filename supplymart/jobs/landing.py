@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 from supplymart.jobs.loading import append_unseen, upsert_into
 from supplymart.plans import landing
 from supplymart.plans.landing import DEFAULT_RULES, CleaningRules
+from supplymart.schemas import FILE_IDENTITY
 from supplymart.sources import filesystem
 from supplymart.sources.landing import list_folder, store, with_bytes
 from supplymart.sources.scratch import materialize
 from supplymart.sources.table import Table
 from supplymart.sources.warehouse import Warehouse
 
-_IDENTITY = ["file_id", "file_name"]
-
 
 def outcome_table(warehouse: Warehouse) -> Table:
     """The latest outcome of every file that the cleaner has met."""
@@ -54,8 +53,7 @@ def write_cleaned_files(warehouse: Warehouse, files: DataFrame, rules: CleaningR
         return F.when(F.col("failure").isNull(), F.concat(F.lit(f"{parent}/"), "file_id", F.lit(f"/{prefix}"), name))
 
     outputs = landing.parse_files(with_bytes(_pending(warehouse, files)), rules).select(
-        *_IDENTITY,
-        "landed_at",
+        *FILE_IDENTITY,
         *landing.outcome_columns(),
         F.length("file_bytes").cast("bigint").alias("length"),
         target(folder, "CLEAN_").alias("cleaned_path"),
@@ -69,14 +67,14 @@ def write_cleaned_files(warehouse: Warehouse, files: DataFrame, rules: CleaningR
 def read_cleaned_files(outcomes: DataFrame) -> DataFrame:
     """The cleaned copies that the outcomes name, parsed."""
     written = outcomes.where(F.col("cleaned_path").isNotNull())
-    listing = written.select("file_id", "landed_at", "length", F.col("cleaned_path").alias("path"))
+    listing = written.select(*FILE_IDENTITY, "length", F.col("cleaned_path").alias("path"))
     return landing.parse_cleaned_files(with_bytes(listing))
 
 
 def record_outcomes(warehouse: Warehouse, outcomes: DataFrame) -> None:
     """Enter the outcomes that are news. From then on the cleaned files count as archived."""
     table = outcome_table(warehouse)
-    upsert_into(table, outcomes.subtract(table.read()) if table.exists() else outcomes, _IDENTITY)
+    upsert_into(table, outcomes.subtract(table.read()) if table.exists() else outcomes, list(FILE_IDENTITY))
 
 
 def quarantine_overlong_records(warehouse: Warehouse, files: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Table:
@@ -90,4 +88,4 @@ def _pending(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     table, candidates = outcome_table(warehouse), landing.csv_files(files)
     if not table.exists():
         return candidates
-    return candidates.join(table.read().where(F.col("status") == "cleaned"), _IDENTITY, "left_anti")
+    return candidates.join(table.read().where(F.col("status") == "cleaned"), list(FILE_IDENTITY), "left_anti")

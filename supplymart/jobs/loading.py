@@ -28,8 +28,8 @@ def split_checked(checked: DataFrame, folder: str) -> Split:
     """Write the result of `check_rows` into a new folder in one pass, accepted and rejected rows to separate files."""
     spark = checked.sparkSession
     checked.withColumn("rejected", F.col(REASON).isNotNull()).write.partitionBy("rejected").parquet(folder)
-    halves = filesystem.child_names(spark, folder)
-    good, bad = ([f"{folder}/{half}"] if half in halves else [] for half in ("rejected=false", "rejected=true"))
+    halves = f"{folder}/rejected=false", f"{folder}/rejected=true"
+    good, bad = ([half] if filesystem.exists(spark, half) else [] for half in halves)
     return Split(scan(spark, checked.drop(REASON, RECORD).schema, good), good, scan(spark, checked.schema, bad))
 
 
@@ -58,9 +58,11 @@ def append_unseen(table: Table, rows: DataFrame) -> None:
     table.append(rows.to(stored.schema).subtract(stored))
 
 
-def grow_dimension(table: Table, dimension: Dimension, feed: DataFrame, order: Sequence[str]) -> None:
+def grow_dimension(
+    table: Table, dimension: Dimension, feed: DataFrame, order: Sequence[str], facts: DataFrame | None = None
+) -> None:
     """Add the feed's unknown members. Stored members are not rewritten, so their ids cannot move."""
-    table.append(new_members(dimension, table.create(dimension.layout).read(), feed, order))
+    table.append(new_members(dimension, table.create(dimension.layout).read(), feed, order, facts))
 
 
 def upsert_into(table: Table, batch: DataFrame, keys: Sequence[str], notes: Notes | None = None) -> None:
@@ -86,10 +88,13 @@ def delete_keys(
 
 
 def merge_into(table: Table, batch: DataFrame, keys: Sequence[str], reduce: Change, notes: Notes | None = None) -> None:
-    """Upsert what `reduce`, which gives one row per key, makes of the batch and the stored rows with its keys."""
+    """Combine a batch with the stored rows of its keys by `reduce`, which gives one row per key, in one change."""
     if not table.has_files():
         table.append(reduce(batch), notes)
         return
     with working_folder(table.spark, "batch") as folder:
         arrived = written_copy(reduce(batch), folder)
-        upsert_into(table, reduce(with_keys(table.read(), arrived, keys).unionByName(arrived)), keys, notes)
+        if files := table.files_of(with_keys(table.locate(*keys), arrived, keys)):
+            table.rewrite(files, lambda stored: reduce(stored.unionByName(arrived)), notes=notes)
+        else:
+            table.append(arrived, notes)

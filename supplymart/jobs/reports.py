@@ -12,7 +12,7 @@ from supplymart.sources.csv_files import write_csv
 from supplymart.sources.feeds import read_feed
 from supplymart.sources.scratch import materialize
 from supplymart.sources.star import Star
-from supplymart.sources.table import Table
+from supplymart.sources.table import Table, scan
 from supplymart.sources.warehouse import Warehouse
 
 
@@ -62,7 +62,9 @@ def check_mart(warehouse: Warehouse, star: Star | None = None, strict: bool = Fa
 
 
 def replace_if_valid(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
-    """Replace one table of the mart, unless the mart would then break a constraint."""
-    stored = warehouse.star()
-    check_mart(warehouse, Star(lambda table: rows if table == name else stored.read(table)), strict=True)
-    warehouse.mart(name).replace(rows)
+    """Replace one table of the mart, unless the mart would then break a constraint. The rows are computed once."""
+    table, stored = warehouse.mart(name), warehouse.star()
+    written = table.write_files(rows)
+    proposed = scan(warehouse.spark, rows.schema, written)
+    check_mart(warehouse, Star(lambda other: proposed if other == name else stored.read(other)), strict=True)
+    table.adopt(written, rows.schema)

@@ -33,16 +33,20 @@ class Dimension:
         return primary_key(self.layout)
 
 
-def new_members(dimension: Dimension, stored: DataFrame, feed: DataFrame, order: Sequence[str]) -> DataFrame:
+def new_members(
+    dimension: Dimension, stored: DataFrame, feed: DataFrame, order: Sequence[str], facts: DataFrame | None = None
+) -> DataFrame:
     """The members that the feed names and `stored` lacks, with unused ids, each as its earliest row describes it.
 
-    Attributes are taken from the feed's columns of the same name, and are null where it has none.
+    Attributes are taken from the feed's columns of the same name, and are null where it has none. Ids that `facts`
+    point to count as used even without a member, so that no orphaned fact is adopted by a stranger.
     """
     described = [name for name in dimension.layout if name in feed.columns and name not in order]
     mentions = feed.select(*described, *order).where(F.col(dimension.keys[0]).isNotNull())
     candidates = earliest_per_key(mentions, dimension.keys, order)
     unknown = without_keys(candidates, stored, dimension.keys)
-    above = highest_id(stored, dimension.id_column)
+    used = stored if facts is None else stored.select(dimension.id_column).union(facts.select(dimension.id_column))
+    above = highest_id(used, dimension.id_column)
     if dimension.cohort:
         numbered = with_ordered_ids(unknown, dimension.id_column, dimension.keys, above, dimension.cohort)
     else:

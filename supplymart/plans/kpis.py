@@ -14,6 +14,7 @@ from supplymart.functions.labels import risk_band
 from supplymart.functions.numbers import exact_ratio
 from supplymart.operators.columns import labelled
 from supplymart.operators.joins import balanced_join
+from supplymart.operators.ranking import top_of_join
 from supplymart.plans.calendar import DATE_ROLES, NOT_YET, with_dates
 from supplymart.plans.measures import MONEY, SERVICE_DAYS, active, shipped, sum_or_zero
 from supplymart.sources.star import Star
@@ -64,18 +65,12 @@ def top_products_per_strategy(star: Star, k: int = 10) -> DataFrame:
 
 def riskiest_dispatches(star: Star, k: int = 20) -> DataFrame:
     """The `k` dispatches with the highest score, with their lot, shelf life and risk band."""
-    scored = star.facts.where(F.col("riesgo_sal").isNotNull()).select(
-        "id_hecho", "id_producto", "id_ubicacion", "nro_pecosa", "nro_lote", "dias_vida_util_lote_emision", "riesgo_sal"
-    )
-    return (
-        balanced_join(scored, star.locations.select("id_ubicacion", "punto_destino"), "id_ubicacion")
-        .join(_products(star), "id_producto")
-        .select(
-            "id_hecho", "nro_pecosa", "nro_lote", "producto", "punto_destino", "dias_vida_util_lote_emision",
-            "riesgo_sal", risk_band(F.col("riesgo_sal")).alias("categoria_riesgo_sla"),
-        )
-        .orderBy(F.desc("riesgo_sal"), "id_hecho")
-        .limit(k)
+    line, risk = ("id_hecho", "nro_pecosa", "nro_lote", "producto"), ("dias_vida_util_lote_emision", "riesgo_sal")
+    scored = star.facts.where(F.col("riesgo_sal").isNotNull()).join(_products(star), "id_producto")
+    names = star.locations.select("id_ubicacion", "punto_destino")
+    order = (F.desc("riesgo_sal"), "id_hecho")
+    return top_of_join(scored.select("id_ubicacion", *line, *risk), names, "id_ubicacion", order, k).select(
+        *line, "punto_destino", *risk, risk_band(F.col("riesgo_sal")).alias("categoria_riesgo_sla")
     )
 
 

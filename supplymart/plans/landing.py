@@ -18,6 +18,7 @@ from supplymart.operators.columns import compute_once
 from supplymart.operators.joins import balanced_join
 from supplymart.operators.sizing import rebalance
 from supplymart.operators.versions import earliest_per_key
+from supplymart.schemas import FILE_IDENTITY, FILE_POSITION
 from supplymart.sources.csv_files import MISSING_TOKENS
 from supplymart.sources.scratch import materialize
 
@@ -67,8 +68,9 @@ def parse_files(files: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
 
 
 def parse_cleaned_files(files: DataFrame) -> DataFrame:
-    """`header` and `kept` of files that the cleaner wrote. Their records have been judged already."""
-    return _split(files, ["utf-8"]).withColumnRenamed("records", "kept")
+    """`header` and `kept` of files that the cleaner wrote. Their records are already judged, and must all be there."""
+    damaged = F.raise_error(F.concat_ws(": ", F.lit("the cleaned copy is damaged"), "file_name", "unreadable"))
+    return _split(files, ["utf-8"]).withColumn("kept", F.coalesce("records", damaged))
 
 
 def outcome_columns() -> list[Column]:
@@ -103,7 +105,7 @@ def cleaned_records(parsed: DataFrame) -> DataFrame:
 def named_records(
     parsed: DataFrame, headers: Mapping[str, str], required: str, missing_tokens: Sequence[str] = MISSING_TOKENS
 ) -> DataFrame:
-    """The records of files that have the column `required`, with file_id, landed_at and record_no.
+    """The records of files that have the column `required`, each with its FILE_POSITION.
 
     `headers` maps each column to the header under which it is found, in any case and at any position. Of equal
     headers the first counts, and an absent one gives null. The values are not sanitised.
@@ -116,12 +118,12 @@ def named_records(
     )
     matching = mapped.where(places[list(headers).index(required)] >= 0)
     records = compute_once(
-        _record_rows(matching, ["file_id", "landed_at", "places"]),
+        _record_rows(matching, [*FILE_IDENTITY, "places"]),
         fields=split_fields(F.col("record")),
         values=F.transform(places, lambda place: _unless_missing(F.get("fields", place), missing_tokens)),
     )
     values = [F.col("values")[position].alias(name) for position, name in enumerate(headers)]
-    return records.select("file_id", "landed_at", "record_no", *values)
+    return records.select(*FILE_POSITION, *values)
 
 
 def overlong_records(parsed: DataFrame) -> DataFrame:
@@ -177,7 +179,8 @@ def _split(files: DataFrame, charsets: Sequence[str]) -> DataFrame:
     """Add `encoding`, and either `header` and `records` or the reason why the file is `unreadable`."""
     content, lines = F.col("file_bytes"), F.col("lines")
     unreadable = (
-        F.when(F.col("encoding").isNull(), "no charset fits")
+        F.when(content.isNull(), "cannot be opened")
+        .when(F.col("encoding").isNull(), "no charset fits")
         .when(F.size(lines) == 0, "no header")
         .when(is_cut_off(F.element_at(lines, -1)), "ends inside quotes")
     )

@@ -68,7 +68,7 @@ def quarantine_refused_dispatches(spark: SparkSession, data_dir: str) -> DataFra
 def stage_dispatch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed dispatch files, whatever their charset and column order, into the staging table."""
     table = staging.stage_dispatch_files(empty_warehouse(spark), read(spark, data_dir, "landing_files"))
-    return table.read().drop("landed_at")
+    return table.read().drop("file_name", "landed_at")
 
 
 STAGED_REGISTRY_SQL = f"""
@@ -92,7 +92,7 @@ def stage_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_registry_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed registry files into the registry's staging table."""
     table = staging.stage_registry_files(empty_warehouse(spark), read(spark, data_dir, "landing_files"))
-    return table.read().drop("landed_at")
+    return table.read().drop("file_name", "landed_at")
 
 
 REDEPLOYED_TABLES_SQL = f"""

@@ -25,7 +25,7 @@ def _new_store(spark: SparkSession, name: str) -> StreamStore:
 def stream_ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each landed dispatch file once, and keep the latest record of every line."""
     job = ingest_dispatch_files(_stream(spark, data_dir, "landing_files"), _new_store(spark, "files"))
-    return job.finish().drop("landed_at")
+    return job.finish().drop("file_name", "landed_at")
 
 
 CURRENT_LINES_SQL = f"""

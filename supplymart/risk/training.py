@@ -33,7 +33,7 @@ _TRIALS = "max_depth int, fold int, n_train bigint, n_valid bigint, n_late bigin
 class ForestSettings:
     """The forest's size. The seed makes training repeatable on the same input."""
 
-    trees: int = 30
+    trees: int = 20
     max_depth: int = 6
     min_leaf_facts: int = 5
     seed: int = 7

@@ -44,7 +44,8 @@ def _text(*names: str) -> Layout:
 # Where a row came from. Sorting by the ORDER columns gives the order of arrival.
 FEED_POSITION: Layout = {"src_seq": "bigint", "drop_date": "date"}
 FEED_ORDER = ("drop_date", "src_seq")
-FILE_POSITION: Layout = {"file_id": "bigint", "landed_at": "timestamp_ntz", "record_no": "bigint"}
+FILE_IDENTITY: Layout = {"file_id": "bigint", "file_name": "string", "landed_at": "timestamp_ntz"}
+FILE_POSITION: Layout = FILE_IDENTITY | {"record_no": "bigint"}
 FILE_ORDER = ("landed_at", "file_id", "record_no")
 REGISTRY_POSITION: Layout = {"src_seq": "bigint"}
 
@@ -134,12 +135,7 @@ REQUEST: Layout = {
     **_text("estadodespacho", "refrigerado"),
 }
 
-LANDING_FILE: Layout = {
-    "file_id": "bigint",
-    "file_name": "string",
-    "landed_at": "timestamp_ntz",
-    "file_bytes": "binary",
-}
+LANDING_FILE: Layout = FILE_IDENTITY | {"file_bytes": "binary"}
 
 CALENDAR: Layout = {
     "id_tiempo": "bigint",

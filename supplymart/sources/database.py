@@ -8,16 +8,21 @@ import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from pathlib import Path
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplymart.errors import JobError
 from supplymart.schemas import STAR, primary_key
-from supplymart.sources.scratch import local_folder
+from supplymart.sources.filesystem import qualified
+from supplymart.sources.scratch import new_folder
 from supplymart.sources.star import Star
 
+JDBC_URL_SETTING = "spark.supplymart.jdbc.url"
+
 _COPY = "load_copy"
 
 
@@ -44,12 +49,21 @@ class Database:
     schema: str = "datamart"
     connections: int = 8
 
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> "Database":
+        """The database that JDBC_URL_SETTING names or, without that setting, a new in-process one."""
+        url = spark.conf.get(JDBC_URL_SETTING, None)
+        return cls(spark, url) if url else cls.in_process(spark)
+
     @classmethod
     def in_process(cls, spark: SparkSession) -> "Database":
         """A new Derby database, which ships with Spark, for trials on one machine. No other process can see it."""
-        folder = f"{local_folder()}/database-{uuid4().hex}"
-        spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}.log")
-        return cls(spark, f"jdbc:derby:{folder};create=true", connections=1)
+        scheme, _, folder = qualified(spark, new_folder(spark, "database")).partition("://")
+        if scheme != "file" or spark.sparkContext.master.partition("[")[0] != "local":
+            raise JobError(f"set {JDBC_URL_SETTING} to a database that all executors can reach")
+        Path(folder).mkdir(parents=True)
+        spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
+        return cls(spark, f"jdbc:derby:{folder}/data;create=true", connections=1)
 
     def star(self) -> Star:
         """The dispatch mart as the database holds it."""

@@ -38,10 +38,11 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise MissingInput(f"{what} not found: {path}")
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if it does not exist."""
-    system, location = _open(spark, folder)
-    return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The greatest name in a folder that matches a glob pattern, if there is one."""
+    system, location = _open(spark, f"{literal(folder)}/{pattern}")
+    in_order = system.globStatus(location)
+    return in_order[-1].getPath().getName() if in_order else None
 
 
 def size(spark: SparkSession, path: str) -> int:

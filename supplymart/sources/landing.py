@@ -72,17 +72,23 @@ def with_bytes(files: DataFrame) -> DataFrame:
 
 
 def _fetch(listing: DataFrame) -> DataFrame:
-    """Swap `path` and `length` for `file_bytes`. The lengths decide among how many tasks the files are shared."""
+    """Swap `path` and `length` for `file_bytes`, which is null if the file has gone or may not be read."""
     resolve, batch_bytes = _resolver(), _ARROW_BATCH_BYTES
 
+    def read_file(path: str) -> bytes | None:
+        system, location = resolve(path)
+        try:
+            with system.open_input_stream(location, compression=None) as source:
+                return source.read()
+        except (FileNotFoundError, PermissionError):
+            return None
+
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents, size = [], 0
             for done, path in enumerate(batch["path"].to_pylist(), start=1):
-                system, location = resolve(path)
-                with system.open_input_stream(location, compression=None) as source:
-                    contents.append(source.read())
-                size += len(contents[-1])
+                contents.append(read_file(path))
+                size += len(contents[-1] or b"")
                 if size >= batch_bytes or done == len(batch):
                     files = batch.slice(done - len(contents), len(contents))
                     yield files.append_column("file_bytes", pa.array(contents, pa.binary()))

@@ -58,10 +58,10 @@ class Table:
 
     def version(self) -> Version:
         """The current state; its number is 0 if the table does not exist."""
-        names = [name for name in filesystem.child_names(self.spark, f"{self.path}/versions") if name.endswith(".json")]
-        if not names:
+        newest = filesystem.last_name(self.spark, f"{self.path}/versions", "*.json")
+        if newest is None:
             return _ABSENT
-        stored = json.loads(filesystem.read_bytes(self.spark, f"{self.path}/versions/{max(names)}"))
+        stored = json.loads(filesystem.read_bytes(self.spark, f"{self.path}/versions/{newest}"))
         paths = [path if ":/" in path else f"{self.path}/{path}" for path in stored["paths"]]
         return Version(stored["number"], StructType.fromJson(stored["schema"]), paths, stored["notes"])
 

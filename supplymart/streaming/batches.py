@@ -8,13 +8,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from supplymart.jobs.loading import merge_into
 from supplymart.sources.table import Change, Table
 from supplymart.sources.warehouse import Warehouse
 
 _LAST_BATCH = "last_batch"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORES = 4
 
 
 @dataclass(frozen=True)
@@ -53,18 +55,26 @@ class StreamStore:
         """One of the job's tables."""
         return self.warehouse.table(f"streams/{self.name}", name)
 
-    def start(
-        self, stream: DataFrame, take: Callable[[Batch], None], query: str = "main", mode: str = "append"
-    ) -> StreamingQuery:
-        """Start or resume one of the job's queries."""
+    def start(self, stream: DataFrame, take: Callable[[Batch], None]) -> StreamingQuery:
+        """Start or resume the job's query that hands every batch of new rows to `take`."""
+        return self._start(stream.writeStream.foreachBatch(lambda rows, number: take(Batch(rows, number))), "rows")
+
+    def start_totals(self, totals: DataFrame, name: str) -> StreamingQuery:
+        """Start or resume a streaming aggregate with few groups, whose whole result replaces the table `name`."""
+        table, conf = self.table(name), totals.sparkSession.conf
+        writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.replace(rows))
+        # A query keeps one state store per shuffle partition that it started with, and commits each in every batch.
+        partitions = conf.get(_SHUFFLE_PARTITIONS)
+        conf.set(_SHUFFLE_PARTITIONS, _STATE_STORES)
+        try:
+            return self._start(writer, name)
+        finally:
+            conf.set(_SHUFFLE_PARTITIONS, partitions)
+
+    def _start(self, writer: DataStreamWriter, query: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode(mode)
-            .foreachBatch(lambda rows, number: take(Batch(rows, number)))
-            .option("checkpointLocation", f"{self.warehouse.root}/streams/{self.name}/checkpoints/{query}")
-            .trigger(**trigger)
-            .start()
-        )
+        checkpoint = f"{self.warehouse.root}/streams/{self.name}/checkpoints/{query}"
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 @dataclass(frozen=True)
@@ -77,8 +87,9 @@ class Running:
     def finish(self) -> DataFrame:
         """Wait for the job to end, and return its result. If one query fails, the others are stopped."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            running = self.queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=5)]
         finally:
             for query in self.queries:
                 query.stop()

@@ -71,13 +71,12 @@ def audit_totals(feed: DataFrame, store: StreamStore, threshold: float = audit.T
 
     The figures are a streaming aggregate, whose state is one row per day however long the feed runs.
     """
-    report, daily = store.table("discrepancies"), store.table("daily")
-    flagged, totals = audit.discrepancies(feed, threshold), audit.daily_totals(feed, threshold)
+    report = store.table("discrepancies")
     queries = [
-        store.start(flagged, lambda batch: batch.append_to(report, batch.rows), "discrepancies"),
-        store.start(totals, lambda batch: daily.replace(batch.rows), "daily", mode="complete"),
+        store.start(audit.discrepancies(feed, threshold), lambda batch: batch.append_to(report, batch.rows)),
+        store.start_totals(audit.daily_totals(feed, threshold), "daily"),
     ]
-    return Running(queries, daily)
+    return Running(queries, store.table("daily"))
 
 
 def alert_high_risk(feed: DataFrame, store: StreamStore, locations: DataFrame, model: RiskModel) -> Running:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from supplymart.operators.versions import latest_per_key
 from supplymart.plans.dispatches import LINE_KEY, from_files
 from supplymart.plans.landing import DEFAULT_RULES, CleaningRules, outcome_columns, parse_files
-from supplymart.schemas import FILE_ORDER
+from supplymart.schemas import FILE_IDENTITY, FILE_ORDER, FILE_POSITION
 from supplymart.sources.landing import with_bytes
 from supplymart.sources.scratch import working_folder, written_copy
 from supplymart.streaming.batches import Batch, Running, StreamStore
@@ -23,12 +23,12 @@ def ingest_dispatch_files(files: DataFrame, store: StreamStore, rules: CleaningR
     def take(batch: Batch) -> None:
         with working_folder(files.sparkSession, "files") as folder:
             described = parse_files(with_bytes(batch.rows), rules).select(
-                "file_id", "file_name", "landed_at", *outcome_columns(), "header", "kept"
+                *FILE_IDENTITY, *outcome_columns(), "header", "kept"
             )
             parsed = written_copy(described, f"{folder}/parsed")
             batch.append_to(store.table("outcomes"), parsed.drop("header", "kept"))
 
-            columns = [*LINE_KEY, *FILE_ORDER, "cantidades", "total", "anulados"]
+            columns = [*LINE_KEY, *FILE_POSITION, "cantidades", "total", "anulados"]
             records = staged_lines(from_files(parsed), columns, store, f"{folder}/lines")
             batch.merge_into(lines, records.withColumn("times_seen", F.lit(1)), LINE_KEY, _latest_with_count)
 

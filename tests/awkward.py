@@ -54,7 +54,7 @@ HOT_COLUMNS = {
     "fact_distribucion": ("id_ubicacion", "id_producto", "nro_pecosa", "nro_lote"),
 }
 ODD_FILES = {
-    "cd1 quotes.csv": b'a;"b;\r\nb";c\r"x""y"z"q;a"b;""\n\n   \n\t\n"NA"; NA;"N"A\n;;\n ;\xa0;\t\n ; \n;;;\n1;2;3;"4;5"',
+    "cd1 odd.csv": b'a;"b;\r\nb";c\r"x""y"z"q;a"b;""\n\n   \n\t\n"NA"; NA;"N"A\n;;\n ;\xa0;\t\n ; \n;;;\n1;2;3;"4;5"',
     "strict.csv": b"a;b\n1;2\n1;2;\n",
     "cut.csv": b'a;b\n1;2;3\n1;"2""\n',
     "header only.csv": b"a;b",

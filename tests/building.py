@@ -14,6 +14,8 @@ from supplymart.schemas import DATASET, ddl
 
 FEBRUARY, MARCH, APRIL = date(2024, 2, 1), date(2024, 3, 1), date(2024, 4, 1)
 
+ORPHAN_ID = 500_000
+
 _FACT = {"id_producto": 1, "id_ubicacion": 1, "id_estrategia": 1, "nro_pecosa": "OLD", "nro_lote": "L1"}
 SMALL_MART = {
     "dim_ubicacion": [{"id_ubicacion": 0}, {"id_ubicacion": 1, "codigo_destino": "100", "departamento": "TYPED"}],
@@ -23,7 +25,7 @@ SMALL_MART = {
         _FACT | {"id_hecho": 1, "cantidad_despachada": 1, "riesgo_sal": Decimal("0.99")},
         _FACT | {"id_hecho": 2, "cantidad_despachada": 1},
         _FACT | {"id_hecho": 3, "cantidad_despachada": 500, "nro_lote": None},
-        _FACT | {"id_hecho": 4, "nro_pecosa": None, "id_ubicacion": -7},
+        _FACT | {"id_hecho": 4, "nro_pecosa": None, "id_ubicacion": ORPHAN_ID},
     ],
 }
 

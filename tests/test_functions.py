@@ -30,7 +30,14 @@ def test_white_space_is_all_of_unicode():
 
 def test_clean(spark):
     cases = {"\xa0\ta\r\nb  c\u3000": "a  b  c", " \n": None, "": None, None: None, "007": "007", "à": "à"}
-    check(spark, text.clean, cases)
+    check(spark, lambda _: text.clean("value"), cases)
+
+
+def test_the_shortcut_for_tidy_text_skips_nothing(spark):
+    chance = random.Random(9)
+    texts = ["".join(chance.choices("aa!~\xf1\r\n" + text.WHITE_SPACE[::3], k=n % 5)) for n in range(2000)]
+    expected = [value.replace("\r", " ").replace("\n", " ").strip() or None for value in texts]
+    assert evaluate(spark, lambda _: text.clean("value"), texts) == expected
 
 
 def test_business_key_keeps_the_place_of_a_null(spark):

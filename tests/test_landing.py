@@ -6,13 +6,16 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from supplymart.errors import MissingInput
-from supplymart.jobs.landing import clean_landed_files, clean_landing_folder, outcome_table
+from supplymart.jobs.landing import clean_landed_files, clean_landing_folder, outcome_table, read_cleaned_files
 from supplymart.plans.landing import DEFAULT_RULES, WINDOWS_RULES, CleaningRules
 from supplymart.queries import dispatch_mart, landing, requests, staging, streams
 from supplymart.queries.inputs import read
 from supplymart.schemas import DATASET, RAW_REGISTRY, REQUEST, SOURCE_HEADERS
+from supplymart.sources.landing import list_folder
 from tests import plain_cleaner
 from tests.building import FEBRUARY, add_file
 from tests.comparing import assert_matches_sql, assert_rows, duckdb_over, rows_of
@@ -185,6 +188,16 @@ def test_a_folder_is_cleaned_once_and_failed_files_stay_pending(warehouse, tmp_p
     assert sorted(os.listdir(folder)) == sorted(contents)
 
 
+def test_a_file_that_vanishes_fails_alone_but_a_lost_cleaned_copy_is_an_error(spark, warehouse, tmp_path):
+    (tmp_path / "here.csv").write_text("a\n1\n")
+    listing = list_folder(spark, str(tmp_path))
+    vanished = listing.withColumns({"file_name": F.lit("gone.csv"), "path": F.lit(f"file://{tmp_path}/gone.csv")})
+    outcomes = clean_landed_files(warehouse, listing.union(vanished))
+    assert rows_of(outcomes, "file_name", "failure") == [("gone.csv", "cannot be opened"), ("here.csv", None)]
+    with pytest.raises(PySparkException, match="damaged: here.csv"):
+        read_cleaned_files(outcomes.withColumn("cleaned_path", F.concat("cleaned_path", F.lit(".gone")))).collect()
+
+
 def test_a_missing_folder_is_reported(warehouse, tmp_path):
     with pytest.raises(MissingInput, match="landing folder"):
         clean_landing_folder(warehouse, str(tmp_path / "absent"))

@@ -18,6 +18,7 @@ from supplymart.operators.keys import highest_id, with_new_ids, with_ordered_ids
 from supplymart.operators.merge import overwrite_columns
 from supplymart.operators.profile import estimate_cardinality, profile_columns
 from supplymart.operators.quantiles import lower_median
+from supplymart.operators.ranking import top_of_join
 from supplymart.operators.similarity import edit_distance_join
 from supplymart.operators.validation import accepted, check_rows
 from supplymart.operators.versions import earliest_per_key, latest_per_key, with_previous
@@ -44,6 +45,12 @@ def test_salted_join_shares_out_a_hot_key(spark, no_broadcast, configure):
     assert max(per_task.values()) < 9000 / 4
 
 
+@pytest.mark.parametrize("first_member", [10, 900])
+def test_top_of_a_join_whether_or_not_the_leading_rows_have_members(spark, no_broadcast, first_member):
+    top = top_of_join(spark.range(1000), spark.range(first_member, 1000), "id", ["id"], k=2)
+    assert [row.id for row in top.collect()] == [first_member, first_member + 1]
+
+
 def test_lookup_takes_the_smallest_id_and_keeps_every_row(spark):
     rows = frame(spark, "code string", [("a",), ("a",), ("x",), (None,)])
     dimension = frame(spark, "id bigint, name string", [(5, "a"), (3, "a"), (9, None)])
