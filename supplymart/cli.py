@@ -35,6 +35,7 @@ OPTIONS = {
     "registry": {"help": "the facility registry, as Parquet (*.parquet) or CSV"},
     "model": {"help": "a saved Spark ML model, a pickled estimator (*.pkl) or a Parquet table of trees"},
     "encoders": {"help": "the model's rates, as Parquet or as a pickled dict (*.pkl)"},
+    "table": {"help": "namespace and name, such as datamart/fact_distribucion"},
     "output": {"help": "folder to write to"},
     "jdbc_url": {"help": "the database; its user and password come from DB_USER and DB_PASSWORD"},
     "charsets": {"nargs": "+", "choices": CHARSETS, "help": "charsets to try on each file, in order"},

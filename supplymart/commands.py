@@ -173,7 +173,13 @@ def trial(spark: SparkSession, data: str, query: Callable[[SparkSession, str], D
 
 def export(warehouse: Warehouse) -> str:
     """Rebuild the dashboard's wide table, and print where its files are."""
-    return "\n".join(reports.export_dashboard(warehouse).version().paths)
+    return "\n".join(reports.export_dashboard(warehouse).files())
+
+
+def superseded(warehouse: Warehouse, table: str) -> str:
+    """Print the files of a table that are no longer current, for your own housekeeping."""
+    namespace, _, name = table.rpartition("/")
+    return "\n".join(warehouse.table(namespace, name).superseded_files())
 
 
 def publish(warehouse: Warehouse, jdbc_url: str, strict: bool = False) -> DataFrame:
@@ -226,5 +232,5 @@ def _database(spark: SparkSession, url: str) -> Database:
 ALL = (
     deploy, clean, profile, audit, standardize, stage, stage_files, stage_registry, refresh, refresh_files,
     rebuild, load_vouchers, load_requests, load_request_files, enrich, score, train, tune, retrain, check, show,
-    trial, export, publish, update_database, stream_files, stream_feed, stream_alerts, stream_pairs,
+    trial, export, superseded, publish, update_database, stream_files, stream_feed, stream_alerts, stream_pairs,
 )

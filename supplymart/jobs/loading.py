@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from supplymart.errors import RejectedRows
 from supplymart.operators.merge import Dimension, new_members, with_keys, without_keys
-from supplymart.operators.validation import REASON, RECORD
-from supplymart.schemas import position_of
+from supplymart.operators.validation import REASON, accepted, refused
 from supplymart.sources import filesystem
 from supplymart.sources.scratch import working_folder, written_copy
 from supplymart.sources.table import Change, Notes, Table, scan
@@ -30,21 +29,21 @@ def split_checked(checked: DataFrame, folder: str) -> Split:
     checked.withColumn("rejected", F.col(REASON).isNotNull()).write.partitionBy("rejected").parquet(folder)
     halves = f"{folder}/rejected=false", f"{folder}/rejected=true"
     good, bad = ([half] if filesystem.exists(spark, half) else [] for half in halves)
-    return Split(scan(spark, checked.drop(REASON, RECORD).schema, good), good, scan(spark, checked.schema, bad))
+    rejected = refused(scan(spark, checked.schema, bad))
+    return Split(scan(spark, accepted(checked).schema, good), good, rejected)
 
 
-def quarantine(table: Table, checked: DataFrame, strict: bool = False) -> None:
-    """Keep the position, reason and contents of each row that `check_rows` refused. If `strict`, any one raises."""
-    rejected = checked.where(F.col(REASON).isNotNull()).select(*position_of(checked.columns), REASON, RECORD)
+def quarantine(table: Table, rejected: DataFrame, strict: bool = False) -> None:
+    """Keep `refused` rows for repair. If `strict`, any one of them then stops the job."""
     append_unseen(table, rejected)
     if strict and (example := rejected.first()):
         raise RejectedRows(f"rows were refused, one because {example[REASON]}; all are listed in {table.path}")
 
 
-def load_checked(checked: DataFrame, target: Table, refused: Table, strict: bool = False) -> None:
+def load_checked(checked: DataFrame, target: Table, quarantined: Table, strict: bool = False) -> None:
     """Replace a table by the rows that `check_rows` accepted, after the others have gone to quarantine."""
-    split = split_checked(checked, filesystem.OwnFolder(target.spark, f"{target.path}/data", "checked").path)
-    quarantine(refused, split.rejected, strict)
+    split = split_checked(checked, target.new_folder().path)
+    quarantine(quarantined, split.rejected, strict)
     target.adopt(split.accepted_paths, split.accepted.schema)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from supplymart.jobs.loading import quarantine, upsert_into
 from supplymart.jobs.staging import stage_request_files
-from supplymart.operators.validation import accepted
+from supplymart.operators.validation import accepted, refused
 from supplymart.plans import requests
 from supplymart.schemas import FEED_ORDER, FILE_ORDER, REQUEST_FACT
 from supplymart.sources.table import Table
@@ -21,7 +21,7 @@ def load_requests(
     """Upsert staged order lines on nro_solicitud. Unreadable ones go to quarantine or, if `strict`, stop the load."""
     table = warehouse.mart(FACTS).create(REQUEST_FACT)
     checked = requests.check_requests(staged)
-    quarantine(warehouse.quarantine(FACTS), checked, strict)
+    quarantine(warehouse.quarantine(FACTS), refused(checked), strict)
     upsert_into(table, requests.request_facts(accepted(checked), warehouse.star(), order), ["nro_solicitud"])
     return table
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.operators.joins import balanced_join
@@ -29,32 +29,31 @@ class Constraints:
 
 
 def violations(rows: DataFrame, constraints: Constraints, read: Callable[[str], DataFrame]) -> DataFrame:
-    """column_name, rule and row_id (the primary key) for each row and constraint that it breaks.
+    """column_name, rule and row_id (the primary key) for each offence, and the number of `rows` that commit it.
 
-    `read` opens the tables that foreign keys point to. Each kind of rule reads only its own columns, so text is
-    never carried through a join.
+    That number exceeds 1 only for a shared key. `read` opens the tables that foreign keys point to. Each kind of rule
+    reads only its own columns, so text is never carried through a join.
     """
     key = F.col(constraints.primary_key)
 
-    def breaking(offenders: DataFrame, column: str, rule: str) -> DataFrame:
-        return offenders.select(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), key.alias("row_id"))
-
-    bad_keys = rows.groupBy(key).count().where(key.isNull() | (F.col("count") > 1))
-    sharing = balanced_join(rows.select(key), bad_keys, constraints.primary_key, "left_semi", nulls_match=True)
-    found = breaking(sharing, constraints.primary_key, "primary_key")
+    def named(column: str, rule: str) -> list[Column]:
+        return [F.lit(column).alias("column_name"), F.lit(rule).alias("rule")]
 
+    found = (
+        rows.groupBy(key.alias("row_id"))
+        .agg(F.count("*").alias("rows"))
+        .where(F.col("row_id").isNull() | (F.col("rows") > 1))
+        .select(*named(constraints.primary_key, "primary_key"), "row_id", "rows")
+    )
     for column, (table, target) in constraints.foreign_keys.items():
         pointers = rows.select(key, F.col(column).alias("_target")).where(F.col("_target").isNotNull())
         orphans = balanced_join(pointers, read(table).select(F.col(target).alias("_target")), "_target", "left_anti")
-        found = found.union(breaking(orphans, column, "foreign_key"))
+        found = found.union(orphans.select(*named(column, "foreign_key"), key, F.lit(1)))
 
     broken = {(column, "not_null"): F.col(column).isNull() for column in constraints.not_null}
     broken |= {(column, "max_length"): F.length(column) > limit for column, limit in constraints.max_length.items()}
     if not broken:
         return found
-    faults = [
-        F.when(condition, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
-        for (column, rule), condition in broken.items()
-    ]
-    in_row = rows.where(F.coalesce(*faults).isNotNull()).select(F.inline(F.array_compact(F.array(*faults))), key)
-    return found.union(in_row)
+    faults = [F.when(condition, F.struct(*named(*constraint))) for constraint, condition in broken.items()]
+    faulty = rows.where(F.coalesce(*faults).isNotNull())
+    return found.union(faulty.select(F.inline(F.array_compact(F.array(*faults))), key, F.lit(1)))

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 
 _UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 _WORTH_SPREADING_BYTES = 96 * 2**10
+# A Parquet file is divided among tasks only between its row groups, which are commonly about this large.
+_ROW_GROUP_BYTES = 32 * 2**20
 
 
 def _byte_setting(rows: DataFrame, name: str) -> int:
@@ -43,4 +45,4 @@ def _cores(rows: DataFrame) -> int:
 
 
 def _occupies_cluster(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) >= _cores(rows) * _byte_setting(rows, "spark.sql.files.maxPartitionBytes")
+    return estimated_bytes(rows) >= _cores(rows) * _ROW_GROUP_BYTES

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.operators.columns import compiled_apart, compute_once
+from supplymart.schemas import position_of
 
 REASON = "reason"
 RECORD = "record"
@@ -28,15 +29,20 @@ def check_rows(
     faults += [
         F.when(F.length(name) > limit, f"{name} exceeds {limit} characters") for name, limit in (limits or {}).items()
     ]
-    refused = F.col("_faults") != ""
+    is_faulty = F.col("_faults") != ""
     typed = rows.withColumns({converted[name]: compiled_apart(value) for name, value in conversions.items()})
     return compute_once(typed, _faults=F.concat_ws("; ", *faults)).select(
         *(F.col(converted[name]).alias(name) if name in converted else name for name in rows.columns),
-        F.when(refused, F.col("_faults")).alias(REASON),
-        F.when(refused, F.to_json(F.struct(*rows.columns))).alias(RECORD),
+        F.when(is_faulty, F.col("_faults")).alias(REASON),
+        F.when(is_faulty, F.to_json(F.struct(*rows.columns))).alias(RECORD),
     )
 
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The rows of `check_rows` that broke no rule."""
     return checked.where(F.col(REASON).isNull()).drop(REASON, RECORD)
+
+
+def refused(checked: DataFrame) -> DataFrame:
+    """The position, reason and record of the other rows."""
+    return checked.where(F.col(REASON).isNotNull()).select(*position_of(checked.columns), REASON, RECORD)

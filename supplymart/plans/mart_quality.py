@@ -31,7 +31,7 @@ def constraint_violations(star: Star) -> DataFrame:
 def constraint_summary(found: DataFrame) -> DataFrame:
     """One row per declared constraint, also if it holds: how many of the `found` rows break it, and the first."""
     declared = [(name, *constraint) for name, constraints in CONSTRAINTS.items() for constraint in constraints.listed()]
-    counts = found.groupBy(_CONSTRAINT).agg(F.count("*").alias("violations"), F.min("row_id").alias("first_id"))
+    counts = found.groupBy(_CONSTRAINT).agg(F.sum("rows").alias("violations"), F.min("row_id").alias("first_id"))
     listed = literal_rows(found.sparkSession, declared, "table_name string, column_name string, rule string")
     return listed.join(counts, _CONSTRAINT, "left").fillna({"violations": 0})
 

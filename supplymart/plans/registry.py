@@ -1,11 +1,13 @@
-"""The register of health facilities: its staging rows and its faults."""
+"""The register of health facilities: its staging rows, its names and its faults."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplymart.functions.names import name_tokens, normalize_name
 from supplymart.functions.numbers import parse_number, with_decimal_point
 from supplymart.functions.text import upper_label
 from supplymart.operators.cleaning import clean_columns, drop_empty_rows
+from supplymart.operators.sizing import spread
 from supplymart.operators.validation import check_rows
 from supplymart.plans.landing import named_records
 from supplymart.schemas import RAW_REGISTRY, STAGED_REGISTRY, position_of, text_limits
@@ -29,6 +31,12 @@ def check_for_staging(cleaned: DataFrame) -> DataFrame:
     return check_rows(cleaned, limits=text_limits(STAGED_REGISTRY))
 
 
+def comparable_names(registry: DataFrame) -> DataFrame:
+    """Each row's name in the form, and with the tokens, that matching uses."""
+    names = spread(registry, "src_seq").select("src_seq", normalize_name(F.col("nombre")).alias("nombre_normalizado"))
+    return names.withColumn("tokens", name_tokens(F.col("nombre_normalizado")))
+
+
 def quality_by_department(registry: DataFrame) -> DataFrame:
     """Count the faults that weaken enrichment: shared codes, damaged letters, and missing or impossible coordinates."""
     north, east = F.col("norte"), F.col("este")

@@ -1,12 +1,10 @@
 """Linking destinations to the facility registry."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from supplymart.functions.names import name_tokens, normalize_name
 from supplymart.jobs import enrichment
 from supplymart.plans import geography
-from supplymart.plans.registry import quality_by_department
+from supplymart.plans.registry import comparable_names, quality_by_department
 from supplymart.queries import sql_terms as sql
 from supplymart.queries.inputs import read, warehouse_with_mart
 
@@ -24,9 +22,7 @@ FROM facility_registry
 
 def normalize_facility_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registry name in the form, and with the tokens, that matching uses."""
-    name = normalize_name(F.col("nombre")).alias("nombre_normalizado")
-    names = read(spark, data_dir, "facility_registry").select("src_seq", name)
-    return names.withColumn("tokens", name_tokens(F.col("nombre_normalizado")))
+    return comparable_names(read(spark, data_dir, "facility_registry"))
 
 
 WINNING_CANDIDATES_SQL = f"""

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from supplymart.errors import JobError
 from supplymart.schemas import STAR, primary_key
-from supplymart.sources.filesystem import qualified
 from supplymart.sources.scratch import new_folder
 from supplymart.sources.star import Star
 
@@ -58,7 +57,7 @@ class Database:
     @classmethod
     def in_process(cls, spark: SparkSession) -> "Database":
         """A new Derby database, which ships with Spark, for trials on one machine. No other process can see it."""
-        scheme, _, folder = qualified(spark, new_folder(spark, "database")).partition("://")
+        scheme, _, folder = new_folder(spark, "database").partition("://")
         if scheme != "file" or spark.sparkContext.master.partition("[")[0] != "local":
             raise JobError(f"set {JDBC_URL_SETTING} to a database that all executors can reach")
         Path(folder).mkdir(parents=True)

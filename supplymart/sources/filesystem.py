@@ -81,7 +81,7 @@ class OwnFolder:
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         self._spark = spark
-        self.path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+        self.path = qualified(spark, f"{parent}/{label}-{uuid4().hex}")
 
     def discard(self) -> None:
         """Remove the folder with what this run wrote into it."""

@@ -5,6 +5,7 @@ names. The cleaner has to report on every file and to name what it writes, so it
 functions are closures that need no installation of this package on the executors.
 """
 
+import contextlib
 from collections.abc import Callable, Iterator
 from urllib.parse import quote
 from uuid import uuid4
@@ -124,3 +125,10 @@ def store(rows: DataFrame, contents: dict[str, str]) -> DataFrame:
             yield batch.select(remaining.names)
 
     return rows.mapInArrow(write_files, remaining)
+
+
+def discard_stored(folder: filesystem.OwnFolder) -> None:
+    """Remove a folder of this run that `store` filled. Without a UTF-8 locale, the JVM cannot name all its files."""
+    system, location = _resolver()(folder.path)
+    with contextlib.suppress(FileNotFoundError):
+        system.delete_dir(location)

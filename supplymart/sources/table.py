@@ -49,6 +49,10 @@ def scan(spark: SparkSession, schema: StructType | str, paths: Sequence[str]) ->
     return spark.read.schema(schema).parquet(*map(filesystem.literal, paths))
 
 
+def _files(rows: DataFrame) -> list[str]:
+    return [unquote(address) for address in rows.inputFiles()]
+
+
 class Table:
     """A stored table. `notes` given to a change are committed with it, to record how far a load has got."""
 
@@ -78,6 +82,18 @@ class Table:
         current = self._existing()
         return scan(self.spark, current.schema, current.paths)
 
+    def files(self) -> list[str]:
+        """The Parquet files that hold the current rows."""
+        return _files(self.read())
+
+    def superseded_files(self) -> list[str]:
+        """The files in the table's folder that are not current. They may be deleted while no job uses the table."""
+        data = f"{self.path}/data"
+        if not filesystem.exists(self.spark, data):
+            return []
+        everything = self.spark.read.load(filesystem.literal(data), "binaryFile", recursiveFileLookup=True)
+        return sorted(set(_files(everything)).difference(self.files()))
+
     def create(self, layout: Layout) -> "Table":
         """Create the table empty, unless it exists."""
         if not self.exists():
@@ -105,9 +121,13 @@ class Table:
         if added:
             self._commit(current, StructType([*current.schema, *added]), current.paths)
 
+    def new_folder(self) -> filesystem.OwnFolder:
+        """An unused folder for the table's data."""
+        return filesystem.OwnFolder(self.spark, f"{self.path}/data", "rows")
+
     def write_files(self, rows: DataFrame) -> list[str]:
         """Write rows into the table's folder and return their paths. They are not visible until a change adds them."""
-        folder = filesystem.OwnFolder(self.spark, f"{self.path}/data", "rows")
+        folder = self.new_folder()
         rows.write.parquet(folder.path)
         if scan(self.spark, rows.schema, [folder.path]).isEmpty():
             folder.discard()
@@ -125,14 +145,14 @@ class Table:
         self._commit(current, schema, [*current.paths, *self.write_files(rows.to(schema))], notes)
 
     def locate(self, *columns: str) -> DataFrame:
-        """The given columns of the current rows, and two more that say where each row is stored."""
+        """The given columns of the current rows, and further ones that say where each row is stored."""
         place = F.col("_metadata.file_name").alias(_FILE), F.col("_metadata.row_index").alias("_stored_at")
         return self.read().select(*columns, *(place if self.has_files() else [F.lit("").alias(_FILE)]))
 
     def files_of(self, located: DataFrame) -> list[str]:
         """The files that hold any of these rows, which were picked from `locate`."""
         names = {unquote(row[_FILE]) for row in located.select(_FILE).distinct().collect()}
-        return [path for path in map(unquote, self.read().inputFiles()) if path.rpartition("/")[2] in names]
+        return [path for path in self.files() if path.rpartition("/")[2] in names]
 
     def rewrite(
         self, files: Sequence[str], change: Change, adding: Sequence[str] = (), notes: Notes | None = None
@@ -144,7 +164,7 @@ class Table:
         current = self._existing()
         kept = current.paths
         if files:
-            stored = set(map(unquote, scan(self.spark, current.schema, current.paths).inputFiles()))
+            stored = set(_files(scan(self.spark, current.schema, current.paths)))
             if not stored.issuperset(files):
                 raise ConcurrentChange(f"{self.path} no longer holds the files to be rewritten")
             changed = change(scan(self.spark, current.schema, files)).to(current.schema)

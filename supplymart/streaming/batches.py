@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from supplymart.jobs.loading import merge_into
+from supplymart.sources.scratch import working_folder
 from supplymart.sources.table import Change, Table
 from supplymart.sources.warehouse import Warehouse
 
@@ -21,10 +22,11 @@ _STATE_STORES = 4
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch."""
+    """One micro-batch, with a scratch `folder` that is removed when the batch is done."""
 
     rows: DataFrame
     number: int
+    folder: str
 
     def append_to(self, table: Table, rows: DataFrame) -> None:
         """Append rows, unless the table has taken this batch."""
@@ -55,9 +57,14 @@ class StreamStore:
         """One of the job's tables."""
         return self.warehouse.table(f"streams/{self.name}", name)
 
-    def start(self, stream: DataFrame, take: Callable[[Batch], None]) -> StreamingQuery:
+    def start(self, stream: DataFrame, take: Callable[[Batch], object]) -> StreamingQuery:
         """Start or resume the job's query that hands every batch of new rows to `take`."""
-        return self._start(stream.writeStream.foreachBatch(lambda rows, number: take(Batch(rows, number))), "rows")
+
+        def hand_over(rows: DataFrame, number: int) -> None:
+            with working_folder(self.warehouse.spark, "batch") as folder:
+                take(Batch(rows, number, folder))
+
+        return self._start(stream.writeStream.foreachBatch(hand_over), "rows")
 
     def start_totals(self, totals: DataFrame, name: str) -> StreamingQuery:
         """Start or resume a streaming aggregate with few groups, whose whole result replaces the table `name`."""

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.functions.labels import HIGH_RISK
-from supplymart.jobs.loading import delete_keys, quarantine, split_checked
+from supplymart.jobs.loading import delete_keys, split_checked
 from supplymart.operators.joins import balanced_join
 from supplymart.operators.merge import with_keys
 from supplymart.operators.sizing import spread
@@ -22,31 +22,27 @@ from supplymart.plans.dispatches import LINE_KEY, check_for_staging, standardize
 from supplymart.plans.measures import sum_or_zero
 from supplymart.risk.model import RiskModel, as_score
 from supplymart.schemas import EXIT_DATE, FEED_ORDER
-from supplymart.sources.scratch import working_folder, written_copy
+from supplymart.sources.scratch import materialize, written_copy
 from supplymart.streaming.batches import Batch, Running, StreamStore
 
 _DATES = {"fecha_emision": "fec_emision_pecosa", "fecha_salida": EXIT_DATE, "fecha_conciliacion": "fec_de_conciliacion"}
 _ALERT_COLUMNS = ("src_seq", "drop_date", "n_pecosa", "codigo_destino")
 
 
-def staged_lines(raw: DataFrame, columns: Sequence[Column | str], store: StreamStore, folder: str) -> DataFrame:
-    """The given columns of the raw lines that staging accepts and that have a voucher, written once to `folder`.
+def staged_lines(raw: DataFrame, columns: Sequence[Column | str], batch: Batch, store: StreamStore) -> DataFrame:
+    """The given columns of a batch's raw lines that staging accepts and that have a voucher, computed once.
 
     Refused lines go to the job's table `quarantine`.
     """
-    split = split_checked(check_for_staging(standardize(raw)).select(*columns, REASON, RECORD), folder)
-    quarantine(store.table("quarantine"), split.rejected)
+    checked = check_for_staging(standardize(raw)).select(*columns, REASON, RECORD)
+    split = split_checked(checked, f"{batch.folder}/checked")
+    batch.append_to(store.table("quarantine"), split.rejected)
     return with_voucher(split.accepted)
 
 
 def upsert_dispatches(feed: DataFrame, store: StreamStore) -> Running:
     """Keep the current version of every dispatch line in the table `lines`."""
-
-    def take(batch: Batch) -> None:
-        with working_folder(feed.sparkSession, "lines") as folder:
-            _merge_lines(batch, store, folder)
-
-    return Running([store.start(feed, take)], store.table("lines"))
+    return Running([store.start(feed, lambda batch: _merge_lines(batch, store))], store.table("lines"))
 
 
 def track_pending_reconciliation(feed: DataFrame, store: StreamStore) -> Running:
@@ -54,14 +50,13 @@ def track_pending_reconciliation(feed: DataFrame, store: StreamStore) -> Running
     pending = store.table("pending")
 
     def take(batch: Batch) -> None:
-        with working_folder(feed.sparkSession, "lines") as folder:
-            arrived = _merge_lines(batch, store, folder)
-            # The vouchers that the batch names are summed up afresh, so doing this twice does no harm.
-            entries = _pending_vouchers(with_keys(store.table("lines").read(), arrived, ["n_pecosa"]))
-            if pending.has_files():
-                delete_keys(pending, arrived, ["n_pecosa"], adding=pending.write_files(entries))
-            else:
-                pending.append(entries)
+        arrived = _merge_lines(batch, store)
+        # The vouchers that the batch names are summed up afresh, so doing this twice does no harm.
+        entries = _pending_vouchers(with_keys(store.table("lines").read(), arrived, ["n_pecosa"]))
+        if pending.has_files():
+            delete_keys(pending, arrived, ["n_pecosa"], adding=pending.write_files(entries))
+        else:
+            pending.append(entries)
 
     return Running([store.start(feed, take)], pending)
 
@@ -83,24 +78,23 @@ def alert_high_risk(feed: DataFrame, store: StreamStore, locations: DataFrame, m
     """Score each arriving line that is neither cancelled nor shipped, and append those of high risk to `alerts`."""
     alerts = store.table("alerts")
     members = locations.select("codigo_destino", "id_ubicacion", "departamento", "provincia")
-    places = earliest_per_key(members, ["codigo_destino"], ["id_ubicacion"])
+    places = materialize(earliest_per_key(members, ["codigo_destino"], ["id_ubicacion"]), "places")
 
     def take(batch: Batch) -> None:
-        with working_folder(feed.sparkSession, "waiting") as folder:
-            waiting = written_copy(_waiting_lines(spread(batch.rows, "src_seq")), folder)
-            scored = model.predict(balanced_join(waiting, places, "codigo_destino", "left")).select(
-                *_ALERT_COLUMNS, "departamento", as_score(F.col("chance")).alias("riesgo_sal")
-            )
-            batch.append_to(alerts, scored.where(F.col("riesgo_sal") >= HIGH_RISK))
+        waiting = written_copy(_waiting_lines(spread(batch.rows, "src_seq")), f"{batch.folder}/waiting")
+        scored = model.predict(balanced_join(waiting, places, "codigo_destino", "left")).select(
+            *_ALERT_COLUMNS, "departamento", as_score(F.col("chance")).alias("riesgo_sal")
+        )
+        batch.append_to(alerts, scored.where(F.col("riesgo_sal") >= HIGH_RISK))
 
     return Running([store.start(feed, take)], alerts)
 
 
-def _merge_lines(batch: Batch, store: StreamStore, folder: str) -> DataFrame:
+def _merge_lines(batch: Batch, store: StreamStore) -> DataFrame:
     """Bring the table `lines` up to date, and return the batch's lines."""
     dates = [F.col(field).cast("date").alias(name) for name, field in _DATES.items()]
     columns = [*LINE_KEY, *FEED_ORDER, "codigo_destino", *dates, "anulados", "cantidades", "total"]
-    lines = staged_lines(spread(batch.rows, "src_seq"), columns, store, folder)
+    lines = staged_lines(spread(batch.rows, "src_seq"), columns, batch, store)
     batch.merge_into(store.table("lines"), lines, LINE_KEY, lambda rows: latest_per_key(rows, LINE_KEY, FEED_ORDER))
     return lines
 

@@ -8,10 +8,12 @@ from supplymart.plans.dispatches import LINE_KEY, from_files
 from supplymart.plans.landing import DEFAULT_RULES, CleaningRules, outcome_columns, parse_files
 from supplymart.schemas import FILE_IDENTITY, FILE_ORDER, FILE_POSITION
 from supplymart.sources.landing import with_bytes
-from supplymart.sources.scratch import working_folder, written_copy
+from supplymart.sources.scratch import written_copy
 from supplymart.streaming.batches import Batch, Running, StreamStore
 from supplymart.streaming.dispatches import staged_lines
 
+_CONTENTS = ("header", "kept")
+
 
 def ingest_dispatch_files(files: DataFrame, store: StreamStore, rules: CleaningRules = DEFAULT_RULES) -> Running:
     """Keep each line's latest record, and how often it came, in the table `lines`; and each file's fate in `outcomes`.
@@ -21,16 +23,13 @@ def ingest_dispatch_files(files: DataFrame, store: StreamStore, rules: CleaningR
     lines = store.table("lines")
 
     def take(batch: Batch) -> None:
-        with working_folder(files.sparkSession, "files") as folder:
-            described = parse_files(with_bytes(batch.rows), rules).select(
-                *FILE_IDENTITY, *outcome_columns(), "header", "kept"
-            )
-            parsed = written_copy(described, f"{folder}/parsed")
-            batch.append_to(store.table("outcomes"), parsed.drop("header", "kept"))
-
-            columns = [*LINE_KEY, *FILE_POSITION, "cantidades", "total", "anulados"]
-            records = staged_lines(from_files(parsed), columns, store, f"{folder}/lines")
-            batch.merge_into(lines, records.withColumn("times_seen", F.lit(1)), LINE_KEY, _latest_with_count)
+        described = parse_files(with_bytes(batch.rows), rules).select(*FILE_IDENTITY, *outcome_columns(), *_CONTENTS)
+        parsed = written_copy(described, f"{batch.folder}/parsed")
+        batch.append_to(store.table("outcomes"), parsed.drop(*_CONTENTS))
+
+        columns = [*LINE_KEY, *FILE_POSITION, "cantidades", "total", "anulados"]
+        records = staged_lines(from_files(parsed), columns, batch, store)
+        batch.merge_into(lines, records.withColumn("times_seen", F.lit(1)), LINE_KEY, _latest_with_count)
 
     return Running([store.start(files, take)], lines)
 

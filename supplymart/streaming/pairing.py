@@ -12,7 +12,7 @@ from supplymart.functions.dates import days_between
 from supplymart.plans.requests import VOUCHER_KEY_NAMES
 from supplymart.plans.vouchers import LINE_KEY
 from supplymart.schemas import FEED_ORDER
-from supplymart.sources.scratch import working_folder, written_copy
+from supplymart.sources.scratch import written_copy
 from supplymart.streaming.batches import Batch, Running, StreamStore
 
 MAX_LAG_DAYS = 62
@@ -32,13 +32,13 @@ def pair_requests_with_vouchers(
     )
 
     def take(batch: Batch) -> None:
-        with working_folder(lines.sparkSession, "pairing") as folder:
-            known = _within_reach(seen.read(), batch.rows, max_lag_days) if seen.exists() else batch.rows.limit(0)
-            new = written_copy(batch.rows.distinct().join(known, ["is_request", "src_seq"], "left_anti"), folder)
-            # A pair belongs to the batch that brings the later of its two rows.
-            found = _pairs(new, known.unionByName(new), max_lag_days).union(_pairs(known, new, max_lag_days))
-            batch.append_to(pairs, found)
-            batch.append_to(seen, new)
+        known = _within_reach(seen.read(), batch.rows, max_lag_days) if seen.exists() else batch.rows.limit(0)
+        unseen = batch.rows.distinct().join(known, ["is_request", "src_seq"], "left_anti")
+        new = written_copy(unseen, f"{batch.folder}/new")
+        # A pair belongs to the batch that brings the later of its two rows.
+        found = _pairs(new, known.unionByName(new), max_lag_days).union(_pairs(known, new, max_lag_days))
+        batch.append_to(pairs, found)
+        batch.append_to(seen, new)
 
     return Running([store.start(lines, take)], pairs)
 

@@ -163,8 +163,8 @@ def test_violations_of_each_rule(spark):
     constraints = Constraints("id", {"parent": ("parents", "key")}, ["label"], {"label": 1})
     assert_rows(
         violations(rows, constraints, {"parents": frame(spark, "key int", [(1,)])}.get),
-        [("id", "primary_key", 1), ("id", "primary_key", 1), ("id", "primary_key", None)]
-        + [("parent", "foreign_key", 1), ("label", "not_null", 1), ("label", "max_length", 2)],
+        [("id", "primary_key", 1, 2), ("id", "primary_key", None, 1)]
+        + [("parent", "foreign_key", 1, 1), ("label", "not_null", 1, 1), ("label", "max_length", 2, 1)],
     )
 
 

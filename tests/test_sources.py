@@ -68,6 +68,15 @@ def test_an_upsert_rewrites_only_the_files_that_it_touches(spark, table):
     assert table.version().notes == {"drop": 7}
 
 
+def test_superseded_files_are_listed_and_left_in_place(spark, table):
+    assert table.create({"key": "string", "value": "int"}).superseded_files() == []
+    table.replace(pairs(spark, ("a", 1)))
+    earlier, files = table.read(), table.files()
+    table.replace(pairs(spark, ("b", 2)))
+    assert table.superseded_files() == files
+    assert_rows(earlier, [("a", 1)])
+
+
 def test_a_change_of_nothing_makes_no_version(spark, table):
     append_unseen(table, pairs(spark, ("a", 1), ("a", 1)))
     version = table.version()
@@ -139,7 +148,9 @@ def test_scratch_files_lie_in_the_configured_folder(spark):
     assert all(root in path for path in scratch.materialize(spark.range(3), "numbers").inputFiles())
     with scratch.working_folder(spark, "numbers") as folder:
         assert scratch.written_copy(spark.range(3), folder).count() == 3
-    assert folder.startswith(root) and not Path(folder).exists()
+        local = Path(folder.removeprefix("file://"))
+        assert local.parent == Path(root) and local.exists()
+    assert not local.exists()
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
