@@ -14,13 +14,20 @@ CHARSETS = ("ascii", "utf-8", "cp1252", "latin1")
 _BOM = b"\xef\xbb\xbf"
 _CP1252 = {chr(code): bytes([code]).decode("cp1252", "ignore") for code in range(0x80, 0xA0)}
 _CP1252_ASSIGNED = "".join(byte for byte, character in _CP1252.items() if character)
-_CP1252_UNASSIGNED = "".join(byte for byte, character in _CP1252.items() if not character)
+_CP1252_UNASSIGNED = [ord(byte) for byte, character in _CP1252.items() if not character]
 
 
 def _as_latin1(content: Column) -> Column:
     return F.decode(content, "ISO-8859-1")
 
 
+def _as_cp1252(content: Column) -> Column:
+    # Replacing the few characters that occur is several times faster than translating every character of the text.
+    text, meant = _as_latin1(content), "".join(_CP1252.values())
+    misread = F.array_distinct(F.regexp_extract_all(text, F.lit("[\x80-\x9f]"), 0))
+    return F.aggregate(misread, text, lambda done, one: F.replace(done, one, F.translate(one, _CP1252_ASSIGNED, meant)))
+
+
 def has_bom(content: Column) -> Column:
     """Whether the bytes start with the UTF-8 byte order mark."""
     return F.substring(content, 1, len(_BOM)) == F.lit(_BOM)
@@ -34,7 +41,7 @@ def fits_charset(content: Column, charset: str) -> Column:
         case "utf-8":
             return F.is_valid_utf8(content.cast("string"))
         case "cp1252":
-            return _as_latin1(content).rlike(rf"\A[^{_CP1252_UNASSIGNED}]*+\z")
+            return ~F.greatest(*(F.contains(content, F.lit(bytes([code]))) for code in _CP1252_UNASSIGNED))
         case "latin1":
             return F.lit(True)
     raise ValueError(f"unknown charset {charset!r}; expected one of {', '.join(CHARSETS)}")
@@ -50,6 +57,6 @@ def decode(content: Column, charset: Column) -> Column:
     without_bom = F.when(has_bom(content), F.substr(content, F.lit(len(_BOM) + 1))).otherwise(content)
     return (
         F.when(charset.isin("ascii", "utf-8"), without_bom.cast("string"))
-        .when(charset == "cp1252", F.translate(_as_latin1(content), _CP1252_ASSIGNED, "".join(_CP1252.values())))
+        .when(charset == "cp1252", _as_cp1252(content))
         .when(charset == "latin1", _as_latin1(content))
     )

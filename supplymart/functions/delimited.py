@@ -30,7 +30,13 @@ def is_cut_off(record: Column) -> Column:
 def count_fields(record: Column) -> Column:
     """The number of fields, found without splitting them."""
     outside_quotes = F.regexp_replace(record, rf'"(?<![^;]"){_INSIDE_QUOTES}"', "")
-    return F.size(F.split(F.when(record.contains('"'), outside_quotes).otherwise(record), ";"))
+    return F.size(F.split(outside_quotes, ";"))
+
+
+def has_more_fields(record: Column, width: Column) -> Column:
+    """Whether the record has more than `width` fields. Most have too few `;` for their quotes to need a look."""
+    separators = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(";")))
+    return (separators >= width) & (count_fields(record) > width)
 
 
 def split_fields(record: Column) -> Column:

@@ -7,7 +7,7 @@ from supplymart.functions.dates import days_between, parse_date
 from supplymart.functions.names import normalize_name
 from supplymart.functions.text import clean
 from supplymart.operators.cleaning import clean_columns
-from supplymart.operators.columns import compiled_apart, compute_once, labelled
+from supplymart.operators.columns import compiled_apart, labelled
 from supplymart.operators.components import component_roots
 from supplymart.operators.joins import balanced_join
 from supplymart.operators.versions import with_previous
@@ -59,7 +59,8 @@ def repeated_keys(raw: DataFrame) -> DataFrame:
     # A 128-bit digest is shuffled in place of the 30 fields. None of them is '' or holds a line break.
     fields = F.array_join(F.array(*(F.col(name).cast("string") for name in STANDARD_DISPATCH)), "\n", "")
     return (
-        compute_once(with_voucher(standardize(raw)), content=F.md5(fields))
+        with_voucher(standardize(raw))
+        .withColumn("content", compiled_apart(F.md5(fields)))
         .groupBy(*LINE_KEY, "drop_date", "content")
         .agg(F.count("*").alias("copies"), F.max("src_seq").alias("src_seq"))
         .groupBy(*LINE_KEY)

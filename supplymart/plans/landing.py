@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.functions.charsets import decode, first_charset, has_bom
-from supplymart.functions.delimited import count_fields, is_cut_off, join_fields, split_fields, split_records
+from supplymart.functions.delimited import has_more_fields, is_cut_off, join_fields, split_fields, split_records
 from supplymart.functions.text import WHITE_SPACE, sanitize
 from supplymart.operators.columns import compute_once
 from supplymart.operators.joins import balanced_join
@@ -199,7 +199,7 @@ def _verdict(record: Column, width: Column) -> Column:
     allowed = "".join(f"\\u{ord(character):04x}" for character in _EMPTY_RECORD_CHARACTERS)
     all_null_or_all_blank = F.array_distinct(_cells(record, width)).isin(F.array(F.lit(None)), F.array(F.lit("")))
     return (
-        F.when(count_fields(record) > width, _TOO_LONG)
+        F.when(has_more_fields(record, width), _TOO_LONG)
         .when(~record.rlike(f"[^{allowed}]") & all_null_or_all_blank, _EMPTY)
         .otherwise(_KEPT)
     )

@@ -4,11 +4,12 @@ A trained version is a folder with `model` and `encoders`, which is never overwr
 """
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
-from itertools import product
 from statistics import fmean
+from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -42,20 +43,40 @@ class ForestSettings:
 DEFAULT_SETTINGS = ForestSettings()
 
 
-def fit_forest(labelled: DataFrame, encoders: DataFrame, settings: ForestSettings) -> RiskModel:
-    """Grow a forest on labelled facts under the given encoders."""
+class Trial(NamedTuple):
+    """How one depth did on one fold; without an area if either side lacks late or punctual dispatches."""
+
+    max_depth: int
+    fold: int
+    n_train: int
+    n_valid: int
+    n_late: int
+    auc: float | None
+
+
+@contextmanager
+def training_examples(labelled: DataFrame, encoders: DataFrame) -> Iterator[DataFrame]:
+    """Feature vectors and labels, cached for the block because growing a forest reads them several times."""
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     examples = with_rates(labelled, encoders).select(
         array_to_vector(F.array(*feature_columns())).alias("features"),
         F.col("late").cast("double").alias("label", metadata=two_classes),
     )
+    try:
+        yield examples.persist()
+    finally:
+        examples.unpersist()
+
+
+def grow_forest(examples: DataFrame, settings: ForestSettings) -> MlModel:
+    """Fit a forest to `training_examples`."""
     forest = RandomForestClassifier(
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf_facts,
         seed=settings.seed,
     )
-    return RiskModel(MlModel(forest.fit(examples)), encoders)
+    return MlModel(forest.fit(examples))
 
 
 def save_encoders(labelled: DataFrame, folder: str) -> DataFrame:
@@ -65,9 +86,11 @@ def save_encoders(labelled: DataFrame, folder: str) -> DataFrame:
 
 def train_version(labelled: DataFrame, folder: str, settings: ForestSettings = DEFAULT_SETTINGS) -> RiskModel:
     """Fit encoders and a forest, and save both in `folder`."""
-    trained = fit_forest(labelled, save_encoders(labelled, folder), settings)
-    trained.predictor.model.save(f"{folder}/model")
-    return trained
+    encoders = save_encoders(labelled, folder)
+    with training_examples(labelled, encoders) as examples:
+        forest = grow_forest(examples, settings)
+    forest.model.save(f"{folder}/model")
+    return RiskModel(forest, encoders)
 
 
 def load_version(spark: SparkSession, folder: str) -> RiskModel:
@@ -120,7 +143,7 @@ def retrain_quarterly(labelled: DataFrame, folder: str, settings: ForestSettings
 
     def predict_quarter(start: date) -> DataFrame:
         known = facts.where(F.greatest("issued", "left") < start)
-        n_train, n_late = known.agg(F.count("*"), F.count_if("late")).first()
+        n_train, n_late = _count_labels(known)
         quarter = facts.where(F.trunc("issued", "quarter") == start)
         if _has_both_labels(n_train, n_late):
             quarter = train_version(known, f"{folder}/{start}", settings).predict(quarter)
@@ -151,33 +174,32 @@ def tune_depth(
     """
     spark = labelled.sparkSession
     facts = materialize(labelled.withColumn("fold", F.month("issued") % folds), "labelled")
-    in_fold = [F.col("fold") == fold for fold in range(folds)]
-    sizes, late = facts.agg(
-        F.array(*map(F.count_if, in_fold)), F.array(*(F.count_if(member & F.col("late")) for member in in_fold))
-    ).first()
-    encoders = side_by_side(spark, lambda held: materialize(fit_encoders(facts.where(~held)), "encoders"), in_fold)
-
-    def validate(trial: tuple[int, int]) -> float | None:
-        depth, fold = trial
-        sides = (sizes[fold], late[fold]), (sum(sizes) - sizes[fold], sum(late) - late[fold])
-        if not all(_has_both_labels(*side) for side in sides):
-            return None
-        model = fit_forest(facts.where(~in_fold[fold]), encoders[fold], replace(settings, max_depth=depth))
-        return area_under_roc(model.predict(facts.where(in_fold[fold])))
-
-    trials = list(product(sorted(depths), range(folds)))
-    areas = dict(zip(trials, side_by_side(spark, validate, trials), strict=True))
+
+    def validate(fold: int) -> list[Trial]:
+        known, held_out = facts.where(F.col("fold") != fold), facts.where(F.col("fold") == fold)
+        (n_train, late_in_training), (n_valid, n_late) = _count_labels(known), _count_labels(held_out)
+        if not (_has_both_labels(n_train, late_in_training) and _has_both_labels(n_valid, n_late)):
+            return [Trial(depth, fold, n_train, n_valid, n_late, None) for depth in depths]
+        encoders = materialize(fit_encoders(known), "encoders")
+        with training_examples(known, encoders) as examples:
+            forests = side_by_side(spark, lambda d: grow_forest(examples, replace(settings, max_depth=d)), depths)
+        areas = side_by_side(spark, lambda one: area_under_roc(RiskModel(one, encoders).predict(held_out)), forests)
+        return [Trial(depth, fold, n_train, n_valid, n_late, area) for depth, area in zip(depths, areas, strict=True)]
 
     def mean_area(depth: int) -> float:
-        return fmean([areas[depth, fold] for fold in range(folds) if areas[depth, fold] is not None] or [0.0])
+        return fmean([trial.auc for trial in trials if trial.max_depth == depth and trial.auc is not None] or [0.0])
 
+    trials = [trial for of_fold in side_by_side(spark, validate, range(folds)) for trial in of_fold]
     best = max(sorted(depths), key=mean_area)
-    if sum(sizes):
+    if any(trial.n_valid for trial in trials):
         train_version(facts, folder, replace(settings, max_depth=best))
-    rows = [(d, fold, sum(sizes) - sizes[fold], sizes[fold], late[fold], area) for (d, fold), area in areas.items()]
-    report = literal_rows(spark, rows, _TRIALS).withColumn("chosen", F.col("max_depth") == best)
+    report = literal_rows(spark, trials, _TRIALS).withColumn("chosen", F.col("max_depth") == best)
     return written_copy(report, f"{folder}/trials")
 
 
+def _count_labels(labelled: DataFrame) -> tuple[int, int]:
+    return tuple(labelled.agg(F.count("*"), F.count_if("late")).first())
+
+
 def _has_both_labels(facts: int, late: int) -> bool:
     return 0 < late < facts

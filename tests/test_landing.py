@@ -1,6 +1,9 @@
 """The cleaner against a plain Python one, and its handling of a real folder. The damaged files are made up."""
 
+import csv
+import io
 import os
+import random
 from datetime import date
 from pathlib import Path
 
@@ -11,13 +14,13 @@ from pyspark.sql import functions as F
 
 from supplymart.errors import MissingInput
 from supplymart.jobs.landing import clean_landed_files, clean_landing_folder, outcome_table, read_cleaned_files
-from supplymart.plans.landing import DEFAULT_RULES, WINDOWS_RULES, CleaningRules
+from supplymart.plans.landing import DEFAULT_RULES, WINDOWS_RULES, CleaningRules, cleaned_text, parse_files
 from supplymart.queries import dispatch_mart, landing, requests, staging, streams
 from supplymart.queries.inputs import read
 from supplymart.schemas import DATASET, RAW_REGISTRY, REQUEST, SOURCE_HEADERS
 from supplymart.sources.landing import list_folder
 from tests import plain_cleaner
-from tests.building import FEBRUARY, add_file
+from tests.building import FEBRUARY, add_file, frame, landed
 from tests.comparing import assert_matches_sql, assert_rows, duckdb_over, rows_of
 
 
@@ -161,6 +164,18 @@ def test_written_files_hold_the_records_and_the_originals(spark, awkward_dir, fi
         assert copy.resolve().parent == Path(warehouse.root, "files", "cleaned", str(outcome.file_id))
 
 
+def test_cleaned_text_is_what_the_csv_module_would_write(spark):
+    chance = random.Random(10)
+    pieces = ["a", "ñ€", "NA", "-1.#IND", " ", "\xa0", ";", ";", ";", '"', '""', '"a;b"', '"a""b"', "\n"]
+    texts = ["h1;h2\n" + "".join(chance.choices(pieces, k=chance.randrange(1, 6))) for _ in range(4000)]
+    contents = {f"dataset{n}.csv": text.encode("cp1252") for n, text in enumerate(texts)}
+    parsed = parse_files(frame(spark, "landing_files", landed(contents)), WINDOWS_RULES)
+    for name, text in parsed.select("file_name", cleaned_text()).collect():
+        result, expected = plain_cleaner.clean(name, contents[name], WINDOWS_RULES.charsets), io.StringIO()
+        csv.writer(expected, delimiter=";", lineterminator="\n").writerows([result.header, *result.kept])
+        assert text == (None if result.failed else expected.getvalue()), contents[name]
+
+
 def test_a_folder_is_cleaned_once_and_failed_files_stay_pending(warehouse, tmp_path):
     folder = tmp_path / "landing"
     folder.mkdir()
