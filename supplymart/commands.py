@@ -50,6 +50,7 @@ def deploy(warehouse: Warehouse, data: str | None = None) -> DataFrame:
     deployment.deploy(warehouse)
     if data:
         deployment.attach_star(warehouse, Dataset(warehouse.spark, data))
+    deployment.seed_unknown_members(warehouse)
     return deployment.describe(warehouse)
 
 

@@ -4,16 +4,18 @@ import functools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from supplymart import schemas
+from supplymart.plans.dispatch_mart import UNKNOWN_MEMBER
 from supplymart.sources.dataset import Dataset
+from supplymart.sources.literals import literal_rows
 from supplymart.sources.warehouse import Warehouse
 
 TABLES = {
     "staging": {"stg_despachos": schemas.STAGED_DISPATCH, "stg_registro": schemas.STAGED_REGISTRY},
     "datamart": schemas.STAR,
 }
+_LABEL_COLUMNS = {"dim_ubicacion": "punto_destino", "dim_producto": "descripcion", "dim_estrategia": "estrategia"}
 
 
 def deploy(warehouse: Warehouse) -> None:
@@ -26,10 +28,19 @@ def deploy(warehouse: Warehouse) -> None:
 
 def attach_star(warehouse: Warehouse, dataset: Dataset) -> None:
     """Start the mart's empty tables from those of a data folder, whose files are shared and never written to."""
-    for name, layout in schemas.STAR.items():
+    for name in schemas.STAR:
         table = warehouse.mart(name)
         if not table.has_files():
-            table.adopt([dataset.path(name)], StructType.fromDDL(schemas.ddl(layout)))
+            table.adopt([dataset.path(name)], dataset.read(name).schema)
+
+
+def seed_unknown_members(warehouse: Warehouse) -> None:
+    """Start each empty dimension with the member that facts point to when their own is not known."""
+    for name, label in _LABEL_COLUMNS.items():
+        table, key = warehouse.mart(name), schemas.primary_key(schemas.STAR[name])
+        if not table.has_files():
+            member = UNKNOWN_MEMBER, "DESCONOCIDO"
+            table.append(literal_rows(warehouse.spark, [member], f"{key} bigint, {label} string"))
 
 
 def describe(warehouse: Warehouse) -> DataFrame:

@@ -24,9 +24,9 @@ from supplymart.sources.table import Table
 from supplymart.sources.warehouse import Warehouse
 
 
-def outcome_table(warehouse: Warehouse) -> Table:
-    """The latest outcome of every file that the cleaner has met."""
-    return warehouse.table("files", "outcomes")
+def outcome_table(warehouse: Warehouse, job: str = "clean") -> Table:
+    """The latest outcome of every file that a job has met. Each job has its own, so none hides a file from another."""
+    return warehouse.table("files", f"{job}_outcomes")
 
 
 def clean_landing_folder(warehouse: Warehouse, folder: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -36,13 +36,22 @@ def clean_landing_folder(warehouse: Warehouse, folder: str, rules: CleaningRules
 
 def clean_landed_files(warehouse: Warehouse, files: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The same for files given as rows: either a listing, or a table that holds their bytes."""
-    outcomes = write_cleaned_files(warehouse, files, rules, f"{warehouse.root}/files/cleaned")
-    record_outcomes(warehouse, outcomes)
+    table = outcome_table(warehouse)
+    outcomes = write_cleaned_files(warehouse, pending_files(table, files), rules, f"{warehouse.root}/files/cleaned")
+    record_outcomes(table, outcomes)
     return outcomes
 
 
+def pending_files(outcomes: Table, files: DataFrame) -> DataFrame:
+    """The CSV files that are not yet entered as cleaned."""
+    candidates = landing.csv_files(files)
+    if not outcomes.exists():
+        return candidates
+    return candidates.join(outcomes.read().where(F.col("status") == "cleaned"), list(FILE_IDENTITY), "left_anti")
+
+
 def write_cleaned_files(warehouse: Warehouse, files: DataFrame, rules: CleaningRules, folder: str) -> DataFrame:
-    """Write each pending file's cleaned copy under `folder`, and its archived original, in a single pass.
+    """Write each file's cleaned copy under `folder`, and its archived original, in a single pass.
 
     The returned outcomes are not yet recorded, so the files stay pending until `record_outcomes` is called.
     """
@@ -52,7 +61,7 @@ def write_cleaned_files(warehouse: Warehouse, files: DataFrame, rules: CleaningR
         name = F.regexp_replace("file_name", r"[/\x00]", "_")
         return F.when(F.col("failure").isNull(), F.concat(F.lit(f"{parent}/"), "file_id", F.lit(f"/{prefix}"), name))
 
-    outputs = landing.parse_files(with_bytes(_pending(warehouse, files)), rules).select(
+    outputs = landing.parse_files(with_bytes(files), rules).select(
         *FILE_IDENTITY,
         *landing.outcome_columns(),
         F.length("file_bytes").cast("bigint").alias("length"),
@@ -71,9 +80,8 @@ def read_cleaned_files(outcomes: DataFrame) -> DataFrame:
     return landing.parse_cleaned_files(with_bytes(listing))
 
 
-def record_outcomes(warehouse: Warehouse, outcomes: DataFrame) -> None:
+def record_outcomes(table: Table, outcomes: DataFrame) -> None:
     """Enter the outcomes that are news. From then on the cleaned files count as archived."""
-    table = outcome_table(warehouse)
     upsert_into(table, outcomes.subtract(table.read()) if table.exists() else outcomes, list(FILE_IDENTITY))
 
 
@@ -82,10 +90,3 @@ def quarantine_overlong_records(warehouse: Warehouse, files: DataFrame, rules: C
     table = warehouse.quarantine("landed_records")
     append_unseen(table, landing.overlong_records(landing.parse_files(with_bytes(landing.csv_files(files)), rules)))
     return table
-
-
-def _pending(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    table, candidates = outcome_table(warehouse), landing.csv_files(files)
-    if not table.exists():
-        return candidates
-    return candidates.join(table.read().where(F.col("status") == "cleaned"), list(FILE_IDENTITY), "left_anti")

@@ -4,6 +4,7 @@ Staging may hold several drops, as it does when a load catches up. They are appl
 applying them one by one in date order, so the fact table is rewritten once and not once per drop.
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from supplymart.schemas import FEED_ORDER, VOUCHER_FACT
 from supplymart.session import side_by_side
 from supplymart.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 STAGED = "stg_pecosas"
 FACTS = "fact_logistica"
 LEDGER = "ledger"
@@ -63,8 +66,10 @@ def load_facts(warehouse: Warehouse) -> None:
     entries = vouchers.ledger(staged, with_fact_key(facts.read(), members["dim_producto"]))
     upsert_into(warehouse.voucher_mart(LEDGER), entries.where(~F.col("drop_date").isin(finished)), ["drop_date"])
 
-    notes = {_FINISHED: sorted({day.isoformat() for day in (*finished, *drop_dates(staged))})}
+    drops = drop_dates(staged)
+    notes = {_FINISHED: sorted({day.isoformat() for day in (*finished, *drops)})}
     upsert_into(facts, vouchers.voucher_facts(staged, members), vouchers.FACT_KEY, notes)
+    log.info("voucher drops loaded: %s", ", ".join(map(str, drops)) or "none")
 
 
 def drop_dates(feed: DataFrame) -> list[date]:

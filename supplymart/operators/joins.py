@@ -19,16 +19,19 @@ def balanced_join(
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join to `members`, which has few rows per key.
 
-    Members within the broadcast threshold are broadcast and the rows do not move. Beyond it both sides are shuffled,
-    and the rows of hot keys are salted across all partitions. Adaptive execution alone would not do: it leaves a
-    skewed join whole when either side comes straight from an aggregation. The salt is a hash of the whole row, so
-    select the columns that are needed, and count identical rows, beforehand.
+    Members within the broadcast threshold are broadcast and the rows do not move. Beyond it both sides are shuffled
+    and, unless the rows are few, those of hot keys are salted across all partitions. Adaptive execution alone would
+    not do: it leaves a skewed join whole when either side comes straight from an aggregation. The salt is a hash of
+    the whole row, so select the columns that are needed, and count identical rows, beforehand.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(members):
         return _equi_join(rows, F.broadcast(members), keys, how, nulls_match)
-    rows, members = _salt_hot_keys(rows, members, keys)
-    return _equi_join(rows, members.hint("merge"), [*keys, _SALT], how, nulls_match).drop(_SALT)
+    if not fits_broadcast(rows):
+        rows, members = _salt_hot_keys(rows, members, keys)
+        keys = [*keys, _SALT]
+    # The hint keeps Spark from broadcasting rows that only look small because they are yet to be exploded.
+    return _equi_join(rows, members.hint("merge"), keys, how, nulls_match).drop(_SALT)
 
 
 def lookup(

@@ -1,8 +1,8 @@
 """From landed files, one row each, to their cleaned records.
 
 Every file is read under its own charset and header, and whatever is wrong with it stays its own outcome. The work
-per file is only to find and judge its records. They are then shared among all tasks, which split and sanitise the
-cells, so that one large file does not hold up a load.
+per file is only to find the records worth keeping. They are then shared among all tasks, which split and sanitise
+the cells, so that a large file holds up a load as little as possible.
 """
 
 from collections.abc import Mapping, Sequence
@@ -52,23 +52,23 @@ def csv_files(files: DataFrame) -> DataFrame:
 def parse_files(files: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The CSV files with `encoding`, `header`, `failure` (null if none) and `kept`, the records worth keeping."""
     records, verdicts = F.col("records"), F.col("verdicts")
-    judged = compute_once(
+    sorted_out = compute_once(
         _split(csv_files(files), rules.charsets),
         verdicts=F.transform(records, lambda record: _verdict(record, F.size("header"))),
     )
-    name = F.lower("file_name")
-    tolerant = F.array_contains(F.array(F.lit(False), *(name.contains(w.lower()) for w in rules.tolerant_words)), True)
+    words = F.lit([word.lower() for word in rules.tolerant_words]).cast("array<string>")
+    tolerant = F.exists(words, lambda word: F.lower("file_name").contains(word))
     first_too_long = F.array_position(verdicts, _TOO_LONG)
     failure = F.coalesce(
         "unreadable",
         F.when(~tolerant & (first_too_long > 0), F.format_string("record %d has too many fields", first_too_long)),
     )
     kept = F.filter(records, lambda _, position: verdicts[position] == _KEPT)
-    return judged.withColumn("failure", failure).withColumn("kept", F.when(F.col("failure").isNull(), kept))
+    return sorted_out.withColumn("failure", failure).withColumn("kept", F.when(F.col("failure").isNull(), kept))
 
 
 def parse_cleaned_files(files: DataFrame) -> DataFrame:
-    """`header` and `kept` of files that the cleaner wrote. Their records are already judged, and must all be there."""
+    """`header` and `kept` of files that the cleaner wrote. All their records count, and none may be missing."""
     damaged = F.raise_error(F.concat_ws(": ", F.lit("the cleaned copy is damaged"), "file_name", "unreadable"))
     return _split(files, ["utf-8"]).withColumn("kept", F.coalesce("records", damaged))
 
@@ -77,15 +77,15 @@ def outcome_columns() -> list[Column]:
     """For `parse_files`: what became of each file. A failed file has a reason and no counts."""
     cleaned = F.col("failure").isNull()
 
-    def judged(verdict: int) -> Column:
+    def counted(verdict: int) -> Column:
         return F.when(cleaned, F.size("verdicts") - F.size(F.array_remove("verdicts", verdict))).cast("bigint")
 
     return [
         F.col("encoding"),
         F.when(cleaned, "cleaned").otherwise("failed").alias("status"),
-        judged(_TOO_LONG).alias("rows_bad"),
-        judged(_EMPTY).alias("rows_dropped"),
-        judged(_KEPT).alias("rows_written"),
+        counted(_TOO_LONG).alias("rows_bad"),
+        counted(_EMPTY).alias("rows_dropped"),
+        counted(_KEPT).alias("rows_written"),
         F.col("failure"),
     ]
 

@@ -21,6 +21,8 @@ _DIALECT = {
     "sep": ";",
     "header": True,
     "escape": '"',
+    # The dialect has no such character. Left unset it is NUL, which would then vanish from quoted fields.
+    "charToEscapeQuoteEscaping": "\uffff",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -44,7 +46,11 @@ def read_typed_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, parent: str, label: str) -> str:
-    """Write UTF-8 part files into a new, dated folder under `parent` and return it. Earlier exports stay."""
+    """Write UTF-8 part files into a new, dated folder under `parent` and return it. Earlier exports stay.
+
+    Arrays are written as JSON.
+    """
+    arrays = {name: F.to_json(f"`{name}`") for name, kind in rows.dtypes if kind.startswith("array")}
     folder = filesystem.OwnFolder(rows.sparkSession, parent, f"{label}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}")
-    rows.write.csv(folder.path, **_DIALECT)
+    rows.withColumns(arrays).write.csv(folder.path, **_DIALECT)
     return folder.path

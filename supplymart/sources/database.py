@@ -40,6 +40,7 @@ class Database:
     """A database that quotes names the standard way, such as PostgreSQL. Every table has one unique numeric `key`.
 
     `properties` are passed to JDBC and hold the credentials; `connections` limits how many tasks use it at once.
+    The `schema` must exist.
     """
 
     spark: SparkSession

@@ -9,10 +9,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from supplymart.jobs.loading import merge_into
 from supplymart.sources.scratch import working_folder
-from supplymart.sources.table import Change, Table
+from supplymart.sources.table import Change, Table, scan
 from supplymart.sources.warehouse import Warehouse
 
 _LAST_BATCH = "last_batch"
@@ -92,7 +93,10 @@ class Running:
     result: Table
 
     def finish(self) -> DataFrame:
-        """Wait for the job to end, and return its result. If one query fails, the others are stopped."""
+        """Wait for the job to end, and return its result, which has no columns if no input has ever arrived.
+
+        If one query fails, the others are stopped.
+        """
         try:
             running = self.queries
             while running:
@@ -100,4 +104,4 @@ class Running:
         finally:
             for query in self.queries:
                 query.stop()
-        return self.result.read()
+        return self.result.read() if self.result.exists() else scan(self.result.spark, StructType(), [])

@@ -6,6 +6,7 @@ import pytest
 
 from supplymart import commands
 from supplymart.cli import main
+from supplymart.schemas import SOURCE_HEADERS
 from supplymart.sources.csv_files import read_text_csv
 
 
@@ -35,14 +36,26 @@ def test_an_analysts_session(spark, run, tiny_dir, tmp_path):
     assert read_text_csv(spark, saved).count() == 3
 
 
-def test_from_a_raw_csv_file_to_staging(run, warehouse, tmp_path):
-    header = [commands.schemas.SOURCE_HEADERS[name].upper() for name in commands.schemas.STAGED_DISPATCH]
+def test_from_a_raw_csv_file_to_a_new_mart(run, warehouse, tmp_path):
+    header = [name.upper() for name in SOURCE_HEADERS.values()]
     (tmp_path / "raw.csv").write_text(";".join(header) + "\nRED; 0100 " + ";" * 26 + "10;2;25\n", encoding="utf-8")
     assert "CODIGO DESTINO" in run(f"profile --feed {tmp_path}/raw.csv --output {tmp_path}/reports")
     standard = run(f"standardize --feed {tmp_path}/raw.csv --output {tmp_path}/standard").strip()
     assert "5.0" in run(f"audit --feed {standard} --output {tmp_path}/reports")
+    run(f"deploy --warehouse {warehouse.root}")
     run(f"stage --warehouse {warehouse.root} --standard {standard} --strict")
     assert warehouse.staging("stg_despachos").read().first().codigo_destino == "0100"
+    run(f"rebuild --warehouse {warehouse.root} --strict")
+    assert warehouse.star().facts.first().id_ubicacion == 0
+
+
+def test_a_trial_needs_no_warehouse(run, tiny_dir):
+    assert "ALTO RIESGO" in run(f"trial --data {tiny_dir} --query kpis.kpi_risk_distribution")
+
+
+def test_a_stream_over_an_empty_folder_ends_well(run, tmp_path):
+    (tmp_path / "landing").mkdir()
+    run(f"stream-files --warehouse {tmp_path}/warehouse --landing {tmp_path}/landing")
 
 
 def test_a_missing_input_is_a_message_and_not_a_traceback(run, tmp_path):

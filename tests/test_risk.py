@@ -1,4 +1,4 @@
-"""Scoring with each kind of model, and training judged on held-out facts."""
+"""Scoring with each kind of model, and training measured on held-out facts."""
 
 import pickle
 from collections import Counter

@@ -106,12 +106,17 @@ def test_a_copied_table_reads_its_own_files(spark, tmp_path):
 
 
 def test_csv_round_trip_keeps_every_text_and_reads_an_empty_one_as_null(spark, tmp_path):
-    texts = [None, "", " padded ", "a;b", '3/4"', '"', "back\\", '\\"', "#1", "NA", "ñ€", "x" * 50_000]
+    texts = [None, "", " padded ", "a;b", '3/4"', '"', "back\\", '\\"', "#1", "NA", "ñ€", "\0;", "x" * 50_000]
     folder = write_csv(frame(spark, "n int, text string", list(enumerate(texts))), str(tmp_path), "export")
     expected = [(n, text or None) for n, text in enumerate(texts)]
     assert_rows(read_typed_csv(spark, folder, {"n": "int", "text": "string"}), expected)
 
 
+def test_arrays_are_exported_as_json(spark, tmp_path):
+    folder = write_csv(frame(spark, "cells array<string>", [(["a;b", None],)]), str(tmp_path), "export")
+    assert_rows(read_text_csv(spark, folder), [('["a;b",null]',)])
+
+
 @pytest.mark.parametrize("content", ["text;n\n1;2\n", "n;text\nx;y\n"])
 def test_typed_csv_refuses_another_header_and_unreadable_values(spark, tmp_path, content):
     (tmp_path / "in.csv").write_text(content)
