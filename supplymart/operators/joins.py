@@ -2,40 +2,70 @@
 
 import functools
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.operators.sizing import fits_broadcast
 
 HOT_KEY_SHARE = 0.01
+SALT = "_salt"
 
-_SALT = "_salt"
+
+class HotKeys:
+    """The hashes of the values that hold over HOT_KEY_SHARE of the rows in any of several keys.
+
+    They are searched for in one pass, and only once a join needs them. A chain of joins can share one search of its
+    input, where each join's own search would repeat all the shuffles before it.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str | Sequence[str]) -> None:
+        self._hashed = rows.select(*(F.xxhash64(*_names(key)).alias(f"key{number}") for number, key in enumerate(keys)))
+
+    @functools.cached_property
+    def _hashes(self) -> list[int]:
+        return sorted(set().union(*self._hashed.freqItems(self._hashed.columns, HOT_KEY_SHARE).first()))
+
+    def __iter__(self) -> Iterator[int]:
+        return iter(self._hashes)
 
 
 def balanced_join(
-    rows: DataFrame, members: DataFrame, on: str | Sequence[str], how: str = "inner", nulls_match: bool = False
+    rows: DataFrame,
+    members: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = False,
+    hot_keys: Iterable[int] | None = None,
+    salt_by: Sequence[str] = ("*",),
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join to `members`, which has few rows per key.
 
     Members within the broadcast threshold are broadcast and the rows do not move. Beyond it both sides are shuffled
     and, unless the rows are few, those of hot keys are salted across all partitions. Adaptive execution alone would
-    not do: it leaves a skewed join whole when either side comes straight from an aggregation. The salt is a hash of
-    the whole row, so select the columns that are needed, and count identical rows, beforehand.
+    not do: it leaves a skewed join whole when either side comes straight from an aggregation.
+
+    The rows are searched for hot keys unless `hot_keys` gives them; pass `()` where the key is unique. The salt is a
+    hash of `salt_by`, so count identical rows beforehand.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _names(on)
     if fits_broadcast(members):
         return _equi_join(rows, F.broadcast(members), keys, how, nulls_match)
-    if not fits_broadcast(rows):
-        rows, members = _salt_hot_keys(rows, members, keys)
-        keys = [*keys, _SALT]
+    if not fits_broadcast(rows) and (hot := list(HotKeys(rows, keys) if hot_keys is None else hot_keys)):
+        rows, members = salt_hot_keys(rows, members, keys, hot, F.hash(*salt_by))
+        keys = [*keys, SALT]
     # The hint keeps Spark from broadcasting rows that only look small because they are yet to be exploded.
-    return _equi_join(rows, members.hint("merge"), keys, how, nulls_match).drop(_SALT)
+    return _equi_join(rows, members.hint("merge"), keys, how, nulls_match).drop(SALT)
 
 
 def lookup(
-    rows: DataFrame, dimension: DataFrame, on: Mapping[str, str], member_id: str, default: int | None = None
+    rows: DataFrame,
+    dimension: DataFrame,
+    on: Mapping[str, str],
+    member_id: str,
+    default: int | None = None,
+    hot_keys: Iterable[int] | None = None,
 ) -> DataFrame:
     """Add the id of the member whose natural key a row holds, never adding or losing a row.
 
@@ -44,25 +74,30 @@ def lookup(
     """
     natural_key = [F.col(theirs).alias(ours) for ours, theirs in on.items()]
     members = dimension.groupBy(*natural_key).agg(F.min(member_id).alias(member_id))
-    found = balanced_join(rows, members, list(on), "left")
+    found = balanced_join(rows, members, list(on), "left", hot_keys=hot_keys)
     return found if default is None else found.fillna({member_id: default})
 
 
+def salt_hot_keys(
+    rows: DataFrame, members: DataFrame, keys: Sequence[str], hot_keys: Iterable[int], scatter: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Add SALT to both sides: the rows of hot keys are dealt out by `scatter`, and their members go to every salt."""
+    types = dict(rows.dtypes)
+    is_hot = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in keys)).isin(list(hot_keys))
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.withColumn(SALT, F.when(is_hot, F.pmod(scatter, F.lit(salts))).otherwise(0)),
+        members.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))),
+    )
+
+
+def _names(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
 def _equi_join(rows: DataFrame, members: DataFrame, keys: list[str], how: str, nulls_match: bool) -> DataFrame:
     if not nulls_match:
         return rows.join(members, keys, how)
     theirs = {key: f"_member_{key}" for key in keys}
     equal = functools.reduce(operator.and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()))
     return rows.join(members.withColumnsRenamed(theirs), equal, how).drop(*theirs.values())
-
-
-def _salt_hot_keys(rows: DataFrame, members: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Scatter the rows of the at most 1 / HOT_KEY_SHARE hot keys, and copy their members to every salt."""
-    types = dict(rows.dtypes)
-    key = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in keys))
-    is_hot = key.isin(rows.select(key.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0])
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        rows.withColumn(_SALT, F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)),
-        members.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))),
-    )
