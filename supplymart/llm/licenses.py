@@ -130,7 +130,7 @@ class _Scanner:
         found = [[] for _ in range(len(texts))]
         for text in np.unique(words.text_of(first[familiar])):
             own = slice(edges[text], edges[text + 1])
-            found[text] = _best(words, self._matches(words, first[own], hashes[own], familiar[own]))
+            found[text] = _best(words, words.offsets[text], self._matches(words, first[own], hashes[own], familiar[own]))
         return pa.array(found, pa.list_(_MATCH))
 
     def _matches(self, words: Words, first: np.ndarray, hashes: np.ndarray, familiar: np.ndarray) -> Iterator[_Match]:
@@ -150,13 +150,14 @@ class _Scanner:
                         yield _Match(template.license, held / wanted, held - (wanted - held), matched)
 
 
-def _best(words: Words, matches: Iterator[_Match]) -> list[dict]:
+def _best(words: Words, origin: int, matches: Iterator[_Match]) -> list[dict]:
     """Take matches by their evidence, and pass over any that mostly covers words already taken."""
     taken: set[int] = set()
     kept = []
     for match in sorted(set(matches), key=lambda one: (-one.evidence, one.license, len(one.first_words), one.first_words)):
         if 2 * len(taken.intersection(match.first_words)) < len(match.first_words):
             taken.update(match.first_words)
-            start, end = words.starts[match.first_words[0]], words.ends[match.first_words[-1] + _SHINGLE_WORDS - 1]
+            start = words.starts[match.first_words[0]] - origin
+            end = words.ends[match.first_words[-1] + _SHINGLE_WORDS - 1] - origin
             kept.append({"license": match.license, "containment": match.containment, "start": start, "end": end})
     return sorted(kept, key=lambda match: match["start"])

@@ -30,11 +30,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """Word `i` is `data[starts[i]:ends[i]]`, and text `t` has the words from `bounds[t]` up to `bounds[t + 1]`."""
+    """Word `i` is `data[starts[i]:ends[i]]`. Text `t` begins at byte `offsets[t]` and with word `bounds[t]`."""
 
     data: bytes
     starts: np.ndarray
     ends: np.ndarray
+    offsets: np.ndarray
     bounds: np.ndarray
 
     def spelled(self, first: int, end: int) -> tuple[bytes, ...]:
@@ -88,7 +89,7 @@ def split_words(texts: pa.Array, *alphabets: bytes, lower: bool = True) -> Words
     edges = np.flatnonzero(is_edge)
     runs = np.flatnonzero(kinds[edges[:-1]])
     starts = edges[runs]
-    return Words(data, starts, edges[runs + 1], np.searchsorted(starts, offsets))
+    return Words(data, starts, edges[runs + 1], offsets, np.searchsorted(starts, offsets))
 
 
 def character_ngrams(texts: pa.Array, sizes: Sequence[int], bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
