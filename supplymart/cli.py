@@ -29,7 +29,8 @@ def query_by_name(name: str) -> Callable:
 OPTIONS = {
     "warehouse": {"help": "root folder of the warehouse"},
     "data": {"help": "folder of Parquet tables"},
-    "feed": {"help": "a feed, as Parquet (*.parquet) or as ;-separated UTF-8 CSV"},
+    "feed": {"help": "a feed, as Parquet (*.parquet) or as a ;-separated CSV file or a folder of them"},
+    "source": {"help": "a CSV file as its source delivers it, or a folder of them"},
     "standard": {"help": "a standard data set, as the command `standardize` writes it"},
     "landing": {"help": "folder into which CSV files are dropped"},
     "registry": {"help": "the facility registry, as Parquet (*.parquet) or CSV"},
@@ -42,6 +43,8 @@ OPTIONS = {
     "tolerant_words": {"nargs": "*", "help": "words in the names of files whose over-long records are skipped"},
     "threshold": {"type": float, "help": "the largest difference that is not reported"},
     "test_from": {"type": date.fromisoformat, "help": "first day of issue that is held out of training"},
+    "drop_date": {"type": date.fromisoformat, "help": "the drop's day, if not the one on which its file was written"},
+    "rescore": {"action": "store_true", "help": "score a fact again if the load changes what its score rests on"},
     "interval": {"help": "keep running and look for new input this often, such as '5 minutes'"},
     "strict": {"action": "store_true", "help": "stop if any row is refused or breaks a constraint"},
     "report": {"choices": commands.REPORTS, "help": "the report to compute"},

@@ -7,11 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from supplymart import schemas
-from supplymart.jobs import database, enrichment, reports, requests, staging, vouchers
+from supplymart.errors import JobError
+from supplymart.functions.charsets import CHARSETS
+from supplymart.jobs import database, enrichment, reports, requests, source_files, staging, vouchers
 from supplymart.jobs import deploy as deployment
 from supplymart.jobs.landing import clean_landing_folder
 from supplymart.jobs.refresh import rebuild_facts, refresh_from_feed, refresh_from_files
-from supplymart.plans import kpis, mart_quality, operations
+from supplymart.plans import geography, kpis, mart_quality, operations
 from supplymart.plans.audit import TOLERANCE, summary
 from supplymart.plans.landing import DEFAULT_RULES, CleaningRules
 from supplymart.risk import analysis, training
@@ -19,12 +21,12 @@ from supplymart.risk.features import labelled_facts
 from supplymart.risk.model import load_model
 from supplymart.sources.database import Database
 from supplymart.sources.dataset import Dataset
-from supplymart.sources.feeds import read_drop, read_feed, read_registry, with_file_order
-from supplymart.sources.landing import list_folder, stream_folder
+from supplymart.sources.feeds import read_drop, read_feed, read_in_order, read_registry
+from supplymart.sources.landing import list_csv_input, list_folder
 from supplymart.sources.warehouse import Warehouse
 from supplymart.streaming import dispatches as streams
 from supplymart.streaming.batches import StreamStore
-from supplymart.streaming.landing import ingest_dispatch_files
+from supplymart.streaming.landing import ingest_landing_folder
 from supplymart.streaming.pairing import pair_requests_with_vouchers
 
 REPORTS = {
@@ -64,25 +66,55 @@ def clean(
     return clean_landing_folder(warehouse, landing, CleaningRules(charsets, tolerant_words))
 
 
-def profile(spark: SparkSession, feed: str, output: str) -> DataFrame:
+def profile(spark: SparkSession, feed: str, output: str, charsets: Sequence[str] = CHARSETS) -> DataFrame:
     """Report the probable type, empties, distinct values and examples of every column of a feed."""
-    return reports.profile_feed(with_file_order(read_feed(spark, feed)), output)
+    return reports.profile_feed(read_in_order(spark, feed, charsets), output)
 
 
-def audit(spark: SparkSession, feed: str, output: str, threshold: float = TOLERANCE) -> DataFrame:
+def audit(
+    spark: SparkSession, feed: str, output: str, threshold: float = TOLERANCE, charsets: Sequence[str] = CHARSETS
+) -> DataFrame:
     """Report the dispatch lines whose total is not quantity times unit price."""
-    reports.audit_totals(spark, feed, output, threshold)
-    return summary(read_feed(spark, feed), threshold)
+    lines = read_feed(spark, feed, charsets)
+    reports.audit_totals(lines, output, threshold)
+    return summary(lines, threshold)
+
+
+def audit_files(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    threshold: float = TOLERANCE,
+    charsets: Sequence[str] = CHARSETS,
+    strict: bool = False,
+) -> DataFrame:
+    """Audit the totals in CSV files of differing layouts, going on past broken files and records."""
+    findings = source_files.audit_source_files(list_csv_input(spark, source), output, charsets, threshold, strict)
+    return findings.groupBy("file_name", "finding").count().orderBy("file_name", "finding")
 
 
-def standardize(spark: SparkSession, feed: str, output: str) -> str:
+def standardize(
+    spark: SparkSession, feed: str, output: str, charsets: Sequence[str] = CHARSETS, drop_date: date | None = None
+) -> str:
     """Write the raw dispatch feed as the standard CSV data set."""
-    return staging.export_standard_dispatches(read_drop(spark, feed, schemas.RAW_DISPATCH), output)
+    return staging.export_standard_dispatches(read_drop(spark, feed, schemas.RAW_DISPATCH, charsets, drop_date), output)
 
 
-def stage(warehouse: Warehouse, standard: str, strict: bool = False) -> None:
-    """Load a standard data set into staging."""
-    staging.stage_standard_csv(warehouse, standard, strict)
+def stage(
+    warehouse: Warehouse,
+    standard: str | None = None,
+    source: str | None = None,
+    charsets: Sequence[str] = ("utf-8",),
+    strict: bool = False,
+) -> DataFrame | None:
+    """Load into staging a standard data set, or the source system's 30-field files and show those left out."""
+    if bool(standard) == bool(source):
+        raise JobError("give either --standard or --source")
+    if standard:
+        staging.stage_standard_csv(warehouse, standard, strict)
+        return None
+    source_files.stage_source_files(warehouse, list_csv_input(warehouse.spark, source), charsets, strict)
+    return warehouse.report(source_files.UNLOADED_DISPATCH_FILES).read()
 
 
 def stage_files(warehouse: Warehouse, landing: str, strict: bool = False) -> None:
@@ -90,16 +122,29 @@ def stage_files(warehouse: Warehouse, landing: str, strict: bool = False) -> Non
     staging.stage_dispatch_files(warehouse, list_folder(warehouse.spark, landing), strict=strict)
 
 
-def stage_registry(warehouse: Warehouse, registry: str, strict: bool = False) -> None:
+def stage_registry(
+    warehouse: Warehouse, registry: str, charsets: Sequence[str] = CHARSETS, strict: bool = False
+) -> None:
     """Load the facility registry into staging."""
-    staging.stage_registry(warehouse, read_registry(warehouse.spark, registry), strict)
+    staging.stage_registry(warehouse, read_registry(warehouse.spark, registry, charsets), strict)
 
 
-def refresh(warehouse: Warehouse, feed: str, registry: str, model: str, encoders: str, strict: bool = False) -> None:
+def refresh(
+    warehouse: Warehouse,
+    feed: str,
+    registry: str,
+    model: str,
+    encoders: str,
+    charsets: Sequence[str] = CHARSETS,
+    drop_date: date | None = None,
+    strict: bool = False,
+    rescore: bool = False,
+) -> None:
     """Bring a raw dispatch feed into the scored mart."""
     spark = warehouse.spark
-    raw = read_drop(spark, feed, schemas.RAW_DISPATCH)
-    refresh_from_feed(warehouse, raw, read_registry(spark, registry), load_model(spark, model, encoders), strict)
+    scorer, facilities = load_model(spark, model, encoders), read_registry(spark, registry, charsets)
+    raw = read_drop(spark, feed, schemas.RAW_DISPATCH, charsets, drop_date)
+    refresh_from_feed(warehouse, raw, facilities, scorer, strict, rescore)
 
 
 def refresh_files(warehouse: Warehouse, landing: str, registry: str, model: str, encoders: str) -> DataFrame:
@@ -110,19 +155,21 @@ def refresh_files(warehouse: Warehouse, landing: str, registry: str, model: str,
 
 
 def rebuild(warehouse: Warehouse, strict: bool = False) -> None:
-    """Replace all dispatch facts by those of the staged standard data set."""
+    """Replace all dispatch facts by those of the staged lines."""
     rebuild_facts(warehouse, strict)
 
 
-def load_vouchers(warehouse: Warehouse, feed: str) -> DataFrame:
+def load_vouchers(
+    warehouse: Warehouse, feed: str, charsets: Sequence[str] = CHARSETS, drop_date: date | None = None
+) -> DataFrame:
     """Load the unfinished drops of the voucher feed, and show the ledger."""
-    vouchers.load_unfinished_drops(warehouse, read_drop(warehouse.spark, feed, schemas.VOUCHER))
+    vouchers.load_unfinished_drops(warehouse, read_drop(warehouse.spark, feed, schemas.VOUCHER, charsets, drop_date))
     return vouchers.read_ledger(warehouse).orderBy("drop_date")
 
 
-def load_requests(warehouse: Warehouse, feed: str, strict: bool = False) -> None:
+def load_requests(warehouse: Warehouse, feed: str, charsets: Sequence[str] = CHARSETS, strict: bool = False) -> None:
     """Upsert the order feed into the request facts, and re-point those whose product has become known."""
-    requests.load_requests(warehouse, read_drop(warehouse.spark, feed, schemas.REQUEST), strict)
+    requests.load_requests(warehouse, read_drop(warehouse.spark, feed, schemas.REQUEST, charsets), strict)
     requests.repair_default_products(warehouse)
 
 
@@ -131,9 +178,17 @@ def load_request_files(warehouse: Warehouse, landing: str, strict: bool = False)
     requests.load_request_files(warehouse, list_folder(warehouse.spark, landing), strict)
 
 
-def enrich(warehouse: Warehouse, registry: str) -> dict[str, int]:
+def enrich(warehouse: Warehouse, registry: str, charsets: Sequence[str] = CHARSETS) -> dict[str, int]:
     """Overwrite the geography of the mart's destinations from the registry."""
-    return enrichment.enrich_locations(warehouse, read_registry(warehouse.spark, registry))
+    return enrichment.enrich_locations(warehouse, read_registry(warehouse.spark, registry, charsets))
+
+
+def enrich_files(
+    warehouse: Warehouse, source: str, charsets: Sequence[str] = CHARSETS, strict: bool = False
+) -> dict[str, int]:
+    """Enrich from the registry files among CSV files of differing layouts, going on past broken files and records."""
+    files = list_csv_input(warehouse.spark, source)
+    return geography.count_matches(source_files.enrich_from_registry_files(warehouse, files, charsets, strict))
 
 
 def score(warehouse: Warehouse, model: str, encoders: str) -> None:
@@ -187,22 +242,18 @@ def publish(warehouse: Warehouse, jdbc_url: str, strict: bool = False) -> DataFr
     """Publish the mart to a relational database; in strict mode only if it breaks no constraint."""
     if strict:
         reports.check_mart(warehouse, strict=True)
-    star, target = warehouse.star(), _database(warehouse.spark, jdbc_url)
-    database.publish_mart(star, target)
-    return database.compare_copies(star, target.star())
+    return database.publish_mart(warehouse.star(), _database(warehouse.spark, jdbc_url))
 
 
-def update_database(spark: SparkSession, jdbc_url: str, registry: str, model: str, encoders: str) -> None:
+def update_database(spark: SparkSession, jdbc_url: str, registry: str, model: str, encoders: str) -> dict[str, int]:
     """Enrich and score a mart that lives in a relational database."""
-    target, scorer = _database(spark, jdbc_url), load_model(spark, model, encoders)
-    database.enrich_in_database(target, read_registry(spark, registry))
-    database.score_in_database(target, scorer)
+    facilities, scorer = read_registry(spark, registry), load_model(spark, model, encoders)
+    return database.update_mart(_database(spark, jdbc_url), facilities, scorer).matches
 
 
 def stream_files(warehouse: Warehouse, landing: str, interval: str | None = None) -> DataFrame:
     """Take each new dispatch file of a landing folder once, and keep a table of current lines."""
-    files = stream_folder(warehouse.spark, landing)
-    return ingest_dispatch_files(files, StreamStore(warehouse, "files", interval)).finish()
+    return ingest_landing_folder(landing, StreamStore(warehouse, "files", interval)).finish()
 
 
 def stream_feed(warehouse: Warehouse, data: str, job: str, interval: str | None = None) -> DataFrame:
@@ -215,7 +266,7 @@ def stream_alerts(warehouse: Warehouse, data: str, model: str, encoders: str, in
     """Score arriving dispatch lines and collect those of high risk."""
     feed, scorer = Dataset(warehouse.spark, data).stream("dispatch_lines"), load_model(warehouse.spark, model, encoders)
     store = StreamStore(warehouse, "alerts", interval)
-    return streams.alert_high_risk(feed, store, warehouse.star().locations, scorer).finish()
+    return streams.alert_high_risk(feed, store, warehouse.mart("dim_ubicacion").read, scorer).finish()
 
 
 def stream_pairs(warehouse: Warehouse, data: str, interval: str | None = None) -> DataFrame:
@@ -231,7 +282,8 @@ def _database(spark: SparkSession, url: str) -> Database:
 
 
 ALL = (
-    deploy, clean, profile, audit, standardize, stage, stage_files, stage_registry, refresh, refresh_files,
-    rebuild, load_vouchers, load_requests, load_request_files, enrich, score, train, tune, retrain, check, show,
-    trial, export, superseded, publish, update_database, stream_files, stream_feed, stream_alerts, stream_pairs,
+    deploy, clean, profile, audit, audit_files, standardize, stage, stage_files, stage_registry, refresh,
+    refresh_files, rebuild, load_vouchers, load_requests, load_request_files, enrich, enrich_files, score, train, tune,
+    retrain, check, show, trial, export, superseded, publish, update_database, stream_files, stream_feed,
+    stream_alerts, stream_pairs,
 )

@@ -33,6 +33,11 @@ def has_bom(content: Column) -> Column:
     return F.substring(content, 1, len(_BOM)) == F.lit(_BOM)
 
 
+def without_bom(content: Column) -> Column:
+    """The bytes after the UTF-8 byte order mark, if they start with it."""
+    return F.when(has_bom(content), F.substr(content, F.lit(len(_BOM) + 1))).otherwise(content)
+
+
 def fits_charset(content: Column, charset: str) -> Column:
     """Whether all the bytes are valid in the charset."""
     match charset:
@@ -54,9 +59,8 @@ def first_charset(content: Column, charsets: Sequence[str] = CHARSETS) -> Column
 
 def decode(content: Column, charset: Column) -> Column:
     """The text of the bytes in the charset named by `charset`, without the byte order mark of UTF-8."""
-    without_bom = F.when(has_bom(content), F.substr(content, F.lit(len(_BOM) + 1))).otherwise(content)
     return (
-        F.when(charset.isin("ascii", "utf-8"), without_bom.cast("string"))
+        F.when(charset.isin("ascii", "utf-8"), without_bom(content).cast("string"))
         .when(charset == "cp1252", _as_cp1252(content))
         .when(charset == "latin1", _as_latin1(content))
     )

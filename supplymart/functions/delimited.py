@@ -8,6 +8,8 @@ quotes. Elsewhere a quote is an ordinary character. The quantifiers are possessi
 off the stack however long a field is.
 """
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,6 +47,23 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(as_written, _unquote)).otherwise(F.split(record, ";"))
 
 
+def places_of(header: Column, names: Iterable[str]) -> Column:
+    """For each name, where the header first has it in any case, counting from 0; -1 if nowhere."""
+    sought = F.lit([name.lower() for name in names]).cast("array<string>")
+    lowered = F.transform(header, lambda name: F.lower(name))
+    return F.transform(sought, lambda name: F.array_position(lowered, name).cast("int") - 1)
+
+
+def unless_missing(field: Column, missing_tokens: Sequence[str]) -> Column:
+    """The field, or null if it is one of the tokens."""
+    return F.when(~field.isin(*missing_tokens), field)
+
+
+def cells_at(fields: Column, places: Column, missing_tokens: Sequence[str]) -> Column:
+    """The fields at the `places_of` some names; null where there is none or it is missing."""
+    return F.transform(places, lambda place: unless_missing(F.get(fields, place), missing_tokens))
+
+
 def join_fields(fields: Column) -> Column:
     """One record from an array of fields, quoting only those that need it; null is written as nothing."""
     return F.array_join(F.transform(fields, _quote), ";", "")

@@ -3,7 +3,9 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from supplymart.jobs.loading import rewrite_with_marks
 from supplymart.plans import geography
 from supplymart.risk import analysis
 from supplymart.risk.features import unscored, with_categories
@@ -16,26 +18,39 @@ log = logging.getLogger(__name__)
 
 def enrich_locations(warehouse: Warehouse, registry: DataFrame) -> dict[str, int]:
     """Overwrite the geography of every destination, and return how many each type of match placed."""
-    table = warehouse.mart("dim_ubicacion")
-    locations = table.read()
-    matches = materialize(geography.match_destinations(locations, registry), "matches")
-    table.replace(geography.enriched_locations(locations, matches, registry))
-    counts = dict.fromkeys(geography.MATCH_TYPES, 0) | dict(matches.groupBy("tipo_match").count().collect())
+    counts = geography.count_matches(store_geography(warehouse, registry))
     log.info("destinations placed: %s", counts)
     return counts
 
 
+def store_geography(warehouse: Warehouse, registry: DataFrame) -> DataFrame:
+    """Place the destinations and return how. Only the files in which a value changes are rewritten."""
+    table = warehouse.mart("dim_ubicacion")
+    placed = materialize(geography.place_destinations(table.read(), registry), "placed")
+    place = F.struct(*geography.GEOGRAPHY)
+    stored = table.locate("id_ubicacion", *geography.GEOGRAPHY)
+    moved = stored.join(placed.select("id_ubicacion", place.alias("new")), "id_ubicacion").where(place != F.col("new"))
+    table.rewrite(table.files_of(moved), lambda locations: geography.enriched_locations(locations, placed))
+    return placed
+
+
 def score_pending(warehouse: Warehouse, model: RiskModel) -> DataFrame:
     """Score the unscored facts, and return all facts with `scored_now`.
 
     Only the files that hold a fact which can be scored are rewritten; if there is none, nothing is written.
     """
-    table, star = warehouse.mart("fact_distribucion"), warehouse.star()
-    before = table.read()
-    files = table.files_of(with_categories(unscored(table.locate("id_ubicacion", "id_estrategia", "riesgo_sal")), star))
+    table, star, files = warehouse.mart("fact_distribucion"), warehouse.star(), files_to_score(warehouse)
     log.info("%d files hold facts to be scored", len(files))
-    table.rewrite(files, lambda facts: model.fill_scores(facts, star))
-    return analysis.with_scored_now(before, table.read())
+    if not files:
+        return table.read().withColumn("scored_now", F.lit(False))
+    return rewrite_with_marks(table, files, lambda facts: model.fill_scores(facts, star)).fillna(False, "scored_now")
+
+
+def files_to_score(warehouse: Warehouse) -> list[str]:
+    """The files of facts that have both members but no score. Facts are reduced to their members before the join."""
+    table = warehouse.mart("fact_distribucion")
+    waiting = unscored(table.locate("id_ubicacion", "id_estrategia", "riesgo_sal"))
+    return table.files_of(with_categories(waiting.distinct(), warehouse.star(), hot_places=()))
 
 
 def enrich_and_score(warehouse: Warehouse, registry: DataFrame, model: RiskModel) -> DataFrame:

@@ -18,11 +18,13 @@ from supplymart.plans import landing
 from supplymart.plans.landing import DEFAULT_RULES, CleaningRules
 from supplymart.schemas import FILE_IDENTITY
 from supplymart.sources import filesystem
-from supplymart.sources.landing import list_folder, store, with_bytes
+from supplymart.sources.landing import csv_files, list_folder, store, with_bytes
 from supplymart.sources.scratch import materialize
 from supplymart.sources.table import Table
 from supplymart.sources.warehouse import Warehouse
 
+_ONLY_IF_CLEANED = ("rows_bad", "rows_dropped", "rows_written", "cleaned_path", "archive_path")
+
 
 def outcome_table(warehouse: Warehouse, job: str = "clean") -> Table:
     """The latest outcome of every file that a job has met. Each job has its own, so none hides a file from another."""
@@ -44,7 +46,7 @@ def clean_landed_files(warehouse: Warehouse, files: DataFrame, rules: CleaningRu
 
 def pending_files(outcomes: Table, files: DataFrame) -> DataFrame:
     """The CSV files that are not yet entered as cleaned."""
-    candidates = landing.csv_files(files)
+    candidates = csv_files(files)
     if not outcomes.exists():
         return candidates
     return candidates.join(outcomes.read().where(F.col("status") == "cleaned"), list(FILE_IDENTITY), "left_anti")
@@ -70,7 +72,15 @@ def write_cleaned_files(warehouse: Warehouse, files: DataFrame, rules: CleaningR
         landing.cleaned_text().cast("binary").alias("cleaned_bytes"),
         "file_bytes",
     )
-    return materialize(store(outputs, {"cleaned_path": "cleaned_bytes", "archive_path": "file_bytes"}), "outcomes")
+    # The archive has the longer name, so a name that is too long is refused before anything is written.
+    stored = store(outputs, {"archive_path": "file_bytes", "cleaned_path": "cleaned_bytes"})
+    is_written = F.col("unwritten").isNull()
+    outcomes = stored.withColumns({
+        **{name: F.when(is_written, F.col(name)) for name in _ONLY_IF_CLEANED},
+        "status": F.when(is_written, F.col("status")).otherwise("failed"),
+        "failure": F.coalesce("failure", "unwritten"),
+    })
+    return materialize(outcomes.drop("unwritten"), "outcomes")
 
 
 def read_cleaned_files(outcomes: DataFrame) -> DataFrame:
@@ -88,5 +98,5 @@ def record_outcomes(table: Table, outcomes: DataFrame) -> None:
 def quarantine_overlong_records(warehouse: Warehouse, files: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Table:
     """Keep the records that the cleaner skips or fails on, so that they can be repaired and sent again."""
     table = warehouse.quarantine("landed_records")
-    append_unseen(table, landing.overlong_records(landing.parse_files(with_bytes(landing.csv_files(files)), rules)))
+    append_unseen(table, landing.overlong_records(landing.parse_files(with_bytes(csv_files(files)), rules)))
     return table

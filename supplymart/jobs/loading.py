@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.errors import RejectedRows
-from supplymart.operators.merge import Dimension, new_members, with_keys, without_keys
+from supplymart.operators.merge import Dimension, in_key_order, new_members, with_keys, within_range, without_keys
 from supplymart.operators.validation import REASON, accepted, refused
 from supplymart.sources import filesystem
 from supplymart.sources.scratch import working_folder, written_copy
@@ -67,33 +67,58 @@ def grow_dimension(
 def upsert_into(table: Table, batch: DataFrame, keys: Sequence[str], notes: Notes | None = None) -> None:
     """Let a batch with one row per key replace the stored rows with those keys, in one change.
 
-    The batch is computed and written once, to the files in which it stays. Of the table, only the key columns are
-    scanned, and only the files that hold a replaced row are rewritten.
+    Files hold ranges of the key, and only those with a replaced row are rewritten. Voucher and order numbers rise with
+    time, so a drop of recent corrections leaves the files of the history alone.
     """
     if not table.has_files():
-        table.append(batch, notes)
+        table.append(in_key_order(batch, keys), notes)
         return
     schema = table.version().schema
-    written = table.write_files(batch.to(schema))
+    written = table.write_files(in_key_order(batch.to(schema), keys))
     delete_keys(table, scan(table.spark, schema, written), keys, adding=written, notes=notes)
 
 
 def delete_keys(
     table: Table, doomed: DataFrame, keys: Sequence[str], adding: Sequence[str] = (), notes: Notes | None = None
 ) -> None:
-    """Take out the rows whose key occurs in `doomed`, and in the same change add paths from `write_files`."""
-    files = table.files_of(with_keys(table.locate(*keys), doomed, keys))
-    table.rewrite(files, lambda stored: without_keys(stored, doomed, keys), adding, notes)
+    """Take out the rows whose unique key occurs in `doomed`, and in the same change add paths from `write_files`."""
+
+    def survivors(stored: DataFrame) -> DataFrame:
+        return in_key_order(without_keys(stored, doomed, keys, hot_keys=()), keys)
+
+    table.rewrite(_files_with_keys(table, doomed, keys), survivors, adding, notes)
 
 
 def merge_into(table: Table, batch: DataFrame, keys: Sequence[str], reduce: Change, notes: Notes | None = None) -> None:
-    """Combine a batch with the stored rows of its keys by `reduce`, which gives one row per key, in one change."""
+    """Like `upsert_into`, but `reduce` makes a key's one row out of the stored one and the batch's."""
     if not table.has_files():
-        table.append(reduce(batch), notes)
+        table.append(in_key_order(batch, keys), notes)
         return
+
+    def merged(stored: DataFrame) -> DataFrame:
+        met = reduce(with_keys(stored, arrived, keys, hot_keys=()).unionByName(arrived))
+        return in_key_order(without_keys(stored, arrived, keys, hot_keys=()).unionByName(met), keys)
+
     with working_folder(table.spark, "batch") as folder:
-        arrived = written_copy(reduce(batch), folder)
-        if files := table.files_of(with_keys(table.locate(*keys), arrived, keys)):
-            table.rewrite(files, lambda stored: reduce(stored.unionByName(arrived)), notes=notes)
+        arrived = written_copy(batch, folder)
+        if files := _files_with_keys(table, arrived, keys):
+            table.rewrite(files, merged, notes=notes)
         else:
-            table.append(arrived, notes)
+            table.append(in_key_order(arrived, keys), notes)
+
+
+def rewrite_with_marks(table: Table, files: Sequence[str], change: Change) -> DataFrame:
+    """Replace the rows of `files`, of which there may be none, by what `change` makes of them, and return all rows.
+
+    Columns that `change` adds do not become the table's. They are returned, null for the rows of other files, so that
+    a job can tell what it did without joining the table to its earlier version.
+    """
+    current = table.version()
+    marked = change(scan(table.spark, current.schema, files))
+    written = table.write_files(marked)
+    untouched = scan(table.spark, current.schema, table.swap(current, files, written))
+    return scan(table.spark, marked.schema, written).unionByName(untouched, allowMissingColumns=True)
+
+
+def _files_with_keys(table: Table, rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    return table.files_of(with_keys(within_range(table.locate(*keys), rows, keys[0]), rows, keys, hot_keys=()))

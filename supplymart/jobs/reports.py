@@ -1,6 +1,6 @@
 """Writing the audit, quality and dashboard outputs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.errors import ConstraintViolation
@@ -9,16 +9,15 @@ from supplymart.operators.sizing import spread
 from supplymart.plans import audit, kpis, mart_quality, requests
 from supplymart.schemas import FEED_POSITION
 from supplymart.sources.csv_files import write_csv
-from supplymart.sources.feeds import read_feed
 from supplymart.sources.scratch import materialize
 from supplymart.sources.star import Star
 from supplymart.sources.table import Table, scan
 from supplymart.sources.warehouse import Warehouse
 
 
-def audit_totals(spark: SparkSession, source: str, reports: str, threshold: float = audit.TOLERANCE) -> DataFrame:
-    """Audit the dispatch lines at `source`, and return the flagged ones. Only if there are any is a report written."""
-    flagged = materialize(audit.discrepancies(read_feed(spark, source), threshold), "discrepancies")
+def audit_totals(lines: DataFrame, reports: str, threshold: float = audit.TOLERANCE) -> DataFrame:
+    """Audit raw dispatch lines, and return the flagged ones. Only if there are any is a report written."""
+    flagged = materialize(audit.discrepancies(lines, threshold), "discrepancies")
     if not flagged.isEmpty():
         write_csv(flagged, reports, "discrepancies")
     return flagged

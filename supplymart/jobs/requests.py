@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from supplymart.jobs.loading import quarantine, upsert_into
 from supplymart.jobs.staging import stage_request_files
+from supplymart.operators.merge import in_key_order
 from supplymart.operators.validation import accepted, refused
 from supplymart.plans import requests
 from supplymart.schemas import FEED_ORDER, FILE_ORDER, REQUEST_FACT
@@ -13,6 +14,7 @@ from supplymart.sources.table import Table
 from supplymart.sources.warehouse import Warehouse
 
 FACTS = "fact_solicitudes"
+FACT_KEY = ("nro_solicitud",)
 
 
 def load_requests(
@@ -22,7 +24,7 @@ def load_requests(
     table = warehouse.mart(FACTS).create(REQUEST_FACT)
     checked = requests.check_requests(staged)
     quarantine(warehouse.quarantine(FACTS), refused(checked), strict)
-    upsert_into(table, requests.request_facts(accepted(checked), warehouse.star(), order), ["nro_solicitud"])
+    upsert_into(table, requests.request_facts(accepted(checked), warehouse.star(), order), FACT_KEY)
     return table
 
 
@@ -42,6 +44,6 @@ def repair_default_products(warehouse: Warehouse) -> DataFrame:
     def repaired(facts: DataFrame) -> DataFrame:
         return requests.with_repaired_products(facts, products)
 
-    files = table.files_of(repaired(table.locate("id_producto", "codigo_siga")).where("repaired"))
-    table.rewrite(files, repaired)
+    files = table.files_of(repaired(table.locate("id_producto", "codigo_siga").distinct()).where("repaired"))
+    table.rewrite(files, lambda facts: in_key_order(repaired(facts), FACT_KEY))
     return report

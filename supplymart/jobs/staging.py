@@ -10,9 +10,9 @@ from supplymart import schemas
 from supplymart.jobs.loading import load_checked
 from supplymart.operators.sizing import spread
 from supplymart.plans import dispatches, registry, requests
-from supplymart.plans.landing import DEFAULT_RULES, CleaningRules, csv_files, parse_files
+from supplymart.plans.landing import DEFAULT_RULES, CleaningRules, parse_files
 from supplymart.sources.csv_files import read_typed_csv, write_csv
-from supplymart.sources.landing import with_bytes
+from supplymart.sources.landing import csv_files, with_bytes
 from supplymart.sources.table import Table
 from supplymart.sources.warehouse import Warehouse
 

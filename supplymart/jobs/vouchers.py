@@ -10,10 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplymart.jobs.loading import grow_dimension, upsert_into
+from supplymart.errors import JobError
+from supplymart.jobs.loading import grow_dimension, merge_into, upsert_into
 from supplymart.plans import vouchers
 from supplymart.plans.dispatch_mart import with_fact_key
-from supplymart.schemas import FEED_ORDER, VOUCHER_FACT
+from supplymart.schemas import FEED_ORDER, FEED_POSITION, VOUCHER, VOUCHER_FACT
 from supplymart.session import side_by_side
 from supplymart.sources.warehouse import Warehouse
 
@@ -24,11 +25,20 @@ FACTS = "fact_logistica"
 LEDGER = "ledger"
 
 _FINISHED = "finished_drops"
+_DIGESTS = "drop_digests"
 
 
 def load_unfinished_drops(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Stage and load the drops of the feed that no earlier run finished. This is also how a stopped load resumes."""
-    stage(warehouse, feed.where(~F.col("drop_date").isin(finished_drops(warehouse))))
+    """Stage and load the drops of the feed that no earlier run finished. This is also how a stopped load resumes.
+
+    A finished drop is passed over only if it holds the rows that were loaded. Other rows under its date are refused.
+    """
+    finished = finished_drops(warehouse)
+    is_finished, loaded = F.col("drop_date").isin(finished), _loaded_digests(warehouse)
+    offered = _digests(feed.where(is_finished)) if finished else {}
+    if clashes := sorted(day for day, digest in offered.items() if loaded.get(day, digest) != digest):
+        raise JobError(f"other rows were loaded as the drop of {clashes[0]}; give these a drop date of their own")
+    stage(warehouse, feed.where(~is_finished))
     load_staged(warehouse)
 
 
@@ -61,15 +71,16 @@ def load_facts(warehouse: Warehouse) -> None:
     very change that stores its facts, so a stop between the two writes only makes the same entries be written again.
     """
     staged, members = warehouse.staging(STAGED).read(), _members(warehouse)
-    facts = warehouse.voucher_mart(FACTS).create(VOUCHER_FACT)
+    facts = warehouse.voucher_mart(FACTS).create(VOUCHER_FACT | FEED_POSITION)
     finished = finished_drops(warehouse)
     entries = vouchers.ledger(staged, with_fact_key(facts.read(), members["dim_producto"]))
     upsert_into(warehouse.voucher_mart(LEDGER), entries.where(~F.col("drop_date").isin(finished)), ["drop_date"])
 
-    drops = drop_dates(staged)
-    notes = {_FINISHED: sorted({day.isoformat() for day in (*finished, *drops)})}
-    upsert_into(facts, vouchers.voucher_facts(staged, members), vouchers.FACT_KEY, notes)
-    log.info("voucher drops loaded: %s", ", ".join(map(str, drops)) or "none")
+    drops = _digests(staged)
+    notes = {_FINISHED: sorted({*map(str, finished), *drops}), _DIGESTS: drops | _loaded_digests(warehouse)}
+    facts.add_columns(staged.select(*FEED_POSITION).schema)
+    merge_into(facts, vouchers.voucher_facts(staged, members), vouchers.FACT_KEY, vouchers.latest_facts, notes)
+    log.info("voucher drops loaded: %s", ", ".join(sorted(drops)) or "none")
 
 
 def drop_dates(feed: DataFrame) -> list[date]:
@@ -94,3 +105,13 @@ def read_facts(warehouse: Warehouse) -> DataFrame:
 
 def _members(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {dimension.name: warehouse.voucher_mart(dimension.name).read() for dimension in vouchers.DIMENSIONS}
+
+
+def _digests(feed: DataFrame) -> dict[str, str]:
+    """By day, a checksum of each drop's rows."""
+    checksum = F.sum(F.xxhash64("src_seq", *VOUCHER).cast("decimal(20,0)"))
+    return {str(day): str(digest) for day, digest in feed.groupBy("drop_date").agg(checksum).collect()}
+
+
+def _loaded_digests(warehouse: Warehouse) -> dict[str, str]:
+    return warehouse.voucher_mart(FACTS).version().notes.get(_DIGESTS, {})

@@ -1,6 +1,6 @@
 """The next state of a table after inserts and updates. Null keys count as equal, so a replay changes nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -43,7 +43,7 @@ def new_members(
     described = [name for name in dimension.layout if name in feed.columns and name not in order]
     mentions = feed.select(*described, *order).where(F.col(dimension.keys[0]).isNotNull())
     candidates = earliest_per_key(mentions, dimension.keys, order)
-    unknown = without_keys(candidates, stored, dimension.keys)
+    unknown = without_keys(candidates, stored, dimension.keys, hot_keys=())
     used = stored if facts is None else stored.select(dimension.id_column).union(facts.select(dimension.id_column))
     above = highest_id(used, dimension.id_column)
     if dimension.cohort:
@@ -56,28 +56,47 @@ def new_members(
 def changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `after` that `before` lacks, with `change`: inserted or updated. Both have one row per key."""
     values = F.struct(*(name for name in after.columns if name not in keys))
-    compared = balanced_join(after, before.select(*keys, values.alias("_before")), keys, "left", nulls_match=True)
+    earlier = before.select(*keys, values.alias("_before"))
+    compared = balanced_join(after, earlier, keys, "left", nulls_match=True, hot_keys=())
     change = F.when(F.col("_before").isNull(), "inserted").when(F.col("_before") != values, "updated")
     return compared.select(*after.columns, change.alias("change")).where(F.col("change").isNotNull())
 
 
-def with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_keys(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot_keys: Iterable[int] | None = None
+) -> DataFrame:
     """The rows whose key occurs in `other`."""
-    return balanced_join(rows, other.select(*keys).distinct(), keys, "left_semi", nulls_match=True)
+    wanted = other.select(*keys).distinct()
+    return balanced_join(rows, wanted, keys, "left_semi", nulls_match=True, hot_keys=hot_keys)
 
 
-def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+def without_keys(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot_keys: Iterable[int] | None = None
+) -> DataFrame:
     """The rows whose key does not occur in `other`."""
-    return balanced_join(rows, other.select(*keys).distinct(), keys, "left_anti", nulls_match=True)
+    unwanted = other.select(*keys).distinct()
+    return balanced_join(rows, unwanted, keys, "left_anti", nulls_match=True, hot_keys=hot_keys)
+
+
+def within_range(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
+    """The rows whose value lies in the range of `other`'s. Literal bounds let a scan skip by Parquet's statistics."""
+    low, high, has_null = other.agg(F.min(column), F.max(column), F.bool_or(F.isnull(column))).first()
+    inside = F.col(column).between(F.lit(low), F.lit(high))
+    return rows.where(inside | F.isnull(column) if has_null else inside)
+
+
+def in_key_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Arrange rows with unique keys for writing, so that each file holds one narrow range of them."""
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
 def overwrite_columns(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Set the other columns of `changes`, nulls too, in all stored rows with the key. It has one row per key."""
+    """Set the other columns of `changes`, nulls too, in the stored rows with its keys. Both have one row per key."""
     columns = [name for name in changes.columns if name not in keys]
     packed = changes.select(*keys, F.struct(*columns).alias("_change"))
     change = F.col("_change")
     return (
-        balanced_join(stored, packed, keys, "left", nulls_match=True)
+        balanced_join(stored, packed, keys, "left", nulls_match=True, hot_keys=())
         .withColumns({name: F.when(change.isNull(), F.col(name)).otherwise(change[name]) for name in columns})
         .select(*stored.columns)
     )

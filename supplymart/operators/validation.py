@@ -13,9 +13,12 @@ RECORD = "record"
 
 
 def check_rows(
-    rows: DataFrame, conversions: Mapping[str, Column] | None = None, limits: Mapping[str, int] | None = None
+    rows: DataFrame,
+    conversions: Mapping[str, Column] | None = None,
+    limits: Mapping[str, int] | None = None,
+    rules: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Apply conversions, and say which rows they or the length limits refuse.
+    """Apply conversions, and say which rows they, the length limits or `rules` (a reason and when it holds) refuse.
 
     A conversion fails where it turns a value into null; a null itself always passes. Two columns are added that are
     null for accepted rows: `reason` lists every broken rule, and `record` is the row before conversion, as JSON.
@@ -29,6 +32,7 @@ def check_rows(
     faults += [
         F.when(F.length(name) > limit, f"{name} exceeds {limit} characters") for name, limit in (limits or {}).items()
     ]
+    faults += [F.when(is_broken, reason) for reason, is_broken in (rules or {}).items()]
     is_faulty = F.col("_faults") != ""
     typed = rows.withColumns({converted[name]: compiled_apart(value) for name, value in conversions.items()})
     return compute_once(typed, _faults=F.concat_ws("; ", *faults)).select(

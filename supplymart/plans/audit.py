@@ -12,11 +12,12 @@ from supplymart.functions.text import clean
 from supplymart.operators.columns import compute_once, resolve_column
 
 TOLERANCE = 1.0
+AUDITED_FIELDS = ("cantidades", "precio_unitario", "total")
 
 
 def with_differences(lines: DataFrame) -> DataFrame:
     """Add `total_calculado`, quantity times price, and `diferencia`, by how much the stated total exceeds it."""
-    texts = {f"_{name}": clean(resolve_column(lines, name)) for name in ("cantidades", "precio_unitario", "total")}
+    texts = {f"_{name}": clean(resolve_column(lines, name)) for name in AUDITED_FIELDS}
     quantity, price, total = (number_or_zero(F.col(name)) for name in texts)
     expected = lines.withColumns(texts).withColumn("total_calculado", to_hundredths(quantity * price))
     return compute_once(expected, diferencia=to_hundredths(total - F.col("total_calculado"))).drop(*texts)
@@ -24,7 +25,7 @@ def with_differences(lines: DataFrame) -> DataFrame:
 
 def discrepancies(lines: DataFrame, threshold: float = TOLERANCE) -> DataFrame:
     """The lines that are off by more than the threshold, with all their fields and the two computed ones."""
-    return with_differences(lines).where(_excess(threshold).isNotNull())
+    return with_differences(lines).where(is_flagged(threshold))
 
 
 def summary(lines: DataFrame, threshold: float = TOLERANCE) -> DataFrame:
@@ -50,7 +51,11 @@ def daily_totals(lines: DataFrame, threshold: float = TOLERANCE) -> DataFrame:
     )
 
 
+def is_flagged(threshold: float = TOLERANCE) -> Column:
+    """For lines `with_differences`: whether the total is off by more than the threshold."""
+    return F.abs("diferencia") > threshold
+
+
 def _excess(threshold: float) -> Column:
     """The absolute difference of a flagged line; null for the others."""
-    size = F.abs("diferencia")
-    return F.when(size > threshold, size)
+    return F.when(is_flagged(threshold), F.abs("diferencia"))

@@ -9,9 +9,9 @@ from supplymart import schemas
 from supplymart.functions.dates import date_key, days_between
 from supplymart.functions.labels import voucher_or_pending
 from supplymart.operators.constraints import Constraints
-from supplymart.operators.joins import balanced_join, lookup
+from supplymart.operators.joins import HotKeys, balanced_join, lookup
 from supplymart.operators.keys import with_new_ids
-from supplymart.operators.merge import Dimension, without_keys
+from supplymart.operators.merge import Dimension, within_range, without_keys
 from supplymart.operators.validation import check_rows
 from supplymart.operators.versions import latest_per_key
 from supplymart.plans.calendar import DATE_ROLES, NOT_YET, OPEN_ENDED_ROLES
@@ -21,6 +21,10 @@ from supplymart.sources.star import Star
 UNKNOWN_MEMBER = 0
 FACT_KEY = ("nro_pecosa", "codigo_siga", "nro_lote")
 
+_RISK_INPUTS = ("cantidad_despachada", "monto_total", "id_ubicacion")
+# What an upsert reads of the stored facts.
+COMPARED = ("id_hecho", "riesgo_sal", "nro_pecosa", "id_producto", "nro_lote", "id_estrategia", *_RISK_INPUTS)
+
 PRODUCTS = Dimension("dim_producto", schemas.PRODUCT, ("codigo_siga",))
 LOCATIONS = Dimension("dim_ubicacion", schemas.LOCATION, ("codigo_destino",))
 # The dispatch feed has no budget line, so any row of a programme stands for it.
@@ -71,8 +75,13 @@ def all_facts(lines: DataFrame, star: Star) -> DataFrame:
 
 
 def current_facts(lines: DataFrame, star: Star, order: Sequence[str]) -> DataFrame:
-    """Like `all_facts`, but only for the latest version of each line that has a voucher."""
-    return latest_per_key(all_facts(with_voucher(lines), star), FACT_KEY, order)
+    """Like `all_facts`, but only for the latest version of each line that has a voucher.
+
+    Every code must be a member. A line without one is keyed by the unknown product's, as its stored fact will be.
+    """
+    unknown_code = star.products.where(F.col("id_producto") == UNKNOWN_MEMBER).select(F.min("codigo_siga")).scalar()
+    facts = all_facts(with_voucher(lines), star).withColumn("codigo_siga", F.coalesce("codigo_siga", unknown_code))
+    return latest_per_key(facts, FACT_KEY, order)
 
 
 def with_fact_key(facts: DataFrame, products: DataFrame) -> DataFrame:
@@ -80,23 +89,38 @@ def with_fact_key(facts: DataFrame, products: DataFrame) -> DataFrame:
     return balanced_join(facts, products.select("id_producto", "codigo_siga"), "id_producto", "left")
 
 
-def updated_facts(batch: DataFrame, stored: DataFrame, products: DataFrame) -> DataFrame:
-    """Each of `current_facts` once per stored fact with its key, together with that fact's other given columns."""
-    return balanced_join(with_fact_key(stored, products).drop("id_producto"), batch, FACT_KEY, nulls_match=True)
+def updated_facts(batch: DataFrame, stored: DataFrame, star: Star) -> DataFrame:
+    """Each of `current_facts` once per stored fact with its key, with that fact's id, score and location.
+
+    `stored` has the columns COMPARED. `changed` says whether the update alters what the score was computed from; a
+    programme counts by its name there.
+    """
+    names = star.strategies.select("id_estrategia", "estrategia")
+    risk_inputs = F.struct(*_RISK_INPUTS, "estrategia")
+    old = with_fact_key(within_range(stored, batch, "nro_pecosa"), star.products).join(names, "id_estrategia", "left")
+    old = old.withColumn("_before", risk_inputs).drop("id_producto", "id_estrategia", "estrategia", *_RISK_INPUTS)
+    both = balanced_join(old, batch, FACT_KEY, nulls_match=True).join(names, "id_estrategia", "left")
+    return both.withColumn("changed", risk_inputs != F.col("_before")).drop("_before", "estrategia")
 
 
 def new_facts(batch: DataFrame, updated: DataFrame, highest_id: Column) -> DataFrame:
     """Those of `current_facts` that updated no stored fact, with unused ids."""
-    return with_new_ids(without_keys(batch, updated, FACT_KEY), "id_hecho", FACT_KEY, highest_id)
+    return with_new_ids(without_keys(batch, updated, FACT_KEY, hot_keys=()), "id_hecho", FACT_KEY, highest_id)
+
+
+def by_day_of_issue(facts: DataFrame) -> DataFrame:
+    """Arrange facts for writing so that a file holds few days, which keeps corrections away from most files."""
+    return facts.hint("rebalance", "id_fecha_emision_pecosa").sortWithinPartitions("id_fecha_emision_pecosa")
 
 
 def by_natural_key(star: Star, *columns: str) -> DataFrame:
     """The given columns of the facts and of their members, for every fact; a missing member gives nulls."""
     members = {"id_ubicacion": star.locations, "id_producto": star.products, "id_estrategia": star.strategies}
     facts = star.facts.select(*members, *(name for name in columns if name in star.facts.columns))
+    hot_keys = HotKeys(facts, *members)
     for key, dimension in members.items():
         attributes = dimension.select(key, *(name for name in columns if name in dimension.columns))
-        facts = balanced_join(facts, attributes, key, "left")
+        facts = balanced_join(facts, attributes, key, "left", hot_keys=hot_keys)
     return facts.select(*columns)
 
 
@@ -118,7 +142,9 @@ def _as_facts(lines: DataFrame) -> DataFrame:
 
 
 def _with_members(facts: DataFrame, star: Star) -> DataFrame:
-    facts = lookup(facts, star.locations, {"codigo_destino": "codigo_destino"}, "id_ubicacion", UNKNOWN_MEMBER)
-    facts = lookup(facts, star.products, {"codigo_siga": "codigo_siga"}, "id_producto", UNKNOWN_MEMBER)
-    facts = lookup(facts, star.strategies, {"estrategias": "estrategia"}, "id_estrategia", UNKNOWN_MEMBER)
+    sources = {"codigo_destino": LOCATIONS, "codigo_siga": PRODUCTS, "estrategias": PROGRAMMES}
+    hot_keys = HotKeys(facts, *sources)
+    for source, dimension in sources.items():
+        on = {source: dimension.keys[0]}
+        facts = lookup(facts, star.read(dimension.name), on, dimension.id_column, UNKNOWN_MEMBER, hot_keys)
     return facts.drop("codigo_destino", "estrategias")

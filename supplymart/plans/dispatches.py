@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.functions.dates import parse_date
 from supplymart.functions.labels import parse_flag
 from supplymart.functions.numbers import parse_decimal, parse_integer
+from supplymart.functions.text import clean
 from supplymart.operators.cleaning import clean_columns, drop_empty_rows
 from supplymart.operators.columns import compiled_apart
 from supplymart.operators.validation import check_rows
@@ -18,6 +19,7 @@ from supplymart.sources.csv_files import MISSING_TOKENS
 # A dispatch line is one lot of one product on one voucher.
 LINE_KEY = ("n_pecosa", "codigo_siga", "lotes")
 DATE_FIELDS = tuple(name for name in STAGED_DISPATCH if name.startswith("fec"))
+MAX_DATE_CHARACTERS = 50
 
 # What stands in for the order's details on a line that was dispatched without an order.
 DEFAULT_LABELS = {
@@ -50,11 +52,22 @@ def standardize(raw: DataFrame) -> DataFrame:
 
 def check_for_staging(standard: DataFrame) -> DataFrame:
     """Standard rows with typed numbers, marked by `check_rows` if a number or a text does not fit staging."""
-    numbers = {name: parse_decimal(F.col(name), STAGED_DISPATCH[name]) for name in ("precio_unitario", "total")}
-    conversions = {"cantidades": parse_integer(F.col("cantidades")), **numbers}
-    return check_rows(standard, conversions, text_limits(STAGED_DISPATCH))
+    return check_rows(standard, _typed_numbers(), text_limits(STAGED_DISPATCH))
+
+
+def check_source_records(records: DataFrame) -> DataFrame:
+    """The same for the `cells` of the source system's own files, whose text is taken as written, dates included."""
+    rules = {"too many fields": F.col("too_long"), "a cell holds a line break": F.col("as_written").rlike(r"[\r\n]")}
+    limits = text_limits(STAGED_DISPATCH) | dict.fromkeys(DATE_FIELDS, MAX_DATE_CHARACTERS)
+    flagged = records.withColumnRenamed("record", "as_written").withColumn("anulados", parse_flag(clean("anulados")))
+    return check_rows(flagged, _typed_numbers(), limits, rules).drop("too_long", "as_written")
 
 
 def with_voucher(lines: DataFrame) -> DataFrame:
     """The lines that have a key. Without a voucher number, a line cannot be told from its corrections."""
     return lines.where(F.col("n_pecosa").isNotNull())
+
+
+def _typed_numbers() -> dict[str, Column]:
+    decimals = {name: parse_decimal(F.col(name), STAGED_DISPATCH[name]) for name in ("precio_unitario", "total")}
+    return {"cantidades": parse_integer(F.col("cantidades")), **decimals}

@@ -12,7 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.functions.charsets import decode, first_charset, has_bom
-from supplymart.functions.delimited import has_more_fields, is_cut_off, join_fields, split_fields, split_records
+from supplymart.functions.delimited import (
+    cells_at,
+    has_more_fields,
+    is_cut_off,
+    join_fields,
+    places_of,
+    split_fields,
+    split_records,
+    unless_missing,
+)
 from supplymart.functions.text import WHITE_SPACE, sanitize
 from supplymart.operators.columns import compute_once
 from supplymart.operators.joins import balanced_join
@@ -20,6 +29,7 @@ from supplymart.operators.sizing import rebalance
 from supplymart.operators.versions import earliest_per_key
 from supplymart.schemas import FILE_IDENTITY, FILE_POSITION
 from supplymart.sources.csv_files import MISSING_TOKENS
+from supplymart.sources.landing import csv_files, why_unread
 from supplymart.sources.scratch import materialize
 
 
@@ -44,11 +54,6 @@ _RUN_OF_RECORDS = 100
 _EMPTY_RECORD_CHARACTERS = sorted(set("".join(MISSING_TOKENS) + WHITE_SPACE + ';"'))
 
 
-def csv_files(files: DataFrame) -> DataFrame:
-    """The files that the cleaner takes."""
-    return files.where(F.col("file_name").endswith(".csv"))
-
-
 def parse_files(files: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The CSV files with `encoding`, `header`, `failure` (null if none) and `kept`, the records worth keeping."""
     records, verdicts = F.col("records"), F.col("verdicts")
@@ -110,17 +115,13 @@ def named_records(
     `headers` maps each column to the header under which it is found, in any case and at any position. Of equal
     headers the first counts, and an absent one gives null. The values are not sanitised.
     """
-    header = F.transform("header", lambda name: F.lower(name))
-    sought = F.lit([name.lower() for name in headers.values()])
     places = F.col("places")
-    mapped = compute_once(
-        parsed, names=header, places=F.transform(sought, lambda name: F.array_position("names", name).cast("int") - 1)
-    )
+    mapped = compute_once(parsed, places=places_of(F.col("header"), headers.values()))
     matching = mapped.where(places[list(headers).index(required)] >= 0)
     records = compute_once(
         _record_rows(matching, [*FILE_IDENTITY, "places"]),
         fields=split_fields(F.col("record")),
-        values=F.transform(places, lambda place: _unless_missing(F.get("fields", place), missing_tokens)),
+        values=cells_at(F.col("fields"), places, missing_tokens),
     )
     values = [F.col("values")[position].alias(name) for position, name in enumerate(headers)]
     return records.select(*FILE_POSITION, *values)
@@ -179,7 +180,7 @@ def _split(files: DataFrame, charsets: Sequence[str]) -> DataFrame:
     """Add `encoding`, and either `header` and `records` or the reason why the file is `unreadable`."""
     content, lines = F.col("file_bytes"), F.col("lines")
     unreadable = (
-        F.when(content.isNull(), "cannot be opened")
+        F.when(content.isNull(), why_unread(files))
         .when(F.col("encoding").isNull(), "no charset fits")
         .when(F.size(lines) == 0, "no header")
         .when(is_cut_off(F.element_at(lines, -1)), "ends inside quotes")
@@ -205,13 +206,9 @@ def _verdict(record: Column, width: Column) -> Column:
     )
 
 
-def _unless_missing(field: Column, missing_tokens: Sequence[str]) -> Column:
-    return F.when(~field.isin(*missing_tokens), field)
-
-
 def _cells(record: Column, width: Column) -> Column:
     """Sanitised fields, padded with nulls. Missing-value tokens are recognised first, so ' NA' stays 'NA'."""
-    cells = F.transform(split_fields(record), lambda field: sanitize(_unless_missing(field, MISSING_TOKENS)))
+    cells = F.transform(split_fields(record), lambda field: sanitize(unless_missing(field, MISSING_TOKENS)))
     return F.slice(F.concat(cells, F.array_repeat(F.lit(None).cast("string"), width)), 1, width)
 
 

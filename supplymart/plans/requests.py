@@ -12,7 +12,7 @@ from supplymart.functions.numbers import parse_integer
 from supplymart.functions.text import business_key
 from supplymart.operators.cleaning import clean_columns, drop_empty_rows
 from supplymart.operators.columns import in_layout
-from supplymart.operators.joins import balanced_join, lookup
+from supplymart.operators.joins import HotKeys, balanced_join, lookup
 from supplymart.operators.validation import check_rows
 from supplymart.operators.versions import latest_per_key
 from supplymart.plans.dispatch_mart import UNKNOWN_MEMBER
@@ -52,8 +52,10 @@ def request_facts(typed: DataFrame, star: Star, order: Sequence[str] = FEED_ORDE
         typed, "codmef", "codigosiga", "estrategia", "fechacreacion", "fechapecosa", "nropecosa", "cantidad",
         "refrigerado", order=order,
     )
-    for source, (dimension, natural_key, member_id) in _lookups(star).items():
-        current = lookup(current, dimension, {source: natural_key}, member_id, UNKNOWN_MEMBER)
+    lookups = _lookups(star)
+    hot_keys = HotKeys(typed, *lookups)
+    for source, (dimension, natural_key, member_id) in lookups.items():
+        current = lookup(current, dimension, {source: natural_key}, member_id, UNKNOWN_MEMBER, hot_keys)
     facts = current.withColumns({
         "id_proveedor": F.lit(UNKNOWN_MEMBER),
         "id_almacen": map_values(F.col("refrigerado"), STORES, default=DRY_STORE),

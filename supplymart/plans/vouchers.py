@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from supplymart import schemas
 from supplymart.functions.dates import days_between, padded_month_name
 from supplymart.functions.labels import storage_condition
-from supplymart.operators.joins import lookup
+from supplymart.operators.joins import HotKeys, balanced_join, lookup
 from supplymart.operators.merge import Dimension
 from supplymart.operators.versions import latest_per_key
 from supplymart.plans.dispatch_mart import PRODUCTS
@@ -54,19 +54,30 @@ def current_lines(vouchers: DataFrame, *columns: str) -> DataFrame:
 
 
 def voucher_facts(vouchers: DataFrame, members: dict[str, DataFrame]) -> DataFrame:
-    """The current lines as facts. `members` holds the dimensions by name; a key with a null part finds no member."""
+    """The current lines as facts, with their positions. `members` holds the dimensions by name.
+
+    A key with a null part finds no member.
+    """
     natural_keys = [key for dimension in DIMENSIONS for key in dimension.keys if key not in LINE_KEY]
     facts = current_lines(vouchers, *natural_keys)
+    hot_keys = HotKeys(as_members(vouchers), *(dimension.keys for dimension in DIMENSIONS))
     for dimension in DIMENSIONS:
-        facts = lookup(facts, members[dimension.name], {key: key for key in dimension.keys}, dimension.id_column)
-    return facts.select(*schemas.VOUCHER_FACT)
+        on = {key: key for key in dimension.keys}
+        facts = lookup(facts, members[dimension.name], on, dimension.id_column, hot_keys=hot_keys)
+    return facts.select(*schemas.VOUCHER_FACT, *schemas.FEED_POSITION)
+
+
+def latest_facts(facts: DataFrame) -> DataFrame:
+    """Of a key's versions, the one from the latest position of the feed. So an old drop can be replayed at any time."""
+    return latest_per_key(facts, FACT_KEY, schemas.FEED_ORDER)
 
 
 def by_natural_key(facts: DataFrame, members: dict[str, DataFrame]) -> DataFrame:
     """Stored facts with their members' natural keys in place of the ids."""
+    hot_keys = HotKeys(facts, *(dimension.id_column for dimension in DIMENSIONS))
     for dimension in DIMENSIONS:
         keys = members[dimension.name].select(dimension.id_column, *dimension.keys)
-        facts = facts.join(keys, dimension.id_column, "left")
+        facts = balanced_join(facts, keys, dimension.id_column, "left", hot_keys=hot_keys)
     return facts.withColumnRenamed("fecha", "fecha_pecosa").select(
         *LINE_KEY, "fecha_pecosa", "cod_ue", "ruc_proveedor", "condicion_frio", "estrategia", "meta",
         "cantidad_despachada", "lead_time_dias",

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from supplymart.jobs import source_files
 from supplymart.jobs.reports import audit_totals
 from supplymart.jobs.staging import export_standard_dispatches
 from supplymart.plans import audit, mart_quality
 from supplymart.queries import sql_terms as sql
 from supplymart.queries.inputs import read, stored_star
 from supplymart.queries.staging import STANDARD_DISPATCHES_SQL
-from supplymart.sources.csv_files import MISSING_TOKENS
-from supplymart.sources.dataset import Dataset
+from supplymart.sources.csv_files import MISSING_TOKENS, read_text_csv
+from supplymart.sources.landing import csv_files
 from supplymart.sources.scratch import new_folder
 
 _QUANTITY, _PRICE, _TOTAL = (
@@ -29,7 +30,7 @@ FROM ({LINE_DIFFERENCES_SQL}) WHERE abs(diferencia) > 1
 
 def audit_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the lines whose total is more than 1.0 away from quantity times unit price."""
-    flagged = audit_totals(spark, Dataset(spark, data_dir).path("dispatch_lines"), new_folder(spark, "reports"))
+    flagged = audit_totals(read(spark, data_dir, "dispatch_lines"), new_folder(spark, "reports"))
     return flagged.select(
         "src_seq", "n_pecosa", "codigo_destino", "codigo_siga", "cantidades", "precio_unitario", "total",
         "total_calculado", "diferencia",
@@ -48,7 +49,15 @@ FROM (WITH dispatch_lines AS (FROM exported) FROM ({LINE_DIFFERENCES_SQL}) WHERE
 def audit_exported_dispatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the standard CSV data set as its recipients read it, all as text, and return the whole report."""
     folder = new_folder(spark, "exports")
-    return audit_totals(spark, export_standard_dispatches(read(spark, data_dir, "dispatch_lines"), folder), folder)
+    exported = export_standard_dispatches(read(spark, data_dir, "dispatch_lines"), folder)
+    return audit_totals(read_text_csv(spark, exported), folder)
+
+
+def audit_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the totals in the landed CSV files as they were delivered, with a finding for every record."""
+    files = csv_files(read(spark, data_dir, "landing_files"))
+    findings = source_files.audit_source_files(files, new_folder(spark, "reports"))
+    return findings.drop("file_name", "landed_at").withColumnRenamed("record_no", "source_record_no")
 
 
 AUDIT_SUMMARY_SQL = f"""

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplymart.jobs import enrichment
+from supplymart.jobs import enrichment, source_files
 from supplymart.plans import geography
 from supplymart.plans.registry import comparable_names, quality_by_department
 from supplymart.queries import sql_terms as sql
 from supplymart.queries.inputs import read, warehouse_with_mart
+from supplymart.sources.landing import csv_files
 
 
 def _locations_and_registry(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -81,6 +82,14 @@ def enrich_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.star().locations
 
 
+def enrich_from_registry_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich the destinations straight from the landed registry files, and show which record placed each."""
+    files = csv_files(read(spark, data_dir, "landing_files"))
+    placed = source_files.enrich_from_registry_files(warehouse_with_mart(spark, data_dir), files)
+    shown = placed.select("id_ubicacion", "tipo_match", "file_id", "record_no", *geography.GEOGRAPHY)
+    return shown.withColumnRenamed("record_no", "source_record_no")
+
+
 DEPARTMENT_MOVES_SQL = f"""
 SELECT s.departamento AS departamento_anterior, e.departamento AS departamento_nuevo,
        count(DISTINCT s.id_ubicacion) AS destinos, count(id_hecho) AS despachos,
@@ -94,7 +103,7 @@ WHERE s.departamento IS DISTINCT FROM e.departamento GROUP BY 1, 2
 def enrichment_department_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of enrichment: the destinations, dispatches and money that it would move between departments."""
     locations, registry = _locations_and_registry(spark, data_dir)
-    enriched = geography.enriched_locations(locations, geography.match_destinations(locations, registry), registry)
+    enriched = geography.enriched_locations(locations, geography.place_destinations(locations, registry))
     return geography.department_moves(locations, enriched, read(spark, data_dir, "fact_distribucion"))
 
 

@@ -3,16 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from supplymart.jobs.landing import clean_landed_files, quarantine_overlong_records
-from supplymart.plans.landing import (
-    WINDOWS_RULES,
-    cleaned_records,
-    csv_files,
-    file_encodings,
-    parse_files,
-    resent_files,
-)
+from supplymart.plans.landing import WINDOWS_RULES, cleaned_records, file_encodings, parse_files, resent_files
 from supplymart.queries.inputs import empty_warehouse, read
-from supplymart.sources.landing import with_bytes
+from supplymart.sources.landing import csv_files, with_bytes
 
 
 def clean_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplymart.jobs import deploy, staging
+from supplymart.jobs import deploy, source_files, staging
 from supplymart.plans.dispatches import standardize
 from supplymart.queries import sql_terms as sql
 from supplymart.queries.inputs import dispatch_feed, empty_warehouse, read
 from supplymart.schemas import STAGED_DISPATCH, STAR
 from supplymart.session import side_by_side
 from supplymart.sources.csv_files import read_typed_csv
+from supplymart.sources.landing import csv_files
 from supplymart.sources.scratch import new_folder
 
 _ISO_DATES = ", ".join(f"{sql.day(name)}::VARCHAR AS {name}" for name in STAGED_DISPATCH if name.startswith("fec"))
@@ -89,6 +90,12 @@ def stage_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_registry_csv(warehouse, folder).read()
 
 
+def stage_source_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the source system's own 30-field UTF-8 files into the staging table, with their text as it was written."""
+    table = source_files.stage_source_files(empty_warehouse(spark), csv_files(read(spark, data_dir, "landing_files")))
+    return table.read().drop("file_name", "landed_at").withColumnRenamed("record_no", "source_record_no")
+
+
 def stage_registry_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed registry files into the registry's staging table."""
     table = staging.stage_registry_files(empty_warehouse(spark), read(spark, data_dir, "landing_files"))

@@ -77,7 +77,7 @@ def stream_score_dispatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score arriving lines, and alert on those of high risk that have not left the warehouse."""
     feed, locations = _stream(spark, data_dir, "dispatch_lines"), read(spark, data_dir, "dim_ubicacion")
     model = stored_model(spark, data_dir)
-    return dispatches.alert_high_risk(feed, _new_store(spark, "alerts"), locations, model).finish()
+    return dispatches.alert_high_risk(feed, _new_store(spark, "alerts"), lambda: locations, model).finish()
 
 
 UNRECONCILED_VOUCHERS_SQL = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from supplymart.functions.labels import HIGH_RISK, risk_band
 from supplymart.operators.quantiles import lower_median
 from supplymart.plans.measures import MONEY, SERVICE_DAYS, shipped
-from supplymart.risk.features import AMOUNTS, pending_features, unscored, with_categories
+from supplymart.risk.features import AMOUNTS, pending_features, with_categories
 from supplymart.risk.model import RiskModel, as_score
 from supplymart.sources.scratch import materialize
 from supplymart.sources.star import Star
@@ -71,15 +71,8 @@ def explain_high_risk(star: Star, model: RiskModel) -> DataFrame:
     )
 
 
-def with_scored_now(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The facts after a scoring run; `scored_now` marks those that got their score in it."""
-    waited = unscored(before).select("id_hecho", F.lit(True).alias("_waited"))
-    scored_now = F.col("_waited").isNotNull() & F.col("riesgo_sal").isNotNull()
-    return after.join(waited, "id_hecho", "left").withColumn("scored_now", scored_now).drop("_waited")
-
-
 def risk_by_department(facts: DataFrame, locations: DataFrame) -> DataFrame:
-    """Scored dispatches and their amount per department and risk band, for facts `with_scored_now`."""
+    """Scored dispatches and their amount per department and risk band, for facts with `scored_now`."""
     return (
         facts.where(F.col("riesgo_sal").isNotNull())
         .groupBy("id_ubicacion", risk_band(F.col("riesgo_sal")).alias("categoria_riesgo_sla"))

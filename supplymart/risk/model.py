@@ -1,7 +1,7 @@
 """A predictor together with its encoders: scoring with it, saving it and loading it."""
 
 import io
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.util import DefaultParamsReader
@@ -47,11 +47,13 @@ class RiskModel:
         predicted = self.predictor.predict(encoded, feature_columns(self.categories), "chance")
         return predicted.select(*rows.columns, "chance")
 
-    def fill_scores(self, facts: DataFrame, star: Star) -> DataFrame:
-        """The same facts, the unscored ones with both members now scored. Scored facts take part in no join."""
-        predicted = self.predict(with_categories(unscored(facts), star, how="left"))
+    def fill_scores(self, facts: DataFrame, star: Star, hot_places: Iterable[int] | None = None) -> DataFrame:
+        """The same facts with `scored_now`, true for the unscored ones with both members. The scored join nothing."""
+        predicted = self.predict(with_categories(unscored(facts), star, "left", hot_places))
         filled = predicted.withColumn("riesgo_sal", F.when(F.col("has_members"), as_score(F.col("chance"))))
-        return facts.where(F.col("riesgo_sal").isNotNull()).union(filled.select(*facts.columns))
+        has_score = F.col("riesgo_sal").isNotNull()
+        scored_before = facts.where(has_score).withColumn("scored_now", F.lit(False))
+        return scored_before.union(filled.select(*facts.columns, has_score))
 
 
 def load_model(spark: SparkSession, model_path: str, encoders_path: str) -> RiskModel:

@@ -23,7 +23,7 @@ from supplymart.risk.model import RiskModel, load_model
 from supplymart.risk.predictors import MlModel
 from supplymart.session import side_by_side
 from supplymart.sources.literals import literal_rows
-from supplymart.sources.scratch import materialize, written_copy
+from supplymart.sources.scratch import materialize, working_copy, written_copy
 from supplymart.sources.table import scan
 
 _METRICS = "n_train bigint, n_test bigint, n_late bigint, auc double"
@@ -118,15 +118,15 @@ def train_and_test(
     """
     spark = labelled.sparkSession
     split = F.when(F.col("issued") < test_from, "train").otherwise("test")
-    facts = materialize(labelled.withColumn("split", split), "labelled")
     is_test = F.col("split") == "test"
-    n_train, n_test, n_late = facts.agg(*map(F.count_if, (~is_test, is_test, is_test & F.col("late")))).first()
-    if not n_train:
-        raise JobError(f"no dispatch with a known outcome was issued before {test_from}")
+    with working_copy(labelled.withColumn("split", split), "labelled") as facts:
+        n_train, n_test, n_late = facts.agg(*map(F.count_if, (~is_test, is_test, is_test & F.col("late")))).first()
+        if not n_train:
+            raise JobError(f"no dispatch with a known outcome was issued before {test_from}")
+        train_version(facts.where(~is_test), folder, settings)
+        predicted = load_version(spark, folder).predict(facts).select("id_hecho", "split", "late", "chance")
+        predicted = materialize(predicted, "predictions")
 
-    train_version(facts.where(~is_test), folder, settings)
-    predicted = load_version(spark, folder).predict(facts).select("id_hecho", "split", "late", "chance")
-    predicted = materialize(predicted, "predictions")
     auc = area_under_roc(predicted.where(is_test)) if _has_both_labels(n_test, n_late) else None
     literal_rows(spark, [(n_train, n_test, n_late, auc)], _METRICS).write.parquet(f"{folder}/metrics")
     return predicted.withColumnRenamed("chance", "probability")
@@ -138,8 +138,6 @@ def retrain_quarterly(labelled: DataFrame, folder: str, settings: ForestSettings
     Each model is saved in `<folder>/<first day of the quarter>`. A quarter whose history lacks late or punctual
     dispatches has no model, and null probabilities.
     """
-    facts = materialize(labelled, "labelled")
-    year = facts.agg(F.max(F.year("issued"))).first()[0] or date.today().year
 
     def predict_quarter(start: date) -> DataFrame:
         known = facts.where(F.greatest("issued", "left") < start)
@@ -157,8 +155,10 @@ def retrain_quarterly(labelled: DataFrame, folder: str, settings: ForestSettings
             F.col("chance").alias("probability"),
         )
 
-    starts = [date(year, month, 1) for month in (1, 4, 7, 10)]
-    return functools.reduce(DataFrame.union, side_by_side(facts.sparkSession, predict_quarter, starts))
+    with working_copy(labelled, "labelled") as facts:
+        year = facts.agg(F.max(F.year("issued"))).first()[0] or date.today().year
+        quarters = side_by_side(facts.sparkSession, predict_quarter, [date(year, month, 1) for month in (1, 4, 7, 10)])
+        return materialize(functools.reduce(DataFrame.union, quarters), "predictions")
 
 
 def tune_depth(
@@ -173,7 +173,6 @@ def tune_depth(
     Folds are whole months of issue, which keeps the lines of one voucher together. Ties go to the smaller depth.
     """
     spark = labelled.sparkSession
-    facts = materialize(labelled.withColumn("fold", F.month("issued") % folds), "labelled")
 
     def validate(fold: int) -> list[Trial]:
         known, held_out = facts.where(F.col("fold") != fold), facts.where(F.col("fold") == fold)
@@ -189,10 +188,11 @@ def tune_depth(
     def mean_area(depth: int) -> float:
         return fmean([trial.auc for trial in trials if trial.max_depth == depth and trial.auc is not None] or [0.0])
 
-    trials = [trial for of_fold in side_by_side(spark, validate, range(folds)) for trial in of_fold]
-    best = max(sorted(depths), key=mean_area)
-    if any(trial.n_valid for trial in trials):
-        train_version(facts, folder, replace(settings, max_depth=best))
+    with working_copy(labelled.withColumn("fold", F.month("issued") % folds), "labelled") as facts:
+        trials = [trial for of_fold in side_by_side(spark, validate, range(folds)) for trial in of_fold]
+        best = max(sorted(depths), key=mean_area)
+        if any(trial.n_valid for trial in trials):
+            train_version(facts, folder, replace(settings, max_depth=best))
     report = literal_rows(spark, trials, _TRIALS).withColumn("chosen", F.col("max_depth") == best)
     return written_copy(report, f"{folder}/trials")
 

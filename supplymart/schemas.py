@@ -85,8 +85,7 @@ STANDARD_DISPATCH: Layout = _text(*STAGED_DISPATCH) | {"anulados": "boolean"}
 EXIT_DATE = "fec_salida_de_pecosa_y_producto_del_almacen"
 
 # The raw feed also has seven date fields that the warehouse never fills in.
-RAW_DISPATCH: Layout = _text(
-    *STAGED_DISPATCH,
+UNUSED_DISPATCH_FIELDS = (
     "fec_entrega_cargo",
     "fec_recepcion_tramite",
     "fec_salida_transportista",
@@ -95,6 +94,7 @@ RAW_DISPATCH: Layout = _text(
     "fec_llegada_central",
     "fec_llegada_destino",
 )
+RAW_DISPATCH: Layout = _text(*STAGED_DISPATCH, *UNUSED_DISPATCH_FIELDS)
 
 # A column is exported under its own name, except for these five.
 SOURCE_HEADERS = {name: name for name in STAGED_DISPATCH} | {
@@ -136,6 +136,11 @@ REQUEST: Layout = {
 }
 
 LANDING_FILE: Layout = FILE_IDENTITY | {"file_bytes": "binary"}
+FILE_OUTCOME: Layout = FILE_IDENTITY | {
+    **_text("encoding", "status"),
+    **dict.fromkeys(("rows_bad", "rows_dropped", "rows_written"), "bigint"),
+    "failure": "string",
+}
 
 CALENDAR: Layout = {
     "id_tiempo": "bigint",

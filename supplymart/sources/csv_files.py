@@ -28,13 +28,10 @@ _DIALECT = {
 }
 
 
-def read_text_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", line_breaks: bool = False) -> DataFrame:
-    """Every column of the header as text, with missing-value tokens as null.
-
-    Set `line_breaks` only if quoted fields hold some: such a file cannot be divided among tasks.
-    """
+def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A data set from `write_csv` with every column as text, and missing-value tokens as null. A task reads a file."""
     filesystem.require(spark, path, "CSV input")
-    rows = spark.read.csv(filesystem.literal(path), encoding=encoding, multiLine=line_breaks, **_DIALECT)
+    rows = spark.read.csv(filesystem.literal(path), multiLine=True, **_DIALECT)
     cells = {name: F.col(f"`{name}`") for name in rows.columns}
     return rows.withColumns({name: F.when(~cell.isin(*MISSING_TOKENS), cell) for name, cell in cells.items()})
 

@@ -5,7 +5,7 @@ parallel to a load table that belongs to this run, and the database moves them i
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -22,6 +22,10 @@ from supplymart.sources.star import Star
 
 JDBC_URL_SETTING = "spark.supplymart.jdbc.url"
 
+# The column that tells `Database.apply` what to do with a row, and its values.
+ACTION = "load_action"
+INSERT, UPDATE, DELETE = 1, 2, 3
+
 _COPY = "load_copy"
 
 
@@ -76,22 +80,27 @@ class Database:
         low, high = self.spark.read.jdbc(self.url, ends, properties=options).first()
         return self.spark.read.jdbc(self.url, table, key, low or 0, high or 0, self.connections, properties=options)
 
-    def replace(self, name: str, rows: DataFrame, key: str) -> None:
-        """Make a table hold exactly these rows, creating it if it is absent. No foreign key may point to it."""
-        table, columns = self._table(name), ", ".join(map(_quoted, rows.columns))
-        rows.limit(0).write.jdbc(self.url, table, "ignore", self._options())
-        with self._transaction_over(rows, key) as (statement, load):
-            statement.execute(f"DELETE FROM {table}")
-            statement.execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {load}")
+    def create(self, name: str, rows: DataFrame) -> None:
+        """Create an empty table for rows like these, unless it exists."""
+        rows.limit(0).write.jdbc(self.url, self._table(name), "ignore", self._options())
+
+    def apply(self, name: str, changes: DataFrame, key: str, updated_columns: Sequence[str]) -> None:
+        """Delete, update or insert each row by its ACTION, in one transaction. Rows with other keys are not touched."""
+        table, columns = self._table(name), ", ".join(map(_quoted, changes.drop(ACTION).columns))
+        with self._transaction_over(changes, key) as (statement, load):
+            having = f"FROM {load} c WHERE c.{_quoted(ACTION)} ="
+            same_key = f"AND c.{_quoted(key)} = t.{_quoted(key)}"
+            statement.execute(f"DELETE FROM {table} t WHERE EXISTS (SELECT 1 {having} {DELETE} {same_key})")
+            if updated_columns:
+                statement.execute(_update_statement(table, updated_columns, f"{having} {UPDATE} {same_key}"))
+            statement.execute(f"INSERT INTO {table} ({columns}) SELECT {columns} {having} {INSERT}")
 
     def update(self, name: str, changes: DataFrame, key: str) -> None:
-        """Set the other columns of `changes`, nulls too, in the rows with its keys."""
+        """Set the other columns of `changes`, nulls too, in the rows with its keys, in one transaction."""
         table = self._table(name)
         with self._transaction_over(changes, key) as (statement, load):
             its_change = f"FROM {load} c WHERE c.{_quoted(key)} = t.{_quoted(key)}"
-            columns = (_quoted(column) for column in changes.columns if column != key)
-            assignments = ", ".join(f"{column} = (SELECT c.{column} {its_change})" for column in columns)
-            statement.execute(f"UPDATE {table} t SET {assignments} WHERE EXISTS (SELECT 1 {its_change})")
+            statement.execute(_update_statement(table, changes.drop(key).columns, its_change))
 
     def _table(self, name: str) -> str:
         return _checked(f"{self.schema}.{name}")
@@ -128,6 +137,11 @@ class Database:
         return connection
 
 
+def _update_statement(table: str, columns: Sequence[str], its_change: str) -> str:
+    assignments = ", ".join(f"{column} = (SELECT c.{column} {its_change})" for column in map(_quoted, columns))
+    return f"UPDATE {table} t SET {assignments} WHERE EXISTS (SELECT 1 {its_change})"
+
+
 def _drop_repeats(statement: JavaObject, load: str, key: str) -> None:
     """A task whose executor is lost just after its commit runs again; a random tag tells the copies of a row apart."""
     key, copy = _quoted(key), _quoted(_COPY)

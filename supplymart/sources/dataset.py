@@ -9,6 +9,8 @@ from supplymart.sources import filesystem
 from supplymart.sources.star import Star
 
 MICRO_BATCH_BYTES = 256 * 2**30
+# By default a file stream ignores files a week older than its newest, as backfills and moved files often are.
+ANY_FILE_AGE = "365000d"
 
 
 @dataclass(frozen=True)
@@ -32,8 +34,8 @@ class Dataset:
         filesystem.require(self.spark, self.path(name), f"table {name}")
         # A plain path would have to be a folder; a pattern with one alternative matches a single file as well.
         pattern = f"{filesystem.literal(str(self.folder))}/{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(ddl(DATASET[name])).option("maxBytesPerTrigger", batch_bytes)
-        return reader.parquet(pattern)
+        reader = self.spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
+        return reader.schema(ddl(DATASET[name])).parquet(pattern)
 
     def star(self) -> Star:
         """The stored dispatch mart."""

@@ -1,62 +1,104 @@
-"""Opening a feed or the registry from a path that a user gives."""
+"""Opening a feed or the registry from a path that a user gives.
 
-from pyspark.sql import DataFrame, SparkSession
+A path that ends in `.parquet` is a table. Any other is a CSV file or a folder of them, each decoded in the first of
+`charsets` that fits it. Nothing is skipped or cut: a file that cannot be read whole stops the job with the reason.
+"""
+
+from collections.abc import Collection, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from supplymart.errors import JobError
+from supplymart.errors import JobError, MissingInput
+from supplymart.functions.charsets import CHARSETS
 from supplymart.operators.columns import in_layout
-from supplymart.schemas import DATASET, FEED_POSITION, SOURCE_HEADERS, Layout
+from supplymart.schemas import DATASET, FEED_POSITION, SOURCE_HEADERS, UNUSED_DISPATCH_FIELDS, Layout
 from supplymart.sources import filesystem
-from supplymart.sources.csv_files import read_text_csv
+from supplymart.sources.landing import list_csv_input
+from supplymart.sources.source_files import lacking_columns, read_source_files
 
 _COLUMN_OF_HEADER = {header.lower(): name for name, header in SOURCE_HEADERS.items()}
+_PLACE, _WRITTEN = "_place_in_input", "_day_written"
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table if the path ends in `.parquet`; otherwise UTF-8 CSV with every column as text."""
-    filesystem.require(spark, path, "input")
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(filesystem.literal(path))
-    return read_text_csv(spark, path)
+def read_feed(spark: SparkSession, path: str, charsets: Sequence[str] = CHARSETS) -> DataFrame:
+    """The input's own columns. Those of CSV files are text, in which missing-value tokens are null."""
+    return _read(spark, path, charsets).drop(_PLACE, _WRITTEN)
+
+
+def read_in_order(spark: SparkSession, path: str, charsets: Sequence[str] = CHARSETS) -> DataFrame:
+    """The same with a `src_seq` that rises in file order, unless it has one. Older CSV files come first."""
+    return _with_src_seq(_read(spark, path, charsets)).drop(_WRITTEN)
 
 
-def read_drop(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """A feed in a layout, with its position columns. A file without them is one drop, of the day it was written."""
-    rows = with_file_order(read_feed(spark, path))
+def read_drop(
+    spark: SparkSession, path: str, layout: Layout, charsets: Sequence[str] = CHARSETS, drop_date: date | None = None
+) -> DataFrame:
+    """A feed with its position columns and every column of the layout; only the unused dispatch fields may be absent.
+
+    A file without a column drop_date is one drop, of `drop_date` or else of the day on which it was written.
+    """
+    rows = _with_column_names(_with_src_seq(_read(spark, path, charsets)))
     if "drop_date" not in rows.columns:
-        rows = rows.withColumn("drop_date", F.to_date(rows.metadataColumn("_metadata")["file_modification_time"]))
-    return in_layout(_with_column_names(rows, path, layout), FEED_POSITION | layout)
+        rows = rows.withColumn("drop_date", F.lit(drop_date) if drop_date else F.col(_WRITTEN))
+    return _complete(rows, path, FEED_POSITION | layout, optional=UNUSED_DISPATCH_FIELDS)
 
 
-def read_registry(spark: SparkSession, path: str) -> DataFrame:
+def read_registry(spark: SparkSession, path: str, charsets: Sequence[str] = CHARSETS) -> DataFrame:
     """The facility registry, in which LATITUD and LONGITUD may stand for NORTE and ESTE.
 
-    Absent columns are null, so a registry without names matches by code alone.
+    Only NOMBRE may be absent; such a registry matches by code alone.
     """
     filesystem.require(spark, path, "facility registry")
-    layout = DATASET["facility_registry"]
-    rows = _with_column_names(with_file_order(read_feed(spark, path)), path, layout)
+    rows = _with_column_names(read_in_order(spark, path, charsets))
     if "norte" not in rows.columns:
         rows = rows.withColumnsRenamed({"latitud": "norte", "longitud": "este"})
-    return in_layout(rows, layout)
+    return _complete(rows, path, DATASET["facility_registry"], optional=["nombre"])
 
 
-def with_file_order(rows: DataFrame) -> DataFrame:
-    """Give a scan of one file a `src_seq` that rises in file order, unless it has one. The numbers have gaps."""
-    if "src_seq" in rows.columns:
-        return rows
-    if len(rows.inputFiles()) > 1:
-        raise JobError("an input of several files needs a column src_seq that gives the order of its rows")
-    # A task reads one block of the file, in order, and no task has 2^33 rows. Blocks start at least a page apart.
-    row_in_block = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    block = F.shiftright(rows.metadataColumn("_metadata")["file_block_start"], 12)
-    return rows.withColumn("src_seq", F.shiftleft(block, 33) + row_in_block + 1)
+def _read(spark: SparkSession, path: str, charsets: Sequence[str]) -> DataFrame:
+    filesystem.require(spark, path, "input")
+    if not path.rstrip("/").endswith(".parquet"):
+        return _read_csv(spark, path, charsets)
+    rows = spark.read.parquet(filesystem.literal(path))
+    place = {_PLACE: F.col("_metadata.row_index") + 1} if len(rows.inputFiles()) == 1 else {}
+    return rows.withColumns({**place, _WRITTEN: F.to_date("_metadata.file_modification_time")})
 
 
-def _with_column_names(rows: DataFrame, path: str, layout: Layout) -> DataFrame:
+def _read_csv(spark: SparkSession, path: str, charsets: Sequence[str]) -> DataFrame:
+    source = read_source_files(list_csv_input(spark, path), charsets)
+    headers = source.headers()
+    source = source.failing_with(lacking_columns(headers))
+    if failed := source.failures().first():
+        raise JobError(f"{failed.file_name} {failed.failure}")
+    if not headers:
+        raise MissingInput(f"no CSV file found in {path}")
+    source.require_well_formed()
+
+    earlier = F.sum("records").over(Window.orderBy("landed_at", "file_name")) - F.col("records")
+    columns = {f"cell{place}": header for place, header in enumerate(headers)}
+    return source.cells(columns, earlier=earlier).select(
+        *(F.col(name).alias(header) for name, header in columns.items()),
+        (F.col("earlier") + F.col("record_no")).alias(_PLACE),
+        F.to_date("landed_at").alias(_WRITTEN),
+    )
+
+
+def _with_src_seq(rows: DataFrame) -> DataFrame:
+    if "src_seq" in map(str.lower, rows.columns):
+        return rows.drop(_PLACE)
+    if _PLACE not in rows.columns:
+        raise JobError("a table of several files needs a column src_seq that gives the order of its rows")
+    return rows.withColumnRenamed(_PLACE, "src_seq")
+
+
+def _with_column_names(rows: DataFrame) -> DataFrame:
     """Name the columns as the layouts do, whatever the case of their headers."""
-    names = [_COLUMN_OF_HEADER.get(header.lower(), header.lower()) for header in rows.columns]
-    absent = [name for name in layout if name not in names]
-    if 2 * len(absent) > len(layout):
+    return rows.toDF(*(_COLUMN_OF_HEADER.get(header.lower(), header.lower()) for header in rows.columns))
+
+
+def _complete(rows: DataFrame, path: str, layout: Layout, optional: Collection[str]) -> DataFrame:
+    if absent := [name for name in layout if name not in rows.columns and name not in optional]:
         raise JobError(f"{path} has another layout; it lacks the columns {', '.join(absent)}")
-    return rows.toDF(*names)
+    return in_layout(rows, layout)

@@ -6,6 +6,9 @@ functions are closures that need no installation of this package on the executor
 """
 
 import contextlib
+import errno
+import os
+import re
 from collections.abc import Callable, Iterator
 from urllib.parse import quote
 from uuid import uuid4
@@ -14,12 +17,17 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from supplymart.operators.sizing import spread
 from supplymart.sources import filesystem
-from supplymart.sources.dataset import MICRO_BATCH_BYTES
+from supplymart.sources.dataset import ANY_FILE_AGE, MICRO_BATCH_BYTES
 
+# The cleaner holds a file several times over in one row, and a row cannot exceed 2 GB.
+MAX_WHOLE_FILE_BYTES = 256 * 2**20
+
+# What is wrong with a file's name stays wrong. Any other error in writing fails the task, which Spark then repeats.
+_BAD_NAME_ERRORS = (errno.ENAMETOOLONG, errno.EINVAL, errno.EILSEQ)
 _ARROW_BATCH_BYTES = 32 * 2**20
 _TASK_BYTES = 128 * 2**20
 
@@ -43,88 +51,166 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     filesystem.require(spark, folder, "landing folder")
     folder = filesystem.qualified(spark, folder)
     system, location = _resolver()(folder)
-    entries = [entry for entry in system.get_file_info(fs.FileSelector(location)) if entry.is_file]
-    listing = pa.table({
-        "file_name": pa.array([entry.base_name for entry in entries], pa.string()),
-        "landed_at": pa.array([entry.mtime_ns // 1000 for entry in entries], pa.timestamp("us")),
-        "length": pa.array([entry.size for entry in entries], pa.int64()),
-    })
-    files = spark.createDataFrame(listing, "file_name string, landed_at timestamp_ntz, length bigint")
-    return files.select(_file_id(), "*", F.concat(F.lit(f"{folder}/"), "file_name").alias("path"))
+    return _listing(spark, folder, system.get_file_info(fs.FileSelector(location)))
+
+
+def list_csv_input(spark: SparkSession, path: str) -> DataFrame:
+    """The same for one file, or for the `*.csv` files of a folder."""
+    filesystem.require(spark, path, "input")
+    path = filesystem.qualified(spark, path)
+    system, location = _resolver()(path)
+    if (entry := system.get_file_info(location)).is_file:
+        return _listing(spark, path.rpartition("/")[0], [entry])
+    return csv_files(list_folder(spark, path))
+
+
+def csv_files(files: DataFrame) -> DataFrame:
+    """The files that the jobs take."""
+    return files.where(F.col("file_name").endswith(".csv"))
 
 
 def stream_folder(spark: SparkSession, folder: str, batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
-    """The non-empty files of a folder as a stream of file_id, file_name, landed_at and file_bytes."""
+    """A folder's listing as a stream, whatever the files' age, but without those that are `hidden_from_streams`."""
     filesystem.require(spark, folder, "landing folder")
-    return (
+    files = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("maxBytesPerTrigger", batch_bytes)
+        .options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
         .load(filesystem.literal(folder))
-        .withColumn("file_name", F.substring_index("path", "/", -1))
-        .withColumn("landed_at", F.col("modificationTime").cast("timestamp_ntz"))
-        .select(_file_id(), "file_name", "landed_at", F.col("content").alias("file_bytes"))
     )
+    name, landed_at = F.substring_index("path", "/", -1), F.col("modificationTime").cast("timestamp_ntz")
+    described = files.select(name.alias("file_name"), landed_at.alias("landed_at"), "length")
+    return _with_id_and_path(described, filesystem.qualified(spark, folder))
+
+
+def hidden_from_streams() -> Column:
+    """For a listing: why Spark's file stream never delivers a file; null if it does."""
+    has_reserved_name = F.col("file_name").rlike(r"\A[_.]")
+    return F.when(F.col("length") == 0, "no header").when(has_reserved_name, "its name marks it as unfinished")
+
+
+def _listing(spark: SparkSession, folder: str, entries: list[fs.FileInfo]) -> DataFrame:
+    entries = [entry for entry in entries if entry.is_file]
+    listing = pa.table({
+        "file_name": pa.array([entry.base_name for entry in entries], pa.string()),
+        "landed_at": pa.array([entry.mtime_ns // 1000 for entry in entries], pa.timestamp("us")),
+        "length": pa.array([entry.size for entry in entries], pa.int64()),
+    })
+    files = spark.createDataFrame(listing, "file_name string, landed_at timestamp_ntz, length bigint")
+    return _with_id_and_path(files, folder)
+
+
+def _with_id_and_path(files: DataFrame, folder: str) -> DataFrame:
+    return files.select(_file_id(), "*", F.concat(F.lit(f"{folder}/"), "file_name").alias("path"))
 
 
 def with_bytes(files: DataFrame) -> DataFrame:
     """Files with `file_bytes`, shared among the tasks: from a listing, or from a table that already holds them."""
-    return spread(files, "file_id") if "file_bytes" in files.columns else _fetch(files)
+    if "file_bytes" in files.columns:
+        return spread(files, "file_id")
+    limit = MAX_WHOLE_FILE_BYTES
+    listing = _shared_out(files, F.col("length"), "path")
+    return _fetch(listing, lambda source, file: source.read() if file["length"] <= limit else None)
+
+
+def why_unread(files: DataFrame) -> Column:
+    """For files `with_bytes`: the reason why `file_bytes` is null, where it is."""
+    is_too_large = F.col("length") > MAX_WHOLE_FILE_BYTES if "length" in files.columns else F.lit(False)
+    return F.when(is_too_large, f"is larger than {MAX_WHOLE_FILE_BYTES} bytes").otherwise("cannot be opened")
+
+
+def in_blocks(listing: DataFrame, block_bytes: int) -> DataFrame:
+    """One row, numbered by `block` from 0, for every `block_bytes` of each file."""
+    last = F.floor(F.greatest(F.col("length") - 1, F.lit(0)) / block_bytes)
+    return listing.withColumn("block", F.explode(F.sequence(F.lit(0), last)))
+
+
+def fetch_blocks(blocks: DataFrame, block_bytes: int) -> DataFrame:
+    """For rows `in_blocks`: add as `file_bytes` the whole lines that begin within the block."""
 
+    def line_start(source: pa.NativeFile, earliest: int) -> int:
+        position = earliest - 1
+        while 0 <= position < source.size():
+            ahead = source.read_at(2**16, position)
+            if line_end := re.search(rb"[\r\n]", ahead):
+                return position + line_end.end()
+            position += len(ahead)
+        return source.size() if earliest else 0
 
-def _fetch(listing: DataFrame) -> DataFrame:
-    """Swap `path` and `length` for `file_bytes`, which is null if the file has gone or may not be read."""
+    def read_block(source: pa.NativeFile, row: dict) -> bytes:
+        start, end = (line_start(source, block * block_bytes) for block in (row["block"], row["block"] + 1))
+        return source.read_at(end - start, start)
+
+    return _fetch(_shared_out(blocks, F.least("length", F.lit(block_bytes)), "path", "block"), read_block)
+
+
+def _shared_out(rows: DataFrame, size: Column, *by: str) -> DataFrame:
+    total_bytes = rows.agg(F.sum(size)).first()[0] or 0
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, total_bytes // _TASK_BYTES), *by)
+
+
+def _fetch(rows: DataFrame, read: Callable[[pa.NativeFile, dict], bytes | None]) -> DataFrame:
+    """Add `file_bytes`, what `read` takes from the file at a row's `path`; null if it has gone or may not be read."""
     resolve, batch_bytes = _resolver(), _ARROW_BATCH_BYTES
 
-    def read_file(path: str) -> bytes | None:
-        system, location = resolve(path)
+    def read_file(row: dict) -> bytes | None:
+        system, location = resolve(row["path"])
         try:
-            with system.open_input_stream(location, compression=None) as source:
-                return source.read()
+            with system.open_input_file(location) as source:
+                return read(source, row)
         except (FileNotFoundError, PermissionError):
             return None
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents, size = [], 0
-            for done, path in enumerate(batch["path"].to_pylist(), start=1):
-                contents.append(read_file(path))
+            for done, row in enumerate(batch.to_pylist(), start=1):
+                contents.append(read_file(row))
                 size += len(contents[-1] or b"")
                 if size >= batch_bytes or done == len(batch):
                     files = batch.slice(done - len(contents), len(contents))
                     yield files.append_column("file_bytes", pa.array(contents, pa.binary()))
                     contents, size = [], 0
 
-    total_bytes = listing.agg(F.sum("length")).first()[0] or 0
-    tasks = max(listing.sparkSession.sparkContext.defaultParallelism, total_bytes // _TASK_BYTES)
-    schema = StructType([*listing.schema.toNullable(), StructField("file_bytes", BinaryType())])
-    return listing.repartition(tasks, "path").mapInArrow(read_files, schema).drop("path", "length")
+    return rows.mapInArrow(read_files, StructType([*rows.schema.toNullable(), StructField("file_bytes", BinaryType())]))
 
 
 def store(rows: DataFrame, contents: dict[str, str]) -> DataFrame:
     """Write files while the returned frame is computed, which has all columns but those with the contents.
 
     `contents` maps each column of qualified paths to the binary column to write there; a null path writes nothing.
-    A file appears under its name only when it is complete, so a lost or repeated task leaves no torn file.
+    A file appears under its name only when it is complete, so a lost or repeated task leaves no torn file. If the
+    storage refuses a name, the row's later files are not written and `unwritten` gives the reason.
     """
-    resolve = _resolver()
+    resolve, bad_name_errors = _resolver(), _BAD_NAME_ERRORS
     remaining = rows.drop(*contents.values()).schema
 
+    def write_file(path: str, content: pa.Buffer) -> str | None:
+        system, location = resolve(path)
+        folder = location.rpartition("/")[0]
+        draft = f"{folder}/.draft-{uuid4().hex}"
+        system.create_dir(folder)
+        with system.open_output_stream(draft, compression=None) as sink:
+            sink.write(content)
+        try:
+            system.move(draft, location)
+        except OSError as error:
+            if error.errno not in bad_name_errors:
+                raise
+            system.delete_file(draft)
+            return f"cannot be written: {os.strerror(error.errno).lower()}"
+        return None
+
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        draft_name = f".draft-{uuid4().hex}"
         for batch in batches:
+            reasons = [None] * len(batch)
             for path_column, content_column in contents.items():
-                for path, content in zip(batch[path_column].to_pylist(), batch[content_column], strict=True):
-                    if path is not None:
-                        system, location = resolve(path)
-                        folder = location.rpartition("/")[0]
-                        system.create_dir(folder)
-                        with system.open_output_stream(f"{folder}/{draft_name}", compression=None) as sink:
-                            sink.write(content.as_buffer())
-                        system.move(f"{folder}/{draft_name}", location)
-            yield batch.select(remaining.names)
-
-    return rows.mapInArrow(write_files, remaining)
+                for row, path in enumerate(batch[path_column].to_pylist()):
+                    if path is not None and reasons[row] is None:
+                        reasons[row] = write_file(path, batch[content_column][row].as_buffer())
+            yield batch.select(remaining.names).append_column("unwritten", pa.array(reasons, pa.string()))
+
+    return rows.mapInArrow(write_files, StructType([*remaining, StructField("unwritten", StringType())]))
 
 
 def discard_stored(folder: filesystem.OwnFolder) -> None:

@@ -56,3 +56,10 @@ def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
         yield folder.path
     finally:
         folder.discard()
+
+
+@contextmanager
+def working_copy(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `materialize`, for rows that nothing reads after the block."""
+    with working_folder(rows.sparkSession, label) as folder:
+        yield written_copy(rows, folder)

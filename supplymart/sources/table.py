@@ -145,9 +145,9 @@ class Table:
         self._commit(current, schema, [*current.paths, *self.write_files(rows.to(schema))], notes)
 
     def locate(self, *columns: str) -> DataFrame:
-        """The given columns of the current rows, and further ones that say where each row is stored."""
-        place = F.col("_metadata.file_name").alias(_FILE), F.col("_metadata.row_index").alias("_stored_at")
-        return self.read().select(*columns, *(place if self.has_files() else [F.lit("").alias(_FILE)]))
+        """The given columns of the current rows, and a further one that says in which file each row is stored."""
+        file = F.col("_metadata.file_name") if self.has_files() else F.lit("")
+        return self.read().select(*columns, file.alias(_FILE))
 
     def files_of(self, located: DataFrame) -> list[str]:
         """The files that hold any of these rows, which were picked from `locate`."""
@@ -162,14 +162,21 @@ class Table:
         All other files stay in place and are not read.
         """
         current = self._existing()
+        changed = self.write_files(change(scan(self.spark, current.schema, files)).to(current.schema)) if files else []
+        self.swap(current, files, [*changed, *adding], notes)
+
+    def swap(
+        self, current: Version, files: Sequence[str], written: Sequence[str], notes: Notes | None = None
+    ) -> Sequence[str]:
+        """Take `files` out of the current version and add paths from `write_files`. Returns the paths that stay."""
         kept = current.paths
         if files:
             stored = set(_files(scan(self.spark, current.schema, current.paths)))
             if not stored.issuperset(files):
                 raise ConcurrentChange(f"{self.path} no longer holds the files to be rewritten")
-            changed = change(scan(self.spark, current.schema, files)).to(current.schema)
-            kept = [*sorted(stored.difference(files)), *self.write_files(changed)]
-        self._commit(current, current.schema, [*kept, *adding], notes)
+            kept = sorted(stored.difference(files))
+        self._commit(current, current.schema, [*kept, *written], notes)
+        return kept
 
     def _existing(self) -> Version:
         current = self.version()

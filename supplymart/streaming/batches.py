@@ -6,6 +6,7 @@ the last batch that it took, in the same change as that batch's rows, and passes
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,7 +18,6 @@ from supplymart.sources.table import Change, Table, scan
 from supplymart.sources.warehouse import Warehouse
 
 _LAST_BATCH = "last_batch"
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORES = 4
 
 
@@ -37,7 +37,7 @@ class Batch:
     def merge_into(self, table: Table, rows: DataFrame, keys: Sequence[str], reduce: Change) -> None:
         """Reduce rows with the stored ones of their keys, unless the table has taken this batch."""
         if self._is_new_to(table):
-            merge_into(table, rows, keys, reduce, {_LAST_BATCH: self.number})
+            merge_into(table, reduce(rows), keys, reduce, {_LAST_BATCH: self.number})
 
     def _is_new_to(self, table: Table) -> bool:
         return self.number > table.version().notes.get(_LAST_BATCH, -1)
@@ -69,15 +69,9 @@ class StreamStore:
 
     def start_totals(self, totals: DataFrame, name: str) -> StreamingQuery:
         """Start or resume a streaming aggregate with few groups, whose whole result replaces the table `name`."""
-        table, conf = self.table(name), totals.sparkSession.conf
-        writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.replace(rows))
-        # A query keeps one state store per shuffle partition that it started with, and commits each in every batch.
-        partitions = conf.get(_SHUFFLE_PARTITIONS)
-        conf.set(_SHUFFLE_PARTITIONS, _STATE_STORES)
-        try:
-            return self._start(writer, name)
-        finally:
-            conf.set(_SHUFFLE_PARTITIONS, partitions)
+        table = self.table(name)
+        writer = _with_few_state_stores(totals).writeStream.outputMode("complete")
+        return self._start(writer.foreachBatch(lambda rows, _: table.replace(rows)), name)
 
     def _start(self, writer: DataStreamWriter, query: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -105,3 +99,20 @@ class Running:
             for query in self.queries:
                 query.stop()
         return self.result.read() if self.result.exists() else scan(self.result.spark, StructType(), [])
+
+
+def _with_few_state_stores(stream: DataFrame) -> DataFrame:
+    """The stream in a session of its own, with the same settings but few shuffle partitions.
+
+    A query keeps one state store per shuffle partition that it started with, and commits each in every batch.
+    """
+    shared, own, view = stream.sparkSession, stream.sparkSession.newSession(), f"stream_{uuid4().hex}"
+    for name, value in shared.conf.getAll.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.shuffle.partitions", _STATE_STORES)
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"global_temp.{view}")
+    finally:
+        shared.catalog.dropGlobalTempView(view)

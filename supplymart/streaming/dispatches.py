@@ -5,7 +5,7 @@ feed is therefore kept in stored tables rather than in operator state, and is re
 the result independent of how and in which order the stream cuts its batches.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from supplymart.functions.labels import HIGH_RISK
 from supplymart.jobs.loading import delete_keys, split_checked
 from supplymart.operators.joins import balanced_join
-from supplymart.operators.merge import with_keys
+from supplymart.operators.merge import in_key_order, with_keys, within_range
 from supplymart.operators.sizing import spread
 from supplymart.operators.validation import REASON, RECORD, accepted
 from supplymart.operators.versions import earliest_per_key, latest_per_key
@@ -22,7 +22,7 @@ from supplymart.plans.dispatches import LINE_KEY, check_for_staging, standardize
 from supplymart.plans.measures import sum_or_zero
 from supplymart.risk.model import RiskModel, as_score
 from supplymart.schemas import EXIT_DATE, FEED_ORDER
-from supplymart.sources.scratch import materialize, written_copy
+from supplymart.sources.scratch import written_copy
 from supplymart.streaming.batches import Batch, Running, StreamStore
 
 _DATES = {"fecha_emision": "fec_emision_pecosa", "fecha_salida": EXIT_DATE, "fecha_conciliacion": "fec_de_conciliacion"}
@@ -52,7 +52,8 @@ def track_pending_reconciliation(feed: DataFrame, store: StreamStore) -> Running
     def take(batch: Batch) -> None:
         arrived = _merge_lines(batch, store)
         # The vouchers that the batch names are summed up afresh, so doing this twice does no harm.
-        entries = _pending_vouchers(with_keys(store.table("lines").read(), arrived, ["n_pecosa"]))
+        nearby = within_range(store.table("lines").read(), arrived, "n_pecosa")
+        entries = in_key_order(_pending_vouchers(with_keys(nearby, arrived, ["n_pecosa"])), ["n_pecosa"])
         if pending.has_files():
             delete_keys(pending, arrived, ["n_pecosa"], adding=pending.write_files(entries))
         else:
@@ -74,13 +75,18 @@ def audit_totals(feed: DataFrame, store: StreamStore, threshold: float = audit.T
     return Running(queries, store.table("daily"))
 
 
-def alert_high_risk(feed: DataFrame, store: StreamStore, locations: DataFrame, model: RiskModel) -> Running:
-    """Score each arriving line that is neither cancelled nor shipped, and append those of high risk to `alerts`."""
+def alert_high_risk(
+    feed: DataFrame, store: StreamStore, read_locations: Callable[[], DataFrame], model: RiskModel
+) -> Running:
+    """Score each arriving line that is neither cancelled nor shipped, and append those of high risk to `alerts`.
+
+    The destinations are read anew for every batch, so a running stream sees those that are added or enriched.
+    """
     alerts = store.table("alerts")
-    members = locations.select("codigo_destino", "id_ubicacion", "departamento", "provincia")
-    places = materialize(earliest_per_key(members, ["codigo_destino"], ["id_ubicacion"]), "places")
 
     def take(batch: Batch) -> None:
+        members = read_locations().select("codigo_destino", "id_ubicacion", "departamento", "provincia")
+        places = written_copy(earliest_per_key(members, ["codigo_destino"], ["id_ubicacion"]), f"{batch.folder}/places")
         waiting = written_copy(_waiting_lines(spread(batch.rows, "src_seq")), f"{batch.folder}/waiting")
         scored = model.predict(balanced_join(waiting, places, "codigo_destino", "left")).select(
             *_ALERT_COLUMNS, "departamento", as_score(F.col("chance")).alias("riesgo_sal")

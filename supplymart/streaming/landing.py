@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplymart.jobs.loading import append_unseen
+from supplymart.operators.columns import in_layout
 from supplymart.operators.versions import latest_per_key
 from supplymart.plans.dispatches import LINE_KEY, from_files
 from supplymart.plans.landing import DEFAULT_RULES, CleaningRules, outcome_columns, parse_files
-from supplymart.schemas import FILE_IDENTITY, FILE_ORDER, FILE_POSITION
-from supplymart.sources.landing import with_bytes
+from supplymart.schemas import FILE_IDENTITY, FILE_ORDER, FILE_OUTCOME, FILE_POSITION
+from supplymart.sources.landing import csv_files, hidden_from_streams, list_folder, stream_folder, with_bytes
 from supplymart.sources.scratch import written_copy
 from supplymart.streaming.batches import Batch, Running, StreamStore
 from supplymart.streaming.dispatches import staged_lines
@@ -20,18 +22,35 @@ def ingest_dispatch_files(files: DataFrame, store: StreamStore, rules: CleaningR
 
     A file that fails is only an entry in `outcomes`, and the stream goes on.
     """
-    lines = store.table("lines")
+    return Running([store.start(files, lambda batch: _take(batch, store, rules))], store.table("lines"))
+
+
+def ingest_landing_folder(folder: str, store: StreamStore, rules: CleaningRules = DEFAULT_RULES) -> Running:
+    """The same for a folder. Files that no stream delivers are entered as failed, at the start and with each batch."""
+    spark = store.warehouse.spark
+
+    def enter_hidden_files() -> None:
+        described = csv_files(list_folder(spark, folder)).withColumn("failure", hidden_from_streams())
+        hidden = described.where(F.col("failure").isNotNull()).withColumn("status", F.lit("failed"))
+        if not hidden.isEmpty():
+            append_unseen(store.table("outcomes"), in_layout(hidden, FILE_OUTCOME))
 
     def take(batch: Batch) -> None:
-        described = parse_files(with_bytes(batch.rows), rules).select(*FILE_IDENTITY, *outcome_columns(), *_CONTENTS)
-        parsed = written_copy(described, f"{batch.folder}/parsed")
-        batch.append_to(store.table("outcomes"), parsed.drop(*_CONTENTS))
+        _take(batch, store, rules)
+        enter_hidden_files()
+
+    enter_hidden_files()
+    return Running([store.start(stream_folder(spark, folder), take)], store.table("lines"))
+
 
-        columns = [*LINE_KEY, *FILE_POSITION, "cantidades", "total", "anulados"]
-        records = staged_lines(from_files(parsed), columns, batch, store)
-        batch.merge_into(lines, records.withColumn("times_seen", F.lit(1)), LINE_KEY, _latest_with_count)
+def _take(batch: Batch, store: StreamStore, rules: CleaningRules) -> None:
+    files = parse_files(with_bytes(csv_files(batch.rows)), rules)
+    parsed = written_copy(files.select(*FILE_IDENTITY, *outcome_columns(), *_CONTENTS), f"{batch.folder}/parsed")
+    batch.append_to(store.table("outcomes"), parsed.drop(*_CONTENTS))
 
-    return Running([store.start(files, take)], lines)
+    columns = [*LINE_KEY, *FILE_POSITION, "cantidades", "total", "anulados"]
+    records = staged_lines(from_files(parsed), columns, batch, store)
+    batch.merge_into(store.table("lines"), records.withColumn("times_seen", F.lit(1)), LINE_KEY, _latest_with_count)
 
 
 def _latest_with_count(records: DataFrame) -> DataFrame:

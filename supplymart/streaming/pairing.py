@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.functions.dates import days_between
+from supplymart.operators.joins import SALT, HotKeys, salt_hot_keys
 from supplymart.plans.requests import VOUCHER_KEY_NAMES
 from supplymart.plans.vouchers import LINE_KEY
 from supplymart.schemas import FEED_ORDER
@@ -35,8 +36,10 @@ def pair_requests_with_vouchers(
         known = _within_reach(seen.read(), batch.rows, max_lag_days) if seen.exists() else batch.rows.limit(0)
         unseen = batch.rows.distinct().join(known, ["is_request", "src_seq"], "left_anti")
         new = written_copy(unseen, f"{batch.folder}/new")
+        both = known.unionByName(new)
+        hot_keys = HotKeys(both, LINE_KEY)
         # A pair belongs to the batch that brings the later of its two rows.
-        found = _pairs(new, known.unionByName(new), max_lag_days).union(_pairs(known, new, max_lag_days))
+        found = _pairs(new, both, hot_keys, max_lag_days).union(_pairs(known, new, hot_keys, max_lag_days))
         batch.append_to(pairs, found)
         batch.append_to(seen, new)
 
@@ -49,13 +52,17 @@ def _within_reach(seen: DataFrame, arrived: DataFrame, days: int) -> DataFrame:
     return seen.where(F.col("drop_date").between(F.lit(first), F.lit(last)))
 
 
-def _pairs(with_requests: DataFrame, with_vouchers: DataFrame, max_lag_days: int) -> DataFrame:
+def _pairs(with_requests: DataFrame, with_vouchers: DataFrame, hot_keys: HotKeys, max_lag_days: int) -> DataFrame:
+    """A hot key has few rows but very many pairs, so adaptive execution would not split it, and must not merge it."""
     requests = with_requests.where("is_request").select(
         *LINE_KEY, F.col("src_seq").alias("request_seq"), F.col("drop_date").alias("requested")
     )
     vouchers = with_vouchers.where(~F.col("is_request")).withColumnRenamed("src_seq", "voucher_seq")
+    requests, vouchers = salt_hot_keys(requests, vouchers, LINE_KEY, hot_keys, F.hash("request_seq"))
+    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        requests.join(vouchers, list(LINE_KEY))
+        requests.repartition(tasks, *LINE_KEY, SALT)
+        .join(vouchers.hint("merge"), [*LINE_KEY, SALT])
         .withColumn("lag_days", days_between("requested", "drop_date"))
         .where(F.abs("lag_days") <= max_lag_days)
         .select("request_seq", "voucher_seq", *LINE_KEY, "lag_days", "cantidad_despachada")

@@ -49,7 +49,7 @@ ODD_VALUES = {
 HOT_COLUMNS = {
     "dispatch_lines": ("n_pecosa", "codigo_siga", "lotes", "codigo_destino"),
     "voucher_lines": ("nro_pecosa", "codigo_siga"),
-    "request_lines": ("nrocd", "codmef", "codigosiga"),
+    "request_lines": ("nrocd", "codmef", "codigosiga", "nropecosa"),
     "facility_registry": ("nombre",),
     "fact_distribucion": ("id_ubicacion", "id_producto", "nro_pecosa", "nro_lote"),
 }

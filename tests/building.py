@@ -1,5 +1,6 @@
 """Small inputs for the tests. All names, codes and amounts are made up."""
 
+import os
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -10,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from supplymart.schemas import DATASET, ddl
+from supplymart.plans.calendar import build_calendar
+from supplymart.schemas import DATASET, SOURCE_HEADERS, ddl
+from supplymart.sources.star import Star
 
 FEBRUARY, MARCH, APRIL = date(2024, 2, 1), date(2024, 3, 1), date(2024, 4, 1)
 
@@ -41,6 +44,16 @@ def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
     return spark.createDataFrame(_arrow(parsed, rows), parsed)
 
 
+def star_of(spark: SparkSession, *facts: dict, **dimensions: list) -> Star:
+    """A star for 2024 whose facts are active, issued on 1 January and have all members, unless they say otherwise."""
+    usual = {"id_producto": 1, "id_ubicacion": 1, "id_estrategia": 1, "id_fecha_emision_pecosa": 20240101}
+    rows = [usual | {"id_hecho": n, "anulado": False} | fact for n, fact in enumerate(facts)]
+    contents = SMALL_MART | dimensions | {"fact_distribucion": rows}
+    tables = {name: frame(spark, name, content) for name, content in contents.items()}
+    year = frame(spark, "day date", [(date(2024, 1, 1),), (date(2024, 12, 31),)])
+    return Star((tables | {"dim_tiempo": build_calendar(year, "day")}).get)
+
+
 def add_file(folder: Path, name: str, rows: list) -> None:
     """Add one more file of rows to a data folder's table."""
     table = folder / f"{name}.parquet"
@@ -68,6 +81,18 @@ def dispatch(src_seq: int, drop_date: date = FEBRUARY, **fields: str | None) ->
     return {"src_seq": src_seq, "drop_date": drop_date} | sound | fields
 
 
+def source_csv(*lines: dict) -> str:
+    """A file in the source system's 30-field layout, whose cells are written as they are given."""
+    records = [SOURCE_HEADERS.values(), *([line.get(name) or "" for name in SOURCE_HEADERS] for line in lines)]
+    return "".join(";".join(record) + "\r\n" for record in records)
+
+
+def backdate(path: Path, days: int) -> None:
+    """Make a file look as if it had been written that many days earlier."""
+    written = path.stat().st_mtime - timedelta(days).total_seconds()
+    os.utime(path, (written, written))
+
+
 def landed(contents: dict[str, bytes], first_id: int = 1) -> list[dict]:
     """Rows of landed files, a minute apart in the given order."""
     start = datetime(2025, 1, 1)

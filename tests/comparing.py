@@ -6,19 +6,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from supplymart.schemas import DATASET
-
 _SPARK_NAMES = {"varchar[]": "array<string>", "varchar": "string", "integer": "int"}
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection with the tables of a data folder as views."""
     connection = duckdb.connect()
-    for name in DATASET:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 

@@ -6,8 +6,7 @@ from decimal import Decimal
 import pytest
 
 from supplymart.plans import calendar, feed_quality, geography, kpis, operations
-from supplymart.sources.star import Star
-from tests.building import FEBRUARY, MARCH, SMALL_MART, dispatch, frame
+from tests.building import FEBRUARY, MARCH, dispatch, frame, star_of
 from tests.comparing import assert_rows, rows_of
 
 REGISTRY = [
@@ -33,15 +32,6 @@ def places(spark):
     return frame(spark, "dim_ubicacion", members), frame(spark, "facility_registry", REGISTRY)
 
 
-def star_of(spark, *facts):
-    """A star for 2024 whose facts are active, issued on 1 January and have all members, unless they say otherwise."""
-    usual = {"id_producto": 1, "id_ubicacion": 1, "id_estrategia": 1, "id_fecha_emision_pecosa": 20240101}
-    rows = [usual | {"id_hecho": n, "anulado": False} | fact for n, fact in enumerate(facts)]
-    tables = {name: frame(spark, name, content) for name, content in (SMALL_MART | {"fact_distribucion": rows}).items()}
-    year = frame(spark, "day date", [(date(2024, 1, 1),), (date(2024, 12, 31),)])
-    return Star((tables | {"dim_tiempo": calendar.build_calendar(year, "day")}).get)
-
-
 def test_a_code_beats_a_name_and_a_name_beats_its_tokens(places):
     assert_rows(geography.match_destinations(*places), [
         (1, 1, "codigo", 1),

@@ -6,8 +6,12 @@ import pytest
 
 from supplymart import commands
 from supplymart.cli import main
-from supplymart.schemas import SOURCE_HEADERS
+from supplymart.schemas import SOURCE_HEADERS, VOUCHER
 from supplymart.sources.csv_files import read_text_csv
+from tests.building import dispatch, source_csv
+from tests.comparing import rows_of
+
+REGISTRY_CSV = 'COD_UE;NOMBRE;DEPARTAMENTO;PROVINCIA;DISTRITO;NORTE;ESTE\n100;"Hospital\nZultavo";Peñón;P;D;1;2\n'
 
 
 @pytest.fixture
@@ -61,3 +65,57 @@ def test_a_stream_over_an_empty_folder_ends_well(run, tmp_path):
 def test_a_missing_input_is_a_message_and_not_a_traceback(run, tmp_path):
     message = run(f"enrich --warehouse {tmp_path} --registry {tmp_path}/absent.csv", status=1)
     assert message.startswith("supplymart: facility registry not found")
+
+
+def test_an_audit_reads_quoted_line_breaks_and_stops_at_a_broken_record(run, tmp_path):
+    def audit(records, status=0):
+        (tmp_path / "in.csv").write_text(f"AÑO;CANTIDADES;PRECIO_UNITARIO;TOTAL\n{records}", encoding="cp1252")
+        return run(f"audit --feed {tmp_path}/in.csv --output {tmp_path}/reports", status).replace(" ", "")
+
+    assert "|2|1|50.0|480.0|480.0|" in audit('"a\nb";10;2;500\nc;10;100;1000\n')
+    assert "record2ofin.csvhasmorefields" in audit("a;1;1;1\na;b;10;2;20\n", status=1)
+    assert "in.csvendsinsidequotes" in audit('"a;1;1;1\n', status=1)
+
+
+def test_a_refresh_reads_a_folder_of_windows_files_and_refuses_one_without_a_column(run, mart, tiny_dir, tmp_path):
+    def refresh(*files, status=0):
+        for number, text in enumerate(files):
+            (tmp_path / "feed" / f"{number}.csv").write_text(text, encoding="cp1252")
+        model = f"--model {tiny_dir}/risk_trees.parquet --encoders {tiny_dir}/risk_rates.parquet"
+        inputs = f"--feed {tmp_path}/feed --registry {tmp_path}/r.csv"
+        return run(f"refresh --warehouse {mart.root} {inputs} {model}", status)
+
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "r.csv").write_text(REGISTRY_CSV, encoding="cp1252")
+    first, correction = (source_csv(dispatch(1, responsable='"Núñez\n€"', total=total)) for total in ("1", "2"))
+    assert "lacks the columns total" in refresh(first.replace(";total", ";importe"), status=1)
+    assert "1.csv lacks the columns total" in refresh(first, source_csv().replace(";total", ""), status=1)
+    refresh(first, correction)
+    [fact] = mart.star().facts.where("id_hecho > 4").collect()
+    assert (fact.responsable_coordinacion, fact.id_fecha_emision_pecosa, fact.monto_total) == ("Núñez €", 20240110, 2)
+
+
+@pytest.mark.parametrize("command", ["enrich --registry", "enrich-files --source"])
+def test_enrichment_reads_a_windows_file_with_quoted_line_breaks(run, mart, tmp_path, command):
+    (tmp_path / "r.csv").write_text(REGISTRY_CSV, encoding="cp1252")
+    assert "'codigo': 1" in run(f"{command} {tmp_path}/r.csv --warehouse {mart.root}")
+    assert mart.star().locations.where("id_ubicacion = 1").first().departamento == "PEÑÓN"
+
+
+def test_the_source_systems_files_are_audited_staged_and_rebuilt_into_facts(run, mart, tmp_path):
+    for number in (1, 2):
+        (tmp_path / f"{number}.csv").write_text(source_csv(dispatch(number)), encoding="utf-8")
+    assert "2.csv" in run(f"audit-files --source {tmp_path} --output {tmp_path}/reports --strict")
+    run(f"stage --warehouse {mart.root} --source {tmp_path} --strict")
+    run(f"rebuild --warehouse {mart.root}")
+    assert rows_of(mart.star().facts, "nro_pecosa", "id_fecha_emision_pecosa") == [("V1", 20240110), ("V2", 20240110)]
+
+
+def test_a_second_voucher_file_of_one_day_is_refused_until_it_has_its_own_date(run, warehouse, tmp_path):
+    for month in ("jan", "feb"):
+        (tmp_path / f"{month}.csv").write_text(f"{';'.join(VOUCHER)}\n{month};2024-01-03;2024;2024-01-01\n")
+    load = f"load-vouchers --warehouse {warehouse.root} --feed {tmp_path}"
+    run(f"{load}/jan.csv")
+    assert "drop date of their own" in run(f"{load}/feb.csv", status=1)
+    run(f"{load}/feb.csv --drop-date 2024-03-01")
+    assert rows_of(warehouse.voucher_mart("fact_logistica").read(), "nro_pecosa") == [("feb",), ("jan",)]

@@ -4,14 +4,15 @@ from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
-from supplymart.jobs.database import compare_copies, enrich_in_database, publish_mart, score_in_database
-from supplymart.queries.dispatch_mart import publish_mart_to_database
-from supplymart.queries.inputs import read
+from supplymart.jobs.database import compare_copies, publish_mart, update_mart
+from supplymart.queries.dispatch_mart import UPDATED_MART_SQL, update_mart_in_database
+from supplymart.queries.inputs import stored_star
 from supplymart.schemas import STAR
-from supplymart.sources.database import Database
+from supplymart.sources.database import ACTION, DELETE, INSERT, Database
 from tests.building import frame
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 
 
 @pytest.fixture
@@ -19,21 +20,48 @@ def database(spark):
     return Database.in_process(spark)
 
 
-def test_the_published_mart_reads_back_the_same(spark, awkward_dir):
-    sizes = {name: read(spark, awkward_dir, name).count() for name in STAR}
-    assert_rows(publish_mart_to_database(spark, awkward_dir), [(name, n, n, True) for name, n in sizes.items()])
+def change_notes(database, column, *rows):
+    changes = frame(database.spark, f"id int, {column} string, {ACTION} int", list(rows))
+    database.create("notes", changes.drop(ACTION))
+    database.apply("notes", changes, "id", [])
 
 
-def test_a_failed_replacement_keeps_the_old_rows(spark, database):
-    database.replace("notes", frame(spark, "id int, note string", [(1, "old"), (2, None)]), "id")
+def test_the_published_mart_reads_back_the_same(spark, awkward_dir, database):
+    star = stored_star(spark, awkward_dir)
+    sizes = {name: star.read(name).count() for name in STAR}
+    assert_rows(publish_mart(star, database), [(name, n, 0, 0, n, n, True) for name, n in sizes.items()])
+
+
+def test_publishing_again_sends_only_the_changes_and_works_under_foreign_keys(spark, mart, database):
+    publish_mart(mart.star(), database)
+    connection = database._connect()
+    for member in ("producto", "estrategia"):
+        key, dimension = f'"id_{member}"', f"datamart.dim_{member}"
+        for change in (f"ALTER COLUMN {key} NOT NULL", f"ADD PRIMARY KEY ({key})"):
+            connection.createStatement().execute(f"ALTER TABLE {dimension} {change}")
+        connection.createStatement().execute(
+            f"ALTER TABLE datamart.fact_distribucion ADD FOREIGN KEY ({key}) REFERENCES {dimension}"
+        )
+    connection.commit()
+    connection.close()
+
+    products = [(0, None, None, None), (1, "007", None, ""), (2, "8", None, None)]
+    mart.mart("dim_producto").replace(frame(spark, "dim_producto", products))
+    repointed = mart.star().facts.withColumn("id_producto", F.when(F.col("id_hecho") == 2, 2).otherwise(1))
+    mart.mart("fact_distribucion").replace(repointed.where("id_hecho > 1"))
+    changed = publish_mart(mart.star(), database).where("inserted + updated + deleted > 0 OR NOT identical")
+    assert_rows(changed, [("dim_producto", 1, 1, 0, 3, 3, True), ("fact_distribucion", 0, 1, 1, 3, 3, True)])
+
+
+def test_a_failed_change_keeps_the_old_rows(database):
+    change_notes(database, "note", (1, "old", INSERT), (2, None, INSERT))
     with pytest.raises(Py4JJavaError, match="other"):
-        database.replace("notes", frame(spark, "id int, other string", [(3, "new")]), "id")
+        change_notes(database, "other", (1, None, DELETE), (3, "new", INSERT))
     assert_rows(database.read("notes", "id"), [(1, "old"), (2, None)])
 
 
-def test_rows_that_a_repeated_task_wrote_twice_arrive_once(spark, database):
-    rows = frame(spark, "id int, note string", [(1, "a"), (2, "b")])
-    database.replace("notes", rows.union(rows), "id")
+def test_rows_that_a_repeated_task_wrote_twice_arrive_once(database):
+    change_notes(database, "note", *[(1, "a", INSERT), (2, "b", INSERT)] * 2)
     assert_rows(database.read("notes", "id"), [(1, "a"), (2, "b")])
 
 
@@ -44,10 +72,14 @@ def test_only_plain_table_names_are_taken(database):
 
 def test_enriching_and_scoring_in_place(mart, database, registry, model):
     publish_mart(mart.star(), database)
-    enrich_in_database(database, registry)
-    score_in_database(database, model)
+    assert update_mart(database, registry, model).matches == {"codigo": 1, "nombre": 0, "externo": 0}
+    assert update_mart(database, registry, model).scores.isEmpty()
     assert rows_of(database.star().facts, "id_hecho", "riesgo_sal") == [
         (1, Decimal("0.99")), (2, Decimal("0.50")), (3, Decimal("0.85")), (4, None),
     ]
     changed = compare_copies(mart.star(), database.star()).where("NOT identical")
     assert rows_of(changed, "table_name") == [("dim_ubicacion",), ("fact_distribucion",)]
+
+
+def test_the_updated_mart_matches_its_sql(spark, awkward_dir):
+    assert_matches_sql(update_mart_in_database(spark, awkward_dir), UPDATED_MART_SQL, awkward_dir)

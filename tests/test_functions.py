@@ -145,3 +145,8 @@ def test_joined_fields_split_again_however_long(spark):
     records = evaluate(spark, delimited.join_fields, [fields], "array<string>")
     assert evaluate(spark, delimited.split_fields, records) == [fields]
     assert evaluate(spark, delimited.join_fields, [["a b", None, "a;b"]], "array<string>") == ['a b;;"a;b"']
+
+
+def test_every_word_for_a_kind_of_facility_is_noise(spark):
+    kinds = "Hospital Nacional EsSalud Puesto de Salud Centro de Salud Piso Casa Red de Salud Clínica Instituto"
+    check(spark, names.normalize_name, {f"{kinds} de del la el y Zultavo Salud": "zultavo salud"})

@@ -12,7 +12,7 @@ from supplymart.plans import audit
 from supplymart.plans.dispatches import standardize
 from supplymart.plans.vouchers import DIMENSIONS
 from supplymart.sources.csv_files import read_text_csv
-from supplymart.sources.feeds import read_registry
+from supplymart.sources.feeds import read_feed, read_registry
 from tests.building import APRIL, FEBRUARY, MARCH, dispatch, frame
 from tests.comparing import assert_rows, rows_of
 
@@ -51,10 +51,10 @@ def test_audit_of_a_csv_with_upper_case_headers(spark, tmp_path):
     source, folder = tmp_path / "lines.csv", tmp_path / "reports"
     source.write_text("\n".join(["Nota;CANTIDADES;PRECIO_UNITARIO;total", *lines]))
 
-    assert reports.audit_totals(spark, str(source), str(folder), threshold=20).count() == 0
+    assert reports.audit_totals(read_feed(spark, str(source)), str(folder), threshold=20).count() == 0
     assert not folder.exists()
 
-    reports.audit_totals(spark, str(source), str(folder))
+    reports.audit_totals(read_feed(spark, str(source)), str(folder))
     [report] = folder.iterdir()
     assert_rows(
         read_text_csv(spark, str(report)),
@@ -68,7 +68,7 @@ def test_audit_summary_of_no_lines(spark):
 
 def test_missing_inputs_are_reported(spark, tmp_path):
     with pytest.raises(MissingInput, match="absent.csv"):
-        reports.audit_totals(spark, str(tmp_path / "absent.csv"), str(tmp_path))
+        read_feed(spark, str(tmp_path / "absent.csv"))
     with pytest.raises(MissingInput, match="facility registry"):
         read_registry(spark, str(tmp_path / "absent.csv"))
 
@@ -140,6 +140,48 @@ def test_vouchers_load_drop_by_drop_through_a_stop_and_a_replay(spark, warehouse
     assert warehouse.staging(vouchers.STAGED).read().count() == 0
 
 
+def test_an_old_drop_that_is_replayed_does_not_undo_a_later_one(spark, warehouse):
+    february, march = ([voucher(1, day, "V1", "a", units)] for day, units in ((FEBRUARY, 10), (MARCH, 99)))
+    for drop in (february, march, february):
+        vouchers.stage(warehouse, frame(spark, "voucher_lines", drop))
+        vouchers.load_staged(warehouse)
+    assert rows_of(vouchers.read_facts(warehouse), "cantidad_despachada") == [(99,)]
+    assert rows_of(vouchers.read_ledger(warehouse), "drop_date", "units_total") == [(FEBRUARY, 10), (MARCH, 99)]
+
+
+def load_numbered_vouchers(warehouse, day, numbers):
+    lines = [voucher(n, day, f"{n:06}", "a", day.month) for n in numbers]
+    vouchers.load_unfinished_drops(warehouse, frame(warehouse.spark, "voucher_lines", lines))
+    return warehouse.voucher_mart(vouchers.FACTS)
+
+
+def load_numbered_requests(warehouse, day, numbers):
+    lines = [{"src_seq": n, "drop_date": day, "nrocd": f"{n:06}", "cantidad": str(day.month)} for n in numbers]
+    return requests.load_requests(warehouse, frame(warehouse.spark, "request_lines", lines))
+
+
+@pytest.mark.parametrize("load", [load_numbered_vouchers, load_numbered_requests])
+def test_drops_of_recent_corrections_leave_most_files_untouched(mart, configure, load):
+    configure("spark.sql.shuffle.partitions", "32")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    history = set(load(mart, FEBRUARY, range(6400)).files())
+    assert len(history) == 32
+
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(history - set(load(mart, MARCH, range(6100, 6500, 10)).files())) <= 3
+    facts = load(mart, APRIL, [*range(6300, 6600, 10), 50])
+    assert len(history - set(facts.files())) <= 4
+    assert rows_of(facts.read().groupBy("cantidad_despachada").count()) == [(2, 6369), (3, 20), (4, 31)]
+
+
+def test_chained_lookups_search_their_input_for_hot_keys_once(spark, mart, no_broadcast, monkeypatch):
+    searches, frame_type = [], type(spark.range(0))
+    search = frame_type.freqItems
+    monkeypatch.setattr(frame_type, "freqItems", lambda *given: searches.append(given) or search(*given))
+    assert load_numbered_requests(mart, MARCH, range(10)).read().count() == 10
+    assert len(searches) == 1
+
+
 def test_requests_are_upserted_quarantined_and_repaired(spark, mart):
     def load(*rows, strict=False):
         common = {"drop_date": FEBRUARY, "nrocd": "1", "codmef": "100"}

@@ -213,6 +213,21 @@ def test_a_file_that_vanishes_fails_alone_but_a_lost_cleaned_copy_is_an_error(sp
         read_cleaned_files(outcomes.withColumn("cleaned_path", F.concat("cleaned_path", F.lit(".gone")))).collect()
 
 
+def test_a_file_that_is_too_large_or_whose_copy_cannot_be_named_fails_alone(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("supplymart.sources.landing.MAX_WHOLE_FILE_BYTES", 100)
+    long_name = "n" * 246 + ".csv"
+    for name, records in {"fine.csv": 1, "large.csv": 50, long_name: 1}.items():
+        (tmp_path / name).write_text("a\n" + "1\n" * records)
+    clean_landing_folder(warehouse, str(tmp_path))
+    assert rows_of(outcome_table(warehouse).read(), "file_name", "status", "rows_written", "failure") == [
+        ("fine.csv", "cleaned", 1, None),
+        ("large.csv", "failed", None, "is larger than 100 bytes"),
+        (long_name, "failed", None, "cannot be written: file name too long"),
+    ]
+    written = [path.name for kind in ("archive", "cleaned") for path in Path(warehouse.root, "files", kind).glob("*/*")]
+    assert written == [f"{date.today():%Y%m%d}_fine.csv", "CLEAN_fine.csv"]
+
+
 def test_a_missing_folder_is_reported(warehouse, tmp_path):
     with pytest.raises(MissingInput, match="landing folder"):
         clean_landing_folder(warehouse, str(tmp_path / "absent"))

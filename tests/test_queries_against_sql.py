@@ -98,6 +98,7 @@ WITH_NEW_IDS = {
     dimensions.load_dim_voucher_location: dimensions.VOUCHER_PLACES_SQL,
     dimensions.load_dim_storage: dimensions.STORAGE_CONDITIONS_SQL,
     dispatch_mart.refresh_mart: dispatch_mart.REFRESHED_FACTS_SQL,
+    dispatch_mart.rescore_changed_facts: dispatch_mart.RESCORED_FACTS_SQL,
 }
 
 

@@ -137,6 +137,22 @@ def test_each_quarter_is_predicted_from_what_was_known_before_it(spark, sample_d
     assert area_under_roc(rows) >= GOOD_AUC
 
 
+def test_each_quarter_has_a_saved_model_that_later_outcomes_do_not_affect(spark, tiny_dir, tmp_path):
+    labelled, july = labelled_facts(stored_star(spark, tiny_dir)), date(2023, 7, 1)
+    flipped = labelled.withColumn("late", F.col("late") != (F.col("left") >= july))
+    honest, misled = (
+        training.retrain_quarterly(facts, str(tmp_path / name)).select("quarter_start", "id_hecho", "probability")
+        for name, facts in (("honest", labelled), ("misled", flipped))
+    )
+    assert rows_of(honest.subtract(misled).select("quarter_start").distinct()) == [(date(2023, 10, 1),)]
+
+    saved = training.load_version(spark, f"{tmp_path}/honest/{july}")
+    again = saved.predict(labelled.where(F.trunc("issued", "quarter") == july))
+    third_quarter = honest.where(F.col("quarter_start") == july).drop("quarter_start")
+    assert_rows(third_quarter, rows_of(again, "id_hecho", "chance"))
+    assert len(list((tmp_path / "honest").iterdir())) == 4
+
+
 def test_a_history_with_one_label_gives_no_model(spark, tiny_dir, tmp_path):
     punctual = labelled_facts(stored_star(spark, tiny_dir)).withColumn("late", F.lit(False))
     assert set(rows_of(training.retrain_quarterly(punctual, str(tmp_path / "quarters")), "probability")) == {(None,)}

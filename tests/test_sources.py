@@ -14,7 +14,7 @@ from supplymart.jobs.loading import append_unseen, upsert_into
 from supplymart.schemas import RAW_DISPATCH, REQUEST
 from supplymart.sources import scratch
 from supplymart.sources.csv_files import read_text_csv, read_typed_csv, write_csv
-from supplymart.sources.feeds import read_drop, read_registry
+from supplymart.sources.feeds import read_drop, read_feed, read_registry
 from supplymart.sources.table import Table
 from tests.building import frame
 from tests.comparing import assert_rows, rows_of
@@ -124,9 +124,10 @@ def test_typed_csv_refuses_another_header_and_unreadable_values(spark, tmp_path,
         read_typed_csv(spark, str(tmp_path / "in.csv"), {"n": "int", "text": "string"}).collect()
 
 
-def test_text_csv_knows_quotes_a_byte_order_mark_and_missing_tokens(spark, tmp_path):
+@pytest.mark.parametrize("read", [read_text_csv, read_feed])
+def test_text_csv_knows_quotes_a_byte_order_mark_and_missing_tokens(spark, tmp_path, read):
     (tmp_path / "in.csv").write_text('\ufeffAño;No. 2\n007;"a;""b""\nc"\nN/A; NA\n', encoding="utf-8")
-    rows = read_text_csv(spark, str(tmp_path / "in.csv"), line_breaks=True)
+    rows = read(spark, str(tmp_path / "in.csv"))
     assert rows.columns == ["Año", "No. 2"]
     assert_rows(rows, [("007", 'a;"b"\nc'), (None, " NA")])
 
