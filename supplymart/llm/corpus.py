@@ -35,4 +35,4 @@ class Corpus:
 
 def training_vocabulary(folder: str | None = None) -> Vocabulary:
     """The vocabulary that the corpus is packed with. It lower-cases, and drops white space."""
-    return Vocabulary.load("word_bpe_49k.json", end_id=1, ignores_spacing=True, folder=folder)
+    return Vocabulary.load("word_bpe_49k.json", end_id=1, word_wise=True, folder=folder)

@@ -15,10 +15,10 @@ SLICE_BYTES = 2**19
 _ROW_BYTES = 512
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts of about SLICE_BYTES, so that the arrays made from a run stay small."""
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut a batch into runs of whole texts of about `slice_bytes`, so that the arrays made from a run stay small."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
-    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES, prepend=-1))
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // slice_bytes, prepend=-1))
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
 
 

@@ -1,42 +1,44 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
+import functools
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from supplymart.llm.frames import text_slices, utf8
+from supplymart.llm.frames import text_slices
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_BYTES = 48 * 2**20
-_WORDS_PER_CALL = 512
+_BYTES_PER_DICTIONARY = 40 * 2**20
+_WORDS_PER_CALL = 256
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A `tokenizers` definition, and the id that ends each document.
 
-    `ignores_spacing` promises that the tokenizer drops white space and never looks across it. A text's ids are then
-    those of its words end to end, and a task encodes each distinct word only once.
+    `word_wise` promises that the tokenizer lower-cases, drops white space, and looks neither across it nor from a
+    letter to a sentence mark after it. A text's ids are then those of its words end to end, and each distinct word of
+    a batch is encoded only once.
     """
 
     definition: str
     end_id: int
-    ignores_spacing: bool = False
+    word_wise: bool = False
 
     @classmethod
-    def load(cls, name: str, end_id: int, ignores_spacing: bool = False, folder: str | None = None) -> "Vocabulary":
+    def load(cls, name: str, end_id: int, word_wise: bool = False, folder: str | None = None) -> "Vocabulary":
         """Read the file `name` from `folder`, by default the one that TOKENIZER_DIR names."""
-        return cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8"), end_id, ignores_spacing)
+        return cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8"), end_id, word_wise)
 
 
 def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
@@ -52,21 +54,25 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int) -> D
     width = capacity * ID_TYPE.itemsize
 
     def encode_and_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(vocabulary)
+        tokenizer = Tokenizer.from_str(vocabulary.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        encode = _WordEncoder(tokenizer) if vocabulary.word_wise else functools.partial(_encode_whole, tokenizer)
         for batch in batches:
-            for rows in text_slices(batch["text"]):
-                encoded = (ids + end for ids in encode(utf8(batch["text"][rows])))
-                cuts = [
-                    (row, piece, ids[start : start + width])
-                    for row, ids in enumerate(encoded, rows.start)
-                    for piece, start in enumerate(range(0, len(ids), width))
-                ]
-                row, piece, ids = zip(*cuts)
-                yield pa.record_batch({
-                    "doc_id": batch["doc_id"].take(list(row)),
-                    "piece": pa.array(piece, pa.int32()),
-                    "ids": pa.array(ids, pa.binary()),
-                })
+            texts, done = batch["text"].fill_null(""), 0
+            for rows in text_slices(texts, _BYTES_PER_DICTIONARY):
+                for encoded in encode(texts[rows]):
+                    yield cut(batch["doc_id"][done:], encoded)
+                    done += len(encoded)
+
+    def cut(doc_ids: pa.Array, encoded: pa.Array) -> pa.RecordBatch:
+        cuts = [
+            (row, piece, ids[start : start + width])
+            for row, ids in enumerate(text_ids + end for text_ids in encoded.to_pylist())
+            for piece, start in enumerate(range(0, len(ids), width))
+        ]
+        rows, pieces, ids = map(list, zip(*cuts))
+        return pa.record_batch({"doc_id": doc_ids.take(rows), "piece": pa.array(pieces, pa.int32()), "ids": ids})
 
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     return texts.mapInArrow(encode_and_cut, "doc_id bigint, piece int, ids binary").select(
@@ -78,39 +84,57 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int) -> D
     )
 
 
-def _encoder(vocabulary: Vocabulary) -> Callable[[list[bytes]], list[bytes]]:
-    tokenizer = Tokenizer.from_str(vocabulary.definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_whole(texts: list[bytes]) -> list[bytes]:
-        encodings = tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
-    return _WordEncoder(tokenizer) if vocabulary.ignores_spacing else encode_whole
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.Array]:
+    for rows in text_slices(texts):
+        encodings = tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
+        yield pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings])
 
 
 class _WordEncoder:
-    """Encodes texts word by word. It remembers the words it has met, and starts afresh when they fill its memory."""
+    """Reduces texts to their distinct words, and those to their distinct forms without case and sentence marks."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
-        self._ids: dict[bytes, bytes] = {}
-        self._bytes = 0
-
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
-        if len(self._ids) > _REMEMBERED_WORDS or self._bytes > _REMEMBERED_BYTES:
-            self._ids, self._bytes = {}, 0
-        split = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(self._ids))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        return [b"".join(map(self._ids.__getitem__, words)) for words in split]
-
-    def _learn(self, words: list[bytes]) -> None:
-        spelled = list(map(bytes.decode, words))
-        encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        edges = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        self._ids.update(zip(words, (ids[start:end] for start, end in pairwise(edges.tolist()))))
-        self._bytes += len(ids) + sum(map(len, words))
+        # Special tokens are recognised, and combining marks composed, before the tokenizer lower-cases.
+        specials = (re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
+        self._case_matters = "|".join([r"\p{M}", *specials])
+        self._ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            for token, number in tokenizer.get_vocab().items():
+                self._ends_word[number] = token.endswith(suffix)
+
+    def __call__(self, texts: pa.Array) -> Iterator[pa.Array]:
+        return _by_distinct_words(texts, self._encode_written)
+
+    def _encode_written(self, words: pa.Array) -> pa.Array:
+        bare = pc.replace_substring_regex(pc.ascii_lower(words), "([a-z])([.,;:!?])", r"\1 \2")
+        bare = pc.if_else(pc.match_substring_regex(words, self._case_matters, ignore_case=True), words, bare)
+        return pa.concat_arrays(list(_by_distinct_words(bare, self._encode_bare)))
+
+    def _encode_bare(self, words: pa.Array) -> pa.Array:
+        order = pc.array_sort_indices(pc.utf8_is_alpha(words)).to_numpy()
+        calls = (words.take(order[start : start + _WORDS_PER_CALL]) for start in range(0, len(words), _WORDS_PER_CALL))
+        return pa.concat_arrays(list(map(self._encode_some, calls))).take(np.argsort(order))
+
+    def _encode_some(self, words: pa.Array) -> pa.Array:
+        """One text is encoded twice as fast as its words apart. That serves if each of them yields one word end."""
+        spelled = words.to_pylist()
+        [joined] = self._tokenizer.encode_batch_fast([" ".join(spelled)], add_special_tokens=False)
+        ids = np.array(joined.ids, ID_TYPE)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words) or not "".join(spelled).isalpha() or "" in spelled:
+            apart = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
+            ends = np.searchsorted(apart.word_ids, np.arange(len(words)), side="right")
+        edges = np.append(0, ends * ID_TYPE.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(edges), pa.py_buffer(ids)])
+
+
+def _by_distinct_words(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> Iterator[pa.Array]:
+    """Encode the texts' distinct words, and give the ids of each text, a slice of texts at a time."""
+    words = pc.ascii_split_whitespace(texts)
+    bounds, words = words.offsets.to_numpy(), words.flatten().dictionary_encode()
+    ids = encode(words.dictionary)
+    for rows in text_slices(texts):
+        edges = bounds[rows.start : rows.stop + 1]
+        by_word = pa.ListArray.from_arrays(edges - edges[0], ids.take(words.indices[edges[0] : edges[-1]]))
+        yield pc.binary_join(by_word, b"")
