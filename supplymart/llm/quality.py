@@ -32,7 +32,10 @@ class Network:
 
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> "Network":
-        """Minimise the weighted log loss. Without examples the penalty alone acts, and every logit ends up zero."""
+        """Minimise the weighted log loss. Without examples the penalty alone acts, and every logit ends up zero.
+
+        Half of the units start out speaking for each label, or all would follow the more common one.
+        """
         random, count = np.random.default_rng(0), max(len(features), 1)
         centre = features.sum(axis=0) / count
         # Each statistic gets a variance of 1 as a whole, or the wide ones would outvote the narrow.
@@ -42,7 +45,7 @@ class Network:
             spread=np.sqrt(widths * (np.square(features - centre).sum(axis=0) / count + 1e-6)),
             hidden=0.05 * random.standard_normal((features.shape[1], _HIDDEN_UNITS), np.float32),
             hidden_bias=np.zeros(_HIDDEN_UNITS, np.float32),
-            output=np.zeros(_HIDDEN_UNITS, np.float32),
+            output=np.resize(np.float32([0.1, -0.1]), _HIDDEN_UNITS),
             output_bias=np.zeros(1, np.float32),
         )
         inputs, labels = (features - centre) / network.spread, labels.astype(np.float32)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from supplymart.llm import queries
 from supplymart.llm.language import train_language_model
 from supplymart.llm.learning import draw_examples, logistic
-from supplymart.llm.quality import fit_temperature, train_quality
-from supplymart.llm.random_indexing import DIMENSIONS, index_words
+from supplymart.llm.quality import Network, fit_temperature, train_quality
+from supplymart.llm.random_indexing import DIMENSIONS, POOLED_WIDTHS, index_words
 from supplymart.llm.toxicity import drop_toxic, train_toxicity
 from tests.building import frame
 from tests.comparing import assert_rows, rows_of
@@ -91,6 +91,14 @@ def test_words_with_the_same_neighbours_get_similar_vectors(spark):
     assert cat @ dog > cat @ plus + 0.2
 
 
+def test_the_network_is_as_sure_of_a_rare_label_as_of_the_common_one():
+    features = np.random.default_rng(0).standard_normal((4000, sum(POOLED_WIDTHS)), np.float32)
+    good = np.arange(4000) % 2
+    features[:, -1] += 20 * good
+    chances = logistic(Network.fit(features, good, np.float32([0.1, 1.9])[good]).logits(features))
+    assert np.abs(chances - good).max() < 0.02
+
+
 def test_the_temperature_undoes_overconfidence():
     chance = np.random.default_rng(0)
     logits = chance.normal(0, 2, 5000)
