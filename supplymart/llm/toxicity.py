@@ -27,6 +27,8 @@ _HASH_BITS = 22
 _DIMENSIONS = 16
 # Every bag also holds this many blank n-grams, so that one chance n-gram does not decide a text of three words.
 _PADDING = 1000
+# An n-gram counts in full from this share of a bag on, so that one word said over and over does not decide either.
+_FULL_SHARE = 0.001
 _PENALTY = 0.2
 
 
@@ -49,7 +51,7 @@ class Subwords:
             cells.append(text[known].astype(np.int64) * width + numbers[known] - 1)
             sizes += np.diff(np.searchsorted(text, np.arange(len(texts) + 1, dtype=text.dtype)))
         counts = np.bincount(np.concatenate(cells), minlength=len(texts) * width).reshape(len(texts), width)
-        return counts * self.weights * (_PADDING / sizes)[:, None]
+        return np.minimum(counts / (sizes * _FULL_SHARE)[:, None], 1) * self.weights
 
 
 @dataclass(frozen=True)
