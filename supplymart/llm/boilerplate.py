@@ -58,6 +58,6 @@ def _boilerplate_by_host(pages: DataFrame, ratio: float, min_pages: int) -> Data
 
 
 def _are_among(keys: pa.Array, boilerplate: pa.Array) -> pa.Array:
-    """A hash lookup, where `array_contains` would scan the list once per line. Keys hold their host, so one set does."""
+    """A hash lookup, where `array_contains` would scan once per line. Keys hold their host, so one set serves all."""
     found = pc.is_in(keys.values, value_set=boilerplate.flatten())
     return pa.ListArray.from_arrays(keys.offsets, found)

@@ -23,6 +23,7 @@ WINDOW_WORDS = 10
 
 _SHINGLE_WORDS = 4
 _WORD_BYTES = ASCII_ALPHANUMERIC + BEYOND_ASCII
+_SPACED = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(256))
 _PROBES = "array<struct<shingle: bigint, position: bigint, context_start: bigint, context: string>>"
 
 
@@ -38,7 +39,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     and an empty benchmark hits nothing.
     """
     scanned, hits = _scan_and_match(documents, benchmark, window_words)
-    return balanced_join(scanned.select("key", "n_words"), hits, "key", "left").select(
+    return balanced_join(scanned.select("key", "n_words"), hits, "key", "left", hot_keys=()).select(
         "key.doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
@@ -94,8 +95,7 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 def _phrases(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     edges = zip(words.starts[starts].tolist(), words.ends[ends - 1].tolist())
-    spaced = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(256))
-    return pa.array([b" ".join(words.data[start:end].translate(spaced).split()) for start, end in edges], pa.string())
+    return pa.array([b" ".join(words.data[start:end].translate(_SPACED).split()) for start, end in edges], pa.string())
 
 
 def _passing(words: Words, wanted: BloomFilter, sizes: list[int]) -> np.ndarray:
@@ -138,9 +138,8 @@ def _probe(texts: DataFrame, wanted: BloomFilter, sizes: list[int], window_words
                 origin = words.bounds[text]
                 starts = np.maximum(first - max(window_words - _SHINGLE_WORDS, 0), origin)
                 context = _phrases(words, starts, np.minimum(first + window_words, words.bounds[text + 1]))
-                probes = pa.StructArray.from_arrays(
-                    [shingles, first - origin, starts - origin, context], ["shingle", "position", "context_start", "context"]
-                )
+                fields = {"shingle": shingles, "position": first - origin, "context_start": starts - origin}
+                probes = pa.record_batch(fields | {"context": context}).to_struct_array()
                 by_text = pa.ListArray.from_arrays(np.searchsorted(first, words.bounds), probes)
                 yield pa.record_batch({"key": batch["key"][rows], "n_words": np.diff(words.bounds), "probes": by_text})
 
@@ -153,7 +152,8 @@ def _occurrences(scanned: DataFrame, prefixes: DataFrame) -> DataFrame:
     start = F.col("position") - F.col("offset")
     long_enough = F.col("n_words") >= F.col("length")
     has_room = (start >= F.col("context_start")) & (start + F.col("length") <= F.col("n_words"))
-    covered = F.slice(F.split("context", " "), (start - F.col("context_start") + 1).cast("int"), F.col("length").cast("int"))
+    in_context = (start - F.col("context_start") + 1).cast("int")
+    covered = F.slice(F.split("context", " "), in_context, F.col("length").cast("int"))
     verified = candidates.where(F.when(long_enough & has_room, F.array_join(covered, " ") == F.col("window")))
     return verified.select("key", start.alias("start"), "length", "item_ids")
 

@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2**19
@@ -40,3 +40,12 @@ def utf8(texts: pa.Array) -> list[bytes]:
 def document_key() -> Column:
     """Tells documents apart even where ids are null or used twice. It is never null, so it joins by plain equality."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+
+def draw(rows: DataFrame, key: str, stratum_size: Column, limit: int) -> DataFrame:
+    """At most `limit` rows, chosen by a hash of `key`. Strata take turns, so a small one is drawn in full.
+
+    The n-th row of any stratum gets a turn near n. Late turns are filtered out, which leaves the sort a bounded input.
+    """
+    turn = (F.xxhash64(key) / 2.0**64 + 0.5) * stratum_size
+    return rows.where(turn <= 2 * limit + 100).orderBy(turn, *rows.columns).limit(limit)

@@ -51,7 +51,7 @@ def hamming_roots(
 
     links = materialize(tile_pairs(prints, radius, tile_size).mapInArrow(compare, _LINKS), "links")
     # Joining up a bounded share of the links in memory saves most of the distributed steps.
-    share = F.pmod(F.xxhash64("root"), F.lit(links.count() // links_per_task + 1))
+    share = F.pmod(F.xxhash64("node"), F.lit(links.count() // links_per_task + 1))
     shortened = links.withColumn("share", share).groupBy("share").applyInArrow(contract, _LINKS)
     return component_roots(shortened, "node", "root").withColumnRenamed("node", "fingerprint")
 
@@ -68,8 +68,8 @@ def tile_pairs(prints: DataFrame, radius: int, tile_size: int = TILE_SIZE) -> Da
     tiled = balanced_join(placed, cells, "cell").withColumn("tile", F.pmod(F.xxhash64("fingerprint"), "tiles"))
     tiles = materialize(tiled.groupBy("cell", "tile").agg(F.collect_list("fingerprint").alias("theirs")), "tiles")
 
-    ours = tiles.select("cell", F.col("tile").alias("own"), F.col("theirs").alias("ours"), F.explode(forward).alias("step"))
-    sent = ours.withColumn("cell", F.col("cell") + F.col("step")).join(cells.hint("shuffle_hash"), "cell")
+    ours = tiles.toDF("cell", "own", "ours").withColumn("step", F.explode(forward))
+    sent = balanced_join(ours.withColumn("cell", F.col("cell") + F.col("step")), cells, "cell", salt_by=["own", "step"])
     partners = F.sequence(F.when(F.col("step") == 0, F.col("own")).otherwise(0), F.col("tiles") - 1)
     # The work far outweighs the bytes, so the number of tasks is fixed rather than left to adaptive execution.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))

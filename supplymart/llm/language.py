@@ -20,6 +20,8 @@ from supplymart.llm.words import character_ngrams
 
 UNDETERMINED = "und"
 MAX_EXAMPLES = 3000
+# The most families, or languages of one family. It keeps a tournament, which goes to every task, below 80 MB.
+MAX_RIVALS = 100
 
 # ISO 639-1 codes of closely related languages.
 FAMILIES = {
@@ -55,6 +57,8 @@ class Tournament:
     def fit(cls, features: np.ndarray, labels: np.ndarray) -> "Tournament":
         """Train each machine on the examples of its own two labels."""
         names = np.unique(labels)
+        if len(names) > MAX_RIVALS:
+            raise ValueError(f"{len(names)} languages or families compete; group them into families of {MAX_RIVALS}")
         pairs = list(combinations(names, 2))
         weights, biases = np.zeros((len(pairs), features.shape[1]), np.float32), np.zeros(len(pairs))
         for machine, (first, second) in enumerate(pairs):

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplymart.llm.frames import per_text
+from supplymart.llm.frames import draw, per_text
 from supplymart.sources.literals import literal_rows
 from supplymart.sources.scratch import materialize
 
@@ -34,11 +34,8 @@ def draw_examples(documents: DataFrame, labels: DataFrame, max_examples: int) ->
     if len(counts) > MAX_LABELS:
         raise ValueError(f"there are more than {MAX_LABELS} different labels")
     sizes = literal_rows(spark, counts.items(), f"{labels.select('label').schema.toDDL()}, size bigint")
-
-    # The n-th row of any label gets a turn near n, so the filter leaves the sort a bounded input.
-    turn = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("size")
-    early = labels.join(F.broadcast(sizes), "label").where(turn <= 2 * max_examples)
-    drawn = dict(sorted(early.orderBy(turn, "doc_id", "label").limit(max_examples).select("doc_id", "label").collect()))
+    first = draw(labels.join(F.broadcast(sizes), "label"), "doc_id", F.col("size"), max_examples)
+    drawn = dict(sorted(first.select("doc_id", "label").collect()))
 
     taken, total = Counter(drawn.values()), sum(counts.values())
     weighted = [(doc_id, label, counts[label] / total * len(drawn) / taken[label]) for doc_id, label in drawn.items()]
@@ -63,7 +60,9 @@ def feature_matrix(
     return matrix, table["label"].to_numpy(), table["weight"].to_numpy().astype(np.float32)
 
 
-def descend(parameters: Sequence[np.ndarray], gradients: Callable[[], Sequence[np.ndarray]], steps: int, rate: float) -> None:
+def descend(
+    parameters: Sequence[np.ndarray], gradients: Callable[[], Sequence[np.ndarray]], steps: int, rate: float
+) -> None:
     """Improve the parameters in place by Adam (Kingma and Ba, ICLR 2015), at a rate that falls to zero."""
     means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
     for step in range(1, steps + 1):

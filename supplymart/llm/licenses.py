@@ -27,7 +27,7 @@ MAX_TEMPLATE_BYTES = 8 * 2**20
 
 _SHINGLE_WORDS = 3
 _ROWS_PER_BAND = 2
-_PRESENCE_BITS = 20
+_LEADING_BITS = 20
 _MATCH = pa.struct({"license": pa.string(), "containment": pa.float64(), "start": pa.int64(), "end": pa.int64()})
 
 
@@ -113,26 +113,33 @@ class _Scanner:
         if sum(len(wording.encode()) for several in wordings.values() for wording in several) > MAX_TEMPLATE_BYTES:
             raise ValueError(f"the templates exceed {MAX_TEMPLATE_BYTES} bytes")
         self._min_containment = min_containment
-        self._in_a_template = np.zeros(2**_PRESENCE_BITS, bool)
+        templates = [_Template.of(name, wording) for name, several in wordings.items() for wording in several]
         by_size = defaultdict(list)
-        for template in (_Template.of(name, wording) for name, several in wordings.items() for wording in several):
-            self._in_a_template[template.hashes >> np.uint64(64 - _PRESENCE_BITS)] = True
+        for template in templates:
             by_size[len(template.hashes).bit_length()].append(template)
-        self._classes = [_SizeClass(templates, min_containment, miss_chance) for templates in by_size.values()]
-        self._all_hashes = frozenset(value for group in by_size.values() for one in group for value in one.hashes.tolist())
+        self._classes = [_SizeClass(alike, min_containment, miss_chance) for alike in by_size.values()]
+        self._hashes = frozenset(value for template in templates for value in template.hashes.tolist())
+        self._leading_bits = np.zeros(2**_LEADING_BITS, bool)
+        self._leading_bits[[value >> 64 - _LEADING_BITS for value in self._hashes]] = True
 
     def scan(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts, ASCII_ALPHANUMERIC)
         first, hashes = words.shingles(_SHINGLE_WORDS)
-        familiar = self._in_a_template[hashes >> np.uint64(64 - _PRESENCE_BITS)]
-        familiar[familiar] = [value in self._all_hashes for value in hashes[familiar].tolist()]
-        edges = np.searchsorted(first, words.bounds)
+        familiar, edges = self._in_any_template(hashes), np.searchsorted(first, words.bounds)
         found = [[] for _ in range(len(texts))]
         for text in np.unique(words.text_of(first[familiar])):
             own = slice(edges[text], edges[text + 1])
-            found[text] = _best(words, words.offsets[text], self._matches(words, first[own], hashes[own], familiar[own]))
+            for match in _best(self._matches(words, first[own], hashes[own], familiar[own])):
+                start = words.starts[match.first_words[0]] - words.offsets[text]
+                end = words.ends[match.first_words[-1] + _SHINGLE_WORDS - 1] - words.offsets[text]
+                found[text].append((match.license, match.containment, start, end))
         return pa.array(found, pa.list_(_MATCH))
 
+    def _in_any_template(self, hashes: np.ndarray) -> np.ndarray:
+        familiar = self._leading_bits[hashes >> np.uint64(64 - _LEADING_BITS)]
+        familiar[familiar] = [value in self._hashes for value in hashes[familiar].tolist()]
+        return familiar
+
     def _matches(self, words: Words, first: np.ndarray, hashes: np.ndarray, familiar: np.ndarray) -> Iterator[_Match]:
         """All verified matches in one text. A window with too few familiar shingles for any match is not hashed."""
         familiar_before = np.concatenate([[0], np.cumsum(familiar)])
@@ -141,23 +148,27 @@ class _Scanner:
             inside = familiar_before[np.minimum(starts + size.width, len(hashes))] - familiar_before[starts]
             for start in starts[inside >= size.needed].tolist():
                 window = slice(start, start + size.width)
-                candidates = size.retrieve(hashes[window])
-                at = {word: words.spelled(word, word + _SHINGLE_WORDS) for word in first[window][familiar[window]].tolist()}
-                for template in candidates:
-                    held, wanted = len(template.shingles.intersection(at.values())), len(template.shingles)
-                    if held / wanted >= self._min_containment:
-                        matched = tuple(word for word, shingle in at.items() if shingle in template.shingles)
-                        yield _Match(template.license, held / wanted, held - (wanted - held), matched)
+                yield from self._verified(size.retrieve(hashes[window]), words, first[window][familiar[window]])
+
+    def _verified(self, candidates: set[_Template], words: Words, first: np.ndarray) -> Iterator[_Match]:
+        shingles = {word: words.spelled(word, word + _SHINGLE_WORDS) for word in first.tolist()}
+        for template in candidates:
+            held, wanted = len(template.shingles.intersection(shingles.values())), len(template.shingles)
+            if held / wanted >= self._min_containment:
+                matched = tuple(word for word, shingle in shingles.items() if shingle in template.shingles)
+                yield _Match(template.license, held / wanted, held - (wanted - held), matched)
 
 
-def _best(words: Words, origin: int, matches: Iterator[_Match]) -> list[dict]:
+def _best(matches: Iterator[_Match]) -> list[_Match]:
     """Take matches by their evidence, and pass over any that mostly covers words already taken."""
+
+    def precedence(match: _Match) -> tuple:
+        return -match.evidence, match.license, len(match.first_words), match.first_words
+
     taken: set[int] = set()
     kept = []
-    for match in sorted(set(matches), key=lambda one: (-one.evidence, one.license, len(one.first_words), one.first_words)):
+    for match in sorted(set(matches), key=precedence):
         if 2 * len(taken.intersection(match.first_words)) < len(match.first_words):
             taken.update(match.first_words)
-            start = words.starts[match.first_words[0]] - origin
-            end = words.ends[match.first_words[-1] + _SHINGLE_WORDS - 1] - origin
-            kept.append({"license": match.license, "containment": match.containment, "start": start, "end": end})
-    return sorted(kept, key=lambda match: match["start"])
+            kept.append(match)
+    return sorted(kept, key=lambda match: match.first_words)

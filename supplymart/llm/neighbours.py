@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from supplymart.llm.frames import draw
 from supplymart.sources.literals import literal_rows
 from supplymart.sources.scratch import materialize
 
@@ -26,6 +27,8 @@ BLOCK_ROWS = 16_384
 _SCORES_AT_ONCE = 2**21
 # Distances on the unit sphere are off by far less than this, so a bound widened by it loses no tie.
 _ROUNDING = 1e-5
+_QUERY_ROUTE = "cell bigint, group bigint, parts bigint, slices bigint"
+_DATA_ROUTE = f"{_QUERY_ROUTE}, least_distance double"
 _RESULT = "query_id bigint, rank int, vec_id bigint, score bigint"
 
 
@@ -58,7 +61,7 @@ def top_inner_products(
         raise ValueError("the vectors are too long for their inner products to fit 64 bits")
 
     sphere = _Sphere(max(query_width, data_width), data_norm or 1.0)
-    drawn = data.orderBy(F.xxhash64("vec_id")).limit(min(math.isqrt(rows), MAX_PIVOTS)).toArrow()
+    drawn = draw(data, "vec_id", F.lit(rows), min(math.isqrt(rows), MAX_PIVOTS)).toArrow()
     pivots = np.unique(sphere.lift(drawn["vector"], are_queries=False), axis=0)
     queries, data = _in_cells(queries, sphere, pivots, True), _in_cells(data, sphere, pivots, False)
     query_routes, data_routes = _routes(queries, data, pivots, k, block_queries, block_rows)
@@ -109,9 +112,9 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _extent(rows: DataFrame) -> tuple[int, int, float]:
-    """The number of rows, their most components and their largest norm."""
+    """About how many ids there are, the most components, and the largest norm."""
     squares = F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
-    return tuple(rows.agg(F.count("*"), F.max(F.size("vector")), F.sqrt(F.max(squares))).first())
+    return tuple(rows.agg(F.approx_count_distinct("vec_id"), F.max(F.size("vector")), F.sqrt(F.max(squares))).first())
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int, number_type: type) -> np.ndarray:
@@ -191,8 +194,7 @@ def _routes(
         slices = max(math.ceil(stored[needed].sum() / block_rows), for_all_cores)
         query_routes += [(cell, group, parts, slices) for cell in cells.tolist()]
         data_routes += [(cell, group, parts, slices, float(bounds[cell])) for cell in needed.tolist()]
-    layout = "cell bigint, group bigint, parts bigint, slices bigint"
-    return literal_rows(spark, query_routes, layout), literal_rows(spark, data_routes, f"{layout}, least_distance double")
+    return literal_rows(spark, query_routes, _QUERY_ROUTE), literal_rows(spark, data_routes, _DATA_ROUTE)
 
 
 def _best_in_block(queries: pa.Table, data: pa.Table, k: int, width: int, number_type: type) -> pa.Table:

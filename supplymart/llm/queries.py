@@ -26,7 +26,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest inner product, at a precision of 1 / 1024."""
-    vectors = Corpus(spark, data_dir).read("embeddings").select("vec_id", quantize(F.col("embedding"), 1024).alias("vector"))
+    embeddings = Corpus(spark, data_dir).read("embeddings")
+    vectors = embeddings.select("vec_id", quantize(F.col("embedding"), 1024).alias("vector"))
     return top_inner_products(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
 
 
@@ -119,7 +120,8 @@ WITH texts AS (
     FROM ahead, (SELECT DISTINCT size FROM windows)
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS items
-    FROM (SELECT doc_id, item_id, unnest(range(start, start + size)) AS word FROM phrases JOIN windows USING (size, phrase))
+    FROM (SELECT doc_id, item_id, unnest(range(start, start + size)) AS word
+          FROM phrases JOIN windows USING (size, phrase))
     GROUP BY doc_id
 )
 SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,

@@ -96,7 +96,7 @@ def test_the_network_is_as_sure_of_a_rare_label_as_of_the_common_one():
     good = np.arange(4000) % 2
     features[:, -1] += 20 * good
     chances = logistic(Network.fit(features, good, np.float32([0.1, 1.9])[good]).logits(features))
-    assert np.abs(chances - good).max() < 0.02
+    assert chances[good == 0].mean() < 0.01 and chances[good == 1].mean() > 0.99
 
 
 def test_the_temperature_undoes_overconfidence():
