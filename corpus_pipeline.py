@@ -4,17 +4,21 @@ Each stage takes a session, the documents that the stage before it kept, and the
 the columns that they were given. How a stage treats nulls, repeated rows and empty input is its operator's rule.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplymart.llm.boilerplate import strip_boilerplate
 from supplymart.llm.corpus import Corpus, training_vocabulary
 from supplymart.llm.decontamination import drop_contaminated
-from supplymart.llm.packing import pack_documents
+from supplymart.llm.packing import assemble_sequences, pack_documents
 from supplymart.llm.simhash import drop_near_duplicates
 from supplymart.llm.toxicity import drop_toxic, train_toxicity
 from supplymart.operators.sizing import spread
-from supplymart.sources.scratch import materialize
+from supplymart.session import build_session
+from supplymart.sources.filesystem import OwnFolder
+from supplymart.sources.scratch import shared_root, written_copy
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +57,29 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read back for the next."""
-    docs = Corpus(spark, sf_dir).read("documents")
+    """Apply the stages to the folder's documents.
+
+    Each result is written as Parquet under the session's checkpoint folder and read back for the next stage, and is
+    removed once that stage has written its own.
+    """
+    docs, consumed = Corpus(spark, sf_dir).read("documents"), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, spread(docs, "doc_id"), sf_dir), name)
+        folder = OwnFolder(spark, shared_root(spark), name)
+        docs = written_copy(stage(spark, spread(docs, "doc_id"), sf_dir), folder.path)
+        if consumed:
+            consumed.discard()
+        consumed = folder
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(), options.data)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
