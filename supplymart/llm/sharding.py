@@ -23,7 +23,7 @@ def assign_shards(rows: DataFrame, key: str, shards: Collection[int] = SHARDS, s
     Every row comes back once with all its columns, of which `slot` and `shard` are replaced. No rows give no rows.
     """
     table = lookup_table(rows.sparkSession, shards, slots)
-    slotted = rows.drop("slot", "shard").withColumn("slot", F.pmod(F.xxhash64(key), F.lit(slots)).cast("int"))
+    slotted = rows.withColumn("slot", F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")).drop("shard")
     return slotted.join(F.broadcast(table), slotted["slot"] == table["slot"], "left").drop(table["slot"])
 
 

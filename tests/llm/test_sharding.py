@@ -49,6 +49,7 @@ def test_odd_rows_stay_whole_and_equal_keys_stay_together(spark):
     assert_rows(placed.drop("slot", "shard"), rows_of(odd.drop("slot", "shard")))
     shards = set(rows_of(placed, "doc_id", "shard"))
     assert len(shards) == len(dict(shards)) and set(dict(shards).values()) <= set(range(5))
+    assert assign_shards(odd, "shard", range(5), 101).select("shard").distinct().count() == 1
     assert assign_shards(no_documents(spark), "doc_id").collect() == []
 
 
