@@ -6,15 +6,25 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_BYTES = 4 * 2**20
 SLICE_BYTES = 2**19
 
 # What a row counts for beside its text, which bounds the rows of a slice when the texts are tiny.
 _ROW_BYTES = 512
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Let the session send texts to Python in batches of BATCH_BYTES, unless it has a setting of its own.
+
+    A batch is held several times over outside an executor's heap, and by default it may grow to 64 MB.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, spark.conf.get(setting, None) or BATCH_BYTES)
+
+
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about `slice_bytes`, so that the arrays made from a run stay small."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES

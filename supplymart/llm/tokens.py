@@ -18,7 +18,7 @@ from supplymart.llm.frames import text_slices
 
 ID_TYPE = np.dtype("<u4")
 
-_BYTES_PER_DICTIONARY = 40 * 2**20
+_BYTES_PER_DICTIONARY = 36 * 2**20
 _WORDS_PER_CALL = 256
 
 
@@ -58,12 +58,14 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int) -> D
         tokenizer.no_truncation()
         tokenizer.no_padding()
         encode = _WordEncoder(tokenizer) if vocabulary.word_wise else functools.partial(_encode_whole, tokenizer)
-        for batch in batches:
-            texts, done = batch["text"].fill_null(""), 0
-            for rows in text_slices(texts, _BYTES_PER_DICTIONARY):
-                for encoded in encode(texts[rows]):
-                    yield cut(batch["doc_id"][done:], encoded)
-                    done += len(encoded)
+        for batch in _gathered(batches):
+            done = 0
+            for encoded in encode(batch["text"].fill_null("")):
+                yield cut(batch["doc_id"][done:], encoded)
+                done += len(encoded)
+        # A Python worker outlives its task, and would hold on to the dictionaries' memory through all later ones.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     def cut(doc_ids: pa.Array, encoded: pa.Array) -> pa.RecordBatch:
         cuts = [
@@ -84,6 +86,19 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int) -> D
     )
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of about _BYTES_PER_DICTIONARY, whatever size they came in. The larger one is, the more words repeat."""
+    waiting = []
+    for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+        waiting.append(part)
+        if sum(one.nbytes for one in waiting) >= _BYTES_PER_DICTIONARY:
+            whole, waiting = pa.concat_batches(waiting), []
+            yield whole
+    if waiting:
+        whole, waiting = pa.concat_batches(waiting), []
+        yield whole
+
+
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.Array]:
     for rows in text_slices(texts):
         encodings = tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
