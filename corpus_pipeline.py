@@ -5,6 +5,8 @@ the columns that they were given. How a stage treats nulls, repeated rows and em
 """
 
 import argparse
+import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from supplymart.llm.boilerplate import strip_boilerplate
 from supplymart.llm.corpus import Corpus, training_vocabulary
 from supplymart.llm.decontamination import drop_contaminated
+from supplymart.llm.frames import use_small_batches
 from supplymart.llm.packing import assemble_sequences, pack_documents
 from supplymart.llm.simhash import drop_near_duplicates
 from supplymart.llm.toxicity import drop_toxic, train_toxicity
@@ -20,28 +23,46 @@ from supplymart.session import build_session
 from supplymart.sources.filesystem import OwnFolder
 from supplymart.sources.scratch import shared_root, written_copy
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def in_small_batches(stage: Stage) -> Stage:
+    """The stages follow each other on the same executors, whose memory outside the heap they must leave room in."""
+
+    @functools.wraps(stage)
+    def prepared(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        use_small_batches(spark)
+        return stage(spark, docs, sf_dir)
+
+    return prepared
+
+
+@in_small_batches
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents takes for toxic. A null text is judged like an empty one."""
     corpus = Corpus(spark, sf_dir)
     return drop_toxic(docs, train_toxicity(corpus.read("documents"), corpus.training_labels("toxic")))
 
 
+@in_small_batches
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that a source repeats on many of its pages, and count `n_chars` anew. Every row stays."""
     return strip_boilerplate(docs, host=F.col("source")).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+@in_small_batches
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the smallest id, of each group of near duplicates. Null and empty texts are one group."""
     return drop_near_duplicates(docs)
 
 
+@in_small_batches
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the folder's benchmark. Null and empty texts stay."""
     return drop_contaminated(docs, Corpus(spark, sf_dir).read("benchmark"))
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its token ids, their checksum and its place. A null text is packed like an empty one."""
     return pack_documents(docs, training_vocabulary()).withColumn("ids_crc32", F.crc32("ids"))
