@@ -86,9 +86,10 @@ class LanguageModel:
     languages: Mapping[str, Tournament]
 
     def identify(self, text: Column) -> Column:
-        """A struct of `family`, `lang` and a `score` from 0 to 1, from the whole text and nothing else.
+        """A struct of `family`, `lang` and a `score` from 0 to 1, from the whole text, however long.
 
-        A text that is null or has no letter is `und` with the score 0; so is every text if nothing was learned.
+        No other column is read, so every row gets an answer and equal texts get the same. A text that is null or has
+        no letter is `und` with the score 0; so is every text if nothing was learned. A tie goes to the first name.
         """
 
         def of_texts(texts: pa.Array) -> pa.Array:

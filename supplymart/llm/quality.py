@@ -82,7 +82,11 @@ class QualityModel:
     temperature: float
 
     def score(self, text: Column) -> Column:
-        """The chance that the whole text is good. A null text scores like an empty one; nothing else is read."""
+        """The chance that the whole text, however long, is good.
+
+        No other column is read, so every row gets a score and equal texts get the same. A null or empty text gets the
+        network's score for statistics that are all zero.
+        """
 
         def of_texts(texts: pa.Array) -> pa.Array:
             return pa.array(logistic(self.network.logits(self.vectors.pool(texts)) / self.temperature), pa.float64())

@@ -20,7 +20,8 @@ def assign_shards(rows: DataFrame, key: str, shards: Collection[int] = SHARDS, s
 
     `slots` is a prime, best a hundred times the number of shards or more; keep it when the shards change. Rows with
     equal keys share a shard, and so do those whose key is null; choose a key without hot values for even shards.
-    Every row comes back once with all its columns, of which `slot` and `shard` are replaced. No rows give no rows.
+    Every row, repeated or not, comes back with all its columns, of which `slot` and `shard` are replaced and only the
+    key is read. No rows give no rows.
     """
     table = lookup_table(rows.sparkSession, shards, slots)
     slotted = rows.withColumn("slot", F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")).drop("shard")

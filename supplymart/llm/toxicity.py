@@ -64,7 +64,11 @@ class ToxicityModel:
     bias: np.ndarray
 
     def score(self, text: Column) -> Column:
-        """The chance that the whole text is toxic. A null or empty text scores like one without any known subword."""
+        """The chance that the whole text, however long, is toxic.
+
+        No other column is read, so every row gets a score and equal texts get the same. A null or empty text scores
+        like one without any known subword.
+        """
 
         def of_texts(texts: pa.Array) -> pa.Array:
             return pa.array(self.chances(self.subwords.shares(texts) @ self.embeddings)[:, 1], pa.float64())
@@ -111,7 +115,7 @@ def train_toxicity(
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM) -> DataFrame:
-    """The rows that score below `toxic_from`, with all their columns and as often as they came. Only `text` is read."""
+    """The rows that score strictly below `toxic_from`, if any, with all their columns and as often as they came."""
     return documents.where(model.score(F.col("text")) < toxic_from)
 
 
