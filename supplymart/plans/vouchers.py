@@ -88,14 +88,19 @@ def ledger(vouchers: DataFrame, stored_lines: DataFrame) -> DataFrame:
     """What each drop of `vouchers` does when the drops are applied in order to the facts in `stored_lines`.
 
     The figures equal those of loading drop by drop, but come from one pass: the stored facts act as a drop without
-    a date, and each key's version in a drop is compared with its version in the drop before.
+    a date, and each key's version in a drop is compared with its version in the drop before. A version that is older
+    than the stored fact leaves that as it is.
     """
     units = F.coalesce("cantidad_despachada", F.lit(0)).cast("bigint")
+    stored = stored_lines.select(*LINE_KEY, units.alias("units"), F.col("drop_date").alias("stored_from"))
+    history = Window.partitionBy(*LINE_KEY).orderBy("drop_date")
+    is_outdated = F.col("drop_date") < F.first("stored_from").over(history)
     versions = (
         vouchers.groupBy(*(F.when(_is_loadable(), F.col(key)).alias(key) for key in LINE_KEY), "drop_date")
         .agg(F.count("*").alias("rows"), F.max_by(units, "src_seq").alias("units"))
-        .unionByName(stored_lines.select(*LINE_KEY, units.alias("units")), allowMissingColumns=True)
-        .withColumn("replaced", F.lag("units").over(Window.partitionBy(*LINE_KEY).orderBy("drop_date")))
+        .unionByName(stored, allowMissingColumns=True)
+        .withColumn("units", F.when(is_outdated, F.first("units").over(history)).otherwise(F.col("units")))
+        .withColumn("replaced", F.lag("units").over(history))
     )
     loaded, replaced = F.col("nro_pecosa").isNotNull(), F.col("replaced")
     so_far = Window.orderBy("drop_date")

@@ -149,6 +149,15 @@ def test_an_old_drop_that_is_replayed_does_not_undo_a_later_one(spark, warehouse
     assert rows_of(vouchers.read_ledger(warehouse), "drop_date", "units_total") == [(FEBRUARY, 10), (MARCH, 99)]
 
 
+def test_a_drop_that_is_loaded_after_a_later_one_adds_only_its_new_lines(spark, warehouse):
+    march = [voucher(1, MARCH, "V1", "a", 99)]
+    february = [voucher(1, FEBRUARY, "V1", "a", 10), voucher(2, FEBRUARY, "V2", "a", 1)]
+    for drop in (march, february):
+        vouchers.load_unfinished_drops(warehouse, frame(spark, "voucher_lines", drop))
+    assert rows_of(vouchers.read_facts(warehouse), "nro_pecosa", "cantidad_despachada") == [("V1", 99), ("V2", 1)]
+    assert rows_of(vouchers.read_ledger(warehouse), "drop_date", "units_total") == [(FEBRUARY, 100), (MARCH, 99)]
+
+
 def load_numbered_vouchers(warehouse, day, numbers):
     lines = [voucher(n, day, f"{n:06}", "a", day.month) for n in numbers]
     vouchers.load_unfinished_drops(warehouse, frame(warehouse.spark, "voucher_lines", lines))
