@@ -22,7 +22,7 @@ def strip_boilerplate(
     carriage returns around them. A line counts once per page, blank lines always stay, and a share equal to the ratio
     is not above it. Every row is a page, even if it is repeated or its text is null. A page without a host is left
     alone, a null text stays null, and a page of nothing but boilerplate stays with an empty text. All rows and
-    columns come back; no rows give no rows.
+    columns come back; no rows give no rows. Bytes that are not UTF-8 come back as U+FFFD.
     """
     wrapped = pages.select(host.alias("host"), F.struct("*").alias("page"))
     by_host = _boilerplate_by_host(pages.select(host.alias("host"), "text"), ratio, min_pages)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.llm.bloom import BloomFilter
-from supplymart.llm.frames import document_key, text_slices
+from supplymart.llm.frames import document_key, text_slices, valid_text
 from supplymart.llm.words import ASCII_ALPHANUMERIC, BEYOND_ASCII, Words, split_words
 from supplymart.operators.joins import balanced_join
 from supplymart.sources.scratch import materialize
@@ -36,7 +36,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
 
     A null text has no words on either side. Repeated documents, and those without an id, each get their own row. An
     item id is listed once; an item without one still hits words. Other columns are ignored. No documents give no rows,
-    and an empty benchmark hits nothing.
+    and an empty benchmark hits nothing. Bytes that are not UTF-8 are read as U+FFFD.
     """
     scanned, hits = _scan_and_match(documents, benchmark, window_words)
     return balanced_join(scanned.select("key", "n_words"), hits, "key", "left", hot_keys=()).select(
@@ -58,7 +58,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words:
 def _scan_and_match(documents: DataFrame, benchmark: DataFrame, window_words: int) -> tuple[DataFrame, DataFrame]:
     if window_words < 1:
         raise ValueError("a window must have at least one word")
-    texts = documents.select(document_key().alias("key"), F.col("text").cast("string"))
+    texts = documents.select(document_key().alias("key"), valid_text(F.col("text")).alias("text"))
     windows = materialize(_windows(benchmark, window_words), "windows")
     sizes = [row[0] for row in windows.select(F.least("length", F.lit(_SHINGLE_WORDS))).distinct().collect()]
     prefixes = materialize(_prefixes(windows, texts, sizes), "prefixes")
@@ -68,7 +68,7 @@ def _scan_and_match(documents: DataFrame, benchmark: DataFrame, window_words: in
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """Each distinct `window`, with its `length`, its `shingles` in order and the `item_ids` that have it."""
-    items = benchmark.select("item_id", F.col("text").cast("string"))
+    items = benchmark.select("item_id", valid_text(F.col("text")).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

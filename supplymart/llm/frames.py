@@ -25,6 +25,11 @@ def use_small_batches(spark: SparkSession) -> None:
     spark.conf.set(setting, spark.conf.get(setting, None) or BATCH_BYTES)
 
 
+def valid_text(text: Column) -> Column:
+    """The text with U+FFFD for any bytes that are not UTF-8. Spark and Parquet let them pass, and Arrow does not."""
+    return F.make_valid_utf8(text.cast("string"))
+
+
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about `slice_bytes`, so that the arrays made from a run stay small."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplymart.llm.frames import per_text
+from supplymart.llm.frames import per_text, valid_text
 from supplymart.llm.learning import draw_examples, feature_matrix, logistic
 from supplymart.llm.words import character_ngrams
 
@@ -90,6 +90,7 @@ class LanguageModel:
 
         No other column is read, so every row gets an answer and equal texts get the same. A text that is null or has
         no letter is `und` with the score 0; so is every text if nothing was learned. A tie goes to the first name.
+        Bytes that are not UTF-8 are read as U+FFFD, which is no letter.
         """
 
         def of_texts(texts: pa.Array) -> pa.Array:
@@ -104,7 +105,7 @@ class LanguageModel:
                 score[rows] *= sureness
             return pa.StructArray.from_arrays([family, lang, score], ["family", "lang", "score"])
 
-        return per_text(of_texts, "family string, lang string, score double", text)
+        return per_text(of_texts, "family string, lang string, score double", valid_text(text))
 
 
 def train_language_model(

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplymart.llm.frames import draw, per_text
+from supplymart.llm.frames import draw, per_text, valid_text
 from supplymart.sources.literals import literal_rows
 from supplymart.sources.scratch import materialize
 
@@ -40,7 +40,7 @@ def draw_examples(documents: DataFrame, labels: DataFrame, max_examples: int) ->
     taken, total = Counter(drawn.values()), sum(counts.values())
     weighted = [(doc_id, label, counts[label] / total * len(drawn) / taken[label]) for doc_id, label in drawn.items()]
     chosen = literal_rows(spark, weighted, f"{labels.schema.toDDL()}, weight double")
-    texts = documents.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
+    texts = documents.select("doc_id", valid_text(F.col("text")).alias("text")).join(F.broadcast(chosen), "doc_id")
     examples = texts.groupBy("doc_id", "label", "weight").agg(F.max("text").alias("text"))
     return materialize(examples.repartition(spark.sparkContext.defaultParallelism), "examples")
 

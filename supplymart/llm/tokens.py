@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from supplymart.llm.frames import text_slices
+from supplymart.llm.frames import text_slices, valid_text
 
 ID_TYPE = np.dtype("<u4")
 
@@ -46,7 +46,8 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int) -> D
 
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before the piece), `length` and `ids`, which are
     little-endian unsigned 32-bit integers. A null or empty text is one piece with only the end id. Every row is a
-    document of its own, whether its id is null or repeated; other columns are ignored.
+    document of its own, whether its id is null or repeated, and the id keeps its type. Bytes that are not UTF-8 are
+    read as U+FFFD. Other columns are ignored, and no rows give no rows.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
@@ -76,8 +77,8 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int) -> D
         rows, pieces, ids = map(list, zip(*cuts))
         return pa.record_batch({"doc_id": doc_ids.take(rows), "piece": pa.array(pieces, pa.int32()), "ids": ids})
 
-    texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    return texts.mapInArrow(encode_and_cut, "doc_id bigint, piece int, ids binary").select(
+    texts = documents.select("doc_id", valid_text(F.col("text"))).toDF("doc_id", "text")
+    return texts.mapInArrow(encode_and_cut, f"doc_id {dict(texts.dtypes)['doc_id']}, piece int, ids binary").select(
         "doc_id",
         "piece",
         (F.col("piece").cast("bigint") * capacity).alias("start"),

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplymart.llm.frames import per_text, text_slices
+from supplymart.llm.frames import per_text, text_slices, valid_text
 from supplymart.llm.learning import descend, draw_examples, feature_matrix
 from supplymart.llm.words import character_ngrams
 
@@ -67,13 +67,13 @@ class ToxicityModel:
         """The chance that the whole text, however long, is toxic.
 
         No other column is read, so every row gets a score and equal texts get the same. A null or empty text scores
-        like one without any known subword.
+        like one without any known subword. Bytes that are not UTF-8 are read as U+FFFD.
         """
 
         def of_texts(texts: pa.Array) -> pa.Array:
             return pa.array(self.chances(self.subwords.shares(texts) @ self.embeddings)[:, 1], pa.float64())
 
-        return per_text(of_texts, "double", text)
+        return per_text(of_texts, "double", valid_text(text))
 
     def chances(self, averages: np.ndarray) -> np.ndarray:
         """The softmax over clean and toxic."""
