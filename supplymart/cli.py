@@ -15,6 +15,7 @@ from supplymart.errors import JobError
 from supplymart.functions.charsets import CHARSETS
 from supplymart.session import build_session
 from supplymart.sources.csv_files import write_csv
+from supplymart.sources.scratch import scratch_scope
 from supplymart.sources.warehouse import Warehouse
 
 
@@ -71,21 +72,25 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
+    """Run one command, free its intermediate results, and return the exit status."""
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("supplymart").setLevel(logging.INFO)
     command, save, spark = options.pop("command"), options.pop("save"), build_session(options.pop("master"))
     target = Warehouse(spark, options.pop("warehouse")) if "warehouse" in options else spark
     try:
-        result = command(target, **options)
+        with scratch_scope():
+            _deliver(command(target, **options), command.__name__, save)
     except JobError as error:
         print(f"supplymart: {error}", file=sys.stderr)
         return 1
+    return 0
+
+
+def _deliver(result: object, name: str, save: str | None) -> None:
     if isinstance(result, DataFrame) and save:
-        print(write_csv(result, save, command.__name__))
+        print(write_csv(result, save, name))
     elif isinstance(result, DataFrame):
         result.show(50, truncate=60)
     elif result is not None:
         print(result)
-    return 0

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplymart.operators.joins import balanced_join
-from supplymart.sources.scratch import materialize
+from supplymart.sources.scratch import Generations
 
 
 def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
@@ -16,10 +16,11 @@ def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
     edges = links.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     )
-    edges = materialize(edges.distinct(), "edges")
+    generations = Generations("edges")
+    edges = generations.advance(edges.distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_large_star(edges), "edges")
-        edges = materialize(_small_star(edges), "edges")
+        edges = generations.advance(_large_star(edges))
+        edges = generations.advance(_small_star(edges))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

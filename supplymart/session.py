@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,5 +37,5 @@ def side_by_side(spark: SparkSession, step: Callable[[Item], Result], items: Ite
     """
     items = list(items)
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step), item) for item in items]
     return [future.result() for future in running]

@@ -3,7 +3,8 @@
 import functools
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from supplymart.sources.filesystem import OwnFolder, literal
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 @functools.cache
 def _process_folder() -> tempfile.TemporaryDirectory:
@@ -37,9 +40,41 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once and continue from the written copy.
 
     Unlike a cache, the copy survives lost executors and cuts the lineage. Being Parquet, it also tells later steps
-    its true size and lets each of them read only the columns that it needs.
+    its true size and lets each of them read only the columns that it needs. It lasts until the innermost
+    `scratch_scope` ends, or for good outside of any.
     """
-    return written_copy(rows, new_folder(rows.sparkSession, label))
+    return written_copy(rows, _scoped_folder(rows.sparkSession, label).path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free everything that is materialized in the block when it ends. Write or collect the results inside it."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
+def _scoped_folder(spark: SparkSession, label: str) -> OwnFolder:
+    folder = OwnFolder(spark, shared_root(spark), label)
+    if scope := _SCOPE.get():
+        scope.callback(folder.discard)
+    return folder
+
+
+class Generations:
+    """The successive states of an iteration, of which at most two take up space at a time."""
+
+    def __init__(self, label: str) -> None:
+        self._label = label
+        self._latest: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next state, and then free the one before it."""
+        spent, self._latest = self._latest, _scoped_folder(rows.sparkSession, self._label)
+        state = written_copy(rows, self._latest.path)
+        if spent:
+            spent.discard()
+        return state
 
 
 def written_copy(rows: DataFrame, folder: str) -> DataFrame:

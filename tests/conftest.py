@@ -50,6 +50,14 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def scratch_left(spark):
+    """Lists, by label, the scratch folders that the test has made and that still exist."""
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.iterdir())
+    return lambda: sorted(folder.name.rpartition("-")[0] for folder in set(root.iterdir()) - before)
+
+
 @pytest.fixture
 def no_broadcast(configure):
     """Makes every table count as too large to broadcast, as on a cluster most are."""

@@ -31,13 +31,14 @@ def test_every_command_has_help(capsys, command):
     assert command.__doc__.split()[0] in capsys.readouterr().out
 
 
-def test_an_analysts_session(spark, run, tiny_dir, tmp_path):
+def test_an_analysts_session(spark, run, tiny_dir, tmp_path, scratch_left):
     there = f"--warehouse {tmp_path}/warehouse"
     assert "fact_distribucion" in run(f"deploy {there} --data {tiny_dir}")
     assert "'externo'" in run(f"enrich {there} --registry {tiny_dir}/facility_registry.parquet")
     run(f"score {there} --model {tiny_dir}/risk_trees.parquet --encoders {tiny_dir}/risk_rates.parquet")
     saved = run(f"show {there} --report risk_distribution --save {tmp_path}/out").strip()
     assert read_text_csv(spark, saved).count() == 3
+    assert scratch_left() == []
 
 
 def test_from_a_raw_csv_file_to_a_new_mart(run, warehouse, tmp_path):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from supplymart.errors import ConcurrentChange, JobError, MissingInput
 from supplymart.jobs.loading import append_unseen, upsert_into
 from supplymart.schemas import RAW_DISPATCH, REQUEST
+from supplymart.session import side_by_side
 from supplymart.sources import scratch
 from supplymart.sources.csv_files import read_text_csv, read_typed_csv, write_csv
 from supplymart.sources.feeds import read_drop, read_feed, read_registry
@@ -163,3 +164,23 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(JobError, match="spark.checkpoint.dir"):
         scratch.shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_scope_frees_its_own_intermediates_from_any_thread_even_on_failure(spark, scratch_left):
+    lasting = scratch.materialize(spark.range(3), "lasting")
+    with scratch.scratch_scope():
+        outer = scratch.materialize(lasting, "outer")
+        with pytest.raises(JobError), scratch.scratch_scope():
+            side_by_side(spark, lambda label: scratch.materialize(outer, label), ["left", "right"])
+            assert scratch_left() == ["lasting", "left", "outer", "right"]
+            raise JobError("stopped by the test")
+        assert scratch.materialize(outer, "later").count() == 3
+        assert scratch_left() == ["lasting", "later", "outer"]
+    assert scratch_left() == ["lasting"] and lasting.count() == 3
+
+
+def test_an_iteration_keeps_only_its_latest_state(spark, scratch_left):
+    generations, state = scratch.Generations("state"), spark.range(1)
+    for _ in range(3):
+        state = generations.advance(state.withColumn("id", F.col("id") + 1))
+    assert rows_of(state) == [(3,)] and scratch_left() == ["state"]
