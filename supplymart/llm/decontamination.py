@@ -1,12 +1,14 @@
 """Finding passages of benchmark items in documents, by a prefix-filtered set join (Xiao et al., WWW 2008).
 
-Each window of an item is a set of word shingles, ordered by how rare they are in the whole corpus. A document must
-hold all of them, so the necessary prefix is the rarest alone. Documents are joined to the windows on that shingle, a
-candidate must be long enough and have room for the window around the shingle's position, and its words there are then
-compared with the window's. A Bloom filter of bounded size keeps all other shingles of the corpus out of the join.
+Each window of an item is a set of word shingles with their places, ordered by how rare they are in the whole corpus.
+A document that may lack m of them must hold one of the m + 1 rarest, which are the necessary prefix; for a verbatim
+copy that is the rarest alone. Documents are joined to the windows on those shingles, a candidate must be long enough
+and have room for the window around the shingle's position, and its words there are then compared with the window's. A
+Bloom filter of bounded size keeps all other shingles of the corpus out of the join.
 """
 
 from collections.abc import Iterator
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from supplymart.operators.joins import balanced_join
 from supplymart.sources.scratch import materialize
 
 WINDOW_WORDS = 10
+VERBATIM = 1.0
 
 _SHINGLE_WORDS = 4
 _WORD_BYTES = ASCII_ALPHANUMERIC + BEYOND_ASCII
@@ -27,18 +30,22 @@ _SPACED = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(256)
 _PROBES = "array<struct<shingle: bigint, position: bigint, context_start: bigint, context: string>>"
 
 
-def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+def find_contamination(
+    documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, min_containment: float = VERBATIM
+) -> DataFrame:
     """Per row: `doc_id`, `n_words`, `n_hit`, the hit `spans` of words (`start` from 0, `end` past it) and `item_ids`.
 
     `benchmark` has `item_id` and `text`. A-Z are lower-cased, and ASCII characters other than letters and digits
     divide words. A window is `window_words` consecutive words of an item, or the whole of a shorter item, and a word
-    is hit if it lies inside an occurrence of any window.
+    is hit if it lies inside an occurrence of any window: as many words of the document, which have `min_containment` of
+    the window's four-word shingles in the same places. Long windows and a containment below 1 find items in which
+    names or numbers were exchanged.
 
     A null text has no words on either side. Repeated documents, and those without an id, each get their own row. An
     item id is listed once; an item without one still hits words. Other columns are ignored. No documents give no rows,
     and an empty benchmark hits nothing. Bytes that are not UTF-8 are read as U+FFFD.
     """
-    scanned, hits = _scan_and_match(documents, benchmark, window_words)
+    scanned, hits = _scan_and_match(documents, benchmark, window_words, min_containment)
     return balanced_join(scanned.select("key", "n_words"), hits, "key", "left", hot_keys=()).select(
         "key.doc_id",
         "n_words",
@@ -48,20 +55,26 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, min_containment: float = VERBATIM
+) -> DataFrame:
     """The rows, with all their columns and as often as they came, in which `find_contamination` hits no word."""
-    _, hits = _scan_and_match(documents, benchmark, window_words)
+    _, hits = _scan_and_match(documents, benchmark, window_words, min_containment)
     keyed = documents.select(document_key().alias("key"), F.struct("*").alias("row"))
     return balanced_join(keyed, hits.select("key"), "key", "left_anti", hot_keys=()).select("row.*")
 
 
-def _scan_and_match(documents: DataFrame, benchmark: DataFrame, window_words: int) -> tuple[DataFrame, DataFrame]:
+def _scan_and_match(
+    documents: DataFrame, benchmark: DataFrame, window_words: int, min_containment: float
+) -> tuple[DataFrame, DataFrame]:
     if window_words < 1:
         raise ValueError("a window must have at least one word")
+    if not 0 < min_containment <= 1:
+        raise ValueError("the containment must be above 0 and at most 1")
     texts = documents.select(document_key().alias("key"), valid_text(F.col("text")).alias("text"))
     windows = materialize(_windows(benchmark, window_words), "windows")
     sizes = [row[0] for row in windows.select(F.least("length", F.lit(_SHINGLE_WORDS))).distinct().collect()]
-    prefixes = materialize(_prefixes(windows, texts, sizes), "prefixes")
+    prefixes = materialize(_prefixes(windows, texts, sizes, min_containment), "prefixes")
     scanned = materialize(_probe(texts, BloomFilter.of(prefixes, "shingle"), sizes, window_words), "probes")
     return scanned, materialize(_hits(_occurrences(scanned, prefixes)), "hits")
 
@@ -108,8 +121,8 @@ def _passing(words: Words, wanted: BloomFilter, sizes: list[int]) -> np.ndarray:
     return shingles[:, np.argsort(shingles[0], kind="stable")]
 
 
-def _prefixes(windows: DataFrame, texts: DataFrame, sizes: list[int]) -> DataFrame:
-    """Each window with its rarest `shingle` and that shingle's `offset` in it."""
+def _prefixes(windows: DataFrame, texts: DataFrame, sizes: list[int], min_containment: float) -> DataFrame:
+    """Each `shingle` of a window's prefix with its `offset` there, and how many shingles an occurrence `may_lack`."""
     members = windows.select("window", F.posexplode("shingles").alias("offset", "shingle"))
     wanted = BloomFilter.of(members.select("shingle").distinct(), "shingle")
 
@@ -121,9 +134,14 @@ def _prefixes(windows: DataFrame, texts: DataFrame, sizes: list[int]) -> DataFra
 
     counted = texts.select("text").mapInArrow(count, "shingle bigint, uses bigint")
     uses = materialize(counted.groupBy("shingle").agg(F.sum("uses").alias("uses")), "shingles")
-    rarest = F.min(F.struct(F.coalesce("uses", F.lit(0)), "shingle", "offset")).alias("rarest")
-    chosen = balanced_join(members, uses, "shingle", "left").groupBy("window").agg(rarest)
-    return windows.join(chosen, "window").select("rarest.shingle", "rarest.offset", "window", "length", "item_ids")
+    # A window has no more shingles than words. Those that the corpus never uses have a null count and come first.
+    by_rarity = F.sort_array(F.collect_list(F.struct("uses", "shingle", "offset"))).alias("by_rarity")
+    ordered = balanced_join(members, uses, "shingle", "left").groupBy("window").agg(by_rarity)
+    # In decimals, since 1 - 0.8 is less than 0.2 in doubles.
+    may_lack = F.floor(F.size("shingles") * F.lit(1 - Decimal(str(min_containment)))).cast("int")
+    allowed = windows.join(ordered, "window").withColumn("may_lack", may_lack)
+    prefix = F.slice("by_rarity", 1, F.col("may_lack") + 1)
+    return allowed.select("window", "length", "may_lack", "item_ids", F.inline(prefix)).where(F.col("uses") > 0)
 
 
 def _probe(texts: DataFrame, wanted: BloomFilter, sizes: list[int], window_words: int) -> DataFrame:
@@ -147,17 +165,31 @@ def _probe(texts: DataFrame, wanted: BloomFilter, sizes: list[int], window_words
 
 
 def _occurrences(scanned: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """`key`, `start`, `length` and `item_ids` of every occurrence of a window."""
+    """`key`, `start`, `length` and `item_ids` of every occurrence of a window, once per prefix shingle in it."""
     candidates = balanced_join(scanned.select("key", "n_words", F.inline("probes")), prefixes, "shingle")
     start = F.col("position") - F.col("offset")
     long_enough = F.col("n_words") >= F.col("length")
     has_room = (start >= F.col("context_start")) & (start + F.col("length") <= F.col("n_words"))
     in_context = (start - F.col("context_start") + 1).cast("int")
     covered = F.slice(F.split("context", " "), in_context, F.col("length").cast("int"))
-    verified = candidates.where(F.when(long_enough & has_room, F.array_join(covered, " ") == F.col("window")))
+    contained = _shingles_lacking(covered, F.split("window", " "), F.col("length")) <= F.col("may_lack")
+    verified = candidates.where(F.when(long_enough & has_room, contained))
     return verified.select("key", start.alias("start"), "length", "item_ids")
 
 
+def _shingles_lacking(found: Column, wanted: Column, length: Column) -> Column:
+    """How many shingles of two runs of `length` words differ: those that end no run of enough equal words."""
+    size = F.least(length, F.lit(_SHINGLE_WORDS))
+
+    def count(before: Column, is_equal: Column) -> Column:
+        run = F.when(is_equal, before["run"] + 1).otherwise(0)
+        return F.struct(run.alias("run"), (before["held"] + (run >= size).cast("int")).alias("held"))
+
+    none = F.struct(F.lit(0).alias("run"), F.lit(0).alias("held"))
+    equal = F.zip_with(found, wanted, lambda ours, theirs: ours == theirs)
+    return length - size + 1 - F.aggregate(equal, none, count)["held"]
+
+
 def _hits(occurrences: DataFrame) -> DataFrame:
     """One row per contaminated document. What is gathered for it is bounded by its words and the benchmark."""
     gathered = occurrences.groupBy("key").agg(

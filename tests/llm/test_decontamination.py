@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from supplymart.llm.bloom import BloomFilter
 from supplymart.llm.decontamination import drop_contaminated, find_contamination
 from tests.building import frame
 from tests.comparing import assert_rows, rows_of
-from tests.llm.corpora import ODD_ROWS, documents, no_documents, odd_documents, sql_rows
+from tests.llm.corpora import ODD_ROWS, documents, no_documents, odd_documents, prose, sql_rows
 
 
 def benchmark(spark, items):
@@ -51,6 +52,35 @@ def test_dense_overlaps_are_found_even_if_the_filter_is_full(spark, monkeypatch,
         assert row.n_hit == len(hit)
 
 
+def every_alignment(text, items, size, containment):
+    words, hit, found = words_of(text), set(), set()
+    for item_id, item in enumerate(map(words_of, items)):
+        length = min(size, len(item))
+        span = min(length, 4)
+        for ours, theirs in product(range(len(words) - length + 1), range(len(item) - length + 1)):
+            held = [words[ours + at :][:span] == item[theirs + at :][:span] for at in range(length - span + 1)]
+            if sum(held) / len(held) >= containment:
+                hit.update(range(ours, ours + length))
+                found.add(item_id)
+    return sorted(hit), sorted(found)
+
+
+@pytest.mark.parametrize(("size", "containment"), [(100, 0.8), (12, 0.5), (8, 0.01)])
+def test_copies_with_exchanged_words_are_found_down_to_the_containment(spark, size, containment):
+    chance = random.Random(size)
+    # One exchanged word leaves an item of 23 words exactly 16 of its 20 shingles.
+    items = [prose(seed, words) for seed, words in enumerate((3, 9, 23, 23, 40))] + [prose(5, 20, "a")]
+
+    def edited(item):
+        return " ".join("other" if chance.random() < 0.07 else word for word in item.split())
+
+    texts = [f"{prose(100 + n, n % 4)} {edited(chance.choice(items))} {prose(200 + n, n % 3)}" for n in range(90)]
+    rows = find_contamination(documents(spark, texts), benchmark(spark, enumerate(items)), size, containment).collect()
+    found = [([word for span in row.spans for word in range(*span)], row.item_ids) for row in sorted(rows)]
+    assert found == [every_alignment(text, items, size, containment) for text in texts]
+    assert found != [every_alignment(text, items, size, 1) for text in texts]
+
+
 def test_the_query_matches_its_sql(spark, sample_dir):
     expected = sql_rows(queries.BENCHMARK_CONTAMINATION_SQL, sample_dir)
     assert any(row[-1] for row in expected)
