@@ -21,7 +21,7 @@ from supplymart.llm.toxicity import drop_toxic, train_toxicity
 from supplymart.operators.sizing import spread
 from supplymart.session import build_session
 from supplymart.sources.filesystem import OwnFolder
-from supplymart.sources.scratch import shared_root, written_copy
+from supplymart.sources.scratch import scratch_scope, shared_root, written_copy
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -81,12 +81,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents.
 
     Each result is written as Parquet under the session's checkpoint folder and read back for the next stage, and is
-    removed once that stage has written its own.
+    removed once that stage has written its own. So are a stage's intermediates, which leaves only the last result.
     """
     docs, consumed = Corpus(spark, sf_dir).read("documents"), None
     for name, stage in STAGES:
         folder = OwnFolder(spark, shared_root(spark), name)
-        docs = written_copy(stage(spark, spread(docs, "doc_id"), sf_dir), folder.path)
+        with scratch_scope():
+            docs = written_copy(stage(spark, spread(docs, "doc_id"), sf_dir), folder.path)
         if consumed:
             consumed.discard()
         consumed = folder
