@@ -27,9 +27,10 @@ def test_each_stage_removes_what_was_planted_for_it_and_clean_documents_stay(spa
     assert (122, 1) in pieces
 
 
-def test_most_of_the_given_corpus_stays(spark, tiny_dir):
+def test_most_of_the_given_corpus_stays_and_only_the_result_takes_up_space(spark, tiny_dir, scratch_left):
     kept = corpus_pipeline.run(spark, tiny_dir).where("piece = 0").count()
     assert 0.7 < kept / len(table(tiny_dir, "documents")) < 0.95
+    assert scratch_left() == ["best_fit_packing"]
 
 
 @pytest.mark.parametrize("make", [odd_documents, no_documents])
