@@ -25,10 +25,12 @@ BLOCK_QUERIES = 8192
 BLOCK_ROWS = 16_384
 
 _SCORES_AT_ONCE = 2**21
+# Fastest first, each with a bound on the product of two norms below which every partial sum of a score is exact.
+_NUMBER_TYPES = {np.float32: 2**23, np.float64: 2**52, np.int64: 2**62}
 # Distances on the unit sphere are off by far less than this, so a bound widened by it loses no tie.
 _ROUNDING = 1e-5
 _QUERY_ROUTE = "cell bigint, group bigint, parts bigint, slices bigint"
-_DATA_ROUTE = f"{_QUERY_ROUTE}, least_distance double"
+_DATA_ROUTE = f"{_QUERY_ROUTE}, least_distance double, greatest_distance double"
 _RESULT = "query_id bigint, rank int, vec_id bigint, score bigint"
 
 
@@ -57,7 +59,7 @@ def top_inner_products(
     (asked, query_width, query_norm), (rows, data_width, data_norm) = _extent(queries), _extent(data)
     if not asked or not rows:
         return literal_rows(spark, [], _RESULT)
-    if query_norm * data_norm >= 2**62:
+    if query_norm * data_norm >= _NUMBER_TYPES[np.int64]:
         raise ValueError("the vectors are too long for their inner products to fit 64 bits")
 
     sphere = _Sphere(max(query_width, data_width), data_norm or 1.0)
@@ -75,10 +77,10 @@ def top_inner_products(
     # Both route tables are bounded: the first by MAX_PIVOTS rows, the second by its square.
     asking = queries.join(F.broadcast(query_routes), "cell")
     asking = asking.select("group", own("parts").alias("part"), every("slices").alias("slice"), "vec_id", "vector")
-    serving = data.join(F.broadcast(data_routes), "cell").where(F.col("distance") >= F.col("least_distance"))
+    in_reach = F.col("distance").between(F.col("least_distance"), F.col("greatest_distance"))
+    serving = data.join(F.broadcast(data_routes), "cell").where(in_reach)
     serving = serving.select("group", every("parts").alias("part"), own("slices").alias("slice"), "vec_id", "vector")
-    # Doubles multiply much faster than integers, and are exact up to 2 ** 53.
-    number_type = np.float64 if query_norm * data_norm < 2**52 else np.int64
+    number_type = next(kind for kind, exact_below in _NUMBER_TYPES.items() if query_norm * data_norm < exact_below)
 
     def solve(block_of_queries: pa.Table, block_of_data: pa.Table) -> pa.Table:
         return _best_in_block(block_of_queries, block_of_data, k, sphere.width, number_type)
@@ -174,26 +176,29 @@ def _groups(counts: np.ndarray, between: np.ndarray, block_queries: int) -> Iter
 def _routes(
     queries: DataFrame, data: DataFrame, pivots: np.ndarray, k: int, block_queries: int, block_rows: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The group of each cell's queries, and the groups that need a cell's rows from some distance outwards.
+    """The group of each cell's queries, and the groups that need a cell's rows in some ring around its pivot.
 
     A group's queries are dealt into `parts` and its rows into `slices`, and each part meets each slice.
     """
     spark, between = data.sparkSession, _distances(pivots, pivots)
     (asked, query_radii), (stored, data_radii) = _summary(queries, len(pivots)), _summary(data, len(pivots))
     kth_distance = query_radii + _reach(data, between, k)
-    # A row at distance d from pivot j is at least between[i, j] - query_radii[i] - d away from any query of cell i.
-    least = between - (query_radii + kth_distance + _ROUNDING)[:, None]
+    # A row that serves a query of cell i lies within limit[i] of that pivot. If it is at distance d from its own
+    # pivot j, it is at least between[i, j] - d away from pivot i, and at least d, since its own is the nearest.
+    limit = (query_radii + kth_distance + _ROUNDING)[:, None]
+    touching = between <= 2 * limit
+    least, greatest = np.where(touching, between - limit, np.inf), np.where(touching, limit, 0)
 
     groups = list(_groups(asked, between, block_queries))
     query_routes, data_routes = [], []
     for group, cells in enumerate(groups):
-        bounds = least[cells].min(axis=0)
-        needed = np.flatnonzero((stored > 0) & (data_radii >= bounds))
+        inner, outer = least[cells].min(axis=0).tolist(), greatest[cells].max(axis=0).tolist()
+        needed = np.flatnonzero((stored > 0) & (data_radii >= inner))
         parts = math.ceil(asked[cells].sum() / block_queries)
         for_all_cores = math.ceil(spark.sparkContext.defaultParallelism / (len(groups) * parts))
         slices = max(math.ceil(stored[needed].sum() / block_rows), for_all_cores)
         query_routes += [(cell, group, parts, slices) for cell in cells.tolist()]
-        data_routes += [(cell, group, parts, slices, float(bounds[cell])) for cell in needed.tolist()]
+        data_routes += [(cell, group, parts, slices, inner[cell], outer[cell]) for cell in needed.tolist()]
     return literal_rows(spark, query_routes, _QUERY_ROUTE), literal_rows(spark, data_routes, _DATA_ROUTE)
 
 
@@ -206,10 +211,17 @@ def _best_in_block(queries: pa.Table, data: pa.Table, k: int, width: int, number
     found = [np.empty((3, 0), np.int64)]
     for start in range(0, len(asked) if keep else 0, step):
         scores = asked[start : start + step] @ stored.T
-        last = np.partition(scores, -keep, axis=1)[:, [-keep]]
-        better, tied = scores > last, scores == last
-        free = keep - better.sum(axis=1, keepdims=True)
-        row, column = np.nonzero(better | tied & (tied.cumsum(axis=1, dtype=np.int32) <= free))
+        row, column = _highest(scores, keep)
         found.append(np.stack([query_ids[start + row], data_ids[column], scores[row, column].astype(np.int64)]))
     best = np.hstack(found)
     return pa.table(list(best[:, best[0] != best[1]]), ["query_id", "vec_id", "score"])
+
+
+def _highest(scores: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the `keep` highest scores of each row. Ties go to the first columns."""
+    last = np.partition(scores, -keep, axis=1)[:, [-keep]]
+    chosen = scores >= last
+    for row in np.flatnonzero([np.count_nonzero(one) > keep for one in chosen]):
+        tied = np.flatnonzero(scores[row] == last[row])
+        chosen[row, tied[keep - np.count_nonzero(chosen[row]) :]] = False
+    return np.divmod(np.flatnonzero(chosen), scores.shape[1])

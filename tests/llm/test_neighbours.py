@@ -30,11 +30,20 @@ def clustered(count):
     return (centres[chance.integers(12, size=count)] + chance.normal(0, 2, (count, 8))).astype(int)
 
 
+def with_strays(count):
+    strays = np.random.default_rng(5).normal(size=(count, 8))
+    strays *= 1000 / np.linalg.norm(strays, axis=1, keepdims=True)
+    return np.where(np.arange(count)[:, None] % 7 == 1, strays.astype(int), clustered(count))
+
+
 SHAPES = {
     "clusters": clustered(600),
+    "clusters and strays": with_strays(600),
     "lengths far apart": np.random.default_rng(2).integers(-9, 10, (600, 3)) * np.arange(600)[:, None],
     "ties and zeros": np.random.default_rng(3).integers(-1, 2, (600, 2)),
     "a third alike": np.where(np.arange(600)[:, None] % 3, clustered(600), 7),
+    "at the edge of floats": 1440 + np.random.default_rng(4).integers(0, 3, (600, 4)),
+    "beyond floats": 2**12 + np.random.default_rng(4).integers(0, 3, (600, 4)),
     "beyond doubles": 2**29 + np.random.default_rng(4).integers(0, 3, (600, 4)),
 }
 
@@ -56,6 +65,21 @@ def test_far_cells_are_not_sent_to_a_group(spark, monkeypatch):
     assert len(pairs) < 0.3 * len(cells) * len(groups)
 
 
+def test_strays_far_from_their_own_pivot_are_not_sent_to_queries_in_clusters(spark, monkeypatch):
+    sent, plan = [], neighbours._routes
+
+    def watched(asked, placed, *settings):
+        routes = plan(asked, placed, *settings)
+        copies = placed.join(routes[1], "cell").where("distance BETWEEN least_distance AND greatest_distance")
+        sent.extend(row.vec_id for row in copies.collect())
+        return routes
+
+    monkeypatch.setattr(neighbours, "_routes", watched)
+    stored = vectors(spark, enumerate(with_strays(2800).tolist()))
+    top_inner_products(stored.where("vec_id % 7 = 0"), stored, 3, block_queries=40)
+    assert sent and sum(vec_id % 7 == 1 for vec_id in sent) < 40
+
+
 def test_the_query_matches_its_sql(spark, sample_dir):
     assert_rows(queries.nearest_embeddings(spark, sample_dir), sql_rows(queries.NEAREST_EMBEDDINGS_SQL, sample_dir))
 
