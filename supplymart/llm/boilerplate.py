@@ -2,13 +2,14 @@
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplymart.operators.joins import balanced_join
 from supplymart.sources.scratch import materialize
 
-BOILERPLATE_RATIO = 0.05
+BOILERPLATE_RATIO = 0.01
+SITEWIDE_RATIO = 0.05
 MIN_PAGES = 5
 
 
@@ -23,6 +24,10 @@ def strip_boilerplate(
     is not above it. Every row is a page, even if it is repeated or its text is null. A page without a host is left
     alone, a null text stays null, and a page of nothing but boilerplate stays with an empty text. All rows and
     columns come back; no rows give no rows. Bytes that are not UTF-8 come back as U+FFFD.
+
+    Copies of an article repeat its lines too, and should keep them. A page is taken for a copy if such frequent lines
+    are more than half of its bytes. A line stays if half or more of its pages are copies and the others alone are too
+    few. Lines on more than SITEWIDE_RATIO of the host's pages are never spared so, nor do they weigh in a page's bytes.
     """
     wrapped = pages.select(host.alias("host"), F.struct("*").alias("page"))
     by_host = _boilerplate_by_host(pages.select(host.alias("host"), "text"), ratio, min_pages)
@@ -35,26 +40,58 @@ def strip_boilerplate(
     return cleaned.select(F.col("page").withField("text", F.col("cleaned")).alias("page")).select("page.*")
 
 
+def _trimmed_lines(text: Column) -> Column:
+    return F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
+
+
 def _line_keys(text: Column) -> Column:
     """A 64-bit hash of the host with each line, and null for a blank line."""
-    trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
-    return F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64("host", line)))
+    return F.transform(_trimmed_lines(text), lambda line: F.when(line != "", F.xxhash64("host", line)))
 
 
 def _boilerplate_by_host(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
     """`host` and the keys of its `boilerplate`: fewer than its mean lines per page / `ratio`, however large it is.
 
-    Only hashes are shuffled, after each task has counted its own, and a host's lines are spread over all tasks.
+    Only hashes and sizes are shuffled, and a host's lines are spread over all tasks.
     """
     if not 0 < ratio <= 1:
         raise ValueError("the ratio must be above 0 and at most 1")
-    hosted = pages.where(F.col("host").isNotNull())
-    totals = materialize(hosted.groupBy("host").agg(F.count("*").alias("total")), "hosts")
-    lines = hosted.select("host", F.explode_outer(F.array_distinct(_line_keys(F.col("text")))).alias("line"))
-    counted = lines.where(F.col("line").isNotNull()).groupBy("host", "line").agg(F.count("*").alias("pages"))
+
+    def are_many(count: str) -> Column:
+        return (F.col(count) >= min_pages) & (F.col(count) / F.col("total") > ratio)
+
+    outlines = _outlines(pages.where(F.col("host").isNotNull()))
+    totals = materialize(outlines.groupBy("host").agg(F.count("*").alias("total")), "hosts")
+    sized = outlines.withColumn("page_size", F.aggregate("lines.size", F.lit(0), lambda so_far, size: so_far + size))
+    lines = sized.select("host", "page", "page_size", F.inline("lines"))
+    counted = lines.groupBy("host", "line").agg(F.count("*").alias("pages"))
     repeated = materialize(counted.where(F.col("pages") >= min_pages), "lines")
-    common = balanced_join(repeated, totals, "host").where(F.col("pages") / F.col("total") > ratio)
-    return materialize(common.groupBy("host").agg(F.collect_list("line").alias("boilerplate")), "boilerplate")
+    common = balanced_join(repeated, totals, "host").where(are_many("pages"))
+    common = materialize(common.withColumn("is_sitewide", F.col("pages") / F.col("total") > SITEWIDE_RATIO), "lines")
+
+    found = balanced_join(lines, common, ["host", "line"], salt_by=["page"]).withColumn("is_copy", _is_copy())
+    judged = found.groupBy(*common.columns).agg(F.count_if(~F.col("is_copy")).alias("originals"))
+    boilerplate = judged.where(F.col("is_sitewide") | are_many("originals") | (2 * F.col("originals") > F.col("pages")))
+    return materialize(boilerplate.groupBy("host").agg(F.collect_list("line").alias("boilerplate")), "boilerplate")
+
+
+def _outlines(pages: DataFrame) -> DataFrame:
+    """Each page's `host`, a number as `page`, and the key and `size` of each of its distinct `lines`."""
+    lines = F.transform(
+        F.array_remove(F.array_distinct(_trimmed_lines(F.col("text"))), ""),
+        lambda line: F.struct(F.xxhash64("host", line).alias("line"), F.octet_length(line).alias("size")),
+    )
+    numbered = pages.select("host", F.monotonically_increasing_id().alias("page"), lines.alias("lines"))
+    return materialize(numbered, "outlines")
+
+
+def _is_copy() -> Column:
+    """For the repeated lines of pages: whether they are most of the page, sitewide lines aside."""
+
+    def size_of(chosen: Column) -> Column:
+        return F.sum(F.when(chosen, F.col("size")).otherwise(0)).over(Window.partitionBy("page"))
+
+    return 2 * size_of(~F.col("is_sitewide")) > F.col("page_size") - size_of(F.col("is_sitewide"))
 
 
 def _are_among(keys: pa.Array, boilerplate: pa.Array) -> pa.Array:

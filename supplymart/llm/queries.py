@@ -64,9 +64,16 @@ WITH split AS (
     FROM (SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS place FROM split)
 ), totals AS (
     SELECT source, count(*) AS total FROM documents GROUP BY source
+), counted AS (
+    SELECT *, count(*) OVER (PARTITION BY source, content) AS pages
+    FROM (SELECT DISTINCT doc_id, source, content FROM lines WHERE content <> '') JOIN totals USING (source)
+), copies AS (
+    SELECT doc_id FROM counted WHERE pages < 5 OR 20 * pages <= total GROUP BY doc_id
+    HAVING 2 * sum(strlen(content)) FILTER (pages >= 5 AND 100 * pages > total) > sum(strlen(content))
 ), boilerplate AS (
-    SELECT source, content FROM lines JOIN totals USING (source) WHERE content <> '' GROUP BY source, content, total
-    HAVING count(DISTINCT doc_id) >= 5 AND 20 * count(DISTINCT doc_id) > total
+    SELECT source, content FROM counted
+    WHERE pages >= 5 AND 100 * pages > total AND (20 * pages > total OR doc_id NOT IN (FROM copies))
+    GROUP BY source, content, pages, total HAVING count(*) >= 5 AND 100 * count(*) > total OR 2 * count(*) > pages
 ), kept AS (
     SELECT doc_id, string_agg(line, chr(10) ORDER BY place) AS rest
     FROM lines ANTI JOIN boilerplate USING (source, content) GROUP BY doc_id

@@ -7,7 +7,7 @@ from supplymart.llm import queries
 from supplymart.llm.boilerplate import strip_boilerplate
 from tests.building import frame
 from tests.comparing import assert_rows, rows_of
-from tests.llm.corpora import no_documents, odd_documents, sql_rows
+from tests.llm.corpora import no_documents, odd_documents, prose, sql_rows
 
 
 def stripped(spark, pages, **limits):
@@ -43,6 +43,24 @@ def test_a_small_host_keeps_its_lines(spark):
     assert stripped(spark, pages) == ["Menu"] * 4 + [""] * 5
 
 
+def test_a_footer_on_a_few_pages_in_a_hundred_goes(spark):
+    bodies = [prose(seed, 1 if seed == 10 else 30) for seed in range(1000)]
+    footers = ["\nRare"] * 10 + ["\nShare this"] * 11 + ["\nSubscribe"] * 48 + [""] * 931
+    pages = [("http://a.example", body + footer) for body, footer in zip(bodies, footers)]
+    assert stripped(spark, pages) == [f"{body}\nRare" for body in bodies[:10]] + bodies[10:]
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_exact_and_near_copies_keep_their_text_and_lose_their_footers(spark, configure, threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    first, second, third = ("\n".join(prose(seed + line, 20) for line in range(4)) for seed in (1000, 2000, 3000))
+    bodies = [first] * 6 + [second] * 25 + [prose(4000, 20)] * 12 + [f"{third} {number}" for number in range(15)]
+    bodies += [prose(seed, 30) for seed in range(500 - len(bodies))]
+    menu, with_footer = prose(5000, 200), {*range(6), *range(100, 110)}
+    texts = [f"{menu}\n{body}" + "\nSubscribe" * (n in with_footer) for n, body in enumerate(bodies)]
+    assert stripped(spark, [("http://a.example", text) for text in texts]) == bodies
+
+
 def test_very_many_boilerplate_lines_on_one_page(spark):
     common, own = "\n".join(map(str, range(100_000))), list("abcde")
     assert stripped(spark, [("http://a.example", f"{common}\n{line}") for line in own]) == own
