@@ -18,7 +18,7 @@ from supplymart.plans import landing
 from supplymart.plans.landing import DEFAULT_RULES, CleaningRules
 from supplymart.schemas import FILE_IDENTITY
 from supplymart.sources import filesystem
-from supplymart.sources.landing import csv_files, list_folder, store, with_bytes
+from supplymart.sources.landing import csv_files, list_folder, store, store_parts, with_lengths
 from supplymart.sources.scratch import materialize
 from supplymart.sources.table import Table
 from supplymart.sources.warehouse import Warehouse
@@ -53,7 +53,7 @@ def pending_files(outcomes: Table, files: DataFrame) -> DataFrame:
 
 
 def write_cleaned_files(warehouse: Warehouse, files: DataFrame, rules: CleaningRules, folder: str) -> DataFrame:
-    """Write each file's cleaned copy under `folder`, and its archived original, in a single pass.
+    """Write each file's cleaned copy under `folder`, and its archived original.
 
     The returned outcomes are not yet recorded, so the files stay pending until `record_outcomes` is called.
     """
@@ -63,17 +63,21 @@ def write_cleaned_files(warehouse: Warehouse, files: DataFrame, rules: CleaningR
         name = F.regexp_replace("file_name", r"[/\x00]", "_")
         return F.when(F.col("failure").isNull(), F.concat(F.lit(f"{parent}/"), "file_id", F.lit(f"/{prefix}"), name))
 
-    outputs = landing.parse_files(with_bytes(files), rules).select(
+    is_listing = "file_bytes" not in files.columns
+    outputs = landing.parse_files(files, rules).select(
         *FILE_IDENTITY,
         *landing.outcome_columns(),
-        F.length("file_bytes").cast("bigint").alias("length"),
+        "length" if is_listing else F.length("file_bytes").cast("bigint").alias("length"),
         target(folder, "CLEAN_").alias("cleaned_path"),
         target(f"{warehouse.root}/files/archive", f"{date.today():%Y%m%d}_").alias("archive_path"),
         landing.cleaned_text().cast("binary").alias("cleaned_bytes"),
-        "file_bytes",
+        *(["path", "part"] if is_listing else ["file_bytes"]),
     )
     # The archive has the longer name, so a name that is too long is refused before anything is written.
-    stored = store(outputs, {"archive_path": "file_bytes", "cleaned_path": "cleaned_bytes"})
+    if is_listing:
+        stored = store_parts(outputs, "archive_path", "cleaned_bytes", "cleaned_path")
+    else:
+        stored = store(outputs, {"archive_path": "file_bytes", "cleaned_path": "cleaned_bytes"})
     is_written = F.col("unwritten").isNull()
     outcomes = stored.withColumns({
         **{name: F.when(is_written, F.col(name)) for name in _ONLY_IF_CLEANED},
@@ -86,8 +90,8 @@ def write_cleaned_files(warehouse: Warehouse, files: DataFrame, rules: CleaningR
 def read_cleaned_files(outcomes: DataFrame) -> DataFrame:
     """The cleaned copies that the outcomes name, parsed."""
     written = outcomes.where(F.col("cleaned_path").isNotNull())
-    listing = written.select(*FILE_IDENTITY, "length", F.col("cleaned_path").alias("path"))
-    return landing.parse_cleaned_files(with_bytes(listing))
+    listing = with_lengths(written.select(*FILE_IDENTITY, F.col("cleaned_path").alias("path")))
+    return landing.parse_cleaned_files(materialize(listing, "files"))
 
 
 def record_outcomes(table: Table, outcomes: DataFrame) -> None:
@@ -98,5 +102,5 @@ def record_outcomes(table: Table, outcomes: DataFrame) -> None:
 def quarantine_overlong_records(warehouse: Warehouse, files: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Table:
     """Keep the records that the cleaner skips or fails on, so that they can be repaired and sent again."""
     table = warehouse.quarantine("landed_records")
-    append_unseen(table, landing.overlong_records(landing.parse_files(with_bytes(csv_files(files)), rules)))
+    append_unseen(table, landing.overlong_records(landing.parse_files(files, rules)))
     return table

@@ -12,7 +12,6 @@ from supplymart.operators.sizing import spread
 from supplymart.plans import dispatches, registry, requests
 from supplymart.plans.landing import DEFAULT_RULES, CleaningRules, parse_files
 from supplymart.sources.csv_files import read_typed_csv, write_csv
-from supplymart.sources.landing import csv_files, with_bytes
 from supplymart.sources.table import Table
 from supplymart.sources.warehouse import Warehouse
 
@@ -38,7 +37,7 @@ def stage_dispatch_files(
     warehouse: Warehouse, files: DataFrame, rules: CleaningRules = DEFAULT_RULES, strict: bool = False
 ) -> Table:
     """Stage the dispatch files among landed ones, given as a folder's listing or as a table with their bytes."""
-    return stage_dispatches(warehouse, dispatches.standardize(dispatches.from_files(_parsed(files, rules))), strict)
+    return stage_dispatches(warehouse, dispatches.standardize(dispatches.from_files(parse_files(files, rules))), strict)
 
 
 def stage_dispatches(warehouse: Warehouse, standard: DataFrame, strict: bool = False) -> Table:
@@ -65,20 +64,16 @@ def stage_registry_files(
     warehouse: Warehouse, files: DataFrame, rules: CleaningRules = DEFAULT_RULES, strict: bool = False
 ) -> Table:
     """Stage the registry files among landed ones."""
-    return stage_registry(warehouse, registry.from_files(_parsed(files, rules)), strict)
+    return stage_registry(warehouse, registry.from_files(parse_files(files, rules)), strict)
 
 
 def stage_request_files(warehouse: Warehouse, files: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Table:
     """Stage the order files among landed ones. Their fields stay text of any length, so no row is refused."""
     table = warehouse.staging(REQUESTS)
-    table.replace(requests.from_files(_parsed(files, rules)))
+    table.replace(requests.from_files(parse_files(files, rules)))
     return table
 
 
-def _parsed(files: DataFrame, rules: CleaningRules) -> DataFrame:
-    return parse_files(with_bytes(csv_files(files)), rules)
-
-
 def _load(warehouse: Warehouse, name: str, checked: DataFrame, strict: bool) -> Table:
     table = warehouse.staging(name)
     load_checked(checked, table, warehouse.quarantine(name), strict)

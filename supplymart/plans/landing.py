@@ -1,14 +1,14 @@
-"""From landed files, one row each, to their cleaned records.
+"""From landed files to their cleaned records.
 
-Every file is read under its own charset and header, and whatever is wrong with it stays its own outcome. The work
-per file is only to find the records worth keeping. They are then shared among all tasks, which split and sanitise
-the cells, so that a large file holds up a load as little as possible.
+Every file is read under its own charset and header, and whatever is wrong with it stays its own outcome. A listed
+file is read in blocks and judged in parts of about a block, so no task holds all of it. A file whose bytes are a
+table's cell is one part. The records worth keeping are then shared among all tasks, which split and sanitise the cells.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplymart.functions.charsets import decode, first_charset, has_bom
@@ -24,13 +24,14 @@ from supplymart.functions.delimited import (
 )
 from supplymart.functions.text import WHITE_SPACE, sanitize
 from supplymart.operators.columns import compute_once
-from supplymart.operators.joins import balanced_join
-from supplymart.operators.sizing import rebalance
+from supplymart.operators.joins import HotKeys, balanced_join
+from supplymart.operators.sizing import rebalance, spread
 from supplymart.operators.versions import earliest_per_key
 from supplymart.schemas import FILE_IDENTITY, FILE_POSITION
 from supplymart.sources.csv_files import MISSING_TOKENS
-from supplymart.sources.landing import csv_files, why_unread
+from supplymart.sources.landing import csv_files
 from supplymart.sources.scratch import materialize
+from supplymart.sources.source_files import BLOCK_BYTES, OPEN_QUOTE, read_source_files
 
 
 @dataclass(frozen=True)
@@ -50,12 +51,18 @@ DEFAULT_RULES = CleaningRules()
 WINDOWS_RULES = CleaningRules(charsets=("cp1252", "latin1"))
 
 _KEPT, _EMPTY, _TOO_LONG = 0, 1, 2
+_COUNTS = {"rows_bad": _TOO_LONG, "rows_dropped": _EMPTY, "rows_written": _KEPT}
+_UNOPENED, _NO_CHARSET, _NO_HEADER = "cannot be opened", "no charset fits", "no header"
 _RUN_OF_RECORDS = 100
 _EMPTY_RECORD_CHARACTERS = sorted(set("".join(MISSING_TOKENS) + WHITE_SPACE + ';"'))
 
 
 def parse_files(files: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The CSV files with `encoding`, `header`, `failure` (null if none) and `kept`, the records worth keeping."""
+    """The CSV files of a listing, or of a table that holds their bytes, with a row for each `part`; all have a part 0.
+
+    A row has its file's `encoding`, `header` and `failure` (null if none), as `kept` the part's records that are worth
+    keeping, and as `kept_before` the number of those in earlier parts.
+    """
     records, verdicts = F.col("records"), F.col("verdicts")
     sorted_out = compute_once(
         _split(csv_files(files), rules.charsets),
@@ -63,42 +70,39 @@ def parse_files(files: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
     )
     words = F.lit([word.lower() for word in rules.tolerant_words]).cast("array<string>")
     tolerant = F.exists(words, lambda word: F.lower("file_name").contains(word))
-    first_too_long = F.array_position(verdicts, _TOO_LONG)
+    first_too_long = F.col("first_too_long")
     failure = F.coalesce(
         "unreadable",
         F.when(~tolerant & (first_too_long > 0), F.format_string("record %d has too many fields", first_too_long)),
     )
     kept = F.filter(records, lambda _, position: verdicts[position] == _KEPT)
-    return sorted_out.withColumn("failure", failure).withColumn("kept", F.when(F.col("failure").isNull(), kept))
+    tallied = _tallied(sorted_out) if "file_bytes" in files.columns else _tallied_by_file(sorted_out)
+    return tallied.withColumn("failure", failure).withColumn("kept", F.when(F.col("failure").isNull(), kept))
 
 
 def parse_cleaned_files(files: DataFrame) -> DataFrame:
     """`header` and `kept` of files that the cleaner wrote. All their records count, and none may be missing."""
     damaged = F.raise_error(F.concat_ws(": ", F.lit("the cleaned copy is damaged"), "file_name", "unreadable"))
-    return _split(files, ["utf-8"]).withColumn("kept", F.coalesce("records", damaged))
+    parts = _split(files, ["utf-8"])
+    return parts.withColumns({"kept": F.coalesce("records", damaged), "kept_before": F.col("records_before")})
 
 
 def outcome_columns() -> list[Column]:
-    """For `parse_files`: what became of each file. A failed file has a reason and no counts."""
+    """For `parse_files`: what became of a part's whole file. A failed file has a reason and no counts."""
     cleaned = F.col("failure").isNull()
-
-    def counted(verdict: int) -> Column:
-        return F.when(cleaned, F.size("verdicts") - F.size(F.array_remove("verdicts", verdict))).cast("bigint")
-
     return [
         F.col("encoding"),
         F.when(cleaned, "cleaned").otherwise("failed").alias("status"),
-        counted(_TOO_LONG).alias("rows_bad"),
-        counted(_EMPTY).alias("rows_dropped"),
-        counted(_KEPT).alias("rows_written"),
+        *(F.when(cleaned, F.col(name)).alias(name) for name in _COUNTS),
         F.col("failure"),
     ]
 
 
 def cleaned_text() -> Column:
-    """For `parse_files`: the cleaned file, with its header untouched and one record per line."""
+    """For `parse_files`: a part's share of the cleaned file, which has its header untouched and one record per line."""
+    header = F.when(F.col("part") == 0, join_fields(F.col("header")))
     lines = F.transform("kept", lambda record: join_fields(_cells(record, F.size("header"))))
-    return F.array_join(F.concat(F.array(join_fields(F.col("header"))), lines, F.array(F.lit(""))), "\n")
+    return F.array_join(F.concat(F.array(header), lines, F.array(F.lit(""))), "\n")
 
 
 def cleaned_records(parsed: DataFrame) -> DataFrame:
@@ -134,6 +138,7 @@ def overlong_records(parsed: DataFrame) -> DataFrame:
         parsed.where(F.array_contains("verdicts", _TOO_LONG))
         .select(
             "file_id",
+            "records_before",
             F.size("header").alias("fields_expected"),
             F.when(F.col("failure").isNull(), "skipped").otherwise("file_failed").alias("action"),
             F.posexplode(overlong).alias("position", "record"),
@@ -141,7 +146,7 @@ def overlong_records(parsed: DataFrame) -> DataFrame:
         .where(F.col("record").isNotNull())
         .select(
             "file_id",
-            (F.col("position").cast("bigint") + 1).alias("source_record_no"),
+            (F.col("records_before") + F.col("position") + 1).alias("source_record_no"),
             "fields_expected",
             split_fields(F.col("record")).alias("fields"),
             "action",
@@ -177,13 +182,47 @@ def resent_files(files: DataFrame) -> DataFrame:
 
 
 def _split(files: DataFrame, charsets: Sequence[str]) -> DataFrame:
-    """Add `encoding`, and either `header` and `records` or the reason why the file is `unreadable`."""
+    """Each `part` with `encoding`, and either `header`, `records` and `records_before` or why it is `unreadable`."""
+    if "file_bytes" not in files.columns:
+        return _split_listed(files, charsets)
+    whole = _split_held(spread(files, "file_id"), charsets)
+    return whole.withColumns({"part": F.lit(0), "records_before": F.lit(0).cast("bigint")})
+
+
+def _split_listed(listing: DataFrame, charsets: Sequence[str]) -> DataFrame:
+    """Part 0 stands for the header, and each other has the records that begin in one block. Paths tell files apart."""
+    keyed = listing.select(*FILE_IDENTITY, "length", "path", F.xxhash64("path").alias("key"))
+    source = read_source_files(keyed.withColumn("file_id", F.col("key")), charsets, BLOCK_BYTES, bom_as_text=True)
+    records = source.records.withColumnRenamed("file_id", "key").withColumn("part", F.col("block") + 1)
+    described = source.files.withColumnRenamed("file_id", "key").drop(*FILE_IDENTITY)
+    found = records.groupBy("key").agg((F.count("*") - 1).alias("found"))
+    unreadable = (
+        F.when(F.col("failure").isin(_UNOPENED, OPEN_QUOTE), F.col("failure"))
+        .when(F.col("encoding").isNull(), _NO_CHARSET)
+        .when(F.col("records") < 0, _NO_HEADER)
+        .when(~F.col("records").eqNullSafe(F.col("found")), "changed while it was read")
+    )
+    files = keyed.join(described, "key").join(found, "key", "left")
+    files = materialize(files.select(*keyed.columns, "encoding", "header", unreadable.alias("unreadable")), "files")
+
+    runs = rebalance(records.where(F.col("record_no") > 0), "key", "part").groupBy("key", "part").agg(
+        (F.min("record_no") - 1).alias("records_before"),
+        F.sort_array(F.collect_list(F.struct("record_no", "record")))["record"].alias("records"),
+    )
+    readable = F.col("unreadable").isNull()
+    no_records = F.when(readable, F.array().cast("array<string>"))
+    heads = files.withColumns({"part": F.lit(0), "records_before": F.lit(0), "records": no_records})
+    others = balanced_join(runs, files.where(readable), "key", hot_keys=HotKeys(records, "key"), salt_by=["part"])
+    return heads.unionByName(others).drop("key")
+
+
+def _split_held(files: DataFrame, charsets: Sequence[str]) -> DataFrame:
     content, lines = F.col("file_bytes"), F.col("lines")
     unreadable = (
-        F.when(content.isNull(), why_unread(files))
-        .when(F.col("encoding").isNull(), "no charset fits")
-        .when(F.size(lines) == 0, "no header")
-        .when(is_cut_off(F.element_at(lines, -1)), "ends inside quotes")
+        F.when(content.isNull(), _UNOPENED)
+        .when(F.col("encoding").isNull(), _NO_CHARSET)
+        .when(F.size(lines) == 0, _NO_HEADER)
+        .when(is_cut_off(F.element_at(lines, -1)), OPEN_QUOTE)
     )
     readable = F.col("unreadable").isNull()
     return compute_once(
@@ -195,6 +234,31 @@ def _split(files: DataFrame, charsets: Sequence[str]) -> DataFrame:
     ).withColumn("records", F.when(readable, F.slice(lines, 2, F.size(lines))))
 
 
+def _tallied(parts: DataFrame) -> DataFrame:
+    """Add the _COUNTS, `kept_before` and the record number `first_too_long`, as if each part were a whole file."""
+    place = F.array_position("verdicts", _TOO_LONG)
+    counts = {name: F.size("verdicts") - F.size(F.array_remove("verdicts", kind)) for name, kind in _COUNTS.items()}
+    return parts.withColumns({
+        **{name: count.cast("bigint") for name, count in counts.items()},
+        "kept_before": F.lit(0).cast("bigint"),
+        "first_too_long": F.when(place > 0, F.col("records_before") + place),
+    })
+
+
+def _tallied_by_file(parts: DataFrame) -> DataFrame:
+    """The same over all parts of a file. Only their tallies are brought together."""
+    parts, whole_file = materialize(parts, "parts"), Window.partitionBy("path")
+    tallies = _tallied(parts).select(
+        "path",
+        "part",
+        *(F.sum(name).over(whole_file).alias(name) for name in _COUNTS),
+        (F.sum("rows_written").over(whole_file.orderBy("part")) - F.col("rows_written")).alias("kept_before"),
+        F.min("first_too_long").over(whole_file).alias("first_too_long"),
+    )
+    keys = ["path", "part"]
+    return balanced_join(spread(parts, *keys), materialize(tallies, "tallies"), keys, hot_keys=())
+
+
 def _verdict(record: Column, width: Column) -> Column:
     # Almost every record is told from an empty one by its first characters, without being split into cells.
     allowed = "".join(f"\\u{ord(character):04x}" for character in _EMPTY_RECORD_CHARACTERS)
@@ -213,6 +277,6 @@ def _cells(record: Column, width: Column) -> Column:
 
 
 def _record_rows(parsed: DataFrame, carried: list[str]) -> DataFrame:
-    records = parsed.select(*carried, F.posexplode("kept").alias("position", "record"))
-    records = rebalance(records, "file_id", F.floor(F.col("position") / _RUN_OF_RECORDS))
-    return records.select(*carried, (F.col("position").cast("bigint") + 1).alias("record_no"), "record")
+    records = parsed.select(*carried, "kept_before", F.posexplode("kept").alias("position", "record"))
+    records = records.select(*carried, (F.col("kept_before") + F.col("position") + 1).alias("record_no"), "record")
+    return rebalance(records, "file_id", F.floor((F.col("record_no") - 1) / _RUN_OF_RECORDS))

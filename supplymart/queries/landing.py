@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from supplymart.jobs.landing import clean_landed_files, quarantine_overlong_records
+from supplymart.operators.sizing import spread
 from supplymart.plans.landing import WINDOWS_RULES, cleaned_records, file_encodings, parse_files, resent_files
 from supplymart.queries.inputs import empty_warehouse, read
-from supplymart.sources.landing import csv_files, with_bytes
 
 
 def clean_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,7 @@ def clean_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_landing_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the cleaner writes, as arrays of cells, whatever their file's layout."""
-    return cleaned_records(parse_files(with_bytes(csv_files(read(spark, data_dir, "landing_files"))), WINDOWS_RULES))
+    return cleaned_records(parse_files(read(spark, data_dir, "landing_files"), WINDOWS_RULES))
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_file_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed file's true charset, and whether trying cp1252 and latin1 first would garble it."""
-    return file_encodings(with_bytes(read(spark, data_dir, "landing_files")))
+    return file_encodings(spread(read(spark, data_dir, "landing_files"), "file_id"))
 
 
 RESENT_FILES_SQL = """

@@ -1,4 +1,4 @@
-"""Whole files as rows: listing a landing folder, and fetching and storing files from inside tasks.
+"""Files as rows: listing a landing folder, and fetching and storing files from inside tasks.
 
 Spark's file sources pass over empty files and names that start with `_` or `.`, and its writers choose their own file
 names. The cleaner has to report on every file and to name what it writes, so it uses Arrow's file systems. The task
@@ -9,7 +9,8 @@ import contextlib
 import errno
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -19,13 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from supplymart.operators.sizing import spread
 from supplymart.sources import filesystem
 from supplymart.sources.dataset import ANY_FILE_AGE, MICRO_BATCH_BYTES
 
-# The cleaner holds a file several times over in one row, and a row cannot exceed 2 GB.
-MAX_WHOLE_FILE_BYTES = 256 * 2**20
-
 # What is wrong with a file's name stays wrong. Any other error in writing fails the task, which Spark then repeats.
 _BAD_NAME_ERRORS = (errno.ENAMETOOLONG, errno.EINVAL, errno.EILSEQ)
 _ARROW_BATCH_BYTES = 32 * 2**20
@@ -104,19 +101,11 @@ def _with_id_and_path(files: DataFrame, folder: str) -> DataFrame:
     return files.select(_file_id(), "*", F.concat(F.lit(f"{folder}/"), "file_name").alias("path"))
 
 
-def with_bytes(files: DataFrame) -> DataFrame:
-    """Files with `file_bytes`, shared among the tasks: from a listing, or from a table that already holds them."""
-    if "file_bytes" in files.columns:
-        return spread(files, "file_id")
-    limit = MAX_WHOLE_FILE_BYTES
-    listing = _shared_out(files, F.col("length"), "path")
-    return _fetch(listing, lambda source, file: source.read() if file["length"] <= limit else None)
-
-
-def why_unread(files: DataFrame) -> Column:
-    """For files `with_bytes`: the reason why `file_bytes` is null, where it is."""
-    is_too_large = F.col("length") > MAX_WHOLE_FILE_BYTES if "length" in files.columns else F.lit(False)
-    return F.when(is_too_large, f"is larger than {MAX_WHOLE_FILE_BYTES} bytes").otherwise("cannot be opened")
+def with_lengths(files: DataFrame) -> DataFrame:
+    """Add the `length` of the file at each `path`; 0 if it cannot be opened."""
+    sized = _fetch(files, lambda source, _: str(source.size()).encode())
+    length = F.coalesce(F.col("file_bytes").cast("string").cast("bigint"), F.lit(0))
+    return sized.withColumn("length", length).drop("file_bytes")
 
 
 def in_blocks(listing: DataFrame, block_bytes: int) -> DataFrame:
@@ -175,23 +164,18 @@ def _fetch(rows: DataFrame, read: Callable[[pa.NativeFile, dict], bytes | None])
     return rows.mapInArrow(read_files, StructType([*rows.schema.toNullable(), StructField("file_bytes", BinaryType())]))
 
 
-def store(rows: DataFrame, contents: dict[str, str]) -> DataFrame:
-    """Write files while the returned frame is computed, which has all columns but those with the contents.
-
-    `contents` maps each column of qualified paths to the binary column to write there; a null path writes nothing.
-    A file appears under its name only when it is complete, so a lost or repeated task leaves no torn file. If the
-    storage refuses a name, the row's later files are not written and `unwritten` gives the reason.
-    """
+def _writer() -> Callable[[str, Iterable[bytes | pa.Buffer]], str | None]:
+    """A function that writes a file chunk by chunk and names it when complete, or says why its name is refused."""
     resolve, bad_name_errors = _resolver(), _BAD_NAME_ERRORS
-    remaining = rows.drop(*contents.values()).schema
 
-    def write_file(path: str, content: pa.Buffer) -> str | None:
+    def write_file(path: str, chunks: Iterable[bytes | pa.Buffer]) -> str | None:
         system, location = resolve(path)
         folder = location.rpartition("/")[0]
         draft = f"{folder}/.draft-{uuid4().hex}"
         system.create_dir(folder)
         with system.open_output_stream(draft, compression=None) as sink:
-            sink.write(content)
+            for chunk in chunks:
+                sink.write(chunk)
         try:
             system.move(draft, location)
         except OSError as error:
@@ -201,18 +185,62 @@ def store(rows: DataFrame, contents: dict[str, str]) -> DataFrame:
             return f"cannot be written: {os.strerror(error.errno).lower()}"
         return None
 
+    return write_file
+
+
+def store(rows: DataFrame, contents: dict[str, str]) -> DataFrame:
+    """Write files while the returned frame is computed, which has all columns but those with the contents.
+
+    `contents` maps each column of qualified paths to the binary column to write there; a null path writes nothing.
+    A file appears under its name only when it is complete, so a lost or repeated task leaves no torn file. If the
+    storage refuses a name, the row's later files are not written and `unwritten` gives the reason.
+    """
+    write_file = _writer()
+    remaining = rows.drop(*contents.values()).schema
+
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             reasons = [None] * len(batch)
             for path_column, content_column in contents.items():
                 for row, path in enumerate(batch[path_column].to_pylist()):
                     if path is not None and reasons[row] is None:
-                        reasons[row] = write_file(path, batch[content_column][row].as_buffer())
+                        reasons[row] = write_file(path, [batch[content_column][row].as_buffer()])
             yield batch.select(remaining.names).append_column("unwritten", pa.array(reasons, pa.string()))
 
     return rows.mapInArrow(write_files, StructType([*remaining, StructField("unwritten", StringType())]))
 
 
+def store_parts(parts: DataFrame, original_to: str, content: str, content_to: str) -> DataFrame:
+    """Like `store`, for listed files with a row for each `part`. Only the first row of each file comes back.
+
+    The file at `path` is copied to the path in `original_to`, and the parts' `content` is strung together at the one
+    in `content_to`. Both are streamed, so a file may have any size.
+    """
+    resolve, write_file, chunk_bytes = _resolver(), _writer(), _ARROW_BATCH_BYTES
+    remaining = parts.drop("path", "part", content).schema
+
+    def write_both(first: pa.RecordBatch, others: Iterator[pa.RecordBatch]) -> str | None:
+        system, location = resolve(first["path"][0].as_py())
+        try:
+            source = system.open_input_stream(location, compression=None)
+        except (FileNotFoundError, PermissionError):
+            return "cannot be opened"
+        with source:
+            refused = write_file(first[original_to][0].as_py(), iter(lambda: source.read(chunk_bytes), b""))
+        chunks = (row[content][0].as_buffer() for row in chain([first], others))
+        return refused or write_file(first[content_to][0].as_py(), chunks)
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+        for _, of_file in groupby(rows, lambda row: row["path"][0].as_py()):
+            first = next(of_file)
+            reason = write_both(first, of_file) if first[content_to][0].is_valid else None
+            yield first.select(remaining.names).append_column("unwritten", pa.array([reason], pa.string()))
+
+    in_order = parts.repartition("path").sortWithinPartitions("path", "part")
+    return in_order.mapInArrow(write_files, remaining.toNullable().add("unwritten", StringType()))
+
+
 def discard_stored(folder: filesystem.OwnFolder) -> None:
     """Remove a folder of this run that `store` filled. Without a UTF-8 locale, the JVM cannot name all its files."""
     system, location = _resolver()(folder.path)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplymart.errors import JobError, RejectedRows
-from supplymart.functions.charsets import CHARSETS, decode, fits_charset, without_bom
+from supplymart.functions.charsets import CHARSETS, decode, fits_charset, has_bom, without_bom
 from supplymart.functions.delimited import cells_at, has_more_fields, is_cut_off, places_of, split_fields, split_records
 from supplymart.operators.columns import compute_once
 from supplymart.operators.joins import balanced_join
@@ -32,7 +32,7 @@ OPEN_QUOTE = "ends inside quotes"
 class SourceFiles:
     """`files` has each file's identity, `encoding`, `header`, number of `records` and `failure`, null if it has none.
 
-    `records` has file_id, `record_no` (0 for the header) and the `record` as it was written.
+    `records` has file_id, `record_no` (0 for the header), the `record` as it was written and the `block` it begins in.
     """
 
     files: DataFrame
@@ -93,24 +93,26 @@ class SourceFiles:
 
 
 def read_source_files(
-    files: DataFrame, charsets: Sequence[str] = CHARSETS, block_bytes: int = BLOCK_BYTES
+    files: DataFrame, charsets: Sequence[str] = CHARSETS, block_bytes: int = BLOCK_BYTES, bom_as_text: bool = False
 ) -> SourceFiles:
     """Cut files into records, each under the first of `charsets` that fits all of it.
 
-    `files` is a listing, or a table that holds their bytes; there, a file is one block.
+    `files` is a listing, or a table that holds their bytes; there, a file is one block. A UTF-8 byte order mark is
+    dropped; with `bom_as_text`, it stays as three characters in a file that is read under another charset.
     """
     if "file_bytes" in files.columns:
         contents = spread(files, "file_id").withColumn("block", F.lit(0))
-        blocks = materialize(_in_context(_summaries(contents, charsets), charsets), "blocks")
+        blocks = materialize(_in_context(_summaries(contents, charsets, bom_as_text), charsets), "blocks")
         sound = contents.select("file_id", "file_bytes").join(blocks.where(F.col("failure").isNull()), "file_id")
     else:
         contents = fetch_blocks(in_blocks(files, block_bytes), block_bytes)
-        blocks = materialize(_in_context(_summaries(contents, charsets), charsets), "blocks")
+        blocks = materialize(_in_context(_summaries(contents, charsets, bom_as_text), charsets), "blocks")
         sound = fetch_blocks(blocks.where(F.col("failure").isNull()), block_bytes)
 
     pieces = materialize(_pieces(sound), "records")
     in_order = F.array_join(F.sort_array(F.collect_list(F.struct("block", "record")))["record"], "")
-    straddling = pieces.where("is_part").groupBy("file_id", "record_no").agg(in_order.alias("record"))
+    parts = pieces.where("is_part").groupBy("file_id", "record_no")
+    straddling = parts.agg(in_order.alias("record"), F.min("block").alias("block"))
     records = pieces.where(~F.col("is_part")).select(*straddling.columns).union(materialize(straddling, "records"))
 
     headers = records.where(F.col("record_no") == 0).select("file_id", split_fields(F.col("record")).alias("header"))
@@ -125,28 +127,31 @@ def lacking_columns(required: Sequence[str]) -> Column:
     return F.when(F.size(absent) > 0, F.concat(F.lit("lacks the columns "), F.array_join(absent, ", ")))
 
 
-def _opening(inside_quotes: Column) -> Column:
+def _opening(inside_quotes: Column, keeps_bom: Column) -> Column:
     """A block's bytes, with a quote in front if they go on with a quoted field."""
     lead = F.when(inside_quotes, F.lit(b'"')).otherwise(F.lit(b"\n"))
-    return F.concat(lead, F.when(F.col("block") == 0, without_bom(F.col("file_bytes"))).otherwise(F.col("file_bytes")))
+    content = F.col("file_bytes")
+    return F.concat(lead, F.when((F.col("block") > 0) | keeps_bom, content).otherwise(without_bom(content)))
 
 
-def _summaries(blocks: DataFrame, charsets: Sequence[str]) -> DataFrame:
+def _summaries(blocks: DataFrame, charsets: Sequence[str], bom_as_text: bool) -> DataFrame:
     """Swap each block's bytes for the charsets that fit them, and for what they hold if it begins outside or inside."""
 
-    def summary(inside_quotes: bool) -> Column:
+    def summary(inside_quotes: bool, keeps_bom: bool = False) -> Column:
         # Quotes, separators and line ends are the same bytes in all the charsets.
-        found = F.array(split_records(decode(_opening(F.lit(inside_quotes)), F.lit("latin1"))))
+        found = F.array(split_records(decode(_opening(F.lit(inside_quotes), F.lit(keeps_bom)), F.lit("latin1"))))
         return F.transform(found, lambda records: F.struct(
             (F.size(records) - int(inside_quotes)).alias("begun"),
             F.coalesce(is_cut_off(F.try_element_at(records, F.lit(-1))), F.lit(False)).alias("ends_inside"),
         ))[0]
 
+    may_keep_bom = F.lit(bom_as_text) & (F.col("block") == 0) & has_bom(F.col("file_bytes"))
     return blocks.withColumns({
         "is_lost": F.col("file_bytes").isNull(),
         "fits": F.array(*(fits_charset(F.col("file_bytes"), charset) for charset in charsets)),
         "if_outside": summary(False),
         "if_inside": F.when(F.col("block") > 0, summary(True)),
+        "if_bom_stays": F.when(may_keep_bom, summary(False, keeps_bom=True)),
     }).drop("file_bytes")
 
 
@@ -169,23 +174,26 @@ def _in_context(summaries: DataFrame, charsets: Sequence[str]) -> DataFrame:
         .when(F.max_by("ends_inside", "block").over(whole_file), OPEN_QUOTE)
     )
     return (
-        summaries.withColumn("turned", F.count_if(outside & ~inside).over(so_far) % 2 == 1)
+        summaries.withColumn("encoding", F.coalesce(*fitting))
+        .withColumn("keeps_bom", F.col("if_bom_stays").isNotNull() & (F.col("encoding") != "utf-8"))
+        .withColumn("if_outside", F.when(F.col("keeps_bom"), F.col("if_bom_stays")).otherwise(F.col("if_outside")))
+        .withColumn("turned", F.count_if(outside & ~inside).over(so_far) % 2 == 1)
         .withColumn("fixed", F.last(F.when(outside == inside, outside != F.col("turned")), True).over(so_far))
         .withColumn("ends_inside", F.col("fixed") != F.col("turned"))
         .withColumn("begins_inside", F.lag("ends_inside", default=False).over(so_far))
         .withColumns({
             "before": F.sum(begun).over(so_far) - begun,
             "records": F.sum(begun).over(whole_file) - 1,
-            "encoding": F.coalesce(*fitting),
         })
         .withColumn("failure", failure)
-        .drop("is_lost", "fits", "if_outside", "if_inside", "turned", "fixed")
+        .drop("is_lost", "fits", "if_outside", "if_inside", "if_bom_stays", "turned", "fixed")
     )
 
 
 def _pieces(blocks: DataFrame) -> DataFrame:
     """The numbered records of each block; one that the block holds only a part of is marked `is_part`."""
-    lines = compute_once(blocks, lines=split_records(decode(_opening(F.col("begins_inside")), F.col("encoding"))))
+    content = _opening(F.col("begins_inside"), F.col("keeps_bom"))
+    lines = compute_once(blocks, lines=split_records(decode(content, F.col("encoding"))))
     pieces = lines.select(
         "file_id", "block", "begins_inside", "ends_inside", "before",
         F.size("lines").alias("count"), F.posexplode("lines").alias("place", "line"),

@@ -9,12 +9,12 @@ from supplymart.operators.versions import latest_per_key
 from supplymart.plans.dispatches import LINE_KEY, from_files
 from supplymart.plans.landing import DEFAULT_RULES, CleaningRules, outcome_columns, parse_files
 from supplymart.schemas import FILE_IDENTITY, FILE_ORDER, FILE_OUTCOME, FILE_POSITION
-from supplymart.sources.landing import csv_files, hidden_from_streams, list_folder, stream_folder, with_bytes
-from supplymart.sources.scratch import written_copy
+from supplymart.sources.landing import csv_files, hidden_from_streams, list_folder, stream_folder
+from supplymart.sources.scratch import scratch_scope, written_copy
 from supplymart.streaming.batches import Batch, Running, StreamStore
 from supplymart.streaming.dispatches import staged_lines
 
-_CONTENTS = ("header", "kept")
+_CONTENTS = ("part", "header", "kept", "kept_before")
 
 
 def ingest_dispatch_files(files: DataFrame, store: StreamStore, rules: CleaningRules = DEFAULT_RULES) -> Running:
@@ -44,9 +44,10 @@ def ingest_landing_folder(folder: str, store: StreamStore, rules: CleaningRules
 
 
 def _take(batch: Batch, store: StreamStore, rules: CleaningRules) -> None:
-    files = parse_files(with_bytes(csv_files(batch.rows)), rules)
-    parsed = written_copy(files.select(*FILE_IDENTITY, *outcome_columns(), *_CONTENTS), f"{batch.folder}/parsed")
-    batch.append_to(store.table("outcomes"), parsed.drop(*_CONTENTS))
+    with scratch_scope():
+        files = parse_files(batch.rows, rules)
+        parsed = written_copy(files.select(*FILE_IDENTITY, *outcome_columns(), *_CONTENTS), f"{batch.folder}/parsed")
+    batch.append_to(store.table("outcomes"), parsed.where(F.col("part") == 0).drop(*_CONTENTS))
 
     columns = [*LINE_KEY, *FILE_POSITION, "cantidades", "total", "anulados"]
     records = staged_lines(from_files(parsed), columns, batch, store)

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 
 from supplymart.errors import MissingInput
 from supplymart.jobs.landing import clean_landed_files, clean_landing_folder, outcome_table, read_cleaned_files
-from supplymart.plans.landing import DEFAULT_RULES, WINDOWS_RULES, CleaningRules, cleaned_text, parse_files
+from supplymart.plans.landing import (
+    DEFAULT_RULES,
+    WINDOWS_RULES,
+    CleaningRules,
+    cleaned_records,
+    cleaned_text,
+    overlong_records,
+    parse_files,
+)
 from supplymart.queries import dispatch_mart, landing, requests, staging, streams
 from supplymart.queries.inputs import read
 from supplymart.schemas import DATASET, RAW_REGISTRY, REQUEST, SOURCE_HEADERS
@@ -213,19 +221,58 @@ def test_a_file_that_vanishes_fails_alone_but_a_lost_cleaned_copy_is_an_error(sp
         read_cleaned_files(outcomes.withColumn("cleaned_path", F.concat("cleaned_path", F.lit(".gone")))).collect()
 
 
-def test_a_file_that_is_too_large_or_whose_copy_cannot_be_named_fails_alone(warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr("supplymart.sources.landing.MAX_WHOLE_FILE_BYTES", 100)
+def test_a_large_file_is_cleaned_and_one_whose_copy_cannot_be_named_fails_alone(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("supplymart.plans.landing.BLOCK_BYTES", 100)
     long_name = "n" * 246 + ".csv"
     for name, records in {"fine.csv": 1, "large.csv": 50, long_name: 1}.items():
         (tmp_path / name).write_text("a\n" + "1\n" * records)
     clean_landing_folder(warehouse, str(tmp_path))
     assert rows_of(outcome_table(warehouse).read(), "file_name", "status", "rows_written", "failure") == [
         ("fine.csv", "cleaned", 1, None),
-        ("large.csv", "failed", None, "is larger than 100 bytes"),
+        ("large.csv", "cleaned", 50, None),
         (long_name, "failed", None, "cannot be written: file name too long"),
     ]
     written = [path.name for kind in ("archive", "cleaned") for path in Path(warehouse.root, "files", kind).glob("*/*")]
-    assert written == [f"{date.today():%Y%m%d}_fine.csv", "CLEAN_fine.csv"]
+    day = f"{date.today():%Y%m%d}"
+    assert sorted(written) == [f"{day}_fine.csv", f"{day}_large.csv", "CLEAN_fine.csv", "CLEAN_large.csv"]
+
+
+@pytest.mark.parametrize(("rules", "threshold"), [(DEFAULT_RULES, "10m"), (WINDOWS_RULES, "-1")])
+def test_files_of_many_blocks_are_cleaned_whole(spark, warehouse, tmp_path, monkeypatch, configure, rules, threshold):
+    monkeypatch.setattr("supplymart.plans.landing.BLOCK_BYTES", 16)
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    body = "".join(f'{n};"ñ;\r\n{"x" * n}\n""€"\r\nNA;\n\n{"€" * n}\n' for n in range(30))
+    contents = {
+        "windows.csv": f"a;b\n{body}".encode("cp1252"),
+        "dataset.csv": f"\ufeffa;b\n{body}1;2;3\n{body}4;5;6".encode(),
+        "late.csv": b"\n" * 40 + b"a;b\n" + b"1;2\n" * 20 + b"\x81",
+        "long.csv": f"a;b\n{body}1;2;3\n".encode(),
+        "cut.csv": f'a;b\n{body}1;"2'.encode(),
+        "header.csv": b"a;b",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    listing = list_folder(spark, str(tmp_path))
+    outcomes, kept, overlong = clean_landed_files(warehouse, listing, rules), [], []
+    assert_rows(outcomes.select("file_name"), [(name,) for name in contents])
+    for outcome in outcomes.collect():
+        result = plain_cleaner.clean(outcome.file_name, contents[outcome.file_name], rules.charsets)
+        assert (outcome.encoding, outcome.status) == (result.encoding, "failed" if result.failed else "cleaned")
+        overlong += [(outcome.file_id, *record) for record in result.overlong.items()]
+        if result.failed:
+            continue
+        counts = (outcome.rows_bad, outcome.rows_dropped, outcome.rows_written)
+        assert counts == (len(result.overlong), result.dropped, len(result.kept))
+        copy, archived = (Path(path.removeprefix("file://")) for path in (outcome.cleaned_path, outcome.archive_path))
+        records = [result.header, *([cell or "" for cell in cells] for cells in result.kept)]
+        assert plain_cleaner.split(copy.read_bytes().decode()) == records
+        assert archived.read_bytes() == contents[outcome.file_name]
+        kept += [(outcome.file_id, *record) for record in enumerate(result.kept, start=1)]
+
+    parsed = parse_files(listing, rules)
+    assert_rows(cleaned_records(parsed), kept)
+    assert_rows(overlong_records(parsed).select("file_id", "source_record_no", "fields"), overlong)
+    assert_rows(cleaned_records(read_cleaned_files(outcomes)), kept)
 
 
 def test_a_missing_folder_is_reported(warehouse, tmp_path):
