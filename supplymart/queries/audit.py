@@ -50,7 +50,8 @@ def audit_exported_dispatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the standard CSV data set as its recipients read it, all as text, and return the whole report."""
     folder = new_folder(spark, "exports")
     exported = export_standard_dispatches(read(spark, data_dir, "dispatch_lines"), folder)
-    return audit_totals(read_text_csv(spark, exported), folder)
+    # Standardising has put every cell on one line.
+    return audit_totals(read_text_csv(spark, exported, line_breaks=False), folder)
 
 
 def audit_source_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,10 +28,13 @@ _DIALECT = {
 }
 
 
-def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A data set from `write_csv` with every column as text, and missing-value tokens as null. A task reads a file."""
+def read_text_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """A data set from `write_csv` with every column as text, and missing-value tokens as null.
+
+    If cells may hold `line_breaks`, a task has to read a whole file. Otherwise files are divided among tasks.
+    """
     filesystem.require(spark, path, "CSV input")
-    rows = spark.read.csv(filesystem.literal(path), multiLine=True, **_DIALECT)
+    rows = spark.read.csv(filesystem.literal(path), multiLine=line_breaks, **_DIALECT)
     cells = {name: F.col(f"`{name}`") for name in rows.columns}
     return rows.withColumns({name: F.when(~cell.isin(*MISSING_TOKENS), cell) for name, cell in cells.items()})
 
