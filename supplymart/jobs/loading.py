@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from supplymart.errors import RejectedRows
 from supplymart.operators.merge import Dimension, in_key_order, new_members, with_keys, within_range, without_keys
 from supplymart.operators.validation import REASON, accepted, refused
+from supplymart.session import overridden
 from supplymart.sources import filesystem
 from supplymart.sources.scratch import working_folder, written_copy
 from supplymart.sources.table import Change, Notes, Table, scan
@@ -26,7 +27,9 @@ class Split:
 def split_checked(checked: DataFrame, folder: str) -> Split:
     """Write the result of `check_rows` into a new folder in one pass, accepted and rejected rows to separate files."""
     spark = checked.sparkSession
-    checked.withColumn("rejected", F.col(REASON).isNotNull()).write.partitionBy("rejected").parquet(folder)
+    # Unless a task may keep more files open than the two it needs, it first sorts all of its rows by their half.
+    with overridden(spark, "spark.sql.maxConcurrentOutputFileWriters", "3"):
+        checked.withColumn("rejected", F.col(REASON).isNotNull()).write.partitionBy("rejected").parquet(folder)
     halves = f"{folder}/rejected=false", f"{folder}/rejected=true"
     good, bad = ([half] if filesystem.exists(spark, half) else [] for half in halves)
     rejected = refused(scan(spark, checked.schema, bad))

@@ -1,8 +1,10 @@
-"""The Spark session that the command line uses, and running independent steps side by side."""
+"""The Spark session that the command line uses, settings for one step, and running independent steps side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,6 +25,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each overridden setting of a session: the value that each open block found, the session's own first.
+_REPLACED: dict[tuple[SparkSession, str], list[str | None]] = {}
+_REPLACING = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
@@ -30,6 +36,26 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting this value for the block. Where threads overlap, the last one to leave restores it."""
+    with _REPLACING:
+        found = spark.conf.get(name, None)
+        spark.conf.set(name, value)
+        _REPLACED.setdefault((spark, name), []).append(found)
+    try:
+        yield
+    finally:
+        with _REPLACING:
+            found = _REPLACED[spark, name].pop()
+            if not _REPLACED[spark, name]:
+                del _REPLACED[spark, name]
+            if found is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, found)
+
+
 def side_by_side(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply `step` to a handful of items at once, so that their Spark jobs share the cluster.
 
