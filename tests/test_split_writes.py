@@ -3,7 +3,7 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from supplymart.jobs.loading import split_checked
+from supplymart.jobs.loading import load_checked, split_checked
 from supplymart.operators.validation import check_rows
 
 ROWS = 300_000
@@ -26,3 +26,10 @@ def test_both_halves_are_written_while_rows_still_arrive(spark, tmp_path):
     split = split_checked(watched_rows(spark, tmp_path, "id % 1000 = 0"), str(tmp_path / "split"))
     assert tuple(split.accepted.agg(F.count("*"), F.max("files_begun")).first()) == (ROWS - 300, 2)
     assert split.rejected.count() == 300
+
+
+def test_a_mostly_refused_load_reaches_quarantine_whole_without_being_held(spark, tmp_path, warehouse):
+    staged, quarantined = warehouse.staging("lines"), warehouse.quarantine("lines")
+    load_checked(watched_rows(spark, tmp_path, "id % 3 > 0"), staged, quarantined)
+    assert tuple(staged.read().agg(F.count("*"), F.max("files_begun")).first()) == (ROWS // 3, 2)
+    assert quarantined.read().where("reason = 'unwanted'").count() == ROWS - ROWS // 3
