@@ -5,6 +5,11 @@ from pyspark.sql import functions as F
 
 _DAY_FIRST = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 _ISO = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# dd/MM/yyyy for the days that every year has, which takes no calendar to tell.
+_PLAIN_DAY = (
+    r"\A(?:(?:0[1-9]|1[0-9]|2[0-8])/(?:0[1-9]|1[0-2])|(?:29|30)/(?:0[13-9]|1[0-2])|31/(?:0[13578]|1[02]))"
+    r"/[1-9][0-9]{3}\z"
+)
 
 SPANISH_MONTHS = (
     "Enero", "Febrero", "Marzo", "Abril", "Mayo", "Junio",
@@ -27,6 +32,12 @@ def parse_date(text: Column, accept_iso: bool = True) -> Column:
     return year_first.try_cast("date")
 
 
+def iso_date(text: Column) -> Column:
+    """The day that `parse_date` reads, as yyyy-MM-dd. Most texts are only rearranged, not parsed and printed again."""
+    rearranged = F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2))
+    return F.when(text.rlike(_PLAIN_DAY), rearranged).otherwise(parse_date(text).cast("string"))
+
+
 def date_key(day: Column, missing: int | None = None) -> Column:
     """The day as the number YYYYMMDD, or `missing` without a day."""
     key = F.year(day).cast("bigint") * 10000 + F.month(day) * 100 + F.dayofmonth(day)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplymart.functions.dates import parse_date
+from supplymart.functions.dates import iso_date
 from supplymart.functions.labels import parse_flag
 from supplymart.functions.numbers import parse_decimal, parse_integer
 from supplymart.functions.text import clean
@@ -44,7 +44,7 @@ def standardize(raw: DataFrame) -> DataFrame:
     """
     filled = drop_empty_rows(raw.select(*position_of(raw.columns), *STAGED_DISPATCH), STAGED_DISPATCH)
     return clean_columns(filled, STAGED_DISPATCH).withColumns({
-        **{name: compiled_apart(parse_date(F.col(name)).cast("string")) for name in DATE_FIELDS},
+        **{name: compiled_apart(iso_date(F.col(name))) for name in DATE_FIELDS},
         **{name: F.coalesce(name, F.lit(label)) for name, label in DEFAULT_LABELS.items()},
         "anulados": parse_flag(F.col("anulados")),
     })

@@ -78,6 +78,15 @@ def test_parse_date(spark):
     check(spark, lambda value: dates.parse_date(value, accept_iso=False), {"2024-02-29": None})
 
 
+def test_iso_date_agrees_with_the_calendar(spark):
+    cases = {f"{d:02}/{m:02}/{y:04}": None for d in range(33) for m in range(14) for y in (0, 224, 1582, 1900, 2024)}
+    for year in (224, 1582, 1900, 2024):
+        days = map(date.fromordinal, range(date(year, 1, 1).toordinal(), date(year + 1, 1, 1).toordinal()))
+        cases |= {f"{day.day:02}/{day.month:02}/{year:04}": day.isoformat() for day in days}
+    cases |= dict.fromkeys(["9/2/2024", "2024-02-09"], "2024-02-09")
+    check(spark, dates.iso_date, cases | dict.fromkeys(["01/01/2024\n", " 01/01/2024", "01/01/20245", "", None]))
+
+
 def test_date_keys_and_names(spark):
     day = date(2024, 5, 1)
     check(spark, lambda value: dates.date_key(value, missing=-1), {day: 20240501, None: -1}, "date")
