@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from supplymart.operators.columns import in_layout
 from supplymart.operators.joins import balanced_join
 from supplymart.operators.keys import highest_id, with_new_ids, with_ordered_ids
+from supplymart.operators.sizing import fits_broadcast
 from supplymart.operators.versions import earliest_per_key
 from supplymart.schemas import Layout, primary_key
 
@@ -42,8 +43,11 @@ def new_members(
     """
     described = [name for name in dimension.layout if name in feed.columns and name not in order]
     mentions = feed.select(*described, *order).where(F.col(dimension.keys[0]).isNotNull())
-    candidates = earliest_per_key(mentions, dimension.keys, order)
-    unknown = without_keys(candidates, stored, dimension.keys, hot_keys=())
+    # Finding the earliest rows sorts them. Most name known members, so those go first wherever that takes no shuffle.
+    if fits_broadcast(stored.select(*dimension.keys).distinct()):
+        unknown = earliest_per_key(without_keys(mentions, stored, dimension.keys), dimension.keys, order)
+    else:
+        unknown = without_keys(earliest_per_key(mentions, dimension.keys, order), stored, dimension.keys, hot_keys=())
     used = stored if facts is None else stored.select(dimension.id_column).union(facts.select(dimension.id_column))
     above = highest_id(used, dimension.id_column)
     if dimension.cohort:
