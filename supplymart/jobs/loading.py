@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from supplymart.errors import RejectedRows
 from supplymart.operators.merge import Dimension, in_key_order, new_members, with_keys, within_range, without_keys
+from supplymart.operators.repeats import unseen_rows
 from supplymart.operators.validation import REASON, accepted, refused
 from supplymart.session import overridden
 from supplymart.sources import filesystem
@@ -52,12 +53,15 @@ def load_checked(checked: DataFrame, target: Table, quarantined: Table, strict:
 
 def append_unseen(table: Table, rows: DataFrame) -> None:
     """Add the distinct rows that the table does not hold yet, and any columns of theirs that it lacks."""
-    if not table.exists():
-        table.append(rows.distinct())
-        return
-    table.add_columns(rows.schema)
-    stored = table.read()
-    table.append(rows.to(stored.schema).subtract(stored))
+    if table.exists():
+        table.add_columns(rows.schema)
+        rows = rows.to(table.version().schema)
+    folder = table.new_folder()
+    try:
+        arrived = written_copy(rows, folder.path)
+        table.append(unseen_rows(arrived, scan(table.spark, arrived.schema, table.version().paths)))
+    finally:
+        folder.discard()
 
 
 def grow_dimension(
