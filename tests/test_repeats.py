@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from supplymart.jobs import staging
+from supplymart.jobs.deploy import deploy
 from supplymart.jobs.loading import append_unseen
 from supplymart.sources.table import Table
 from tests.building import frame
@@ -56,3 +58,15 @@ def test_different_rows_with_one_hash_are_both_kept(spark, table):
     append_unseen(table, rows.union(rows))
     assert_rows(table.read(), [("a", None), (None, "a")])
     assert table.superseded_files() == []
+
+
+def test_redeploying_keeps_the_refused_rows_that_staging_never_held(spark, warehouse, holding_steps):
+    deploy(warehouse)
+    # Made-up facilities; the second one's code is too long.
+    facilities = [{"src_seq": 1, "cod_ue": "100"}, {"src_seq": 2, "cod_ue": "9" * 51}]
+    staged = staging.stage_registry(warehouse, frame(spark, "facility_registry", facilities))
+    assert_rows(staged.read().select("src_seq"), [(1,)])
+    assert holding_steps == [[]]
+    deploy(warehouse)
+    assert staged.read().isEmpty()
+    assert_rows(warehouse.quarantine(staging.REGISTRY).read().select("src_seq"), [(2,)])
